@@ -8,7 +8,6 @@ change skips there. Subtracting one zoneless time from another never does, so ev
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 # Days in the order of Spark's dayofweek, where 1 is Sunday.

@@ -1,40 +1,47 @@
 """Strict CSV fields and value forms.
 
-Spark's CSV reader repairs broken quoting and accepts values such as ``1d`` or `` 5`` without saying so.
-Uploads must instead be accepted or rejected line by line, so they are read as text and checked with
-these expressions. The functions take and return SQL text, because they are applied to dozens of
-columns at once through ``selectExpr``.
+Spark's CSV reader repairs broken quoting and accepts a number such as ``1d`` without saying so. Uploads
+must instead be accepted or rejected line by line, so they are read as text and checked with these
+expressions. The functions take and return SQL text, to be nested inside lambdas.
 """
 
 # A field is wholly quoted, with inner quotes doubled, or free of quotes and commas. The quantifiers
 # are possessive so that a very long field neither backtracks nor overflows the stack.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_SOUNDLY_QUOTED = rf'\A(?:[^"]*+(?<![^,]){_QUOTED}(?![^,]))*+[^"]*+\z'
 
 # How each type is written, from the most to the least specific. The cast that follows the match
 # checks what a pattern cannot: the range of an int and the existence of a date.
-VALUE_FORMS = {
+_PATTERNS = {
     "int": r"[+-]?[0-9]+",
     "double": r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN",
     "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?",
-    "boolean": r"(?i:true|false)",
 }
+CHECKED_TYPES = (*_PATTERNS, "boolean")
 
 
 def split_fields(line: str) -> str:
-    """SQL for the array of a line's unquoted fields; null if its quoting is broken."""
-    quoted = f"regexp_extract_all(concat({line}, ','), r'({_FIELD}),', 1)"
-    unquote = """f -> if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+    """SQL for the array of a line's unquoted fields; null if its quoting is broken.
+
+    The line is cut into quoted fields and the runs of plain fields between them, so that most fields
+    are found by a plain split.
+    """
+    runs = f"""regexp_extract_all(concat({line}, ','), r'({_QUOTED}|[^"]*),', 1)"""
+    unquoted = """replace(substr(run, 2, length(run) - 2), '""', '"')"""
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'\\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\\z' THEN transform({quoted}, {unquote})
+        WHEN {line} RLIKE r'{_SOUNDLY_QUOTED}'
+            THEN flatten(transform({runs}, run -> if(startswith(run, '"'), array({unquoted}), split(run, ','))))
     END"""
 
 
 def typed_value(text: str, type_name: str) -> str:
     """SQL for a field as a value of the type; null if it is empty or not written in the type's form."""
     if type_name == "string":
-        return f"nullif({text}, '')"
-    return f"if({text} RLIKE r'\\A(?:{VALUE_FORMS[type_name]})\\z', try_cast({text} AS {type_name}), NULL)"
+        return f"if({text} = '', NULL, {text})"
+    if type_name == "boolean":
+        return f"CASE lower({text}) WHEN 'false' THEN false WHEN 'true' THEN true END"
+    return rf"if({text} RLIKE r'\A(?:{_PATTERNS[type_name]})\z', try_cast({text} AS {type_name}), NULL)"
 
 
 def ascii_lower(text: str) -> str:

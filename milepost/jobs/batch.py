@@ -15,7 +15,7 @@ from milepost.operators.reports import REPORTS
 from milepost.schema import REQUIRED_COLUMNS
 from milepost.sources.landing import current_versions
 from milepost.sources.run_log import recorded_run
-from milepost.sources.workspace import cached
+from milepost.sources.workspace import scratch_space
 
 INGESTED = "ingested"
 
@@ -46,8 +46,9 @@ def process_landing(spark: SparkSession, landing_dir: str, output_dir: str) -> B
     raw_rows, rejected_lines = raw.count(), read_rejected(spark, table_dir).count()
     describe(raw, "Raw incidents", raw_rows)
 
-    # The one shuffle of whole rows is cached; the counts, datasets and reports all read its result.
-    with cached(drop_copies(kept_values(raw))) as distinct:
+    with scratch_space(spark) as scratch:
+        # Whole rows are shuffled once; the counts, datasets and reports all read the result.
+        distinct = scratch.table(drop_copies(kept_values(raw)))
         distinct_rows, incomplete = distinct.agg(F.count("*"), F.count_if(is_missing(*REQUIRED_COLUMNS))).first()
         counts = BatchCounts(rejected_lines, raw_rows - distinct_rows, incomplete, distinct_rows - incomplete)
         print(", ".join(f"{name.replace('_', ' ')}: {count:,}" for name, count in asdict(counts).items()))

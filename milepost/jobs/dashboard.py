@@ -4,10 +4,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.concurrency import map_together
 from milepost.jobs.publish import MASTER, read_dataset
 from milepost.operators.maps import risk_grid
 from milepost.operators.marts import city_clearance, day_hour_counts, distance_by_signal, severity_mix_by_weather
-from milepost.sources.workspace import cached
+from milepost.sources.tables import write_table
+from milepost.sources.workspace import scratch_space
 
 MARTS = {
     "geo_risk_grid": risk_grid,
@@ -33,9 +35,9 @@ _COLUMNS_SHOWN = (
 
 def refresh_dashboard(spark: SparkSession, published_dir: str, dashboard_dir: str) -> None:
     """Replace the five Parquet tables in ``dashboard_dir``. The CSV text is parsed once, for the columns shown."""
-    with cached(read_dataset(spark, published_dir, MASTER).select(*_COLUMNS_SHOWN)) as master:
-        for name, build in MARTS.items():
-            build(master).write.parquet(f"{dashboard_dir}/{name}", mode="overwrite")
+    with scratch_space(spark) as scratch:
+        master = scratch.table(read_dataset(spark, published_dir, MASTER).select(*_COLUMNS_SHOWN))
+        map_together(spark, lambda name: write_table(MARTS[name](master), f"{dashboard_dir}/{name}"), MARTS)
 
 
 def dashboard_inventory(spark: SparkSession, dashboard_dir: str) -> DataFrame:

@@ -5,21 +5,22 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.concurrency import map_together
 from milepost.operators.features import build_master, training_columns
 from milepost.operators.summaries import SUMMARIES, Summary, shared_tallies, stack_summaries
 from milepost.operators.tallies import volume
 from milepost.schema import MASTER_SCHEMA, ML_READY_SCHEMA
 from milepost.sources.csv_datasets import read_csv, write_csv, write_single_csv
 from milepost.sources.run_log import recorded_run
-from milepost.sources.workspace import cached
+from milepost.sources.workspace import scratch_space
 
 MASTER, ML_READY = "master_clean", "ml_ready"
 DATASET_SCHEMAS = {MASTER: MASTER_SCHEMA, ML_READY: ML_READY_SCHEMA} | {each.name: each.schema for each in SUMMARIES}
 
-OnWritten = Callable[[str], None]
+OnWritten = Callable[[list[str]], None]
 
 
-def _ignore(dataset: str) -> None:
+def _ignore(datasets: list[str]) -> None:
     return None
 
 
@@ -28,30 +29,32 @@ def write_summary(summary: Summary, rows: DataFrame, output_dir: str) -> None:
     write_single_csv(rows, f"{output_dir}/{summary.name}", summary.order)
 
 
-def write_summaries(shared: DataFrame, output_dir: str, on_written: OnWritten = _ignore) -> None:
-    """Replace all five summaries with those of the ``shared_tallies``."""
-    with cached(shared):
-        for summary in SUMMARIES:
-            write_summary(summary, summary.of_shared(shared), output_dir)
-            on_written(summary.name)
+def write_summaries(shared: DataFrame, output_dir: str) -> None:
+    """Replace all five summaries with those of the ``shared_tallies``, which are computed once."""
+    spark = shared.sparkSession
+    with scratch_space(spark) as scratch:
+        stored = scratch.table(shared)
+        map_together(spark, lambda summary: write_summary(summary, summary.of_shared(stored), output_dir), SUMMARIES)
 
 
 def write_datasets(master: DataFrame, output_dir: str, on_written: OnWritten = _ignore) -> None:
-    """Replace all seven datasets. ``master`` is read three times, so the caller should have cached it."""
-    for name, rows in ((MASTER, master), (ML_READY, training_columns(master))):
-        write_csv(rows, f"{output_dir}/{name}")
-        on_written(name)
-    write_summaries(shared_tallies(master), output_dir, on_written)
+    """Replace all seven datasets. ``master`` is read three times, so it should come from a stored table."""
+    row_level = {MASTER: master, ML_READY: training_columns(master)}
+    map_together(master.sparkSession, lambda name: write_csv(row_level[name], f"{output_dir}/{name}"), row_level)
+    on_written(list(row_level))
+    write_summaries(shared_tallies(master), output_dir)
+    on_written([summary.name for summary in SUMMARIES])
 
 
 def publish(raw: DataFrame, output_dir: str, on_written: OnWritten = _ignore) -> None:
     """Clean raw reports once, replace the seven datasets with the result and log the run's status.
 
-    ``on_written`` hears of each finished dataset. Every dataset is replaced whole, so a run that
-    stopped halfway is repaired by running it again.
+    ``on_written`` hears the names of datasets as they are finished. Every dataset is replaced whole, so a
+    run that stopped halfway is repaired by running it again.
     """
-    with recorded_run(raw.sparkSession, "publish", output_dir), cached(build_master(raw)) as master:
-        write_datasets(master, output_dir, on_written)
+    spark = raw.sparkSession
+    with recorded_run(spark, "publish", output_dir), scratch_space(spark) as scratch:
+        write_datasets(scratch.table(build_master(raw)), output_dir, on_written)
 
 
 def read_dataset(spark: SparkSession, output_dir: str, name: str) -> DataFrame:

@@ -4,6 +4,8 @@ Every distinct text value gets a position. Nothing bounds their number, so the l
 table that is joined in, where ``StringIndexer`` would gather it on one machine.
 """
 
+from itertools import accumulate
+
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql.types import DataType, IntegerType, StructType
 
 from milepost.learning.examples import FEATURES, NUMBER_FEATURES, TEXT_FEATURES, as_number
 from milepost.operators.shapes import join_null_safe, literal_table
-from milepost.sources.workspace import cached
+from milepost.sources.workspace import scratch_space
 
 POSITION_SCHEMA = "source_column string, category string, position int"
 _NUMBERING_SHARDS = 256
@@ -20,8 +22,10 @@ _NUMBERING_SHARDS = 256
 def write_vectors(examples: DataFrame, folder: str) -> None:
     """Write ``vectors``, one per example with its severity as ``label``, and the ``positions`` that explain them."""
     spark = examples.sparkSession
-    with cached(examples.selectExpr("severity", *FEATURES)) as rows:
-        width = _write_positions(rows, f"{folder}/positions")
+    with scratch_space(spark) as scratch:
+        rows = scratch.table(examples.selectExpr("severity", *FEATURES))
+        categories = rows.unpivot([], list(TEXT_FEATURES), "source_column", "category").distinct()
+        width = _write_positions(scratch.table(categories), f"{folder}/positions")
         positions = read_positions(spark, folder)
         for name in TEXT_FEATURES:
             own = positions.where(F.col("source_column") == name).selectExpr(f"category AS {name}", f"position AS at_{name}")
@@ -39,20 +43,17 @@ def write_vectors(examples: DataFrame, folder: str) -> None:
         rows.selectExpr("severity AS label", f"{vector} AS features").write.parquet(f"{folder}/vectors", mode="overwrite")
 
 
-def _write_positions(rows: DataFrame, path: str) -> int:
+def _write_positions(categories: DataFrame, path: str) -> int:
     """Number the features without gaps and return their count. Categories are numbered shard by shard."""
-    categories = rows.unpivot([], list(TEXT_FEATURES), "source_column", "category").distinct()
-    with cached(categories.withColumn("shard", F.pmod(F.hash("category"), _NUMBERING_SHARDS))) as sharded:
-        sizes = dict(sharded.groupBy("shard").count().collect())
-        starts = [len(NUMBER_FEATURES)]
-        for shard in range(_NUMBERING_SHARDS):
-            starts.append(starts[-1] + sizes.get(shard, 0))
-
-        in_shard = F.row_number().over(Window.partitionBy("shard").orderBy("source_column", "category")) - 1
-        position = F.expr(f"array({', '.join(map(str, starts))})[shard]") + in_shard
-        numbers = [(name, None, index) for index, name in enumerate(NUMBER_FEATURES)]
-        positions = literal_table(rows.sparkSession, numbers, POSITION_SCHEMA)
-        positions.union(sharded.select("source_column", "category", position)).write.parquet(path, mode="overwrite")
+    sharded = categories.withColumn("shard", F.pmod(F.hash("category"), _NUMBERING_SHARDS))
+    sizes = dict(sharded.groupBy("shard").count().collect())
+    starts = list(accumulate((sizes.get(shard, 0) for shard in range(_NUMBERING_SHARDS)), initial=len(NUMBER_FEATURES)))
+
+    in_shard = F.row_number().over(Window.partitionBy("shard").orderBy("source_column", "category")) - 1
+    position = F.expr(f"array({', '.join(map(str, starts))})[shard]") + in_shard
+    numbers = [(name, None, index) for index, name in enumerate(NUMBER_FEATURES)]
+    positions = literal_table(categories.sparkSession, numbers, POSITION_SCHEMA)
+    positions.union(sharded.select("source_column", "category", position)).write.parquet(path, mode="overwrite")
     return starts[-1]
 
 

@@ -37,7 +37,7 @@ def split_by_day(master: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def as_number(name: str) -> str:
     """SQL for a number or boolean feature as a double; false, null, NaN and the infinities are 0."""
-    return f"coalesce({finite(name)}, 0)"
+    return f"coalesce({finite(name) if COLUMN_TYPES[name] == 'double' else f'double({name})'}, 0)"
 
 
 def class_balance(master: DataFrame) -> DataFrame:

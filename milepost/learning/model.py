@@ -14,7 +14,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.learning.examples import FEATURES, NUMBER_FEATURES, TEXT_FEATURES, as_number
+from milepost.functions.missing import finite
+from milepost.functions.names import quoted
+from milepost.learning.examples import FEATURES, NUMBER_FEATURES, TEXT_FEATURES
 from milepost.operators.cleaning import drop_incomplete
 from milepost.operators.features import finish_master
 from milepost.operators.shapes import literal_table
@@ -56,7 +58,7 @@ class SeverityModel:
         else:
             odds = F.array(*(F.expr(f"double(baseline_severity = {level})") for level in SEVERITIES))
         return scored.withColumn("odds", odds).selectExpr(
-            *(f"`{name}`" for name in rows.columns),
+            *map(quoted, rows.columns),
             "int(array_position(odds, array_max(odds))) AS predicted_severity",
             *(f"odds[{index}] AS {name}" for index, name in enumerate(PROBABILITIES)),
             "baseline_severity",
@@ -120,12 +122,14 @@ def _vector_stages(slotted: DataFrame) -> list[Transformer]:
         smoothing=_SMOOTHING_EXAMPLES,
         handleInvalid="keep",
     )
-    # The means pass through here too, which drops the encoder's metadata that calls them categories.
-    sources = {name: f"mean_{name}" if name in TEXT_FEATURES else name for name in _VECTOR_ORDER}
-    numbers = ", ".join(f"{as_number(source)} AS input_{name}" for name, source in sources.items())
+    # One lambda over an array makes nulls, NaN and infinities 0. An expression per feature would generate
+    # a method too long for the JVM to compile, and keep the encoder's metadata that calls the means categories.
+    values = ", ".join([*(f"double({name})" for name in NUMBER_FEATURES), *encoder.getOutputCols()])
+    inputs = f"transform(array({values}), value -> coalesce({finite('value')}, 0)) AS inputs"
+    named = ", ".join(f"get(inputs, {index}) AS input_{name}" for index, name in enumerate(_VECTOR_ORDER))
     return [
         encoder.fit(slotted),
-        SQLTransformer(statement=f"SELECT *, {numbers} FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, {named} FROM (SELECT *, {inputs} FROM __THIS__)"),
         VectorAssembler(inputCols=[f"input_{name}" for name in _VECTOR_ORDER], outputCol="features"),
     ]
 

@@ -4,15 +4,14 @@ import threading
 import time
 import uuid
 from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.concurrency import map_together
 from milepost.learning.evaluation import class_scores, confusion
 from milepost.learning.examples import FEATURES
 from milepost.learning.model import SeverityModel, TrainingSet
@@ -87,26 +86,23 @@ def search(
     ``parallelism`` candidates run at once, which fills the gaps between one model's short jobs. The
     overall limit counts from this call; a candidate that meets a limit has its Spark jobs cancelled.
     """
-    spark = training.sparkSession
+    spark, candidates = training.sparkSession, candidates or default_candidates()
     deadline = time.monotonic() + seconds_overall
     with scratch_space(spark) as scratch:
         training_set = TrainingSet(training, scratch)
         holdout = scratch.table(holdout.selectExpr("severity", *FEATURES))
         holdout_sizes = dict(holdout.groupBy("severity").count().collect())
 
-        @inheritable_thread_target(spark)
-        def attempt(name: str, classifier: Estimator) -> Trial:
+        def attempt(name: str) -> Trial:
             try:
                 with time_limit(spark, min(seconds_per_candidate, deadline - time.monotonic())):
-                    model = training_set.fit(classifier)
+                    model = training_set.fit(candidates[name])
                     scores = class_scores(confusion(model.score(holdout))).first()
             except TimeoutError:
                 return Trial(name)
             return Trial(name, model, scores.accuracy, scores.macro_f1)
 
-        candidates = candidates or default_candidates()
-        with ThreadPoolExecutor(parallelism) as pool:
-            trials = list(pool.map(attempt, candidates.keys(), candidates.values()))
+        trials = map_together(spark, attempt, candidates, parallelism)
 
     trials.sort(key=lambda trial: (trial.model is None, -(trial.accuracy or 0)))
     holdout_rows = sum(holdout_sizes.values())

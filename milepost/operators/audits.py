@@ -46,9 +46,12 @@ def cleaning_counts(raw: DataFrame) -> DataFrame:
 def groups_of_copies(raw: DataFrame) -> DataFrame:
     """The groups of raw reports that cleaning collapses into one row, with the ids that it loses.
 
-    Rows are first counted per id, so a huge group is spread over tasks and never held as a list.
+    Most rows have no copy, so a shuffle of bare hashes rules them out first. The rest are compared
+    whole and counted per id, so that a huge group is spread over tasks and never held as a list.
     """
-    per_id = raw.groupBy(*KEPT_COLUMNS, "id").count()
+    hashed = raw.selectExpr(*KEPT_COLUMNS, "id", f"xxhash64({', '.join(KEPT_COLUMNS)}) AS hash")
+    repeated = hashed.groupBy("hash").count().where("count > 1").select("hash").checkpoint()
+    per_id = hashed.join(repeated, "hash", "semi").groupBy(*KEPT_COLUMNS, "id").count()
     groups = per_id.groupBy(*KEPT_COLUMNS).agg(
         F.min("id").alias("first_id"),
         F.max("id").alias("last_id"),

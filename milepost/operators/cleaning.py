@@ -9,7 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from milepost.functions.missing import is_missing
-from milepost.schema import DROPPED_COLUMNS, FIELDS, KEPT_COLUMNS, REQUIRED_COLUMNS, WEATHER_DEFAULTS
+from milepost.functions.names import quoted
+from milepost.schema import DROPPED_COLUMNS, FIELDS, KEPT_COLUMNS, REQUIRED_COLUMNS, ROAD_FLAGS, WEATHER_DEFAULTS
 
 _NAME_BY_HEADER = {field.header.lower(): field.name for field in FIELDS}
 
@@ -29,9 +30,18 @@ def drop_copies(rows: DataFrame) -> DataFrame:
     """Keep identical rows once: null equals null, NaN equals NaN and text is compared exactly.
 
     The shuffle is keyed by the whole row, so a busy city spreads evenly, and each task drops its own
-    copies first, so a row repeated a billion times arrives once per task.
+    copies first, so a row repeated a billion times arrives once per task. Spark spends eight bytes on
+    every field, so the road flags travel as two bits each of a single int.
     """
-    return rows.dropDuplicates()
+    types = dict(rows.dtypes)
+    shifts = {flag: 2 * index for index, flag in enumerate(ROAD_FLAGS) if types.get(flag) == "boolean"}
+    packed = " | ".join(["0", *(f"shiftleft(coalesce(int({flag}), 2), {shift})" for flag, shift in shifts.items())])
+    unpacked = {
+        flag: f"if(_flags & {2 << shift} = 0, _flags & {1 << shift} != 0, NULL) AS {flag}" for flag, shift in shifts.items()
+    }
+    others = {name: quoted(name) for name in types if name not in shifts}
+    distinct = rows.selectExpr(*others.values(), f"{packed} AS _flags").distinct()
+    return distinct.selectExpr(*((others | unpacked)[name] for name in types))
 
 
 def drop_incomplete(rows: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:

@@ -11,18 +11,23 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.csv_text import VALUE_FORMS, ascii_lower, split_fields, typed_value
+from milepost.functions.csv_text import CHECKED_TYPES, ascii_lower, split_fields, typed_value
 from milepost.functions.missing import is_missing
-from milepost.schema import FIELDS, KEPT_COLUMNS, RAW_COLUMNS, REQUIRED_COLUMNS
+from milepost.schema import FIELDS, KEPT_COLUMNS, REQUIRED_COLUMNS, Field
 
 
 def _sql_array(texts: Iterable[str]) -> str:
     return f"array({', '.join(map(repr, texts))})"
 
 
-_KNOWN = _sql_array(field.header.lower() for field in FIELDS)
-_KEPT = _sql_array(field.header.lower() for field in FIELDS if field.kept)
-_DROPPED = _sql_array(field.header.lower() for field in FIELDS if not field.kept)
+def _keys_of(fields: Iterable[Field]) -> str:
+    return _sql_array(field.header.lower() for field in fields)
+
+
+_KNOWN = _keys_of(FIELDS)
+_KEPT = _keys_of(field for field in FIELDS if field.kept)
+_DROPPED = _keys_of(field for field in FIELDS if not field.kept)
+_BY_TYPE = {kind: [field for field in FIELDS if field.type == kind] for kind in (*CHECKED_TYPES, "string")}
 
 
 def _headers(uploads: DataFrame) -> DataFrame:
@@ -70,35 +75,46 @@ def parse_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     ``shape`` (broken quoting or a wrong number of fields) or ``value``, in which case ``bad_column`` names
     the leftmost field that is not of its type. ``extras`` holds the names and values of unknown columns.
     """
-    numbered = "transform(names, (name, place) -> struct(name, place))"
-    layouts = _headers(uploads).where("usable").selectExpr(
-        "upload_id",
-        "size(names) AS width",
-        f"transform({_KNOWN}, key -> int(array_position(keys, key)) - 1) AS places",
-        f"filter({numbered}, item -> NOT array_contains({_KNOWN}, keys[item.place])) AS unknown",
-    )
-    split = lines.where("line != ''").join(layouts, "upload_id", "left").selectExpr(
-        "*", f"if(width IS NULL, NULL, {split_fields('line')}) AS fields"
-    )
+    split = lines.where("line != ''").join(_layouts(uploads), "upload_id", "left")
+    split = split.selectExpr("*", f"if(width IS NULL, NULL, {split_fields('line')}) AS fields")
 
-    places = {field.name: f"places[{index}]" for index, field in enumerate(FIELDS)}
-    texts = {name: f"get(fields, {place})" for name, place in places.items()}
+    # Columns are converted a type at a time, in arrays. An expression per column would make Spark
+    # generate one method too long for the JVM to compile, which runs several times slower.
+    text = "get(fields, place)"
     typed = split.selectExpr(
-        "*",
+        "*", *(f"transform({kind}_places, place -> {typed_value(text, kind)}) AS {kind}_values" for kind in _BY_TYPE)
+    )
+    bad_places = [
+        f"filter({kind}_places, (place, index) -> {kind}_values[index] IS NULL AND {text} != '')"
+        for kind in CHECKED_TYPES
+    ]
+    shaped = "array_size(fields) <=> width"
+    checked = typed.selectExpr("*", f"if({shaped}, array_min(concat({', '.join(bad_places)})), NULL) AS bad_place")
+
+    reason = f"CASE WHEN width IS NULL THEN 'header' WHEN NOT {shaped} THEN 'shape' WHEN bad_place >= 0 THEN 'value' END"
+    checked_names = _sql_array(field.name for kind in CHECKED_TYPES for field in _BY_TYPE[kind])
+    checked_places = f"concat({', '.join(f'{kind}_places' for kind in CHECKED_TYPES)})"
+    judged = checked.selectExpr(
+        "upload_id",
+        "line_no",
+        "line",
+        _computed_once(f"{reason} AS reason", *(f"{kind}_values" for kind in _BY_TYPE)),
+        f"if(bad_place >= 0, {checked_names}[int(array_position({checked_places}, bad_place)) - 1], NULL) AS bad_column",
         "transform(unknown, item -> struct(item.name AS name, get(fields, item.place) AS value)) AS extras",
-        *(f"{typed_value(texts[field.name], field.type)} AS {field.name}" for field in FIELDS),
     )
+    columns = [f"get({field.type}_values, {_BY_TYPE[field.type].index(field)}) AS {field.name}" for field in FIELDS]
+    return judged.selectExpr("upload_id", "line_no", "line", "reason", "bad_column", "extras", *columns)
+
 
-    checked = [field.name for field in FIELDS if field.type != "string"]
-    bad_places = ", ".join(f"if({name} IS NULL AND {texts[name]} != '', {places[name]}, NULL)" for name in checked)
-    judged = typed.selectExpr("*", f"if(array_size(fields) = width, least({bad_places}), NULL) AS bad_place")
-    reason = """CASE
-        WHEN width IS NULL THEN 'header'
-        WHEN NOT array_size(fields) <=> width THEN 'shape'
-        WHEN bad_place IS NOT NULL THEN 'value'
-    END AS reason"""
-    bad_column = f"get({_sql_array(RAW_COLUMNS)}, int(array_position(places, bad_place)) - 1) AS bad_column"
-    return judged.selectExpr("upload_id", "line_no", "line", "extras", _computed_once(reason, bad_column, *RAW_COLUMNS))
+def _layouts(uploads: DataFrame) -> DataFrame:
+    """For each usable upload: its width, the places of each type's columns (-1 if absent) and its unknown columns."""
+    places = [
+        f"transform({_keys_of(fields)}, key -> int(array_position(keys, key)) - 1) AS {kind}_places"
+        for kind, fields in _BY_TYPE.items()
+    ]
+    unknown_places = f"transform(array_except(keys, {_KNOWN}), key -> int(array_position(keys, key)) - 1)"
+    unknown = f"transform({unknown_places}, place -> struct(names[place] AS name, place)) AS unknown"
+    return _headers(uploads).where("usable").selectExpr("upload_id", "size(names) AS width", *places, unknown)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -119,10 +135,10 @@ def inferred_types(uploads: DataFrame, lines: DataFrame) -> DataFrame:
         "upload_id", "width", _computed_once(f"{split_fields('line')} AS fields")
     )
     values = split.where("array_size(fields) = width").selectExpr("upload_id", "posexplode(fields) AS (place, text)")
-    fits = [F.expr(f"bool_and({typed_value('text', name)} IS NOT NULL) AS fits_{name}") for name in VALUE_FORMS]
+    fits = [F.expr(f"bool_and({typed_value('text', name)} IS NOT NULL) AS fits_{name}") for name in CHECKED_TYPES]
     evidence = values.where("text != ''").groupBy("upload_id", "place").agg(F.count("*").alias("seen"), *fits)
 
-    first_fit = " ".join(f"WHEN fits_{name} THEN '{name.removesuffix('_ntz')}'" for name in VALUE_FORMS)
+    first_fit = " ".join(f"WHEN fits_{name} THEN '{name.removesuffix('_ntz')}'" for name in CHECKED_TYPES)
     columns = usable.selectExpr("upload_id", "posexplode(names) AS (place, header_name)")
     return columns.join(evidence, ["upload_id", "place"], "left").selectExpr(
         "upload_id",

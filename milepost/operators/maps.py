@@ -84,7 +84,7 @@ def severity_sample(measured: DataFrame, per_severity: int = 1_000, seed: int =
     Lots too high to have a chance are discarded before the shuffle (Meng, "Scalable simple random
     sampling and stratified sampling", ICML 2013); too few remain with a probability below 1e-20.
     """
-    lot = F.xxhash64(F.lit(seed), F.struct("*")) / 2.0**64 + 0.5
+    lot = F.xxhash64(F.lit(seed), F.struct("*")) * 2.0**-64 + 0.5
     points = measured.where(is_on_map() & F.col("severity").isin(*SEVERITIES)).withColumn("lot", lot)
     sizes = points.groupBy("severity").count()
 

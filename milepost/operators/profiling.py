@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from milepost.functions.missing import finite
+from milepost.functions.names import literal, quoted
 from milepost.operators.shapes import one_row_each
 
 PREVIEW_ROWS = 5
@@ -21,11 +22,11 @@ def missing_value_profile(rows: DataFrame) -> DataFrame:
     counts = {
         name: {
             "position": str(position),
-            "data_type": f"'{data_type}'",
+            "data_type": literal(data_type),
             "row_count": "count(*)",
-            "null_count": f"count(*) - count(`{name}`)",
-            "nan_count": f"count_if(isnan(`{name}`))" if data_type == "double" else "0L",
-            "empty_count": f"count_if(`{name}` = '')" if data_type == "string" else "0L",
+            "null_count": f"count(*) - count({quoted(name)})",
+            "nan_count": f"count_if(isnan({quoted(name)}))" if data_type == "double" else "0L",
+            "empty_count": f"count_if({quoted(name)} = '')" if data_type == "string" else "0L",
         }
         for position, (name, data_type) in enumerate(rows.dtypes, start=1)
     }
@@ -34,19 +35,20 @@ def missing_value_profile(rows: DataFrame) -> DataFrame:
 
 def numeric_profile(rows: DataFrame) -> DataFrame:
     """Range, mean and population standard deviation of each numeric column's finite values."""
-    values = {field.name: finite(f"`{field.name}`") for field in rows.schema if isinstance(field.dataType, NumericType)}
+    columns = {field.name: quoted(field.name) for field in rows.schema if isinstance(field.dataType, NumericType)}
     statistics = {
         name: {
             "row_count": "count(*)",
-            "value_count": f"count({value})",
-            "min_value": f"min({value})",
-            "max_value": f"max({value})",
-            "mean_value": f"avg({value})",
-            "stddev_value": f"stddev_pop({value})",
+            "value_count": f"count({column})",
+            "min_value": f"min({column})",
+            "max_value": f"max({column})",
+            "mean_value": f"avg({column})",
+            "stddev_value": f"stddev_pop({column})",
         }
-        for name, value in values.items()
+        for name, column in columns.items()
     }
-    return one_row_each(rows, "column_name", statistics)
+    values = rows.selectExpr(*(f"{finite(column)} AS {column}" for column in columns.values()))
+    return one_row_each(values, "column_name", statistics)
 
 
 def distinct_value_profile(rows: DataFrame, precision_bits: int = 14) -> DataFrame:
@@ -55,16 +57,15 @@ def distinct_value_profile(rows: DataFrame, precision_bits: int = 14) -> DataFra
     A HyperLogLog sketch with 2**14 registers has a standard error of 0.8%. ``approx_count_distinct``
     at that precision would need over 1,600 aggregation buffer fields per column.
     """
-
-    def estimate(name: str, data_type: str) -> str:
+    inputs, counts = [], {}
+    for name, data_type in rows.dtypes:
+        column = quoted(name)
         if data_type == "boolean":
-            return f"least(count_if(`{name}`), 1) + least(count_if(NOT `{name}`), 1)"
-        # Hashed because the sketch takes neither doubles nor times, and ignores empty text.
-        hashed = f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`))"
-        return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {precision_bits}))"
-
-    counts = {
-        name: {"value_count": f"count(`{name}`)", "distinct_estimate": estimate(name, data_type)}
-        for name, data_type in rows.dtypes
-    }
-    return one_row_each(rows, "column_name", counts)
+            inputs.append(column)
+            estimate = f"coalesce(bigint(max({column})) - bigint(min({column})) + 1, 0)"
+        else:
+            # Hashed because the sketch takes neither doubles nor times, and ignores empty text.
+            inputs.append(f"if({column} IS NULL, NULL, xxhash64({column})) AS {column}")
+            estimate = f"hll_sketch_estimate(hll_sketch_agg({column}, {precision_bits}))"
+        counts[name] = {"value_count": f"count({column})", "distinct_estimate": estimate}
+    return one_row_each(rows.selectExpr(*inputs), "column_name", counts)

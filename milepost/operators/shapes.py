@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from milepost.functions.names import literal
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null keys match, as they do in a grouping. The left side's keys are kept."""
@@ -33,7 +35,7 @@ def one_row_each(rows: DataFrame, label: str, aggregates: Mapping[str | int, Map
     Everything is computed in one scan without a shuffle by key, and empty input still gives every row.
     """
     structs = [
-        ", ".join([f"{name!r} AS {label}", *(f"{sql} AS {column}" for column, sql in columns.items())])
+        ", ".join([f"{literal(name)} AS {label}", *(f"{sql} AS {column}" for column, sql in columns.items())])
         for name, columns in aggregates.items()
     ]
     return rows.selectExpr(f"array(struct({'), struct('.join(structs)})) AS items").selectExpr("inline(items)")

@@ -50,16 +50,13 @@ def correlate_with_severity(measured: DataFrame) -> DataFrame:
 
     Takes incidents whose gaps are still open, since filled zeros would pose as readings.
     """
-
-    def statistics(name: str) -> dict[str, str]:
-        x = f"if(severity IS NOT NULL, {finite(name)}, NULL)"
-        y = f"if({finite(name)} IS NOT NULL, severity, NULL)"
+    pairs, statistics = [], {}
+    for name in CORRELATED_MEASURES:
+        grade = f"severity_with_{name}"
+        pairs += [f"{finite(name)} AS {name}", f"if({finite(name)} IS NULL, NULL, double(severity)) AS {grade}"]
         # Spelled out because corr() raises under ANSI mode when one side is constant.
-        pearson = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-        return {
-            "pair_count": f"count({x})",
-            "correlation": f"if(min({x}) < max({x}) AND min({y}) < max({y}), {pearson}, NULL)",
-        }
-
-    per_measure = {name: statistics(name) for name in CORRELATED_MEASURES}
-    return one_row_each(with_time_features(measured), "measure", per_measure)
+        pearson = f"try_divide(covar_pop({name}, {grade}), stddev_pop({name}) * stddev_pop({grade}))"
+        both_vary = f"min({name}) < max({name}) AND min({grade}) < max({grade})"
+        statistics[name] = {"pair_count": f"count({name})", "correlation": f"if({both_vary}, {pearson}, NULL)"}
+    graded = with_time_features(measured.where("severity IS NOT NULL"))
+    return one_row_each(graded.selectExpr(*pairs), "measure", statistics)

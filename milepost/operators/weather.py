@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import SECONDS_PER_HOUR, time_bucket
+from milepost.functions.clock import SECONDS_PER_DAY, time_bucket
 from milepost.functions.missing import finite, is_missing, missing
 from milepost.schema import WEATHER_DEFAULTS, WEATHER_MEASURES
 
 _MOMENT = ["airport_code", "start_time"]
+_STRETCH_SECONDS = 5 * SECONDS_PER_DAY
 
 
 def fill_from_station(raw: DataFrame, max_age_hours: int = 24) -> DataFrame:
@@ -34,16 +35,16 @@ def _latest_readings(raw: DataFrame, moments: DataFrame, max_age_hours: int) ->
     """An as-of join: for each station and moment, a ``(time, value)`` or null per measure.
 
     Readings and moments are merged into one timeline, so nothing is paired up. The timeline is cut into
-    stretches as long as a reading stays valid, and each reading is repeated in the next stretch; a busy
-    station thus spreads over as many window partitions as it has days.
+    stretches, and a reading is repeated in every stretch in which it is still valid; a busy station
+    thus spreads over many window partitions.
     """
-    stretch_seconds = max_age_hours * SECONDS_PER_HOUR
-    stretch = time_bucket("time", stretch_seconds)
+    max_age = f"make_dt_interval(0, {max_age_hours})"
+    stretch, last_valid = (time_bucket(time, _STRETCH_SECONDS) for time in ("time", f"time + {max_age}"))
     readings = (
         raw.where("airport_code IS NOT NULL AND weather_timestamp IS NOT NULL")
         .groupBy("airport_code", F.col("weather_timestamp").alias("time"))
         .agg(*(F.expr(f"max({finite(name)}) AS {name}") for name in WEATHER_MEASURES))
-        .select("*", F.lit(False).alias("asks"), F.explode(F.array(stretch, stretch + 1)).alias("stretch"))
+        .select("*", F.lit(False).alias("asks"), F.explode(F.sequence(stretch, last_valid)).alias("stretch"))
     )
     questions = moments.withColumnRenamed("start_time", "time").withColumns({"asks": F.lit(True), "stretch": stretch})
 
@@ -58,7 +59,6 @@ def _latest_readings(raw: DataFrame, moments: DataFrame, max_age_hours: int) ->
     ]
     timeline = readings.unionByName(questions, allowMissingColumns=True)
     answers = timeline.select("airport_code", F.col("time").alias("start_time"), "asks", *carried).where("asks")
-    max_age = f"make_dt_interval(0, {max_age_hours})"
     return answers.selectExpr(
         *_MOMENT, *(f"if(start_time - {name}.time <= {max_age}, {name}, NULL) AS {name}" for name in WEATHER_MEASURES)
     )

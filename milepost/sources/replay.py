@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 LINES_PER_FILE = 500_000
 
+# Spark lists a folder with a task per subfolder, so uploads are spread over a fixed number of them.
+_SHARDS = 64
+
 
 def in_waves(rows: DataFrame, time_column: str, waves: int) -> list[DataFrame]:
     """All rows, cut into ``waves`` equally long periods of a non-null time column, earliest first."""
@@ -29,12 +32,16 @@ def land_uploads(uploads: DataFrame, lines: DataFrame, landing_dir: str, lines_p
     key is named by its digest, because not every key is a legal file name.
     """
     put_at = "rpad(regexp_replace(string(uploaded_at), '[^0-9]', ''), 20, '0')"
-    named = uploads.selectExpr("*", f"concat(sha2(object_key, 256), '@', {put_at}, '_', upload_id) AS name")
+    named = uploads.selectExpr(
+        "*",
+        f"pmod(xxhash64(object_key), {_SHARDS}) AS shard",
+        f"concat(sha2(object_key, 256), '@', {put_at}, '_', upload_id) AS name",
+    )
     body = lines.withColumn("piece", F.expr(f"line_no div {lines_per_file}"))
     pieces = body.select("upload_id", "piece").union(uploads.selectExpr("upload_id", "0L")).distinct()
 
-    folder = "concat(name, '.', piece) AS upload"
-    headers = pieces.join(named, "upload_id").selectExpr(folder, "NULL AS line_no", "coalesce(header, '') AS line")
-    text = headers.union(body.join(named, "upload_id").selectExpr(folder, "line_no", "line"))
-    in_order = text.repartition("upload").sortWithinPartitions("upload", F.asc_nulls_first("line_no")).drop("line_no")
-    in_order.write.partitionBy("upload").option("maxRecordsPerFile", 0).mode("append").text(landing_dir)
+    folder = ("shard", "concat(name, '.', piece) AS upload")
+    headers = pieces.join(named, "upload_id").selectExpr(*folder, "NULL AS line_no", "coalesce(header, '') AS line")
+    text = headers.union(body.join(named, "upload_id").selectExpr(*folder, "line_no", "line"))
+    in_order = text.repartition("upload").sortWithinPartitions("shard", "upload", "line_no").drop("line_no")
+    in_order.write.partitionBy("shard", "upload").option("maxRecordsPerFile", 0).mode("append").text(landing_dir)

@@ -81,8 +81,7 @@ class LandingWatcher:
 
             current = scratch.table(current_versions(_live_files(notices)).select("file", "poll"))
             records = read_accepted(self._spark, self.records_dir, "poll int").join(current, ["file", "poll"], "semi")
-            with cached(build_master(records)) as master:
-                write_datasets(master, self._output_dir)
+            write_datasets(scratch.table(build_master(records)), self._output_dir)
 
     def _take_in(self, notices: DataFrame, poll: int) -> None:
         """Parse one poll's files into a folder of their own, which a repeated batch simply writes again."""
