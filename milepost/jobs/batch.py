@@ -2,22 +2,24 @@
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from milepost.concurrency import map_together
 from milepost.functions.missing import is_missing
-from milepost.jobs.ingest import ingest, read_accepted, read_rejected
-from milepost.jobs.publish import write_datasets
+from milepost.jobs.ingest import ingest, read_accepted
+from milepost.jobs.publish import read_dataset, write_datasets
 from milepost.operators.cleaning import drop_copies, drop_incomplete, kept_values
 from milepost.operators.features import finish_master
 from milepost.operators.profiling import describe
 from milepost.operators.reports import REPORTS
+from milepost.operators.summaries import SUMMARIES
 from milepost.schema import REQUIRED_COLUMNS
 from milepost.sources.landing import current_versions
 from milepost.sources.run_log import recorded_run
 from milepost.sources.workspace import scratch_space
 
 INGESTED = "ingested"
+SUMMARY_PREVIEW_ROWS = 10
 
 
 @dataclass(frozen=True)
@@ -41,22 +43,28 @@ def run_batch(spark: SparkSession, landing_dir: str, output_dir: str) -> BatchCo
 def process_landing(spark: SparkSession, landing_dir: str, output_dir: str) -> BatchCounts:
     """The work of ``run_batch`` without a status of its own, for runs that go on to do more."""
     table_dir = f"{output_dir}/{INGESTED}"
-    ingest(spark, landing_dir, table_dir, keep=current_versions)
+    lines = ingest(spark, landing_dir, table_dir, keep=current_versions)
     raw = read_accepted(spark, table_dir).drop("file")
-    raw_rows, rejected_lines = raw.count(), read_rejected(spark, table_dir).count()
-    describe(raw, "Raw incidents", raw_rows)
+    describe(raw, "Raw incidents", lines.accepted)
 
     with scratch_space(spark) as scratch:
-        # Whole rows are shuffled once; the counts, datasets and reports all read the result.
-        distinct = scratch.table(drop_copies(kept_values(raw)))
-        distinct_rows, incomplete = distinct.agg(F.count("*"), F.count_if(is_missing(*REQUIRED_COLUMNS))).first()
-        counts = BatchCounts(rejected_lines, raw_rows - distinct_rows, incomplete, distinct_rows - incomplete)
+        # Whole rows are shuffled once; the counts, datasets and reports all come from the result.
+        lacking = is_missing(*REQUIRED_COLUMNS)
+        distinct, (incomplete, clean) = scratch.table_with_counts(drop_copies(kept_values(raw)), lacking, ~lacking)
+        counts = BatchCounts(lines.rejected, lines.accepted - incomplete - clean, incomplete, clean)
         print(", ".join(f"{name.replace('_', ' ')}: {count:,}" for name, count in asdict(counts).items()))
 
         master = finish_master(drop_incomplete(distinct))
-        describe(master, "Master data", counts.clean_rows)
+        describe(master, "Master data", clean)
         write_datasets(master, output_dir)
-        for report in REPORTS:
-            print(report.name)
-            report.of(master).show(truncate=False)
+        _print_findings(master, output_dir)
     return counts
+
+
+def _print_findings(master: DataFrame, output_dir: str) -> None:
+    """Print the first rows of each published summary and the five reports, none of which exceeds twelve rows."""
+    spark = master.sparkSession
+    previews = {each.name: read_dataset(spark, output_dir, each.name).limit(SUMMARY_PREVIEW_ROWS) for each in SUMMARIES}
+    tables = previews | {report.name: report.of(master) for report in REPORTS}
+    for name, rows in zip(tables, map_together(spark, lambda table: table.toPandas(), tables.values())):
+        print(f"\n{name}\n{rows.to_string(index=False)}")

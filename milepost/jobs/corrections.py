@@ -58,9 +58,10 @@ def planned_correction(reports: DataFrame, deliveries: DataFrame) -> Iterator[Co
         latest = deliveries.groupBy("id").agg(F.expr(f"max_by(struct(*), {_VERSION}) AS record")).select("record.*")
         winners = scratch.table(_with_month(latest))
 
-        # The one scan of the whole table reads only these narrow columns.
+        # The one scan of the whole table reads only these narrow columns. The join is written as it is,
+        # because a grouping by id in the same stage would keep Spark from splitting a very frequent id.
         known = reports.selectExpr("id", f"{_VERSION} AS version", "change", *_CITY_MONTH)
-        held = scratch.table(known.join(winners.select("id"), "id", "semi").distinct())
+        held = scratch.table(known.join(winners.select("id"), "id", "semi"))
         incoming = scratch.table(_newer_than_held(winners, held))
 
         replaced = held.join(incoming.select("id"), "id", "semi")

@@ -1,36 +1,47 @@
 """Reading a landing folder into a typed table, with the unreadable lines set aside."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators.ingest import parse_lines
 from milepost.schema import RAW_COLUMNS, RAW_SCHEMA
 from milepost.sources.landing import FileFilter, read_uploads
-from milepost.sources.workspace import scratch_space
+from milepost.sources.workspace import RowCounter, scratch_space
 
 _SCHEMA = f"file string, line_no bigint, reason string, bad_column string, line string, {RAW_SCHEMA}, outcome string"
 
 
+class LineCounts(NamedTuple):
+    """What became of the non-empty lines after the headers."""
+
+    accepted: int
+    rejected: int
+
+
 def ingest(
     spark: SparkSession,
     landing_dir: str,
     table_dir: str,
     keep: FileFilter | None = None,
     modified_since_us: int | None = None,
-) -> None:
+) -> LineCounts:
     """Replace ``table_dir`` with the lines of the landing folder's files, or of those that the filters select.
 
     Each line is parsed once. Accepted and rejected lines are two partitions of one write, so they
     always belong to the same run.
     """
+    rejected = F.col("reason").isNotNull()
+    counter = RowCounter(~rejected, rejected)
     with scratch_space(spark) as scratch:
         parsed = parse_lines(*read_uploads(spark, landing_dir, scratch, keep, modified_since_us))
-        rejected = F.col("reason").isNotNull()
-        sorted_out = parsed.withColumns(
+        sorted_out = parsed.withColumnRenamed("upload_id", "file").withColumns(
             {"line": F.when(rejected, F.col("line")), "outcome": F.when(rejected, "rejected").otherwise("accepted")}
         )
-        writer = sorted_out.withColumnRenamed("upload_id", "file").drop("extras").write.partitionBy("outcome")
+        writer = counter.watch(sorted_out.drop("extras")).write.partitionBy("outcome")
         writer.option("partitionOverwriteMode", "static").parquet(table_dir, mode="overwrite")
+    return LineCounts(*counter.counts)
 
 
 def read_accepted(spark: SparkSession, table_dir: str, *partitions: str) -> DataFrame:

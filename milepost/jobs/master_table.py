@@ -12,7 +12,7 @@ from milepost.operators.cleaning import as_measured, drop_incomplete
 from milepost.operators.features import finish_master
 from milepost.schema import KEPT_COLUMNS, MASTER_SCHEMA, REQUIRED_COLUMNS, WEATHER_DEFAULTS, WEATHER_MEASURES
 from milepost.sources.partitioned import PartitionedTable, in_partitions, partitions_of
-from milepost.sources.workspace import Scratch, scratch_space
+from milepost.sources.workspace import Scratch, checkpointed, scratch_space
 
 MONTH = ("year", "month")
 _WHEN_AND_WHERE = ["start_time", "start_lat", "start_lng"]
@@ -45,7 +45,7 @@ def merge_deliveries(deliveries: DataFrame, path: str) -> DataFrame:
         firsts = drop_incomplete(deliveries).groupBy(*KEPT_COLUMNS).agg(F.min("delivered_at").alias("delivered_at"))
         inserted = scratch.table(_not_yet_stored(scratch.table(_as_stored(firsts)), stored, scratch))
         table.append(inserted)
-        return _ledger(deliveries, inserted, rows_before).checkpoint()
+        return checkpointed(_ledger(deliveries, inserted, rows_before))
 
 
 def _growing_master(spark: SparkSession, path: str) -> PartitionedTable:

@@ -9,6 +9,7 @@ from milepost.jobs.batch import process_landing
 from milepost.jobs.publish import ML_READY, read_dataset
 from milepost.learning.examples import labelled
 from milepost.learning.search import SECONDS_OVERALL, SECONDS_PER_CANDIDATE, search
+from milepost.schema import SEVERITIES
 from milepost.sources.run_log import FAILED, SUCCESS, Run, recorded_run
 from milepost.sources.workspace import scratch_space
 
@@ -68,9 +69,10 @@ def _train_on_published(run: Run, seconds_per_candidate: float, seconds_overall:
     published = read_dataset(run.spark, run.output_dir, ML_READY)
     with scratch_space(run.spark) as scratch:
         # The dataset has no dates to split by. The random split is written down, so every reader sees the same one.
-        rows, row_count = scratch.counted_table(published.withColumn("held_out", F.rand(seed=1) < HOLDOUT_SHARE))
-        examples = labelled(rows)
-        class_sizes = [size for _, size in examples.groupBy("severity").count().collect()]
+        split = published.withColumn("held_out", F.rand(seed=1) < HOLDOUT_SHARE)
+        classes = (F.col("severity") == level for level in SEVERITIES)
+        rows, (row_count, *class_sizes) = scratch.table_with_counts(split, F.lit(True), *classes)
+        examples, class_sizes = labelled(rows), [size for size in class_sizes if size]
         failure = TrainingOutcome(FAILED, row_count, sum(class_sizes))
         if sum(class_sizes) < MIN_EXAMPLES or len(class_sizes) < 2:
             raise NoModel(f"only {sum(class_sizes)} labelled rows in {len(class_sizes)} classes", failure)

@@ -1,52 +1,91 @@
 """Confusion matrices, the scores that follow from them, and the simple rule that a model has to beat."""
 
-from pyspark.sql import DataFrame
+from collections import Counter
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.missing import finite
 from milepost.learning.examples import is_held_out, labelled
-from milepost.operators.shapes import one_row_each
+from milepost.learning.model import PROBABILITIES
+from milepost.operators.shapes import literal_table
 from milepost.schema import SEVERITIES
 
+SCORE_SCHEMA = (
+    f"severity int, support bigint, {', '.join(f'predicted_{level} bigint' for level in SEVERITIES)}, "
+    "precision double, recall double, f1 double, accuracy double, macro_f1 double"
+)
+
 
-def confusion(scored: DataFrame) -> DataFrame:
-    """The ``count`` of examples for each actual ``severity`` and ``predicted_severity``."""
-    return scored.groupBy("severity", "predicted_severity").count()
+def _ratio(part: int, whole: int) -> float:
+    return part / whole if whole else 0.0
 
 
-def class_scores(matrix: DataFrame) -> DataFrame:
-    """One row per severity with its line of the confusion matrix, its scores and the overall scores.
+@dataclass(frozen=True)
+class Confusion:
+    """Examples counted by actual and predicted severity: sixteen numbers, however many examples there are.
 
-    ``macro_f1`` weighs the four classes alike, which exposes a model that ignores the rare ones;
-    the F1 of Spark's own evaluator weighs them by size. A score whose denominator is 0 is 0.
+    A score whose denominator is 0 is 0.
     """
 
-    def count(condition: str) -> str:
-        return f"coalesce(sum(if({condition}, count, 0)), 0)"
-
-    def ratio(part: str, whole: str) -> str:
-        return f"coalesce(try_divide({part}, {whole}), 0)"
-
-    actual = {level: count(f"severity = {level}") for level in SEVERITIES}
-    called = {level: count(f"predicted_severity = {level}") for level in SEVERITIES}
-    cell = {(a, p): count(f"severity = {a} AND predicted_severity = {p}") for a in SEVERITIES for p in SEVERITIES}
-    f1 = {level: ratio(f"2 * {cell[level, level]}", f"{actual[level]} + {called[level]}") for level in SEVERITIES}
-    scores = {
-        level: {
-            "support": actual[level],
-            **{f"predicted_{other}": cell[level, other] for other in SEVERITIES},
-            "precision": ratio(cell[level, level], called[level]),
-            "recall": ratio(cell[level, level], actual[level]),
-            "f1": f1[level],
-            "accuracy": ratio(count("severity = predicted_severity"), count("true")),
-            "macro_f1": f"({' + '.join(f1.values())}) / {len(SEVERITIES)}",
-        }
-        for level in SEVERITIES
-    }
-    return one_row_each(matrix, "severity", scores)
-
-
-def distance_rule_confusion(master: DataFrame) -> DataFrame:
+    counts: Counter[tuple[int, int]]
+
+    @classmethod
+    def of(cls, scored: DataFrame) -> "Confusion":
+        """Count the examples of a table with a ``severity`` and a ``predicted_severity``."""
+        cells = labelled(scored).groupBy("severity", "predicted_severity").count().collect()
+        return cls(Counter({(actual, predicted): count for actual, predicted, count in cells}))
+
+    def support(self, level: int) -> int:
+        """The examples that have the severity."""
+        return sum(self.counts[level, predicted] for predicted in SEVERITIES)
+
+    def called(self, level: int) -> int:
+        """The examples that were given the severity."""
+        return sum(self.counts[actual, level] for actual in SEVERITIES)
+
+    def precision(self, level: int) -> float:
+        """How often the answer is right when it is this severity."""
+        return _ratio(self.counts[level, level], self.called(level))
+
+    def recall(self, level: int) -> float:
+        """How many of this severity's examples are found."""
+        return _ratio(self.counts[level, level], self.support(level))
+
+    def f1(self, level: int) -> float:
+        """The harmonic mean of precision and recall."""
+        return _ratio(2 * self.counts[level, level], self.support(level) + self.called(level))
+
+    @property
+    def accuracy(self) -> float:
+        """The share of right answers."""
+        return _ratio(sum(self.counts[level, level] for level in SEVERITIES), self.counts.total())
+
+    @property
+    def macro_f1(self) -> float:
+        """The mean F1 of the four classes. Unlike Spark's size-weighted F1, it exposes a model that skips rare ones."""
+        return sum(map(self.f1, SEVERITIES)) / len(SEVERITIES)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per severity with its line of the matrix, its own scores and the overall scores."""
+        rows = [
+            (
+                level,
+                self.support(level),
+                *(self.counts[level, predicted] for predicted in SEVERITIES),
+                self.precision(level),
+                self.recall(level),
+                self.f1(level),
+                self.accuracy,
+                self.macro_f1,
+            )
+            for level in SEVERITIES
+        ]
+        return literal_table(spark, rows, SCORE_SCHEMA)
+
+
+def distance_rule_confusion(master: DataFrame) -> Confusion:
     """The held-out confusion matrix of predicting the commonest training severity of each whole mile.
 
     A mile without training examples gets the commonest severity overall; ties go to the lowest. Training
@@ -54,16 +93,55 @@ def distance_rule_confusion(master: DataFrame) -> DataFrame:
     """
     # Beyond 2**53 every double is whole already, and floor() would saturate.
     mile = F.expr(f"if(abs(distance_mi) < {2**53}, double(floor(distance_mi)), {finite('distance_mi')})")
-    sides = {"trained": ~is_held_out(), "held_out": is_held_out()}
-    per_class = [
-        F.array(*(F.count_if(side & (F.col("severity") == level)) for level in SEVERITIES)).alias(name)
-        for name, side in sides.items()
-    ]
-    miles = labelled(master).groupBy(mile).agg(*per_class)
-
-    commonest = F.expr("int(array_position(trained, array_max(trained)))")
-    totals = ", ".join(f"coalesce(sum(trained[{index}]), 0)" for index in range(len(SEVERITIES)))
-    overall = miles.selectExpr(f"array({totals}) AS trained").select(commonest).scalar()
-    ruled = miles.withColumn("predicted_severity", F.when(F.array_max("trained") > 0, commonest).otherwise(overall))
-    counts = ruled.selectExpr("predicted_severity", "posexplode(held_out) AS (index, count)")
-    return counts.selectExpr("index + 1 AS severity", "predicted_severity", "count")
+    trained = [F.count_if(~is_held_out() & (F.col("severity") == level)) for level in SEVERITIES]
+    held_out = [F.count_if(is_held_out() & (F.col("severity") == level)) for level in SEVERITIES]
+    miles = labelled(master).groupBy(mile).agg(F.array(*trained).alias("trained"), F.array(*held_out).alias("held_out"))
+
+    answer = F.expr("if(array_max(trained) > 0, array_position(trained, array_max(trained)), NULL) AS answer")
+    cells = (
+        miles.select(answer, F.posexplode(F.arrays_zip("trained", "held_out")))
+        .groupBy("answer", (F.col("pos") + 1).alias("severity"))
+        .agg(F.sum("col.trained").alias("trained"), F.sum("col.held_out").alias("held_out"))
+        .collect()
+    )
+    commonest = max(SEVERITIES, key=lambda level: sum(cell.trained for cell in cells if cell.severity == level))
+    counts: Counter[tuple[int, int]] = Counter()
+    for cell in cells:
+        counts[cell.severity, cell.answer or commonest] += cell.held_out
+    return Confusion(counts)
+
+
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """For each severity and band of its predicted probability, how often that severity really occurred.
+
+    The probabilities can be taken at face value where ``observed_share`` is close to ``mean_probability``.
+    """
+    per_class = labelled(scored).selectExpr("severity AS actual", f"posexplode(array({', '.join(PROBABILITIES)}))")
+    band = F.least(F.floor(F.col("col") * bands), F.lit(bands - 1))
+    return per_class.groupBy((F.col("pos") + 1).alias("severity"), (band / bands).alias("probability_from")).agg(
+        F.count("*").alias("examples"),
+        F.avg("col").alias("mean_probability"),
+        F.expr("count_if(actual = pos + 1) / count(*) AS observed_share"),
+    )
+
+
+def alert_thresholds(scored: DataFrame, level: int = max(SEVERITIES), steps: int = 50) -> DataFrame:
+    """What raising an alert would catch and cost at each ``threshold`` on the probability of one severity.
+
+    Examples are counted per step of probability, and only those ``steps`` counts are then accumulated.
+    """
+    step = F.least(F.floor(F.col(PROBABILITIES[SEVERITIES.index(level)]) * steps), F.lit(steps - 1))
+    counted = labelled(scored).groupBy(step.alias("step")).agg(F.count("*"), F.count_if(F.col("severity") == level))
+    every_step = scored.sparkSession.range(0, steps, numPartitions=1).selectExpr("id", "0L", "0L")
+    per_step = counted.union(every_step).toDF("step", "examples", "hits").groupBy("step").sum("examples", "hits")
+
+    at_or_above = Window.orderBy(F.desc("step"))
+    reached = per_step.toDF("step", "examples", "hits").select(
+        (F.col("step") / steps).alias("threshold"),
+        F.sum("examples").over(at_or_above).alias("alerts"),
+        F.sum("hits").over(at_or_above).alias("caught"),
+        F.sum("hits").over(at_or_above.rowsBetween(1, Window.unboundedFollowing)).alias("missed"),
+    )
+    return reached.fillna({"missed": 0}).selectExpr(
+        "*", "try_divide(caught, alerts) AS precision", "try_divide(caught, caught + missed) AS recall"
+    )

@@ -44,7 +44,8 @@ def class_balance(master: DataFrame) -> DataFrame:
     """Each severity's rows and share, and for 1 to 4 the weight that would make the classes count alike."""
     classes = master.groupBy("severity").agg(F.count("*").alias("row_count"))
     rows = F.col("row_count")
-    whole = classes.agg(F.struct(F.sum(rows).alias("rows"), F.avg(F.when(is_graded(), rows)).alias("per_class"))).scalar()
+    totals = F.struct(F.sum(rows).alias("rows"), F.avg(F.when(is_graded(), rows)).alias("per_class"))
+    whole = classes.agg(totals).scalar()
     return classes.withColumns(
         {"share": rows / whole["rows"], "class_weight": F.when(is_graded(), whole["per_class"] / rows)}
     )

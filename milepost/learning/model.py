@@ -78,12 +78,18 @@ class SeverityModel:
         return literal_table(spark, rows, "feature string, importance double, importance_rank int")
 
 
+def store_examples(examples: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict[int, int]]:
+    """The examples' severities and features as a scratch table, and the size of each class that occurs."""
+    classes = (F.col("severity") == level for level in SEVERITIES)
+    stored, sizes = scratch.table_with_counts(examples.selectExpr("severity", *FEATURES), *classes)
+    return stored, {level: size for level, size in zip(SEVERITIES, sizes) if size}
+
+
 class TrainingSet:
     """Examples that are counted and encoded once, for any number of classifiers to be fitted on."""
 
     def __init__(self, examples: DataFrame, scratch: Scratch) -> None:
-        stored = scratch.table(examples.selectExpr("severity", *FEATURES))
-        self.class_sizes: dict[int, int] = dict(stored.groupBy("severity").count().collect())
+        stored, self.class_sizes = store_examples(examples, scratch)
         self.commonest = min(SEVERITIES, key=lambda level: (-self.class_sizes.get(level, 0), level))
 
         slots = ", ".join(f"int(pmod(xxhash64({name}), {_TEXT_SLOTS})) AS slot_{name}" for name in TEXT_FEATURES)

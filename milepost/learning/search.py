@@ -12,9 +12,8 @@ from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.concurrency import map_together
-from milepost.learning.evaluation import class_scores, confusion
-from milepost.learning.examples import FEATURES
-from milepost.learning.model import SeverityModel, TrainingSet
+from milepost.learning.evaluation import Confusion
+from milepost.learning.model import SeverityModel, TrainingSet, store_examples
 from milepost.operators.shapes import literal_table
 from milepost.sources.workspace import scratch_space
 
@@ -79,7 +78,7 @@ def search(
     candidates: Mapping[str, Estimator] | None = None,
     seconds_per_candidate: float = SECONDS_PER_CANDIDATE,
     seconds_overall: float = SECONDS_OVERALL,
-    parallelism: int = 4,
+    parallelism: int = 5,
 ) -> SearchResult:
     """Fit every candidate on all training examples and rank them by held-out accuracy.
 
@@ -90,14 +89,13 @@ def search(
     deadline = time.monotonic() + seconds_overall
     with scratch_space(spark) as scratch:
         training_set = TrainingSet(training, scratch)
-        holdout = scratch.table(holdout.selectExpr("severity", *FEATURES))
-        holdout_sizes = dict(holdout.groupBy("severity").count().collect())
+        holdout, holdout_sizes = store_examples(holdout, scratch)
 
         def attempt(name: str) -> Trial:
             try:
                 with time_limit(spark, min(seconds_per_candidate, deadline - time.monotonic())):
                     model = training_set.fit(candidates[name])
-                    scores = class_scores(confusion(model.score(holdout))).first()
+                    scores = Confusion.of(model.score(holdout))
             except TimeoutError:
                 return Trial(name)
             return Trial(name, model, scores.accuracy, scores.macro_f1)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from milepost.functions.missing import finite, is_missing, missing
 from milepost.operators.shapes import one_row_each
 from milepost.schema import KEPT_COLUMNS, REQUIRED_COLUMNS, WEATHER_DEFAULTS, WEATHER_MEASURES
+from milepost.sources.workspace import checkpointed
 
 # The condition under which a row breaks each rule. Spark orders NaN above every number, so upper
 # bounds first replace it with a harmless value.
@@ -25,7 +26,7 @@ def rule_violations(raw: DataFrame, rules: Mapping[str, str] = ROW_RULES) -> Dat
 
     The id check is a scan of its own, so that its shuffle carries nothing but ids.
     """
-    counts = {name: {"failed_rows": f"count_if({broken})", "checked_rows": "count(*)"} for name, broken in rules.items()}
+    counts = {name: {"failed_rows": f"count_if({rule})", "checked_rows": "count(*)"} for name, rule in rules.items()}
     repeats = {"failed_rows": "coalesce(sum(nullif(count, 1)), 0)", "checked_rows": "coalesce(sum(count), 0)"}
     repeated_ids = one_row_each(raw.groupBy("id").count(), "rule", {"repeated_id": repeats})
     return one_row_each(raw, "rule", counts).union(repeated_ids)
@@ -50,7 +51,7 @@ def groups_of_copies(raw: DataFrame) -> DataFrame:
     whole and counted per id, so that a huge group is spread over tasks and never held as a list.
     """
     hashed = raw.selectExpr(*KEPT_COLUMNS, "id", f"xxhash64({', '.join(KEPT_COLUMNS)}) AS hash")
-    repeated = hashed.groupBy("hash").count().where("count > 1").select("hash").checkpoint()
+    repeated = checkpointed(hashed.groupBy("hash").count().where("count > 1").select("hash"))
     per_id = hashed.join(repeated, "hash", "semi").groupBy(*KEPT_COLUMNS, "id").count()
     groups = per_id.groupBy(*KEPT_COLUMNS).agg(
         F.min("id").alias("first_id"),

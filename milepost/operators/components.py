@@ -9,7 +9,7 @@ chain needs only logarithmically many passes, each cheaper than the one before.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.sources.workspace import scratch_space
+from milepost.sources.workspace import checkpointed, scratch_space
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = merges.pop()
         for earlier in reversed(merges):
             labels = _follow(earlier, labels)
-        return labels.checkpoint()
+        return checkpointed(labels)
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:

@@ -50,6 +50,8 @@ def _computed_once(*columns: str) -> str:
 
     Catalyst pushes a filter through a projection by copying the projected expressions into it, which
     would split a line again for each field that the filter looks at. Filters stop at a generator.
+    So does what the planner knows about partitioning: a grouping by an ``upload_id`` that has passed through
+    gets its own shuffle, which leaves Spark free to split the join of a very large file before it.
     """
     return f"inline(array(struct({', '.join(columns)})))"
 
@@ -91,15 +93,17 @@ def parse_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     shaped = "array_size(fields) <=> width"
     checked = typed.selectExpr("*", f"if({shaped}, array_min(concat({', '.join(bad_places)})), NULL) AS bad_place")
 
-    reason = f"CASE WHEN width IS NULL THEN 'header' WHEN NOT {shaped} THEN 'shape' WHEN bad_place >= 0 THEN 'value' END"
+    reason = f"""CASE
+        WHEN width IS NULL THEN 'header' WHEN NOT {shaped} THEN 'shape' WHEN bad_place >= 0 THEN 'value'
+    END"""
     checked_names = _sql_array(field.name for kind in CHECKED_TYPES for field in _BY_TYPE[kind])
     checked_places = f"concat({', '.join(f'{kind}_places' for kind in CHECKED_TYPES)})"
+    bad_index = f"int(array_position({checked_places}, bad_place)) - 1"
     judged = checked.selectExpr(
-        "upload_id",
         "line_no",
         "line",
-        _computed_once(f"{reason} AS reason", *(f"{kind}_values" for kind in _BY_TYPE)),
-        f"if(bad_place >= 0, {checked_names}[int(array_position({checked_places}, bad_place)) - 1], NULL) AS bad_column",
+        _computed_once("upload_id", f"{reason} AS reason", *(f"{kind}_values" for kind in _BY_TYPE)),
+        f"if(bad_place >= 0, get({checked_names}, {bad_index}), NULL) AS bad_column",
         "transform(unknown, item -> struct(item.name AS name, get(fields, item.place) AS value)) AS extras",
     )
     columns = [f"get({field.type}_values, {_BY_TYPE[field.type].index(field)}) AS {field.name}" for field in FIELDS]
@@ -132,7 +136,7 @@ def inferred_types(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """For each column of each usable upload, the most specific type that all its values are written in."""
     usable = _headers(uploads).where("usable")
     split = lines.join(usable.selectExpr("upload_id", "size(names) AS width"), "upload_id").selectExpr(
-        "upload_id", "width", _computed_once(f"{split_fields('line')} AS fields")
+        "width", _computed_once("upload_id", f"{split_fields('line')} AS fields")
     )
     values = split.where("array_size(fields) = width").selectExpr("upload_id", "posexplode(fields) AS (place, text)")
     fits = [F.expr(f"bool_and({typed_value('text', name)} IS NOT NULL) AS fits_{name}") for name in CHECKED_TYPES]

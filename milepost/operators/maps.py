@@ -10,6 +10,7 @@ from milepost.operators.components import connected_components
 from milepost.operators.shapes import with_group_totals
 from milepost.operators.tallies import mean_severity, summed_tallies, tallies, tally, volume
 from milepost.schema import SEVERITIES
+from milepost.sources.workspace import checkpointed
 
 
 def _in_cells(master: DataFrame, cells_per_degree: int) -> DataFrame:
@@ -58,7 +59,7 @@ def dense_regions(master: DataFrame, cells_per_degree: int = 32, min_incidents:
     along_row = Window.partitionBy("lat_cell").orderBy("lng_cell")
     starts_run = ~F.lag("lng_cell").over(along_row).eqNullSafe(F.col("lng_cell") - 1)
     run_start = F.max(F.when(starts_run, F.col("lng_cell"))).over(along_row)
-    in_runs = dense.withColumn("node", F.struct("lat_cell", run_start.alias("lng_cell"))).checkpoint()
+    in_runs = checkpointed(dense.withColumn("node", F.struct("lat_cell", run_start.alias("lng_cell"))))
 
     to_north = in_runs.selectExpr(
         "lat_cell + 1 AS lat_cell", "explode(sequence(lng_cell - 1, lng_cell + 1)) AS lng_cell", "node AS a"

@@ -1,5 +1,6 @@
 """SQL reports over the master data: the five standard ones, and any that an analyst writes."""
 
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -9,14 +10,18 @@ from milepost.functions.clock import DAY_NAMES
 
 MASTER_VIEW = "master_clean"
 
+# The view belongs to the whole session, so no other thread may replace it until the text is resolved.
+_view_lock = threading.Lock()
+
 
 def run_sql(master: DataFrame, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
     """Offer the master data as the view ``master_clean`` and run SQL on it.
 
     Markers such as ``:state`` are bound to ``parameters`` as values and never pasted into the text.
     """
-    master.createOrReplaceTempView(MASTER_VIEW)
-    return master.sparkSession.sql(text, args=dict(parameters or {}))
+    with _view_lock:
+        master.createOrReplaceTempView(MASTER_VIEW)
+        return master.sparkSession.sql(text, args=dict(parameters or {}))
 
 
 @dataclass(frozen=True)

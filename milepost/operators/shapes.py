@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from milepost.functions.names import literal
+from milepost.sources.workspace import checkpointed
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,7 +27,7 @@ def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     back. They are checkpointed first because adaptive execution splits a skewed join only when neither
     side has an aggregate between its shuffle and the join.
     """
-    return rows.join(rows.groupBy(key).agg(*totals).checkpoint(), key)
+    return rows.join(checkpointed(rows.groupBy(key).agg(*totals)), key)
 
 
 def one_row_each(rows: DataFrame, label: str, aggregates: Mapping[str | int, Mapping[str, str]]) -> DataFrame:

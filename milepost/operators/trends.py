@@ -45,6 +45,22 @@ def monthly_trend_by_state(master: DataFrame) -> DataFrame:
     )
 
 
+def daily_surges(master: DataFrame, weeks: int = 8, min_score: float = 3.0) -> DataFrame:
+    """The days on which a state had far more incidents than on the same weekday of the ``weeks`` before.
+
+    Days without incidents count as zero, and days within ``weeks`` of the first incident are not judged.
+    Counts vary by about their square root, so ``surge_score`` is twice the difference of the roots, after
+    Anscombe's transform; by chance alone it exceeds 3 about once in 700 days.
+    """
+    days = tally(master.withColumn("day", F.col("start_time").cast("date")), "state", "day")
+    number = F.unix_date("day")
+    earlier = Window.partitionBy("state", F.dayofweek("day")).orderBy(number).rangeBetween(-7 * weeks, -1)
+    compared = days.withColumn("expected", F.coalesce(F.sum("incidents").over(earlier), F.lit(0)) / weeks)
+    score = 2 * (F.sqrt(F.col("incidents") + 3 / 8) - F.sqrt(F.col("expected") + 3 / 8))
+    judged = compared.where(number >= days.agg(F.min(number)).scalar() + 7 * weeks).where(score >= min_score)
+    return judged.select("state", "day", volume(), F.col("expected").alias("usual_accidents"), score.alias("surge_score"))
+
+
 def correlate_with_severity(measured: DataFrame) -> DataFrame:
     """Pearson's coefficient between severity and each measure, over rows where both were really measured.
 

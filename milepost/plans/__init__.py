@@ -57,6 +57,7 @@ _ALL = (
     quality.fill_audit,
     repairs.weather_gap_fill,
     repairs.zone_aware_duration,
+    repairs.city_spelling_variants,
     repairs.cross_source_matches,
     repairs.duplicate_report_clusters,
     dashboard.city_inefficiency,
@@ -76,6 +77,7 @@ _ALL = (
     maps.map_point_sample,
     statistics.top_cities_per_state,
     statistics.state_monthly_trend,
+    statistics.surge_days,
     statistics.clearance_percentiles,
     statistics.approx_clearance_quantiles,
     statistics.severity_correlations,
@@ -99,7 +101,10 @@ _ALL = (
     models.severity_predictions,
     models.severity_evaluation,
     models.balanced_severity_model,
+    models.severity_calibration,
+    models.severe_alert_thresholds,
     models.feature_importance,
     models.score_deliveries,
+    models.feature_drift,
 )
 PLANS = {plan.__name__: plan for plan in _ALL}

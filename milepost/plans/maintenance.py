@@ -18,7 +18,7 @@ from milepost.plans.common import (
 )
 from milepost.plans.datasets import SLOWEST_CITIES_OF_MASTER
 from milepost.sources.partitioned import in_partitions
-from milepost.sources.workspace import new_folder
+from milepost.sources.workspace import checkpointed, new_folder
 
 _CORRECTING_CTES = """
 winners AS (
@@ -91,7 +91,7 @@ def backfill_touched_months(spark: SparkSession, data_dir: str, output_dir: str
     history = read_incidents(spark, data_dir)
     table = master_table(spark, f"{output_dir or new_folder(spark, 'warehouse')}/master")
     table.overwrite(build_master(history))
-    before = table.read().groupBy(*MONTH).agg(F.count("*").alias("rows_before")).checkpoint()
+    before = checkpointed(table.read().groupBy(*MONTH).agg(F.count("*").alias("rows_before")))
 
     reports, deliveries = corrections.as_uncorrected(history), read_deliveries(spark, data_dir)
     with corrections.planned_correction(reports, deliveries) as correction:

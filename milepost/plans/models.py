@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.learning import drift
 from milepost.learning.encoding import position_statistics, write_vectors
-from milepost.learning.evaluation import class_scores, confusion, distance_rule_confusion
-from milepost.learning.examples import class_balance, labelled, split_by_day
+from milepost.learning.evaluation import Confusion, alert_thresholds, calibration, distance_rule_confusion
+from milepost.learning.examples import FEATURES, class_balance, labelled, split_by_day
 from milepost.learning.model import PROBABILITIES, SeverityModel, train
 from milepost.learning.search import SECONDS_OVERALL, SECONDS_PER_CANDIDATE, search
-from milepost.plans.common import WITH_MASTER, read_deliveries, read_master
+from milepost.operators.features import build_master
+from milepost.plans.common import WITH_MASTER, cleaning_ctes, read_deliveries, read_master
 from milepost.sources.run_log import job_name
 from milepost.sources.tables import write_table
 from milepost.sources.workspace import new_folder
@@ -46,7 +48,7 @@ def feature_encoding(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out scores of guessing severity from distance alone, which a model must beat to be worth running."""
-    return class_scores(distance_rule_confusion(read_master(spark, data_dir)))
+    return distance_rule_confusion(read_master(spark, data_dir)).table(spark)
 
 
 BASELINE_METRICS_SQL = f"""{WITH_MASTER},
@@ -100,12 +102,22 @@ def severity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out confusion matrix and scores of a model trained to be right as often as possible."""
-    return class_scores(confusion(_score_holdout(read_master(spark, data_dir))))
+    return Confusion.of(_score_holdout(read_master(spark, data_dir))).table(spark)
 
 
 def balanced_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out scores of a model that gives up some accuracy to find the rare severities."""
-    return class_scores(confusion(_score_holdout(read_master(spark, data_dir), balanced=True)))
+    return Confusion.of(_score_holdout(read_master(spark, data_dir), balanced=True)).table(spark)
+
+
+def severity_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the model's probabilities hold: how often each severity occurred, per tenth of its probability."""
+    return calibration(_score_holdout(read_master(spark, data_dir)))
+
+
+def severe_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each threshold on the probability of severity 4, the held-out incidents that an alert would catch."""
+    return alert_thresholds(_score_holdout(read_master(spark, data_dir)))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +132,30 @@ def score_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None
     scored = model.score_records(read_deliveries(spark, data_dir))
     shown = ("record_no", "id", "severity", "predicted_severity", *PROBABILITIES)
     return write_table(scored.select(*shown), f"{output_dir}/scored_deliveries")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the delivered incidents has moved from the history, which says when to retrain."""
+    return drift.feature_drift(read_master(spark, data_dir), build_master(read_deliveries(spark, data_dir)))
+
+
+_BINS_SQL = ", ".join(
+    f"if(isfinite({name}), floor({name} / {width}) + 0, NULL)::VARCHAR" if width else f"{name}::VARCHAR"
+    for name, width in zip(FEATURES, map(drift.BIN_WIDTHS.get, FEATURES))
+)
+FEATURE_DRIFT_SQL = f"""
+WITH pooled AS (
+    (WITH {cleaning_ctes("incidents")} SELECT *, false AS recent FROM master)
+    UNION ALL (WITH {cleaning_ctes("incident_deliveries")} SELECT *, true FROM master)
+),
+long AS (SELECT recent, unnest({list(FEATURES)}) AS feature, unnest([{_BINS_SQL}]) AS bin FROM pooled),
+bins AS (
+    SELECT feature, count(*) FILTER (NOT recent) AS before, count(*) FILTER (recent) AS after,
+        sum(before) OVER (PARTITION BY feature)::BIGINT AS history_rows,
+        sum(after) OVER (PARTITION BY feature)::BIGINT AS recent_rows
+    FROM long GROUP BY feature, bin
+)
+SELECT feature, history_rows, recent_rows,
+    sum(abs(after / nullif(recent_rows, 0) - before / nullif(history_rows, 0))) / 2 AS shift,
+    if(history_rows > 0, sum(if(before = 0, after, 0)) / nullif(recent_rows, 0), NULL) AS unseen_share
+FROM bins GROUP BY feature, history_rows, recent_rows"""

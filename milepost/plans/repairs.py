@@ -1,11 +1,12 @@
-"""Doing better than plain cleaning: real weather for gaps, real durations, and reports that are one incident."""
+"""Doing better than plain cleaning: real weather and durations, one name per city and one id per incident."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.operators.matching import matching_pairs, report_clusters
+from milepost.operators.places import city_spellings
 from milepost.operators.response import elapsed_in_own_zone
 from milepost.operators.weather import fill_from_station
-from milepost.plans.common import ON_MAP_SQL, read_incidents
+from milepost.plans.common import ON_MAP_SQL, WITH_MASTER, read_incidents, read_master
 from milepost.schema import WEATHER_MEASURES
 
 
@@ -39,6 +40,21 @@ def zone_aware_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     return elapsed_in_own_zone(read_incidents(spark, data_dir))
 
 
+def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings that split a city's incidents over several rows of the city tables, and the usual one of each."""
+    return city_spellings(read_master(spark, data_dir))
+
+
+CITY_SPELLING_VARIANTS_SQL = f"""{WITH_MASTER},
+spellings AS (
+    SELECT state, city, count(*) AS total_accidents, nfc_normalize(lower(trim(city, ' '))) AS name
+    FROM master WHERE city IS NOT NULL GROUP BY state, city
+)
+SELECT state, city, total_accidents, first(city ORDER BY total_accidents DESC, city) OVER same AS usual_spelling,
+    sum(total_accidents) OVER same::BIGINT AS city_accidents
+FROM spellings WINDOW same AS (PARTITION BY state, name) QUALIFY count(*) OVER same > 1"""
+
+
 def cross_source_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of reports from different sources that start within ten minutes and a tenth of a mile."""
     return matching_pairs(read_incidents(spark, data_dir))

@@ -33,6 +33,23 @@ FROM months a JOIN months b ON a.state IS NOT DISTINCT FROM b.state
 GROUP BY a.state, a.year, a.month, a.n"""
 
 
+def surge_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a state had far more incidents than usual for that weekday, as in a storm or a feed fault."""
+    return trends.daily_surges(read_master(spark, data_dir))
+
+
+SURGE_DAYS_SQL = f"""{WITH_MASTER},
+days AS (SELECT state, start_time::DATE AS day, count(*) AS n FROM master GROUP BY ALL),
+lookups AS (SELECT *, day - 7 * unnest(range(1, 9))::INT AS earlier FROM days),
+compared AS (
+    SELECT a.state, a.day, a.n AS total_accidents, avg(coalesce(b.n, 0)) AS usual_accidents,
+        2 * sqrt(total_accidents + 0.375) - 2 * sqrt(usual_accidents + 0.375) AS surge_score
+    FROM lookups a LEFT JOIN days b ON a.state IS NOT DISTINCT FROM b.state AND a.earlier = b.day
+    GROUP BY a.state, a.day, a.n
+)
+SELECT * FROM compared WHERE surge_score >= 3 AND day >= (SELECT min(day) FROM days) + 56"""
+
+
 def clearance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each larger city's exact median, 90th and 99th percentile of clearance time, which outliers cannot drag."""
     return response.exact_clearance_percentiles(read_master(spark, data_dir))

@@ -8,7 +8,7 @@ from milepost.plans.common import COMPLETE_SQL, KEPT_SQL, read_archive
 from milepost.schema import FIELDS, RAW_COLUMNS
 from milepost.sources.landing import version_number
 from milepost.sources.replay import land_uploads
-from milepost.sources.tables import write_table
+from milepost.sources.tables import spread, write_table
 from milepost.sources.workspace import new_folder, scratch_space
 
 
@@ -79,6 +79,11 @@ judged AS (
 )"""
 
 
+def _read_for_parsing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    uploads, lines = read_archive(spark, data_dir)
+    return uploads, spread(lines)
+
+
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore the archived uploads as CSV files and read them, whatever their headers, into one typed table."""
     table_dir = f"{output_dir or new_folder(spark, 'ingest')}/ingested"
@@ -93,7 +98,7 @@ CSV_INGEST_SQL = f"WITH {PARSING_CTES} SELECT upload_id, {', '.join(RAW_COLUMNS)
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every uploaded line that cannot be read to a quarantine table, with the reason."""
-    rejected = operators.rejected_lines(operators.parse_lines(*read_archive(spark, data_dir)))
+    rejected = operators.rejected_lines(operators.parse_lines(*_read_for_parsing(spark, data_dir)))
     return write_table(rejected, f"{output_dir or new_folder(spark, 'quarantine')}/rejected_lines")
 
 
@@ -120,7 +125,7 @@ FROM heads"""
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each upload would be given by its values, showing where one spoils it."""
-    return operators.inferred_types(*read_archive(spark, data_dir))
+    return operators.inferred_types(*_read_for_parsing(spark, data_dir))
 
 
 CSV_SCHEMA_INFERENCE_SQL = f"""WITH {PARSING_CTES},
@@ -137,7 +142,7 @@ GROUP BY upload_id, position, header_name"""
 
 def drop_and_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable uploaded records under table names, without the unneeded columns but with any unknown ones."""
-    return operators.standardized_records(operators.parse_lines(*read_archive(spark, data_dir)))
+    return operators.standardized_records(operators.parse_lines(*_read_for_parsing(spark, data_dir)))
 
 
 DROP_AND_RENAME_SQL = f"""WITH {PARSING_CTES}
@@ -146,7 +151,7 @@ SELECT upload_id, {KEPT_SQL}, array_to_string(extras, '|') AS extra_fields FROM
 
 def upload_run_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean every upload by itself and write a log of its row counts, or of why it failed."""
-    outcomes = operators.upload_outcomes(*read_archive(spark, data_dir))
+    outcomes = operators.upload_outcomes(*_read_for_parsing(spark, data_dir))
     return write_table(outcomes, f"{output_dir or new_folder(spark, 'uploads')}/upload_log")
 
 

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from milepost.sources.tables import spread
 from milepost.sources.workspace import Scratch
 
 FileFilter = Callable[[DataFrame], DataFrame]
@@ -75,8 +76,8 @@ def read_uploads(
     blocks = sizes.select("file", "block", (lines_before - F.col("first") + 1).alias("shift"))
     blocks = scratch.table(keep(blocks) if keep else blocks)
 
-    numbered = snapshot.join(blocks, ["file", "block"]).selectExpr(
-        "file AS upload_id", "serial + shift AS line_no", "line", "block"
-    )
-    uploads = scratch.table(numbered.where("block = 0 AND line_no = 1").selectExpr("upload_id", "line AS header"))
-    return uploads, numbered.where("line_no > 1").drop("block")
+    first_lines = blocks.where("block = 0").selectExpr("file", "1 - shift AS serial")
+    uploads = snapshot.join(first_lines, ["file", "serial"]).selectExpr("file AS upload_id", "line AS header")
+    lines = spread(snapshot).join(blocks, ["file", "block"])
+    numbered = lines.selectExpr("file AS upload_id", "serial + shift AS line_no", "line")
+    return scratch.table(uploads), numbered.where("line_no > 1")

@@ -1,11 +1,11 @@
-"""Folders on the storage that all executors share, named by ``spark.checkpoint.dir``."""
+"""Intermediate results on the storage that all executors share, named by ``spark.checkpoint.dir``."""
 
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.sources.tables import write_table
@@ -29,6 +29,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/milepost/{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them in the shared folder, where they outlive any scratch space."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+class RowCounter:
+    """Counts the rows that meet some conditions while they are being written, which saves reading them again.
+
+    Watch rows after their last shuffle: only there does Spark count a repeated task once.
+    """
+
+    def __init__(self, *conditions: Column) -> None:
+        self._conditions, self._observation = conditions, Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows, to be passed to exactly one write."""
+        counts = F.array(*map(F.count_if, self._conditions))
+        return rows.observe(self._observation, counts.alias("counts"))
+
+    @property
+    def counts(self) -> list[int]:
+        """One count per condition, once the write has ended."""
+        return self._observation.get["counts"]
+
+
 class Scratch:
     """Intermediate tables of one job.
 
@@ -44,10 +70,14 @@ class Scratch:
         return write_table(rows, f"{self.folder}/{uuid.uuid4().hex}")
 
     def counted_table(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Like ``table``, with the row count taken during the write."""
-        written = Observation()
-        table = self.table(rows.observe(written, F.count("*").alias("rows")))
-        return table, written.get["rows"]
+        """Like ``table``, with the number of rows."""
+        table, (count,) = self.table_with_counts(rows, F.lit(True))
+        return table, count
+
+    def table_with_counts(self, rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:
+        """Like ``table``, with the number of rows that meet each condition."""
+        counter = RowCounter(*conditions)
+        return self.table(counter.watch(rows)), counter.counts
 
 
 @contextmanager

@@ -21,6 +21,7 @@ from milepost.schema import MASTER_SCHEMA
 from milepost.sources.partitioned import PartitionedTable
 from milepost.sources.workspace import cached
 from milepost.streaming.cleaning import master_stream, recently_distinct
+from milepost.streaming.runner import appending, resumable
 
 _PREDICTION_TYPES = {
     "record_no": "bigint",
@@ -34,23 +35,13 @@ _PREDICTION_TYPES = {
 }
 
 
-def checkpointed(stream: DataFrame, output_dir: str) -> DataStreamWriter:
-    """A writer whose progress is kept beside its output."""
-    return stream.writeStream.option("checkpointLocation", f"{output_dir}/checkpoint")
-
-
-def appending(stream: DataFrame, output_dir: str, table: str) -> DataStreamWriter:
-    """A writer that appends every row to a Parquet table exactly once."""
-    return checkpointed(stream, output_dir).format("parquet").option("path", f"{output_dir}/{table}")
-
-
 def _upserting(counts: DataFrame, output_dir: str, table: PartitionedTable, keys: Sequence[str]) -> DataStreamWriter:
     def store(changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
             replace(table, spark=changed.sparkSession).upsert(changed, keys)
 
     table.create()
-    return checkpointed(counts, output_dir).outputMode("update").foreachBatch(store)
+    return resumable(counts, output_dir).outputMode("update").foreachBatch(store)
 
 
 def master_writer(records: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -65,14 +56,14 @@ def read_master(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def summaries_writer(records: DataFrame, output_dir: str) -> DataStreamWriter:
     """Replace the five published summaries after each batch with those of all records so far."""
-    writer = checkpointed(shared_tallies(master_stream(records)), output_dir).outputMode("complete")
+    writer = resumable(shared_tallies(master_stream(records)), output_dir).outputMode("complete")
     return writer.foreachBatch(lambda shared, batch_id: write_summaries(shared, output_dir))
 
 
 def hotspots_writer(deliveries: DataFrame, output_dir: str, memory_hours: int = 7 * 24) -> DataStreamWriter:
     """Keep the published state hotspots current with state that does not grow with the stream's age."""
     counts = recently_distinct(deliveries, memory_hours).groupBy("state").count()
-    writer = checkpointed(counts, output_dir).outputMode("complete")
+    writer = resumable(counts, output_dir).outputMode("complete")
     return writer.foreachBatch(lambda totals, batch_id: write_summary(STATE_HOTSPOTS, totals, output_dir))
 
 

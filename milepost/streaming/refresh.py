@@ -11,7 +11,7 @@ current versions, since a replaced file takes rows away, which an append-only st
 import logging
 import threading
 
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +22,7 @@ from milepost.operators.shapes import literal_table
 from milepost.sources.landing import current_versions, list_files
 from milepost.sources.run_log import recorded_run
 from milepost.sources.workspace import cached, scratch_space
-from milepost.streaming.feeds import checkpointed
-from milepost.streaming.runner import drain, read_arrivals
+from milepost.streaming.runner import drain, read_arrivals, resumable
 
 # A notice without a time and a size says that the file is gone, or empty.
 _NOTICE_SCHEMA = "file string, modified_us bigint, size_bytes bigint, poll int"
@@ -42,9 +41,14 @@ class LandingWatcher:
 
     def refresh(self) -> None:
         """Look at the folder once and publish any change, including one that an earlier run failed on."""
-        self._announce_changes()
+        try:
+            self._announce_changes()
+        except Exception:
+            # A look that finds nothing leaves no status, but one that fails must.
+            with recorded_run(self._spark, "refresh", self._output_dir):
+                raise
         notices = read_arrivals(self._spark, self._notices_dir, _NOTICE_SCHEMA)
-        drain(self._spark, checkpointed(notices, self._state_dir).foreachBatch(self._publish))
+        drain(self._spark, resumable(notices, self._state_dir).foreachBatch(self._publish))
 
     def watch(self, poll_seconds: float = 60, stop: threading.Event | None = None) -> None:
         """Refresh until ``stop`` is set. A failed refresh is in the status log and is tried again."""
@@ -52,7 +56,7 @@ class LandingWatcher:
         while not stop.is_set():
             try:
                 self.refresh()
-            except StreamingQueryException:
+            except PySparkException:
                 _log.exception("the refresh of %s failed", self._output_dir)
             stop.wait(poll_seconds)
 

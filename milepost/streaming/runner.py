@@ -1,4 +1,4 @@
-"""Reading arriving files and starting streams.
+"""Reading arriving files, and writing and starting streams.
 
 Each streaming job returns a writer that knows its sink and its checkpoint. ``drain`` runs it until
 the input is used up, as a scheduled job would; ``start`` keeps it running.
@@ -31,6 +31,16 @@ def read_arrivals(
     return spark.readStream.format(file_format).schema(schema).options(**options).load(folder)
 
 
+def resumable(stream: DataFrame, output_dir: str) -> DataStreamWriter:
+    """A writer whose checkpoint is kept beside its output."""
+    return stream.writeStream.option("checkpointLocation", f"{output_dir}/checkpoint")
+
+
+def appending(stream: DataFrame, output_dir: str, table: str) -> DataStreamWriter:
+    """A writer that appends every row to a Parquet table exactly once."""
+    return resumable(stream, output_dir).format("parquet").option("path", f"{output_dir}/{table}")
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, poll_seconds: int | None = None) -> StreamingQuery:
     """Start a stream that looks for input every ``poll_seconds``, or without them stops when it has caught up."""
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}

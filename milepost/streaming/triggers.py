@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from milepost.streaming.feeds import appending
+from milepost.streaming.runner import appending
 
 LANDING_PREFIX = "raw_data/"
 REQUEST_SCHEMA = "event_id bigint, event_time timestamp_ntz, object_key string, size_bytes bigint"
