@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from milepost.jobs.batch import run_batch
 from milepost.jobs.corrections import Warehouse
 from milepost.jobs.dashboard import refresh_dashboard
+from milepost.jobs.export import clean_export
 from milepost.jobs.master_table import merge_deliveries, start_growing_master
 from milepost.jobs.publish import MASTER, read_dataset
 from milepost.jobs.training import run_training
@@ -39,6 +40,11 @@ def _batch(spark: SparkSession, args: Arguments) -> None:
     run_batch(spark, args.landing_dir, args.output_dir)
 
 
+def _clean(spark: SparkSession, args: Arguments) -> None:
+    """Clean one well-formed CSV export, guessing its column types and keeping any unknown columns."""
+    clean_export(spark, args.csv_path, args.output_dir)
+
+
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Do the batch run, then search for the best severity model and save it."""
     outcome = run_training(spark, args.landing_dir, args.output_dir, args.seconds_per_candidate, args.seconds_overall)
@@ -120,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_batch, "landing_dir", "output_dir")
+    command(_clean, "csv_path", "output_dir")
     train = command(_train, "landing_dir", "output_dir")
     watch = command(_watch, "landing_dir", "output_dir")
     stream = command(_stream, "job", "arrivals_dir", "output_dir")

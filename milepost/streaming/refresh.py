@@ -42,6 +42,7 @@ class LandingWatcher:
     def refresh(self) -> None:
         """Look at the folder once and publish any change, including one that an earlier run failed on."""
         try:
+            self._begin()
             self._announce_changes()
         except Exception:
             # A look that finds nothing leaves no status, but one that fails must.
@@ -63,41 +64,45 @@ class LandingWatcher:
     def _notices(self) -> DataFrame:
         return self._spark.read.schema(_NOTICE_SCHEMA).parquet(self._notices_dir)
 
+    def _begin(self) -> None:
+        """Make the watcher's tables unless they exist. The first notice, of no file, gets an empty folder published."""
+        first_notice = literal_table(self._spark, [(None, None, None, 0)], _NOTICE_SCHEMA)
+        first_notice.limit(0).write.partitionBy("poll").parquet(self.records_dir, mode="ignore")
+        first_notice.write.parquet(self._notices_dir, mode="ignore")
+
     def _announce_changes(self) -> None:
-        literal_table(self._spark, [], _NOTICE_SCHEMA).write.parquet(self._notices_dir, mode="ignore")
         notices, present = self._notices(), list_files(self._spark, self._landing_dir)
         known = _live_files(notices).drop("poll")
         arrived = present.join(known, present.columns, "anti")
         gone = known.join(present, "file", "anti").select("file")
         with cached(arrived.unionByName(gone, allowMissingColumns=True).hint("rebalance")) as changes:
             if not changes.isEmpty():
-                next_poll = notices.selectExpr("coalesce(max(poll), 0) + 1").scalar()
+                next_poll = notices.selectExpr("max(poll) + 1").scalar()
                 changes.withColumn("poll", next_poll).write.parquet(self._notices_dir, mode="append")
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        first_poll, last_poll = batch.agg(F.min("poll"), F.max("poll")).first()
-        if last_poll is None:
+        oldest_by_poll = dict(batch.groupBy("poll").agg(F.min("modified_us")).collect())
+        if not oldest_by_poll:
             return
         with recorded_run(self._spark, "refresh", self._output_dir), scratch_space(self._spark) as scratch:
-            notices = self._notices().where(F.col("poll") <= last_poll)
-            for poll in range(first_poll, last_poll + 1):
-                self._take_in(notices.where(F.col("poll") == poll), poll)
+            notices = self._notices().where(F.col("poll") <= max(oldest_by_poll))
+            for poll, oldest_us in oldest_by_poll.items():
+                if oldest_us is not None:
+                    self._take_in(notices.where(F.col("poll") == poll), poll, oldest_us)
 
             current = scratch.table(current_versions(_live_files(notices)).select("file", "poll"))
             records = read_accepted(self._spark, self.records_dir, "poll int").join(current, ["file", "poll"], "semi")
             write_datasets(scratch.table(build_master(records)), self._output_dir)
 
-    def _take_in(self, notices: DataFrame, poll: int) -> None:
+    def _take_in(self, notices: DataFrame, poll: int, oldest_us: int) -> None:
         """Parse one poll's files into a folder of their own, which a repeated batch simply writes again."""
-        (oldest,) = notices.agg(F.min("modified_us")).first()
-        if oldest is not None:
-            ingest(
-                self._spark,
-                self._landing_dir,
-                f"{self.records_dir}/poll={poll}",
-                keep=lambda files: files.join(notices, "file", "semi"),
-                modified_since_us=oldest,
-            )
+        ingest(
+            self._spark,
+            self._landing_dir,
+            f"{self.records_dir}/poll={poll}",
+            keep=lambda files: files.join(notices, "file", "semi"),
+            modified_since_us=oldest_us,
+        )
 
 
 def _live_files(notices: DataFrame) -> DataFrame:
