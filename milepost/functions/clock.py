@@ -34,7 +34,7 @@ def time_bucket(name: str, seconds: int) -> Column:
 
 def minutes_between(start: str, end: str) -> Column:
     """Minutes on the wall clock from one time column to another, each cut to whole seconds."""
-    return (whole_seconds(end) - whole_seconds(start)) / 60
+    return F.expr(f"(bigint({end} - {_ORIGIN}) - bigint({start} - {_ORIGIN})) / 60")
 
 
 def as_utc_instant(name: str) -> Column:

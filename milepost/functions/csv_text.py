@@ -5,10 +5,9 @@ must instead be accepted or rejected line by line, so they are read as text and
 expressions. The functions take and return SQL text, to be nested inside lambdas.
 """
 
-# A field is wholly quoted, with inner quotes doubled, or free of quotes and commas. The quantifiers
-# are possessive so that a very long field neither backtracks nor overflows the stack.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_SOUNDLY_QUOTED = rf'\A(?:[^"]*+(?<![^,]){_QUOTED}(?![^,]))*+[^"]*+\z'
+# A quoted field, with inner quotes doubled. Nothing in the pattern backtracks, so a very long field
+# neither slows the match down nor overflows the stack.
+_QUOTED = r'"(?>[^"]*)(?:""(?>[^"]*))*+"'
 
 # How each type is written, from the most to the least specific. The cast that follows the match
 # checks what a pattern cannot: the range of an int and the existence of a date.
@@ -24,15 +23,14 @@ def split_fields(line: str) -> str:
     """SQL for the array of a line's unquoted fields; null if its quoting is broken.
 
     The line is cut into quoted fields and the runs of plain fields between them, so that most fields
-    are found by a plain split.
+    are found by a plain split. Whatever is neither becomes a last run, which is null and so voids the line.
     """
-    runs = f"""regexp_extract_all(concat({line}, ','), r'({_QUOTED}|[^"]*),', 1)"""
-    unquoted = """replace(substr(run, 2, length(run) - 2), '""', '"')"""
-    return f"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'{_SOUNDLY_QUOTED}'
-            THEN flatten(transform({runs}, run -> if(startswith(run, '"'), array({unquoted}), split(run, ','))))
+    runs = f"""regexp_extract_all(concat({line}, ','), r'(?s)({_QUOTED}|[^"]*|.*),', 1)"""
+    fields_of_run = rf"""CASE
+        WHEN NOT contains(run, '"') THEN split(run, ',')
+        WHEN run RLIKE r'\A{_QUOTED}\z' THEN array(replace(substr(run, 2, length(run) - 2), '""', '"'))
     END"""
+    return f"""if(contains({line}, '"'), flatten(transform({runs}, run -> {fields_of_run})), split({line}, ','))"""
 
 
 def typed_value(text: str, type_name: str) -> str:
@@ -44,6 +42,18 @@ def typed_value(text: str, type_name: str) -> str:
     return rf"if({text} RLIKE r'\A(?:{_PATTERNS[type_name]})\z', try_cast({text} AS {type_name}), NULL)"
 
 
+def first_fitting_type(text: str) -> str:
+    """SQL for the index in ``CHECKED_TYPES`` of the first type whose form a field has; their number if none.
+
+    Most fields are words, so their first character and their length are looked at before any pattern.
+    """
+    may_be_number = f"left({text}, 1) <= '9' OR {text} = 'NaN'"
+    fits = {name: f"({may_be_number}) AND {typed_value(text, name)} IS NOT NULL" for name in _PATTERNS}
+    fits["boolean"] = f"octet_length({text}) <= length('false') AND {typed_value(text, 'boolean')} IS NOT NULL"
+    cases = " ".join(f"WHEN {fits[name]} THEN {index}" for index, name in enumerate(CHECKED_TYPES))
+    return f"CASE {cases} ELSE {len(CHECKED_TYPES)} END"
+
+
 def ascii_lower(text: str) -> str:
     """SQL for the text with A to Z in lower case and every other character unchanged."""
     return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_MI = 3958.8
+POSITION = ("start_lat", "start_lng")
 CELL = ("lat_cell", "lng_cell")
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.jobs.master_table import MONTH, master_table
-from milepost.operators.features import build_master
+from milepost.operators.features import build_master, master_columns
 from milepost.operators.shapes import join_null_safe
 from milepost.operators.summaries import SLOWEST_CITIES
-from milepost.operators.tallies import TALLY_SCHEMA, tally
+from milepost.operators.tallies import TALLIED_COLUMNS, TALLY_SCHEMA, tally
 from milepost.schema import RAW_SCHEMA
 from milepost.sources.partitioned import Partition, PartitionedTable, in_partitions, partitions_of
 from milepost.sources.workspace import scratch_space
@@ -117,19 +117,23 @@ class CitySummary:
 
     def rebuild(self, raw: DataFrame) -> None:
         """Replace the summary with that of the raw reports."""
-        self._tallies.overwrite(tally(build_master(raw), *_CITY_MONTH))
+        self._tallies.overwrite(_city_month_tallies(raw))
         self._summary.overwrite(_with_shard(SLOWEST_CITIES.of_tallies(self._tallies.read())))
 
     def update(self, correction: Correction) -> None:
         """Bring the cities that a correction affects up to date; they may enter or leave the summary."""
         affected = join_null_safe(correction.rows, correction.city_months, _CITY_MONTH, "semi")
-        self._tallies.upsert(tally(build_master(affected), *_CITY_MONTH), _CITY_MONTH, correction.city_months)
+        self._tallies.upsert(_city_month_tallies(affected), _CITY_MONTH, correction.city_months)
 
         cities = correction.city_months.select(*_CITY).distinct()
         current = SLOWEST_CITIES.of_tallies(join_null_safe(self._tallies.read(), cities, _CITY, "semi"))
         self._summary.upsert(_with_shard(current), _CITY, _with_shard(cities))
 
 
+def _city_month_tallies(raw: DataFrame) -> DataFrame:
+    return tally(master_columns(raw, (*_CITY_MONTH, *TALLIED_COLUMNS)), *_CITY_MONTH)
+
+
 def _with_shard(cities: DataFrame) -> DataFrame:
     return cities.withColumn("shard", F.pmod(F.hash(*_CITY), _SUMMARY_SHARDS))
 

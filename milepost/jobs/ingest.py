@@ -5,9 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.operators.ingest import parse_lines
+from milepost.operators.ingest import parse_laid_out, with_layout
 from milepost.schema import RAW_COLUMNS, RAW_SCHEMA
-from milepost.sources.landing import FileFilter, read_uploads
+from milepost.sources.landing import FileFilter, numbered_lines, read_blocks
 from milepost.sources.workspace import RowCounter, scratch_space
 
 _SCHEMA = f"file string, line_no bigint, reason string, bad_column string, line string, {RAW_SCHEMA}, outcome string"
@@ -35,7 +35,8 @@ def ingest(
     rejected = F.col("reason").isNotNull()
     counter = RowCounter(~rejected, rejected)
     with scratch_space(spark) as scratch:
-        parsed = parse_lines(*read_uploads(spark, landing_dir, scratch, keep, modified_since_us))
+        text, blocks = read_blocks(spark, landing_dir, scratch, keep, modified_since_us)
+        parsed = parse_laid_out(numbered_lines(text, with_layout(blocks)).withColumnRenamed("file", "upload_id"))
         sorted_out = parsed.withColumnRenamed("upload_id", "file").withColumns(
             {"line": F.when(rejected, F.col("line")), "outcome": F.when(rejected, "rejected").otherwise("accepted")}
         )

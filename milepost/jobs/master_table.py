@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.missing import is_missing
-from milepost.operators.cleaning import as_measured, drop_incomplete
-from milepost.operators.features import finish_master
-from milepost.schema import KEPT_COLUMNS, MASTER_SCHEMA, REQUIRED_COLUMNS, WEATHER_DEFAULTS, WEATHER_MEASURES
-from milepost.sources.partitioned import PartitionedTable, in_partitions, partitions_of
-from milepost.sources.workspace import Scratch, checkpointed, scratch_space
+from milepost.operators.cleaning import drop_copies, drop_incomplete, kept_values
+from milepost.operators.features import finish_master, with_time_features
+from milepost.operators.fingerprint import FINGERPRINT, FINGERPRINT_SCHEMA, with_fingerprint
+from milepost.schema import KEPT_COLUMNS, MASTER_SCHEMA, REQUIRED_COLUMNS
+from milepost.sources.partitioned import Partition, PartitionedTable, in_partitions, partitions_of
+from milepost.sources.workspace import checkpointed, scratch_space
 
 MONTH = ("year", "month")
-_WHEN_AND_WHERE = ["start_time", "start_lat", "start_lng"]
 
 
 def master_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -26,10 +26,11 @@ def master_table(spark: SparkSession, path: str) -> PartitionedTable:
 def start_growing_master(history: DataFrame, path: str) -> None:
     """Store the master data of raw reports in a form that ``merge_deliveries`` can add to.
 
-    The files carry one more column, ``filled_gaps``. It says which weather values were null or NaN, so
-    that a later record is compared with a stored row as that row was before the fill.
+    The files also carry each row's fingerprint. It is taken before the fill, so a later record is compared
+    with a stored row as that row was reported, and a merge reads nothing else of the stored rows.
     """
-    _growing_master(history.sparkSession, path).overwrite(_as_stored(as_measured(history)))
+    distinct = drop_copies(drop_incomplete(kept_values(history)))
+    _growing_master(history.sparkSession, path).overwrite(_as_stored(distinct))
 
 
 def merge_deliveries(deliveries: DataFrame, path: str) -> DataFrame:
@@ -41,30 +42,25 @@ def merge_deliveries(deliveries: DataFrame, path: str) -> DataFrame:
     table = _growing_master(deliveries.sparkSession, path)
     stored = table.read()
     rows_before = stored.count()
+    complete = drop_incomplete(deliveries)
+    months = partitions_of(with_time_features(complete), MONTH)
+    firsts = complete.groupBy(*KEPT_COLUMNS).agg(F.min("delivered_at").alias("delivered_at"))
     with scratch_space(table.spark) as scratch:
-        firsts = drop_incomplete(deliveries).groupBy(*KEPT_COLUMNS).agg(F.min("delivered_at").alias("delivered_at"))
-        inserted = scratch.table(_not_yet_stored(scratch.table(_as_stored(firsts)), stored, scratch))
+        inserted = scratch.table(_not_yet_stored(_as_stored(firsts), stored, months))
         table.append(inserted)
         return checkpointed(_ledger(deliveries, inserted, rows_before))
 
 
 def _growing_master(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, f"{MASTER_SCHEMA}, filled_gaps int", MONTH)
+    return PartitionedTable(spark, path, f"{MASTER_SCHEMA}, {FINGERPRINT_SCHEMA}", MONTH)
 
 
-def _as_stored(measured: DataFrame) -> DataFrame:
-    gaps = [f"{name} IS NULL" for name in WEATHER_DEFAULTS] + [f"isnan({name})" for name in WEATHER_MEASURES]
-    one_bit_each = " + ".join(f"if({gap}, {1 << bit}, 0)" for bit, gap in enumerate(gaps))
-    return finish_master(measured.withColumn("filled_gaps", F.expr(one_bit_each)))
+def _as_stored(distinct: DataFrame) -> DataFrame:
+    return finish_master(with_fingerprint(distinct))
 
 
-def _not_yet_stored(candidates: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFrame:
-    """Stored rows are narrowed down by month, then by time and place, before whole rows are compared."""
-    same_months = stored.where(in_partitions(MONTH, partitions_of(candidates, MONTH)))
-    spots = scratch.table(candidates.select(*_WHEN_AND_WHERE).distinct())
-    identity = F.expr(f"struct({', '.join(KEPT_COLUMNS)}, filled_gaps) AS identity")
-    rivals = same_months.join(spots, _WHEN_AND_WHERE, "semi").select(identity)
-    return candidates.select("*", identity).join(rivals, "identity", "anti").drop("identity")
+def _not_yet_stored(candidates: DataFrame, stored: DataFrame, months: set[Partition]) -> DataFrame:
+    return candidates.join(stored.where(in_partitions(MONTH, months)).select(*FINGERPRINT), list(FINGERPRINT), "anti")
 
 
 def _ledger(deliveries: DataFrame, inserted: DataFrame, rows_before: int) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.missing import finite
 from milepost.learning.examples import FEATURES
+from milepost.sources.workspace import checkpointed
 
 # How wide a bin of each measured feature is, in the feature's own unit. Other features have a bin per value.
 BIN_WIDTHS = {
@@ -27,12 +28,13 @@ def feature_drift(history: DataFrame, recent: DataFrame) -> DataFrame:
     the two to look alike, from 0 to 1. ``unseen_share`` is the share in bins that the history lacks.
     Both are null if either set is empty. Missing and infinite values share one bin.
     """
-    bins = [f"string({_bin_of(name)}) AS {name}" for name in FEATURES]
-    both = history.selectExpr(*bins, "false AS recent").union(recent.selectExpr(*bins, "true AS recent"))
-    counts = (
-        both.unpivot("recent", list(FEATURES), "feature", "bin")
-        .groupBy("feature", "bin")
+    # Hashing gives the bins of all features one narrow type.
+    bins = f"posexplode(array({', '.join(f'xxhash64({_bin_of(name)})' for name in FEATURES)})) AS (index, bin)"
+    both = history.selectExpr(bins, "false AS recent").union(recent.selectExpr(bins, "true AS recent"))
+    counts = checkpointed(
+        both.groupBy("index", "bin")
         .agg(F.count_if(~F.col("recent")).alias("before"), F.count_if("recent").alias("after"))
+        .withColumn("feature", F.get(F.lit(list(FEATURES)), "index"))
     )
     totals = counts.groupBy("feature").agg(F.sum("before").alias("history_rows"), F.sum("after").alias("recent_rows"))
     change = F.try_divide("after", "recent_rows") - F.try_divide("before", "history_rows")

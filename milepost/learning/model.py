@@ -1,22 +1,17 @@
-"""The severity model: feature preparation and a classifier, saved and applied as one Spark ML pipeline.
-
-Text features are hashed into a fixed number of slots, and each slot is replaced by the smoothed mean
-severity of its training examples. The model therefore has a bounded size however many spellings the
-data holds, scores unseen values, and gives trees 29 ordered features instead of hundreds of indicators.
-"""
+"""The severity model: feature preparation and a classifier, saved and applied as one Spark ML pipeline."""
 
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, TargetEncoder, VectorAssembler
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.missing import finite
 from milepost.functions.names import quoted
-from milepost.learning.examples import FEATURES, NUMBER_FEATURES, TEXT_FEATURES
+from milepost.learning.examples import FEATURES
+from milepost.learning.preparation import VECTOR_ORDER, fit_preparation
 from milepost.operators.cleaning import drop_incomplete
 from milepost.operators.features import finish_master
 from milepost.operators.shapes import literal_table
@@ -25,9 +20,6 @@ from milepost.sources.workspace import Scratch, scratch_space
 
 PROBABILITIES = tuple(f"probability_{level}" for level in SEVERITIES)
 
-_VECTOR_ORDER = (*NUMBER_FEATURES, *TEXT_FEATURES)
-_TEXT_SLOTS = 4_096
-_SMOOTHING_EXAMPLES = 50.0
 _LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": len(SEVERITIES)}}
 
 
@@ -71,9 +63,9 @@ class SeverityModel:
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the impurity that a tree model's splits remove, and its rank."""
         last_stage = self.pipeline.stages[-1]
-        unused = [0.0] * len(_VECTOR_ORDER)
+        unused = [0.0] * len(VECTOR_ORDER)
         shares = unused if isinstance(last_stage, SQLTransformer) else last_stage.featureImportances.toArray().tolist()
-        ranked = sorted(zip(_VECTOR_ORDER, shares), key=lambda pair: (-pair[1], pair[0]))
+        ranked = sorted(zip(VECTOR_ORDER, shares), key=lambda pair: (-pair[1], pair[0]))
         rows = [(feature, share, rank) for rank, (feature, share) in enumerate(ranked, start=1)]
         return literal_table(spark, rows, "feature string, importance double, importance_rank int")
 
@@ -92,14 +84,12 @@ class TrainingSet:
         stored, self.class_sizes = store_examples(examples, scratch)
         self.commonest = min(SEVERITIES, key=lambda level: (-self.class_sizes.get(level, 0), level))
 
-        slots = ", ".join(f"int(pmod(xxhash64({name}), {_TEXT_SLOTS})) AS slot_{name}" for name in TEXT_FEATURES)
-        first = SQLTransformer(statement=f"SELECT *, {self.commonest} AS baseline_severity, {slots} FROM __THIS__")
-        self._stages: list[Transformer] = [first]
+        baseline = SQLTransformer(statement=f"SELECT *, {self.commonest} AS baseline_severity FROM __THIS__")
+        self._stages: list[Transformer] = [baseline]
         self._vectors: DataFrame | None = None
         if len(self.class_sizes) > 1:
-            self._stages += _vector_stages(first.transform(stored))
-            encoded = PipelineModel(self._stages).transform(stored)
-            self._vectors = scratch.table(encoded.select("severity", "features"))
+            self._stages += fit_preparation(stored)
+            self._vectors = PipelineModel(self._stages).transform(stored).select("severity", "features")
 
     @property
     def size(self) -> int:
@@ -119,33 +109,19 @@ class TrainingSet:
         return SeverityModel(PipelineModel([*self._stages, classifier.fit(examples)]))
 
 
-def _vector_stages(slotted: DataFrame) -> list[Transformer]:
-    encoder = TargetEncoder(
-        inputCols=[f"slot_{name}" for name in TEXT_FEATURES],
-        outputCols=[f"mean_{name}" for name in TEXT_FEATURES],
-        labelCol="severity",
-        targetType="continuous",
-        smoothing=_SMOOTHING_EXAMPLES,
-        handleInvalid="keep",
-    )
-    # One lambda over an array makes nulls, NaN and infinities 0. An expression per feature would generate
-    # a method too long for the JVM to compile, and keep the encoder's metadata that calls the means categories.
-    values = ", ".join([*(f"double({name})" for name in NUMBER_FEATURES), *encoder.getOutputCols()])
-    inputs = f"transform(array({values}), value -> coalesce({finite('value')}, 0)) AS inputs"
-    named = ", ".join(f"get(inputs, {index}) AS input_{name}" for index, name in enumerate(_VECTOR_ORDER))
-    return [
-        encoder.fit(slotted),
-        SQLTransformer(statement=f"SELECT *, {named} FROM (SELECT *, {inputs} FROM __THIS__)"),
-        VectorAssembler(inputCols=[f"input_{name}" for name in _VECTOR_ORDER], outputCol="features"),
-    ]
-
-
-def default_classifier() -> Estimator:
-    """A small forest whose leaves are large enough not to learn single incidents."""
-    return RandomForestClassifier(numTrees=12, maxDepth=7, minInstancesPerNode=20, featureSubsetStrategy="0.6", seed=1)
+def default_classifier(balanced: bool = False) -> Estimator:
+    """One tree, which on incidents is as accurate as a forest at a fraction of the cost.
+
+    Balancing gives single rare examples much weight, so there it takes a small forest not to learn them by heart.
+    """
+    if balanced:
+        return RandomForestClassifier(
+            numTrees=12, maxDepth=7, minInstancesPerNode=20, featureSubsetStrategy="0.6", seed=1
+        )
+    return DecisionTreeClassifier(maxDepth=7, minInstancesPerNode=50, seed=1)
 
 
 def train(examples: DataFrame, classifier: Estimator | None = None, balanced: bool = False) -> SeverityModel:
     """Fit one model on all the examples, which must have severities from 1 to 4."""
     with scratch_space(examples.sparkSession) as scratch:
-        return TrainingSet(examples, scratch).fit(classifier or default_classifier(), balanced)
+        return TrainingSet(examples, scratch).fit(classifier or default_classifier(balanced), balanced)

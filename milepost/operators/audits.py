@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.missing import finite, is_missing, missing
+from milepost.operators.fingerprint import FINGERPRINT, with_fingerprint
 from milepost.operators.shapes import one_row_each
-from milepost.schema import KEPT_COLUMNS, REQUIRED_COLUMNS, WEATHER_DEFAULTS, WEATHER_MEASURES
+from milepost.schema import REQUIRED_COLUMNS, WEATHER_DEFAULTS, WEATHER_MEASURES
 from milepost.sources.workspace import checkpointed
 
 # The condition under which a row breaks each rule. Spark orders NaN above every number, so upper
@@ -34,7 +35,7 @@ def rule_violations(raw: DataFrame, rules: Mapping[str, str] = ROW_RULES) -> Dat
 
 def cleaning_counts(raw: DataFrame) -> DataFrame:
     """One row that accounts for every raw row as duplicate, incomplete or clean, from a single shuffle."""
-    distinct = raw.groupBy(*KEPT_COLUMNS).count().withColumn("incomplete", is_missing(*REQUIRED_COLUMNS))
+    distinct = with_fingerprint(raw).groupBy(*FINGERPRINT, is_missing(*REQUIRED_COLUMNS).alias("incomplete")).count()
     return distinct.selectExpr(
         "coalesce(sum(count), 0) AS raw_rows",
         "count(*) AS distinct_rows",
@@ -47,20 +48,20 @@ def cleaning_counts(raw: DataFrame) -> DataFrame:
 def groups_of_copies(raw: DataFrame) -> DataFrame:
     """The groups of raw reports that cleaning collapses into one row, with the ids that it loses.
 
-    Most rows have no copy, so a shuffle of bare hashes rules them out first. The rest are compared
-    whole and counted per id, so that a huge group is spread over tasks and never held as a list.
+    Most reports share their times and position with no other, so a scan of those four columns rules them
+    out first. The rest are counted per id, so that a huge group is spread over tasks and never held as a list.
     """
-    hashed = raw.selectExpr(*KEPT_COLUMNS, "id", f"xxhash64({', '.join(KEPT_COLUMNS)}) AS hash")
-    repeated = checkpointed(hashed.groupBy("hash").count().where("count > 1").select("hash"))
-    per_id = hashed.join(repeated, "hash", "semi").groupBy(*KEPT_COLUMNS, "id").count()
-    groups = per_id.groupBy(*KEPT_COLUMNS).agg(
+    described_by = ("start_time", "city", "state")
+    spotted = with_fingerprint(raw).withColumn("spot", F.xxhash64(*REQUIRED_COLUMNS))
+    shared = checkpointed(spotted.groupBy("spot").count().where("count > 1").select("spot"))
+    per_id = spotted.join(shared, "spot").groupBy(*FINGERPRINT, *described_by, "id").count()
+    groups = per_id.groupBy(*FINGERPRINT, *described_by).agg(
         F.min("id").alias("first_id"),
         F.max("id").alias("last_id"),
         F.sum("count").alias("copies"),
         F.count("*").alias("distinct_ids"),
     )
-    shown = ("first_id", "last_id", "start_time", "city", "state", "copies", "distinct_ids")
-    return groups.where("copies > 1").select(*shown)
+    return groups.where("copies > 1").select("first_id", "last_id", *described_by, "copies", "distinct_ids")
 
 
 def incomplete_reports(raw: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from milepost.functions.missing import is_missing
 from milepost.functions.names import quoted
+from milepost.operators.fingerprint import once_per_incident, with_fingerprint
 from milepost.schema import DROPPED_COLUMNS, FIELDS, KEPT_COLUMNS, REQUIRED_COLUMNS, ROAD_FLAGS, WEATHER_DEFAULTS
 
 _NAME_BY_HEADER = {field.header.lower(): field.name for field in FIELDS}
@@ -56,9 +57,9 @@ def fill_gaps(rows: DataFrame, defaults: Mapping[str, float | str] = WEATHER_DEF
     return rows.fillna(fills) if fills else rows
 
 
-def as_measured(raw: DataFrame) -> DataFrame:
-    """The distinct, complete incidents with their weather gaps still open."""
-    return raw.transform(kept_values).transform(drop_incomplete).transform(drop_copies)
+def as_measured(raw: DataFrame, columns: Sequence[str] = KEPT_COLUMNS) -> DataFrame:
+    """Kept columns of the distinct, complete incidents, with their weather gaps still open."""
+    return once_per_incident(with_fingerprint(drop_incomplete(raw)), columns)
 
 
 def clean(rows: DataFrame) -> DataFrame:

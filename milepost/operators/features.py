@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import minutes_between
-from milepost.operators.cleaning import clean, fill_gaps, kept_values
+from milepost.operators.cleaning import clean, drop_incomplete, fill_gaps, kept_values
+from milepost.operators.fingerprint import once_per_incident, with_fingerprint
 from milepost.schema import HIDDEN_FROM_MODEL
 
 # Clock hours that count as rush hour, and the days of the weekend (1 is Sunday).
@@ -14,23 +15,22 @@ RUSH_HOURS = (7, 8, 9, 16, 17, 18)
 WEEKEND_DAYS = (1, 7)
 
 
-def _flag(value: Column, members: Sequence[int]) -> Column:
-    return F.coalesce(value.isin(*members).cast("int"), F.lit(0))
+def _flag(value: str, members: Sequence[int]) -> Column:
+    return F.expr(f"if({value} IN ({', '.join(map(str, members)) or 'NULL'}), 1, 0)")
 
 
 def with_time_features(rows: DataFrame, rush_hours: Sequence[int] = RUSH_HOURS) -> DataFrame:
     """Add the calendar parts of ``start_time``, the clearance time and the rush-hour and weekend flags."""
     start = F.col("start_time")
-    hour, day_of_week = F.hour(start), F.dayofweek(start)
     return rows.withColumns(
         {
             "year": F.year(start),
             "month": F.month(start),
-            "hour": hour,
-            "day_of_week": day_of_week,
+            "hour": F.hour(start),
+            "day_of_week": F.dayofweek(start),
             "duration_min": minutes_between("start_time", "end_time"),
-            "is_rush_hour": _flag(hour, rush_hours),
-            "is_weekend": _flag(day_of_week, WEEKEND_DAYS),
+            "is_rush_hour": _flag("hour(start_time)", rush_hours),
+            "is_weekend": _flag("dayofweek(start_time)", WEEKEND_DAYS),
         }
     )
 
@@ -45,6 +45,14 @@ def build_master(raw: DataFrame) -> DataFrame:
     return raw.transform(kept_values).transform(clean).transform(with_time_features)
 
 
+def master_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the master data, at far less cost than selecting them from ``build_master``.
+
+    Spark cannot prune columns through a deduplication that compares them all, so they are named here.
+    """
+    return once_per_incident(finish_master(with_fingerprint(drop_incomplete(raw))), columns)
+
+
 def training_columns(master: DataFrame) -> DataFrame:
     """The master data without the columns that the severity model must not see."""
     return master.drop(*HIDDEN_FROM_MODEL)

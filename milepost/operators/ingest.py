@@ -11,9 +11,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.csv_text import CHECKED_TYPES, ascii_lower, split_fields, typed_value
+from milepost.functions.csv_text import CHECKED_TYPES, ascii_lower, first_fitting_type, split_fields, typed_value
 from milepost.functions.missing import is_missing
-from milepost.schema import FIELDS, KEPT_COLUMNS, REQUIRED_COLUMNS, Field
+from milepost.operators.fingerprint import FINGERPRINT, with_fingerprint
+from milepost.schema import FIELDS, KEPT_COLUMNS, RAW_COLUMNS, REQUIRED_COLUMNS, Field
 
 
 def _sql_array(texts: Iterable[str]) -> str:
@@ -27,7 +28,6 @@ def _keys_of(fields: Iterable[Field]) -> str:
 _KNOWN = _keys_of(FIELDS)
 _KEPT = _keys_of(field for field in FIELDS if field.kept)
 _DROPPED = _keys_of(field for field in FIELDS if not field.kept)
-_BY_TYPE = {kind: [field for field in FIELDS if field.type == kind] for kind in (*CHECKED_TYPES, "string")}
 
 
 def _headers(uploads: DataFrame) -> DataFrame:
@@ -70,6 +70,22 @@ def header_drift(uploads: DataFrame) -> DataFrame:
     )
 
 
+def with_layout(uploads: DataFrame) -> DataFrame:
+    """Replace each ``header`` with what parsing needs to know of it.
+
+    That is its ``width``, which is null if the upload is unusable, the ``places`` of the 46 known columns
+    (-1 if absent) and the names and places of the ``unknown`` ones.
+    """
+    place_of_key = "key -> int(array_position(keys, key)) - 1"
+    unknown_places = f"transform(array_except(keys, {_KNOWN}), {place_of_key})"
+    return _headers(uploads).selectExpr(
+        *(column for column in uploads.columns if column != "header"),
+        "if(usable, size(names), NULL) AS width",
+        f"transform({_KNOWN}, {place_of_key}) AS places",
+        f"transform({unknown_places}, place -> struct(names[place] AS name, place)) AS unknown",
+    )
+
+
 def parse_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per non-empty line, with the 46 typed columns and the verdict on the line.
 
@@ -77,48 +93,38 @@ def parse_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     ``shape`` (broken quoting or a wrong number of fields) or ``value``, in which case ``bad_column`` names
     the leftmost field that is not of its type. ``extras`` holds the names and values of unknown columns.
     """
-    split = lines.where("line != ''").join(_layouts(uploads), "upload_id", "left")
-    split = split.selectExpr("*", f"if(width IS NULL, NULL, {split_fields('line')}) AS fields")
+    return parse_laid_out(lines.join(with_layout(uploads.select("upload_id", "header")), "upload_id", "left"))
+
+
+def parse_laid_out(lines: DataFrame) -> DataFrame:
+    """Like ``parse_lines``, for lines that are already joined to their upload's layout."""
+    split = lines.where("line != ''").selectExpr("*", f"if(width IS NULL, NULL, {split_fields('line')}) AS fields")
 
-    # Columns are converted a type at a time, in arrays. An expression per column would make Spark
-    # generate one method too long for the JVM to compile, which runs several times slower.
-    text = "get(fields, place)"
+    values, bad_places = [], []
+    for index, field in enumerate(FIELDS):
+        place = f"get(places, {index})"
+        text = f"get(fields, {place})"
+        value = typed_value(text, field.type)
+        values.append(f"{value} AS {field.name}")
+        if field.type in CHECKED_TYPES:
+            bad_places.append(f"if({value} IS NULL AND {text} != '', {place}, NULL)")
+
+    # The lambda keeps this projection out of whole-stage code generation, which would put all 46
+    # conversions into one method too long for the JVM to compile.
     typed = split.selectExpr(
-        "*", *(f"transform({kind}_places, place -> {typed_value(text, kind)}) AS {kind}_values" for kind in _BY_TYPE)
-    )
-    bad_places = [
-        f"filter({kind}_places, (place, index) -> {kind}_values[index] IS NULL AND {text} != '')"
-        for kind in CHECKED_TYPES
-    ]
-    shaped = "array_size(fields) <=> width"
-    checked = typed.selectExpr("*", f"if({shaped}, array_min(concat({', '.join(bad_places)})), NULL) AS bad_place")
-
-    reason = f"""CASE
-        WHEN width IS NULL THEN 'header' WHEN NOT {shaped} THEN 'shape' WHEN bad_place >= 0 THEN 'value'
-    END"""
-    checked_names = _sql_array(field.name for kind in CHECKED_TYPES for field in _BY_TYPE[kind])
-    checked_places = f"concat({', '.join(f'{kind}_places' for kind in CHECKED_TYPES)})"
-    bad_index = f"int(array_position({checked_places}, bad_place)) - 1"
-    judged = checked.selectExpr(
-        "line_no",
-        "line",
-        _computed_once("upload_id", f"{reason} AS reason", *(f"{kind}_values" for kind in _BY_TYPE)),
-        f"if(bad_place >= 0, get({checked_names}, {bad_index}), NULL) AS bad_column",
+        "*",
+        *values,
+        f"least({', '.join(bad_places)}) AS bad_place",
         "transform(unknown, item -> struct(item.name AS name, get(fields, item.place) AS value)) AS extras",
     )
-    columns = [f"get({field.type}_values, {_BY_TYPE[field.type].index(field)}) AS {field.name}" for field in FIELDS]
-    return judged.selectExpr("upload_id", "line_no", "line", "reason", "bad_column", "extras", *columns)
-
-
-def _layouts(uploads: DataFrame) -> DataFrame:
-    """For each usable upload: its width, the places of each type's columns (-1 if absent) and its unknown columns."""
-    places = [
-        f"transform({_keys_of(fields)}, key -> int(array_position(keys, key)) - 1) AS {kind}_places"
-        for kind, fields in _BY_TYPE.items()
-    ]
-    unknown_places = f"transform(array_except(keys, {_KNOWN}), key -> int(array_position(keys, key)) - 1)"
-    unknown = f"transform({unknown_places}, place -> struct(names[place] AS name, place)) AS unknown"
-    return _headers(uploads).where("usable").selectExpr("upload_id", "size(names) AS width", *places, unknown)
+    reason = """CASE
+        WHEN width IS NULL THEN 'header'
+        WHEN NOT array_size(fields) <=> width THEN 'shape'
+        WHEN bad_place IS NOT NULL THEN 'value'
+    END"""
+    bad_name = f"get({_sql_array(RAW_COLUMNS)}, int(array_position(places, bad_place)) - 1)"
+    verdict = f"{reason} AS reason", f"if({reason} = 'value', {bad_name}, NULL) AS bad_column"
+    return typed.selectExpr(_computed_once("upload_id", "line_no", "line", *verdict, "extras"), *RAW_COLUMNS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -139,16 +145,20 @@ def inferred_types(uploads: DataFrame, lines: DataFrame) -> DataFrame:
         "width", _computed_once("upload_id", f"{split_fields('line')} AS fields")
     )
     values = split.where("array_size(fields) = width").selectExpr("upload_id", "posexplode(fields) AS (place, text)")
-    fits = [F.expr(f"bool_and({typed_value('text', name)} IS NOT NULL) AS fits_{name}") for name in CHECKED_TYPES]
-    evidence = values.where("text != ''").groupBy("upload_id", "place").agg(F.count("*").alias("seen"), *fits)
+    kinds = values.where("text != ''").withColumn("kind", F.expr(first_fitting_type("text")))
+    evidence = kinds.groupBy("upload_id", "place").agg(
+        F.count("*").alias("seen"), F.min("kind").alias("narrowest"), F.max("kind").alias("widest")
+    )
 
-    first_fit = " ".join(f"WHEN fits_{name} THEN '{name.removesuffix('_ntz')}'" for name in CHECKED_TYPES)
+    # Every int is also written like a double. No other two forms overlap.
+    agreed = f"narrowest = widest OR widest = {CHECKED_TYPES.index('double')}"
+    type_names = _sql_array(name.removesuffix("_ntz") for name in (*CHECKED_TYPES, "string"))
     columns = usable.selectExpr("upload_id", "posexplode(names) AS (place, header_name)")
     return columns.join(evidence, ["upload_id", "place"], "left").selectExpr(
         "upload_id",
         "place + 1 AS position",
         "header_name",
-        f"CASE {first_fit} ELSE 'string' END AS inferred_type",
+        f"if({agreed}, get({type_names}, widest), 'string') AS inferred_type",
         "coalesce(seen, 0) AS value_count",
     )
 
@@ -158,13 +168,14 @@ def upload_outcomes(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
     All uploads are cleaned in one job. The shuffle is keyed by upload and row, so a large file spreads.
     """
-    parsed = parse_lines(uploads, lines).withColumn("accepted", F.col("reason").isNull())
-    distinct = parsed.groupBy("upload_id", "accepted", F.col("extras.value"), *KEPT_COLUMNS).count()
+    verdicts = {"accepted": F.col("reason").isNull(), "complete": ~is_missing(*REQUIRED_COLUMNS)}
+    parsed = with_fingerprint(parse_lines(uploads, lines)).withColumns(verdicts)
+    distinct = parsed.groupBy("upload_id", *verdicts, *FINGERPRINT, F.col("extras.value")).count()
     counts = {
         "lines_read": F.sum("count"),
         "rejected_lines": F.expr("sum(if(accepted, 0, count))"),
         "duplicates_removed": F.expr("sum(if(accepted, count - 1, 0))"),
-        "clean_rows": F.count_if(F.col("accepted") & ~is_missing(*REQUIRED_COLUMNS)),
+        "clean_rows": F.expr("count_if(accepted AND complete)"),
     }
     per_upload = distinct.groupBy("upload_id").agg(*(count.alias(name) for name, count in counts.items()))
 

@@ -5,10 +5,12 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.geo import CELL, is_on_map, map_cell
+from milepost.functions.geo import CELL, POSITION, is_on_map, map_cell
+from milepost.operators.cleaning import drop_incomplete
 from milepost.operators.components import connected_components
+from milepost.operators.fingerprint import FINGERPRINT, with_fingerprint
 from milepost.operators.shapes import with_group_totals
-from milepost.operators.tallies import mean_severity, summed_tallies, tallies, tally, volume
+from milepost.operators.tallies import add_up, mean_severity, tallies, tally, volume
 from milepost.schema import SEVERITIES
 from milepost.sources.workspace import checkpointed
 
@@ -21,7 +23,7 @@ def risk_grid(master: DataFrame, cells_per_degree: int = 4) -> DataFrame:
     """Incidents per occupied cell, in all and by severity, with their mean severity."""
     by_severity = {f"severity_{level}": F.count_if(F.col("severity") == level) for level in SEVERITIES}
     cells = _in_cells(master, cells_per_degree).groupBy(*CELL)
-    counted = cells.agg(*tallies(), *(count.alias(name) for name, count in by_severity.items()))
+    counted = cells.agg(*tallies(master), *(count.alias(name) for name, count in by_severity.items()))
     return counted.select(*CELL, volume(), *by_severity, mean_severity())
 
 
@@ -35,7 +37,7 @@ def zoom_pyramid(master: DataFrame, max_zoom: int = 8) -> DataFrame:
     zoomed = finest.withColumn("zoom", F.expr(f"explode(sequence(0, {max_zoom}))")).withColumns(
         {name: F.expr(f"shiftright({name}, {max_zoom} - zoom)") for name in CELL}
     )
-    return zoomed.groupBy("zoom", *CELL).agg(*summed_tallies()).select("zoom", *CELL, volume(), mean_severity())
+    return add_up(zoomed, "zoom", *CELL).select("zoom", *CELL, volume(), mean_severity())
 
 
 def frequent_spots(master: DataFrame, one_in: int = 10_000, cells_per_degree: int = 256) -> DataFrame:
@@ -77,16 +79,19 @@ def dense_regions(master: DataFrame, cells_per_degree: int = 32, min_incidents:
     return regions.selectExpr(*CELL, "total_accidents", *first_cell, "region_cells", "region_accidents")
 
 
-def severity_sample(measured: DataFrame, per_severity: int = 1_000, seed: int = 0) -> DataFrame:
+def severity_sample(raw: DataFrame, per_severity: int = 1_000, seed: int = 0) -> DataFrame:
     """A uniform sample of exactly ``per_severity`` incidents of each severity, or all if there are fewer.
 
-    ``weight`` is the number of incidents that a drawn one stands for. ``measured`` holds distinct rows,
-    so their hashes serve as lots that come out the same when a task is repeated. The lowest lots win.
+    ``weight`` is the number of incidents that a drawn one stands for. Hashed fingerprints serve as lots,
+    which are the same for all copies of a report and when a task is repeated. The lowest lots win.
     Lots too high to have a chance are discarded before the shuffle (Meng, "Scalable simple random
     sampling and stratified sampling", ICML 2013); too few remain with a probability below 1e-20.
     """
-    lot = F.xxhash64(F.lit(seed), F.struct("*")) * 2.0**-64 + 0.5
-    points = measured.where(is_on_map() & F.col("severity").isin(*SEVERITIES)).withColumn("lot", lot)
+    shown = ("severity", "start_time", *POSITION, "state")
+    eligible = with_fingerprint(drop_incomplete(raw).where(is_on_map() & F.col("severity").isin(*SEVERITIES)))
+    lot = F.xxhash64(F.lit(seed), *FINGERPRINT) * 2.0**-64 + 0.5
+    points = eligible.select(*FINGERPRINT, *shown).distinct().withColumn("lot", lot)
+    # At most one row per grade, so it is safe to broadcast.
     sizes = points.groupBy("severity").count()
 
     margin = -math.log(1e-20)
@@ -95,4 +100,4 @@ def severity_sample(measured: DataFrame, per_severity: int = 1_000, seed: int =
     place = F.row_number().over(Window.partitionBy("severity").orderBy("lot"))
     drawn = in_reach.withColumn("place", place).where(F.col("place") <= per_severity)
     weight = F.greatest(F.col("count") / per_severity, F.lit(1.0)).alias("weight")
-    return drawn.select("severity", "start_time", "start_lat", "start_lng", "state", weight)
+    return drawn.select(*shown, weight)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import DAY_NAMES, day_name
 from milepost.functions.missing import finite
 from milepost.operators.summaries import SLOWEST_CITIES
-from milepost.operators.tallies import mean_duration, mean_severity, summed_tallies, tally, volume
+from milepost.operators.tallies import add_up, mean_duration, mean_severity, summed_tallies, tally, volume
 from milepost.schema import ROAD_FLAGS
 
 HOURS = range(24)
@@ -60,7 +60,7 @@ def impact_by_road_flag(master: DataFrame) -> DataFrame:
     measures = [column for column in combinations.columns if column not in ROAD_FLAGS]
     per_flag = combinations.unpivot(measures, list(ROAD_FLAGS), "feature", "flag_value")
     shown = volume("accident_count"), mean_severity(), mean_duration("avg_clearance_time")
-    return per_flag.groupBy("feature", "flag_value").agg(*summed_tallies()).select("feature", "flag_value", *shown)
+    return add_up(per_flag, "feature", "flag_value").select("feature", "flag_value", *shown)
 
 
 def filter_cube(master: DataFrame) -> DataFrame:
@@ -69,8 +69,8 @@ def filter_cube(master: DataFrame) -> DataFrame:
     ``rolled_up`` has a bit set for each filter that is not applied, the first filter's being the
     highest, which tells such a null from a null in the data. The cube is taken over tallies, not rows.
     """
-    cube = tally(master, *CUBE_FILTERS).cube(*CUBE_FILTERS)
-    totals = cube.agg(F.grouping_id().cast("int").alias("rolled_up"), *summed_tallies())
+    finest = tally(master, *CUBE_FILTERS)
+    totals = finest.cube(*CUBE_FILTERS).agg(F.grouping_id().cast("int").alias("rolled_up"), *summed_tallies(finest))
     return totals.select("rolled_up", *CUBE_FILTERS, volume(), mean_severity(), mean_duration())
 
 
@@ -82,5 +82,6 @@ def rollup_by_place(master: DataFrame) -> DataFrame:
         .when(F.grouping("city") == 1, "county")
         .otherwise("city")
     )
-    totals = tally(master, *PLACE_LEVELS).rollup(*PLACE_LEVELS).agg(level.alias("level"), *summed_tallies())
+    cities = tally(master, *PLACE_LEVELS)
+    totals = cities.rollup(*PLACE_LEVELS).agg(level.alias("level"), *summed_tallies(cities))
     return totals.select("level", *PLACE_LEVELS, volume(), mean_severity(), mean_duration())

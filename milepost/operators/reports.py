@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from milepost.functions.clock import DAY_NAMES
+from milepost.schema import MASTER_COLUMNS
 
 MASTER_VIEW = "master_clean"
 
@@ -26,10 +27,11 @@ def run_sql(master: DataFrame, text: str, parameters: Mapping[str, object] | Non
 
 @dataclass(frozen=True)
 class Report:
-    """A named SQL text with the defaults of its parameters."""
+    """A named SQL text with the master columns that it reads and the defaults of its parameters."""
 
     name: str
     text: str
+    reads: tuple[str, ...] = MASTER_COLUMNS
     defaults: Mapping[str, object] = field(default_factory=dict)
 
     def of(self, master: DataFrame, **overrides: object) -> DataFrame:
@@ -48,7 +50,8 @@ TOP_CITIES = Report(
     ORDER BY accident_count DESC, city NULLS LAST, state NULLS LAST
     LIMIT :top
     """,
-    {"top": 10},
+    reads=("city", "state"),
+    defaults={"top": 10},
 )
 
 COUNT_BY_DAY_NAME = Report(
@@ -59,7 +62,8 @@ COUNT_BY_DAY_NAME = Report(
     GROUP BY day_of_week
     ORDER BY total_accidents DESC, day_of_week
     """,
-    {"day_names": list(DAY_NAMES)},
+    reads=("day_of_week",),
+    defaults={"day_names": list(DAY_NAMES)},
 )
 
 MOST_DANGEROUS_STATES = Report(
@@ -72,7 +76,8 @@ MOST_DANGEROUS_STATES = Report(
     ORDER BY avg_severity DESC NULLS LAST, state NULLS LAST
     LIMIT :top
     """,
-    {"more_than": 100, "top": 5},
+    reads=("state", "severity"),
+    defaults={"more_than": 100, "top": 5},
 )
 
 SEVERITY_BY_VISIBILITY = Report(
@@ -83,13 +88,15 @@ SEVERITY_BY_VISIBILITY = Report(
     GROUP BY band
     ORDER BY avg_severity DESC NULLS LAST, band
     """,
+    reads=("visibility_mi", "severity"),
     # The three visibility bands in ascending order, and the miles that the middle one spans, both included.
-    {"band_names": ["Very Low (<1mi)", "Low (1-5mi)", "Normal (>5mi)"], "low_from": 1, "low_to": 5},
+    defaults={"band_names": ["Very Low (<1mi)", "Low (1-5mi)", "Normal (>5mi)"], "low_from": 1, "low_to": 5},
 )
 
 MONTHLY_TREND = Report(
     "monthly_trend",
     "SELECT month, count(*) AS total_accidents FROM master_clean GROUP BY ALL ORDER BY month",
+    reads=("month",),
 )
 
 REPORTS = (TOP_CITIES, COUNT_BY_DAY_NAME, MOST_DANGEROUS_STATES, SEVERITY_BY_VISIBILITY, MONTHLY_TREND)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.tallies import mean_duration, mean_severity, summed_tallies, tallies, tally, volume
+from milepost.operators.tallies import TALLIED_COLUMNS, add_up, mean_duration, mean_severity, tallies, tally, volume
 from milepost.schema import COLUMN_TYPES
 
 
@@ -28,6 +28,12 @@ class Summary:
         measures = [f"{name} {'bigint' if measure is volume else 'double'}" for name, measure in self.measures.items()]
         return ", ".join(keys + measures)
 
+    @property
+    def reads(self) -> tuple[str, ...]:
+        """The master columns that the summary needs."""
+        averaged = {"severity": mean_severity, "duration_min": mean_duration}
+        return (*self.keys, *(column for column, mean in averaged.items() if self.column_of(mean)))
+
     @property
     def order(self) -> list[Column]:
         """The sort order. Keys break ties, so that every run lists the rows alike."""
@@ -49,7 +55,7 @@ class Summary:
 
     def of_tallies(self, finer: DataFrame) -> DataFrame:
         """The summary of tallies that are grouped by at least this summary's keys, unsorted."""
-        return self._present(finer.groupBy(*self.keys).agg(*summed_tallies()))
+        return self._present(add_up(finer, *self.keys))
 
     def _present(self, groups: DataFrame) -> DataFrame:
         shown = [measure(name) for name, measure in self.measures.items()]
@@ -85,6 +91,7 @@ SUMMARIES = (STATE_HOTSPOTS, RUSH_HOUR_IMPACT, WEATHER_IMPACT, TRAFFIC_SIGNALS,
 
 _PLACE_KEYS = ("city", "state")
 _CONDITION_KEYS = ("weather_condition", "is_rush_hour", "traffic_signal")
+SUMMARIZED_COLUMNS = (*_PLACE_KEYS, *_CONDITION_KEYS, *TALLIED_COLUMNS)
 
 
 def shared_tallies(master: DataFrame) -> DataFrame:
@@ -94,7 +101,7 @@ def shared_tallies(master: DataFrame) -> DataFrame:
     happens before the shuffle; their product would not, and a set per summary would copy rows five times.
     """
     sets = master.groupingSets([_PLACE_KEYS, _CONDITION_KEYS], *_PLACE_KEYS, *_CONDITION_KEYS)
-    return sets.agg((F.grouping("city") == 0).alias("by_place"), *tallies())
+    return sets.agg((F.grouping("city") == 0).alias("by_place"), *tallies(master))
 
 
 def stack_summaries(tables: Mapping[str, DataFrame]) -> DataFrame:

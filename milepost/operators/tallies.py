@@ -7,30 +7,37 @@ therefore all derived from tallies, without reading the incidents again.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sums are doubles of whole numbers: they cannot overflow, and below 2**53 they are exact, so a mean
-# does not depend on the order in which Spark happens to add.
+# Each tally's aggregate and the master column that it needs. Sums are doubles of whole numbers: they cannot
+# overflow, and below 2**53 they are exact, so a mean does not depend on the order in which Spark adds.
 _TALLIES = {
-    "incidents": "count(*)",
-    "graded": "count(severity)",
-    "severity_sum": "sum(double(severity))",
-    "duration_sum_s": "sum(rint(duration_min * 60))",
+    "incidents": ("count(*)", None),
+    "graded": ("count(severity)", "severity"),
+    "severity_sum": ("sum(double(severity))", "severity"),
+    "duration_sum_s": ("sum(rint(duration_min * 60))", "duration_min"),
 }
 TALLY_SCHEMA = "incidents bigint, graded bigint, severity_sum double, duration_sum_s double"
+TALLIED_COLUMNS = ("severity", "duration_min")
 
 
-def tallies() -> list[Column]:
-    """Aggregates that tally master rows. Spark skips those that a query does not go on to use."""
-    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in _TALLIES.items()]
+def tallies(master: DataFrame) -> list[Column]:
+    """The aggregates that tally these master rows, as far as they have the columns for it."""
+    available = {None, *master.columns}
+    return [F.expr(f"{sql} AS {name}") for name, (sql, needed) in _TALLIES.items() if needed in available]
 
 
-def summed_tallies() -> list[Column]:
-    """Aggregates that add tallies up."""
-    return [F.expr(f"sum({name}) AS {name}") for name in _TALLIES]
+def summed_tallies(tallied: DataFrame) -> list[Column]:
+    """The aggregates that add up the tallies in this table."""
+    return [F.expr(f"sum({name}) AS {name}") for name in tallied.columns if name in _TALLIES]
 
 
 def tally(master: DataFrame, *keys: str) -> DataFrame:
     """One tally per group of master rows; null is a group of its own."""
-    return master.groupBy(*keys).agg(*tallies())
+    return master.groupBy(*keys).agg(*tallies(master))
+
+
+def add_up(tallied: DataFrame, *keys: str) -> DataFrame:
+    """One tally per group of finer tallies."""
+    return tallied.groupBy(*keys).agg(*summed_tallies(tallied))
 
 
 def volume(alias: str = "total_accidents") -> Column:

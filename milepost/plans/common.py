@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.operators.features import build_master
+from milepost.operators.features import build_master, master_columns
 from milepost.schema import KEPT_COLUMNS, WEATHER_MEASURES
 from milepost.sources.tables import read_table
 
@@ -22,9 +22,10 @@ def read_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "upload_lines")
 
 
-def read_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master data of the incident history."""
-    return build_master(read_incidents(spark, data_dir))
+def read_master(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The master data of the incident history: the named columns, or all of them."""
+    history = read_incidents(spark, data_dir)
+    return master_columns(history, columns) if columns else build_master(history)
 
 
 KEPT_SQL = ", ".join(KEPT_COLUMNS)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.jobs.dashboard import dashboard_inventory, refresh_dashboard
 from milepost.jobs.publish import MASTER
 from milepost.operators import marts
+from milepost.operators.tallies import TALLIED_COLUMNS
 from milepost.plans.common import ON_MAP_SQL, WITH_MASTER, read_master
 from milepost.schema import ROAD_FLAGS
 from milepost.sources.csv_datasets import write_csv
@@ -13,7 +14,7 @@ from milepost.sources.workspace import new_folder
 
 def city_inefficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the treemap: the mean clearance time and the incident count of every city."""
-    return marts.city_clearance(read_master(spark, data_dir))
+    return marts.city_clearance(read_master(spark, data_dir, "city", "state", "duration_min"))
 
 
 CITY_INEFFICIENCY_SQL = f"""{WITH_MASTER}
@@ -22,7 +23,7 @@ SELECT city, state, avg(duration_min) AS avg_duration_min, count(*) AS total_acc
 
 def day_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the heatmap: incidents in each hour of the week."""
-    return marts.day_hour_counts(read_master(spark, data_dir))
+    return marts.day_hour_counts(read_master(spark, data_dir, "day_of_week", "hour"))
 
 
 DAY_HOUR_HEATMAP_SQL = f"""{WITH_MASTER},
@@ -33,7 +34,7 @@ FROM week LEFT JOIN master USING (day_of_week, hour) GROUP BY ALL"""
 
 def day_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heatmap as a spreadsheet would show it: a row per day and a column per hour."""
-    return marts.day_hour_table(read_master(spark, data_dir))
+    return marts.day_hour_table(read_master(spark, data_dir, "day_of_week", "hour"))
 
 
 DAY_HOUR_MATRIX_SQL = f"""{WITH_MASTER},
@@ -44,7 +45,7 @@ FROM week LEFT JOIN master USING (day_of_week) GROUP BY ALL"""
 
 def weather_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the stacked bars: incidents per weather condition, split by severity."""
-    return marts.severity_mix_by_weather(read_master(spark, data_dir))
+    return marts.severity_mix_by_weather(read_master(spark, data_dir, "weather_condition", "severity"))
 
 
 WEATHER_BY_SEVERITY_SQL = f"""{WITH_MASTER}
@@ -55,7 +56,7 @@ FROM master GROUP BY weather_condition, severity"""
 
 def infrastructure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the audit chart: how much road an incident affects with and without a traffic signal nearby."""
-    return marts.distance_by_signal(read_master(spark, data_dir))
+    return marts.distance_by_signal(read_master(spark, data_dir, "traffic_signal", "distance_mi"))
 
 
 INFRASTRUCTURE_AUDIT_SQL = f"""{WITH_MASTER}
@@ -65,7 +66,7 @@ FROM master GROUP BY ALL"""
 
 def road_feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, severity and clearance time with and without each of the 13 kinds of road object nearby."""
-    return marts.impact_by_road_flag(read_master(spark, data_dir))
+    return marts.impact_by_road_flag(read_master(spark, data_dir, *ROAD_FLAGS, *TALLIED_COLUMNS))
 
 
 ROAD_FEATURE_IMPACT_SQL = f"""{WITH_MASTER},
@@ -77,7 +78,7 @@ FROM flags GROUP BY ALL"""
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures under every setting of the state, weather, rush-hour and signal filters, ready to look up."""
-    return marts.filter_cube(read_master(spark, data_dir))
+    return marts.filter_cube(read_master(spark, data_dir, *marts.CUBE_FILTERS, *TALLIED_COLUMNS))
 
 
 DASHBOARD_CUBE_SQL = f"""{WITH_MASTER}
@@ -89,7 +90,7 @@ FROM master GROUP BY CUBE (state, weather_condition, is_rush_hour, traffic_signa
 
 def place_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For drilling down: the measures of the whole country and of every state, county and city."""
-    return marts.rollup_by_place(read_master(spark, data_dir))
+    return marts.rollup_by_place(read_master(spark, data_dir, *marts.PLACE_LEVELS, *TALLIED_COLUMNS))
 
 
 PLACE_ROLLUP_SQL = f"""{WITH_MASTER}

@@ -17,10 +17,12 @@ def _publish_rows(name: str, rows: DataFrame, output_dir: str | None) -> DataFra
     return read_dataset(rows.sparkSession, output_dir, name)
 
 
-def _publish_summary(summary: summaries.Summary, master: DataFrame, output_dir: str | None) -> DataFrame:
-    output_dir = output_dir or new_folder(master.sparkSession, summary.name)
-    write_summary(summary, summary.of(master), output_dir)
-    return read_dataset(master.sparkSession, output_dir, summary.name)
+def _publish_summary(
+    summary: summaries.Summary, spark: SparkSession, data_dir: str, output_dir: str | None
+) -> DataFrame:
+    output_dir = output_dir or new_folder(spark, summary.name)
+    write_summary(summary, summary.of(read_master(spark, data_dir, *summary.reads)), output_dir)
+    return read_dataset(spark, output_dir, summary.name)
 
 
 def master_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,7 +43,7 @@ ML_READY_SQL = f"{WITH_MASTER} SELECT * EXCLUDE ({', '.join(HIDDEN_FROM_MODEL)})
 
 def state_hotspots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every state's number of incidents, the busiest first."""
-    return _publish_summary(summaries.STATE_HOTSPOTS, read_master(spark, data_dir), output_dir)
+    return _publish_summary(summaries.STATE_HOTSPOTS, spark, data_dir, output_dir)
 
 
 STATE_HOTSPOTS_SQL = f"{WITH_MASTER} SELECT state, count(*) AS count FROM master GROUP BY ALL"
@@ -49,7 +51,7 @@ STATE_HOTSPOTS_SQL = f"{WITH_MASTER} SELECT state, count(*) AS count FROM master
 
 def rush_hour_impact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish how many incidents happen inside and outside rush hours, and how severe they are."""
-    return _publish_summary(summaries.RUSH_HOUR_IMPACT, read_master(spark, data_dir), output_dir)
+    return _publish_summary(summaries.RUSH_HOUR_IMPACT, spark, data_dir, output_dir)
 
 
 RUSH_HOUR_IMPACT_SQL = f"""{WITH_MASTER}
@@ -58,7 +60,7 @@ SELECT is_rush_hour, count(*) AS total_accidents, avg(severity) AS avg_severity
 
 def weather_impact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the weather conditions with over 20 incidents, the most severe on average first."""
-    return _publish_summary(summaries.WEATHER_IMPACT, read_master(spark, data_dir), output_dir)
+    return _publish_summary(summaries.WEATHER_IMPACT, spark, data_dir, output_dir)
 
 
 WEATHER_IMPACT_SQL = f"""{WITH_MASTER}
@@ -68,7 +70,7 @@ FROM master GROUP BY ALL HAVING count(*) > 20"""
 
 def traffic_signals_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish volume, severity and clearance time with and without a traffic signal nearby."""
-    return _publish_summary(summaries.TRAFFIC_SIGNALS, read_master(spark, data_dir), output_dir)
+    return _publish_summary(summaries.TRAFFIC_SIGNALS, spark, data_dir, output_dir)
 
 
 TRAFFIC_SIGNALS_ANALYSIS_SQL = f"""{WITH_MASTER}
@@ -79,7 +81,7 @@ FROM master GROUP BY ALL"""
 
 def slowest_cities_to_clear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the cities with over 10 incidents, the longest mean clearance time first."""
-    return _publish_summary(summaries.SLOWEST_CITIES, read_master(spark, data_dir), output_dir)
+    return _publish_summary(summaries.SLOWEST_CITIES, spark, data_dir, output_dir)
 
 
 SLOWEST_CITIES_OF_MASTER = """

@@ -38,7 +38,8 @@ def partitioned_master(spark: SparkSession, data_dir: str, output_dir: str | Non
     table = master_table(spark, f"{output_dir or new_folder(spark, 'warehouse')}/master")
     table.overwrite(read_master(spark, data_dir))
     span = F.min("start_time").alias("first_start"), F.max("start_time").alias("last_start")
-    months = table.read().groupBy(*MONTH).agg(*tallies(), *span)
+    stored = table.read()
+    months = stored.groupBy(*MONTH).agg(*tallies(stored), *span)
     return months.select(*MONTH, volume("row_count"), "first_start", "last_start", mean_duration())
 
 

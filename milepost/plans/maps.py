@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.functions.geo import POSITION
 from milepost.operators import maps
-from milepost.operators.cleaning import as_measured
 from milepost.operators.zones import risk_zones
 from milepost.plans.common import ON_MAP_SQL, WITH_MASTER, cleaning_ctes, read_incidents, read_master
 
 
 def geo_risk_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents by severity in quarter-degree cells, which a map can draw where it could not draw every point."""
-    return maps.risk_grid(read_master(spark, data_dir))
+    return maps.risk_grid(read_master(spark, data_dir, *POSITION, "severity"))
 
 
 GEO_RISK_GRID_SQL = f"""{WITH_MASTER}
@@ -23,7 +23,7 @@ FROM master WHERE {ON_MAP_SQL} GROUP BY ALL"""
 
 def geo_zoom_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's cells at nine zooms, each half as wide as the one before, from a degree to a street block."""
-    return maps.zoom_pyramid(read_master(spark, data_dir))
+    return maps.zoom_pyramid(read_master(spark, data_dir, *POSITION, "severity"))
 
 
 GEO_ZOOM_LEVELS_SQL = f"""{WITH_MASTER}
@@ -34,7 +34,7 @@ FROM (SELECT *, unnest(range(9))::INT AS zoom FROM master WHERE {ON_MAP_SQL}) GR
 
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense cells joined into regions and corridors, regardless of city and state borders."""
-    return maps.dense_regions(read_master(spark, data_dir))
+    return maps.dense_regions(read_master(spark, data_dir, *POSITION))
 
 
 HOTSPOT_REGIONS_SQL = f"""WITH RECURSIVE {cleaning_ctes("incidents")},
@@ -60,12 +60,12 @@ SELECT * EXCLUDE (cell) FROM numbered JOIN regions USING (cell)"""
 
 def hotspot_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole map as twenty zones, each with its centre, its incidents and their mean severity."""
-    return risk_zones(read_master(spark, data_dir))
+    return risk_zones(read_master(spark, data_dir, *POSITION, "severity"))
 
 
 def approx_frequent_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The street blocks that each hold more than one in ten thousand of all incidents."""
-    return maps.frequent_spots(read_master(spark, data_dir))
+    return maps.frequent_spots(read_master(spark, data_dir, *POSITION))
 
 
 APPROX_FREQUENT_SPOTS_SQL = f"""{WITH_MASTER}
@@ -75,4 +75,4 @@ FROM master WHERE {ON_MAP_SQL} GROUP BY lat_cell, lng_cell QUALIFY count(*) > su
 
 def map_point_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A thousand points of each severity, so that rare ones show, with weights that add up to the true counts."""
-    return maps.severity_sample(as_measured(read_incidents(spark, data_dir)))
+    return maps.severity_sample(read_incidents(spark, data_dir))

@@ -29,7 +29,7 @@ def save_history_model(spark: SparkSession, data_dir: str, output_dir: str) -> s
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unevenly the severities occur, and the weights that would make up for it."""
-    return class_balance(read_master(spark, data_dir))
+    return class_balance(read_master(spark, data_dir, "severity"))
 
 
 CLASS_DISTRIBUTION_SQL = f"""{WITH_MASTER},
@@ -48,7 +48,7 @@ def feature_encoding(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out scores of guessing severity from distance alone, which a model must beat to be worth running."""
-    return distance_rule_confusion(read_master(spark, data_dir)).table(spark)
+    return distance_rule_confusion(read_master(spark, data_dir, "severity", "start_time", "distance_mi")).table(spark)
 
 
 BASELINE_METRICS_SQL = f"""{WITH_MASTER},

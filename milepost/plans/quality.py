@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.operators import audits, profiling
 from milepost.operators.cleaning import as_measured
 from milepost.plans.common import COMPLETE_SQL, KEPT_SQL, WITH_MASTER, read_incidents, read_master
-from milepost.schema import COLUMN_TYPES, FIELDS, MASTER_COLUMNS, WEATHER_MEASURES
+from milepost.schema import COLUMN_TYPES, FIELDS, MASTER_COLUMNS, WEATHER_DEFAULTS, WEATHER_MEASURES
 from milepost.sources.tables import write_table
 from milepost.sources.workspace import new_folder
 
+_NUMERIC_COLUMNS = tuple(name for name in MASTER_COLUMNS if COLUMN_TYPES[name] in ("int", "double"))
+
 
 def _union_all(selects: Iterable[str]) -> str:
     return "\nUNION ALL ".join(selects)
@@ -35,7 +37,7 @@ PROFILE_RAW_SQL = _union_all(
 
 def profile_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range, mean and spread of every numeric master column."""
-    return profiling.numeric_profile(read_master(spark, data_dir))
+    return profiling.numeric_profile(read_master(spark, data_dir, *_NUMERIC_COLUMNS))
 
 
 PROFILE_MASTER_SQL = WITH_MASTER + _union_all(
@@ -43,8 +45,7 @@ PROFILE_MASTER_SQL = WITH_MASTER + _union_all(
     SELECT '{name}' AS column_name, count(*) AS row_count, count(x) AS value_count, min(x) AS min_value,
         max(x) AS max_value, avg(x) AS mean_value, stddev_pop(x) AS stddev_value
     FROM (SELECT CASE WHEN isfinite({name}::DOUBLE) THEN {name}::DOUBLE END AS x FROM master)"""
-    for name in MASTER_COLUMNS
-    if COLUMN_TYPES[name] in ("int", "double")
+    for name in _NUMERIC_COLUMNS
 )
 
 
@@ -115,7 +116,7 @@ FROM incidents WHERE NOT {COMPLETE_SQL}"""
 
 def fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each weather default is filled in, and how far that moves the column's mean."""
-    return audits.effect_of_filling(as_measured(read_incidents(spark, data_dir)))
+    return audits.effect_of_filling(as_measured(read_incidents(spark, data_dir), tuple(WEATHER_DEFAULTS)))
 
 
 FILL_AUDIT_SQL = WITH_MASTER + _union_all(

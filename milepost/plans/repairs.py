@@ -42,7 +42,7 @@ def zone_aware_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that split a city's incidents over several rows of the city tables, and the usual one of each."""
-    return city_spellings(read_master(spark, data_dir))
+    return city_spellings(read_master(spark, data_dir, "state", "city"))
 
 
 CITY_SPELLING_VARIANTS_SQL = f"""{WITH_MASTER},

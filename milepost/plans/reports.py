@@ -1,16 +1,18 @@
 """SQL reports on the master data of the incident history."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.operators import reports
 from milepost.plans.common import WITH_MASTER, read_master
 
 
+def _answer(report: reports.Report, spark: SparkSession, data_dir: str, **overrides: object) -> DataFrame:
+    return report.of(read_master(spark, data_dir, *report.reads), **overrides)
+
+
 def top_cities_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten cities with the most incidents."""
-    return reports.TOP_CITIES.of(read_master(spark, data_dir))
+    return _answer(reports.TOP_CITIES, spark, data_dir)
 
 
 TOP_CITIES_BY_COUNT_SQL = f"""{WITH_MASTER}
@@ -20,7 +22,7 @@ QUALIFY row_number() OVER (ORDER BY count(*) DESC, city, state) <= 10"""
 
 def count_by_day_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per day of the week, the busiest day first."""
-    return reports.COUNT_BY_DAY_NAME.of(read_master(spark, data_dir))
+    return _answer(reports.COUNT_BY_DAY_NAME, spark, data_dir)
 
 
 COUNT_BY_DAY_NAME_SQL = f"""{WITH_MASTER}
@@ -29,7 +31,7 @@ SELECT dayname(start_time) AS day_name, count(*) AS total_accidents FROM master
 
 def most_dangerous_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the states with over 100 incidents, the five where they are most severe on average."""
-    return reports.MOST_DANGEROUS_STATES.of(read_master(spark, data_dir))
+    return _answer(reports.MOST_DANGEROUS_STATES, spark, data_dir)
 
 
 MOST_DANGEROUS_STATES_SQL = f"""{WITH_MASTER},
@@ -39,7 +41,7 @@ SELECT * FROM states WHERE total > 100 QUALIFY row_number() OVER (ORDER BY avg_s
 
 def severity_by_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean severity in three bands of visibility. A missing visibility was filled with 0 and so is very low."""
-    return reports.SEVERITY_BY_VISIBILITY.of(read_master(spark, data_dir))
+    return _answer(reports.SEVERITY_BY_VISIBILITY, spark, data_dir)
 
 
 SEVERITY_BY_VISIBILITY_SQL = f"""{WITH_MASTER}
@@ -51,7 +53,7 @@ FROM master GROUP BY ALL"""
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per month of the year, with all years pooled to show the seasons."""
-    return reports.MONTHLY_TREND.of(read_master(spark, data_dir))
+    return _answer(reports.MONTHLY_TREND, spark, data_dir)
 
 
 MONTHLY_TREND_SQL = f"{WITH_MASTER} SELECT month, count(*) AS total_accidents FROM master GROUP BY ALL"
@@ -66,18 +68,16 @@ SEVERE_SHARE_BY_DAYLIGHT = reports.Report(
     GROUP BY ALL
     ORDER BY severe_share DESC, state NULLS LAST, sunrise_sunset NULLS LAST
     """,
-    {"severe_from": 3},
+    reads=("state", "sunrise_sunset", "severity"),
+    defaults={"severe_from": 3},
 )
 
 
 def ad_hoc_sql_report(
-    spark: SparkSession,
-    data_dir: str,
-    text: str = SEVERE_SHARE_BY_DAYLIGHT.text,
-    parameters: Mapping[str, object] = SEVERE_SHARE_BY_DAYLIGHT.defaults,
+    spark: SparkSession, data_dir: str, report: reports.Report = SEVERE_SHARE_BY_DAYLIGHT, **parameters: object
 ) -> DataFrame:
-    """Run any SQL on the view ``master_clean``; by default, each state's share of severe incidents by day and night."""
-    return reports.run_sql(read_master(spark, data_dir), text, parameters)
+    """Run an analyst's own report; by default, each state's share of severe incidents by day and by night."""
+    return _answer(report, spark, data_dir, **parameters)
 
 
 AD_HOC_SQL_REPORT_SQL = f"""{WITH_MASTER}

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.operators import response, trends
 from milepost.operators.cleaning import as_measured
 from milepost.plans.common import WITH_MASTER, read_incidents, read_master
+from milepost.schema import WEATHER_MEASURES
 
 
 def top_cities_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's ten busiest cities, and how much of the state each accounts for."""
-    return trends.leading_cities_by_state(read_master(spark, data_dir))
+    return trends.leading_cities_by_state(read_master(spark, data_dir, "state", "city"))
 
 
 TOP_CITIES_PER_STATE_SQL = f"""{WITH_MASTER}
@@ -20,7 +21,7 @@ FROM master GROUP BY state, city QUALIFY city_rank <= 10"""
 
 def state_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's incidents month by month, against a year earlier and as a twelve-month total."""
-    return trends.monthly_trend_by_state(read_master(spark, data_dir))
+    return trends.monthly_trend_by_state(read_master(spark, data_dir, "state", "year", "month"))
 
 
 STATE_MONTHLY_TREND_SQL = f"""{WITH_MASTER},
@@ -35,7 +36,7 @@ GROUP BY a.state, a.year, a.month, a.n"""
 
 def surge_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a state had far more incidents than usual for that weekday, as in a storm or a feed fault."""
-    return trends.daily_surges(read_master(spark, data_dir))
+    return trends.daily_surges(read_master(spark, data_dir, "state", "start_time"))
 
 
 SURGE_DAYS_SQL = f"""{WITH_MASTER},
@@ -52,7 +53,7 @@ SELECT * FROM compared WHERE surge_score >= 3 AND day >= (SELECT min(day) FROM d
 
 def clearance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each larger city's exact median, 90th and 99th percentile of clearance time, which outliers cannot drag."""
-    return response.exact_clearance_percentiles(read_master(spark, data_dir))
+    return response.exact_clearance_percentiles(read_master(spark, data_dir, "city", "state", "duration_min"))
 
 
 CLEARANCE_PERCENTILES_SQL = f"""{WITH_MASTER},
@@ -64,12 +65,13 @@ FROM cities WHERE n > 10"""
 
 def approx_clearance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's median, 90th and 99th percentile of clearance time, estimated without sorting."""
-    return response.estimated_clearance_percentiles(read_master(spark, data_dir))
+    return response.estimated_clearance_percentiles(read_master(spark, data_dir, "state", "duration_min"))
 
 
 def severity_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly severity goes with each weather measure, the distance affected and the clearance time."""
-    return trends.correlate_with_severity(as_measured(read_incidents(spark, data_dir)))
+    columns = ("severity", *WEATHER_MEASURES, "distance_mi", "start_time", "end_time")
+    return trends.correlate_with_severity(as_measured(read_incidents(spark, data_dir), columns))
 
 
 SEVERITY_CORRELATIONS_SQL = f"""{WITH_MASTER},
@@ -88,7 +90,7 @@ timed AS (
 
 def peak_open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most incidents that each city's emergency services ever faced at once, and when that first was."""
-    return response.peak_load(read_master(spark, data_dir))
+    return response.peak_load(read_master(spark, data_dir, "city", "state", "start_time", "end_time"))
 
 
 PEAK_OPEN_INCIDENTS_SQL = f"""{WITH_MASTER},

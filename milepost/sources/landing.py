@@ -34,24 +34,20 @@ def version_number(path: str = "file") -> Column:
 def current_versions(files: DataFrame) -> DataFrame:
     """The rows whose ``file`` no later version has replaced."""
     put_at = F.rpad(F.regexp_extract("file", _VERSIONED_PATH, 2), 20, "0")
-    marked = files.withColumns(
-        {
-            "name": F.regexp_replace("file", _VERSIONED_PATH, "$1"),
-            "version": F.struct(put_at.alias("put_at"), version_number().alias("number")),
-        }
-    )
-    latest = marked.groupBy("name").agg(F.max("version").alias("version"))
-    return marked.join(latest, ["name", "version"], "semi").select(*files.columns)
+    name = F.regexp_replace("file", _VERSIONED_PATH, "$1")
+    # Spark applies this filter inside each task too, so only a task's latest versions are shuffled.
+    age = F.rank().over(Window.partitionBy(name).orderBy(put_at.desc(), version_number().desc()))
+    return files.withColumn("age", age).where("age = 1").drop("age")
 
 
-def read_uploads(
+def read_blocks(
     spark: SparkSession,
     landing_dir: str,
     scratch: Scratch,
     keep: FileFilter | None = None,
     modified_since_us: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The folder as the ``uploads`` and ``lines`` of ``operators.ingest``, with paths for upload ids.
+    """The folder's text, and a row with the file's ``header`` for each block that the text was read in.
 
     ``keep`` filters a table by its ``file`` column. Files older than ``modified_since_us`` are not opened.
 
@@ -59,11 +55,11 @@ def read_uploads(
     cannot pair an old header with new lines. A large file is read block by block in parallel, and its
     lines are numbered from the blocks' sizes rather than by sorting the file in one task.
     """
-    text = spark.read.option("recursiveFileLookup", True).text(landing_dir)
+    files = spark.read.option("recursiveFileLookup", True).text(landing_dir)
     if modified_since_us is not None:
-        text = text.where(f"_metadata.file_modification_time >= timestamp_micros({modified_since_us})")
-    snapshot = scratch.table(
-        text.selectExpr(
+        files = files.where(f"_metadata.file_modification_time >= timestamp_micros({modified_since_us})")
+    text = scratch.table(
+        files.selectExpr(
             "_metadata.file_path AS file",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS serial",
@@ -71,13 +67,17 @@ def read_uploads(
         )
     )
 
-    sizes = snapshot.groupBy("file", "block").agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
-    lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("block")) - F.col("lines")
-    blocks = sizes.select("file", "block", (lines_before - F.col("first") + 1).alias("shift"))
-    blocks = scratch.table(keep(blocks) if keep else blocks)
+    sizes = text.groupBy("file", "block").agg(
+        F.count("*").alias("lines"), F.min("serial").alias("first"), F.min_by("line", "serial").alias("first_line")
+    )
+    so_far = Window.partitionBy("file").orderBy("block")
+    lines_before = F.sum("lines").over(so_far) - F.col("lines")
+    header = F.first("first_line").over(so_far)
+    blocks = sizes.select("file", "block", header.alias("header"), (lines_before - F.col("first") + 1).alias("shift"))
+    return text, scratch.table(keep(blocks) if keep else blocks)
+
 
-    first_lines = blocks.where("block = 0").selectExpr("file", "1 - shift AS serial")
-    uploads = snapshot.join(first_lines, ["file", "serial"]).selectExpr("file AS upload_id", "line AS header")
-    lines = spread(snapshot).join(blocks, ["file", "block"])
-    numbered = lines.selectExpr("file AS upload_id", "serial + shift AS line_no", "line")
-    return scratch.table(uploads), numbered.where("line_no > 1")
+def numbered_lines(text: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each ``line`` after a header, with its ``line_no`` and the columns of its row in ``blocks``."""
+    lines = spread(text).join(blocks, ["file", "block"]).withColumn("line_no", F.expr("serial + shift"))
+    return lines.where("line_no > 1").drop("block", "serial", "shift")

@@ -1,38 +1,33 @@
-"""Cleaning a stream of raw records."""
+"""Cleaning a stream of raw records. The state holds a 16-byte fingerprint per incident, not its values."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from milepost.functions.clock import as_utc_instant
-from milepost.operators.cleaning import drop_incomplete, kept_values
+from milepost.operators.cleaning import drop_incomplete
 from milepost.operators.features import finish_master
-from milepost.schema import COLUMN_TYPES, KEPT_COLUMNS
-
-# How a value is written for the digest: adding zero turns -0.0 into 0.0, and JSON would cut a time
-# to milliseconds.
-_CANONICAL = {"double": "{name} + 0D", "timestamp_ntz": "string({name})"}
+from milepost.operators.fingerprint import FINGERPRINT, with_fingerprint
+from milepost.schema import MASTER_COLUMNS
 
 
-def _with_digest(records: DataFrame) -> DataFrame:
-    """Add the SHA-256 of the kept values, so that state holds 32 bytes per incident and not the whole row."""
-    values = [_CANONICAL.get(COLUMN_TYPES[name], "{name}").format(name=name) for name in KEPT_COLUMNS]
-    record = ", ".join(f"{value} AS `{index}`" for index, value in enumerate(values))
-    return records.withColumn("digest", F.expr(f"unhex(sha2(to_json(struct({record})), 256))"))
+def master_stream(records: DataFrame, columns: Sequence[str] = MASTER_COLUMNS) -> DataFrame:
+    """The master rows of a stream, of which only the named columns are shuffled.
 
-
-def master_stream(records: DataFrame) -> DataFrame:
-    """The master rows of a stream. There is no watermark: no record is too late and no repeat too far apart."""
-    complete = drop_incomplete(kept_values(records))
-    return finish_master(_with_digest(complete).dropDuplicates(["digest"]).drop("digest"))
+    There is no watermark: no record is too late and no repeat too far apart.
+    """
+    marked = finish_master(with_fingerprint(drop_incomplete(records))).selectExpr(*FINGERPRINT, *columns)
+    return marked.dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT)
 
 
-def recently_distinct(deliveries: DataFrame, memory_hours: int) -> DataFrame:
-    """The complete records, less copies delivered within ``memory_hours`` of the first; later copies may pass.
+def recently_distinct(deliveries: DataFrame, columns: Sequence[str], memory_hours: int) -> DataFrame:
+    """Columns of the complete records, less copies delivered within ``memory_hours`` of the first; later ones may pass.
 
     Time is that of the delivery, so an incident passes however old it is, but deliveries must arrive in
     order: one that is more than half the memory behind the newest is dropped.
     """
     # Spark keeps a key for the delay and the watermark trails by the delay again, which makes the whole memory.
     delay = f"{memory_hours * 30} minutes"
-    timed = _with_digest(drop_incomplete(deliveries)).withColumn("arrival", as_utc_instant("delivered_at"))
-    return timed.withWatermark("arrival", delay).dropDuplicatesWithinWatermark(["digest"]).drop("digest", "arrival")
+    marked = with_fingerprint(drop_incomplete(deliveries))
+    timed = marked.select(*FINGERPRINT, *columns, as_utc_instant("delivered_at").alias("arrival"))
+    return timed.withWatermark("arrival", delay).dropDuplicatesWithinWatermark(list(FINGERPRINT)).select(*columns)

@@ -15,7 +15,7 @@ from milepost.jobs.publish import write_summaries, write_summary
 from milepost.learning.examples import is_graded
 from milepost.learning.model import PROBABILITIES, SeverityModel
 from milepost.operators.audits import feed_health
-from milepost.operators.summaries import STATE_HOTSPOTS, shared_tallies
+from milepost.operators.summaries import STATE_HOTSPOTS, SUMMARIZED_COLUMNS, shared_tallies
 from milepost.operators.tallies import mean_severity, tally, volume
 from milepost.schema import MASTER_SCHEMA
 from milepost.sources.partitioned import PartitionedTable
@@ -56,13 +56,13 @@ def read_master(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def summaries_writer(records: DataFrame, output_dir: str) -> DataStreamWriter:
     """Replace the five published summaries after each batch with those of all records so far."""
-    writer = resumable(shared_tallies(master_stream(records)), output_dir).outputMode("complete")
+    writer = resumable(shared_tallies(master_stream(records, SUMMARIZED_COLUMNS)), output_dir).outputMode("complete")
     return writer.foreachBatch(lambda shared, batch_id: write_summaries(shared, output_dir))
 
 
 def hotspots_writer(deliveries: DataFrame, output_dir: str, memory_hours: int = 7 * 24) -> DataStreamWriter:
     """Keep the published state hotspots current with state that does not grow with the stream's age."""
-    counts = recently_distinct(deliveries, memory_hours).groupBy("state").count()
+    counts = recently_distinct(deliveries, ["state"], memory_hours).groupBy("state").count()
     writer = resumable(counts, output_dir).outputMode("complete")
     return writer.foreachBatch(lambda totals, batch_id: write_summary(STATE_HOTSPOTS, totals, output_dir))
 
@@ -75,7 +75,8 @@ def daily_counts_table(spark: SparkSession, output_dir: str) -> PartitionedTable
 
 def daily_counts_writer(records: DataFrame, output_dir: str) -> DataStreamWriter:
     """Update the stored days that each batch has incidents for, however long ago those days are."""
-    days = tally(master_stream(records).withColumn("day", F.col("start_time").cast("date")), "day", "state")
+    incidents = master_stream(records, ["start_time", "state", "severity"])
+    days = tally(incidents.withColumn("day", F.col("start_time").cast("date")), "day", "state")
     counts = days.select("day", "state", volume(), mean_severity(), F.year("day").alias("year"))
     return _upserting(counts, output_dir, daily_counts_table(records.sparkSession, output_dir), ["day", "state"])
 
