@@ -4,7 +4,7 @@ For each id, the delivered record with the latest ``delivered_at``, then the hig
 replaces all rows with that id, or is inserted. Only the months that this touches are rewritten.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.jobs.master_table import MONTH, master_table
-from milepost.operators.features import build_master, master_columns
+from milepost.operators.features import build_master, fingerprinted_master
+from milepost.operators.fingerprint import FINGERPRINT, once_per_incident
 from milepost.operators.shapes import join_null_safe
 from milepost.operators.summaries import SLOWEST_CITIES
 from milepost.operators.tallies import TALLIED_COLUMNS, TALLY_SCHEMA, tally
@@ -31,12 +32,17 @@ _SUMMARY_SHARDS = 8
 
 @dataclass(frozen=True)
 class Correction:
-    """What some deliveries change."""
+    """What some deliveries change: the ``incoming`` records replace ``stored`` reports of the touched months."""
 
     months: set[Partition]
     city_months: DataFrame
-    rows: DataFrame
-    """All raw reports of the touched ``months`` after the change."""
+    stored: DataFrame
+    incoming: DataFrame
+
+    def rows(self, narrow: Callable[[DataFrame], DataFrame] = lambda reports: reports) -> DataFrame:
+        """All reports of the touched months after the change. ``narrow`` runs before the shuffle and keeps the id."""
+        staying = narrow(self.stored).join(self.incoming.select("id"), "id", "anti")
+        return staying.unionByName(narrow(self.incoming))
 
 
 def report_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -67,8 +73,7 @@ def planned_correction(reports: DataFrame, deliveries: DataFrame) -> Iterator[Co
         replaced = held.join(incoming.select("id"), "id", "semi")
         city_months = scratch.table(replaced.select(*_CITY_MONTH).union(incoming.select(*_CITY_MONTH)).distinct())
         months = partitions_of(city_months, MONTH)
-        staying = reports.where(in_partitions(MONTH, months)).join(incoming.select("id"), "id", "anti")
-        yield Correction(months, city_months, staying.unionByName(incoming))
+        yield Correction(months, city_months, reports.where(in_partitions(MONTH, months)), incoming)
 
 
 def _with_month(rows: DataFrame) -> DataFrame:
@@ -91,12 +96,12 @@ def _newer_than_held(winners: DataFrame, held: DataFrame) -> DataFrame:
 def upsert_reports(reports: PartitionedTable, deliveries: DataFrame) -> None:
     """Merge deliveries into a ``report_table``. Their order, and applying one twice, make no difference."""
     with planned_correction(reports.read(), deliveries) as correction:
-        reports.replace_partitions(correction.months, correction.rows)
+        reports.replace_partitions(correction.months, correction.rows())
 
 
 def backfill_master(master: PartitionedTable, correction: Correction) -> None:
     """Rebuild the touched months of a ``master_table`` from their corrected reports."""
-    master.replace_partitions(correction.months - {NO_MONTH}, build_master(correction.rows))
+    master.replace_partitions(correction.months - {NO_MONTH}, build_master(correction.rows()))
 
 
 class CitySummary:
@@ -117,12 +122,12 @@ class CitySummary:
 
     def rebuild(self, raw: DataFrame) -> None:
         """Replace the summary with that of the raw reports."""
-        self._tallies.overwrite(_city_month_tallies(raw))
+        self._tallies.overwrite(_city_month_tallies(_for_tallying(raw)))
         self._summary.overwrite(_with_shard(SLOWEST_CITIES.of_tallies(self._tallies.read())))
 
     def update(self, correction: Correction) -> None:
         """Bring the cities that a correction affects up to date; they may enter or leave the summary."""
-        affected = join_null_safe(correction.rows, correction.city_months, _CITY_MONTH, "semi")
+        affected = join_null_safe(correction.rows(_for_tallying), correction.city_months, _CITY_MONTH, "semi")
         self._tallies.upsert(_city_month_tallies(affected), _CITY_MONTH, correction.city_months)
 
         cities = correction.city_months.select(*_CITY).distinct()
@@ -130,8 +135,12 @@ class CitySummary:
         self._summary.upsert(_with_shard(current), _CITY, _with_shard(cities))
 
 
-def _city_month_tallies(raw: DataFrame) -> DataFrame:
-    return tally(master_columns(raw, (*_CITY_MONTH, *TALLIED_COLUMNS)), *_CITY_MONTH)
+def _for_tallying(raw: DataFrame) -> DataFrame:
+    return fingerprinted_master(raw).selectExpr("id", *FINGERPRINT, *_CITY_MONTH, *TALLIED_COLUMNS)
+
+
+def _city_month_tallies(reports: DataFrame) -> DataFrame:
+    return tally(once_per_incident(reports, (*_CITY_MONTH, *TALLIED_COLUMNS)), *_CITY_MONTH)
 
 
 def _with_shard(cities: DataFrame) -> DataFrame:
@@ -161,5 +170,5 @@ class Warehouse:
         with planned_correction(self.reports.read(), deliveries) as correction:
             backfill_master(self.master, correction)
             self.cities.update(correction)
-            self.reports.replace_partitions(correction.months, correction.rows)
+            self.reports.replace_partitions(correction.months, correction.rows())
         return correction.months

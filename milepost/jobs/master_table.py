@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.missing import is_missing
-from milepost.operators.cleaning import drop_copies, drop_incomplete, kept_values
-from milepost.operators.features import finish_master, with_time_features
-from milepost.operators.fingerprint import FINGERPRINT, FINGERPRINT_SCHEMA, with_fingerprint
+from milepost.operators.cleaning import distinct_incidents, drop_incomplete
+from milepost.operators.features import fingerprinted_master, with_time_features
+from milepost.operators.fingerprint import FINGERPRINT, FINGERPRINT_SCHEMA
 from milepost.schema import KEPT_COLUMNS, MASTER_SCHEMA, REQUIRED_COLUMNS
 from milepost.sources.partitioned import Partition, PartitionedTable, in_partitions, partitions_of
 from milepost.sources.workspace import checkpointed, scratch_space
@@ -29,8 +29,7 @@ def start_growing_master(history: DataFrame, path: str) -> None:
     The files also carry each row's fingerprint. It is taken before the fill, so a later record is compared
     with a stored row as that row was reported, and a merge reads nothing else of the stored rows.
     """
-    distinct = drop_copies(drop_incomplete(kept_values(history)))
-    _growing_master(history.sparkSession, path).overwrite(_as_stored(distinct))
+    _growing_master(history.sparkSession, path).overwrite(fingerprinted_master(distinct_incidents(history)))
 
 
 def merge_deliveries(deliveries: DataFrame, path: str) -> DataFrame:
@@ -44,9 +43,10 @@ def merge_deliveries(deliveries: DataFrame, path: str) -> DataFrame:
     rows_before = stored.count()
     complete = drop_incomplete(deliveries)
     months = partitions_of(with_time_features(complete), MONTH)
+    known = stored.where(in_partitions(MONTH, months)).select(*FINGERPRINT)
     firsts = complete.groupBy(*KEPT_COLUMNS).agg(F.min("delivered_at").alias("delivered_at"))
     with scratch_space(table.spark) as scratch:
-        inserted = scratch.table(_not_yet_stored(_as_stored(firsts), stored, months))
+        inserted = scratch.table(fingerprinted_master(firsts).join(known, list(FINGERPRINT), "anti"))
         table.append(inserted)
         return checkpointed(_ledger(deliveries, inserted, rows_before))
 
@@ -55,14 +55,6 @@ def _growing_master(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, f"{MASTER_SCHEMA}, {FINGERPRINT_SCHEMA}", MONTH)
 
 
-def _as_stored(distinct: DataFrame) -> DataFrame:
-    return finish_master(with_fingerprint(distinct))
-
-
-def _not_yet_stored(candidates: DataFrame, stored: DataFrame, months: set[Partition]) -> DataFrame:
-    return candidates.join(stored.where(in_partitions(MONTH, months)).select(*FINGERPRINT), list(FINGERPRINT), "anti")
-
-
 def _ledger(deliveries: DataFrame, inserted: DataFrame, rows_before: int) -> DataFrame:
     received = deliveries.groupBy("delivered_at").agg(
         F.count("*").alias("received_rows"), F.count_if(is_missing(*REQUIRED_COLUMNS)).alias("incomplete_rows")

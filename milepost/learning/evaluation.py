@@ -1,6 +1,7 @@
 """Confusion matrices, the scores that follow from them, and the simple rule that a model has to beat."""
 
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +17,7 @@ SCORE_SCHEMA = (
     f"severity int, support bigint, {', '.join(f'predicted_{level} bigint' for level in SEVERITIES)}, "
     "precision double, recall double, f1 double, accuracy double, macro_f1 double"
 )
+SLICES = ("state", "weather_condition", "sunrise_sunset", "hour", "traffic_signal")
 
 
 def _ratio(part: int, whole: int) -> float:
@@ -111,6 +113,20 @@ def distance_rule_confusion(master: DataFrame) -> Confusion:
     return Confusion(counts)
 
 
+def error_slices(scored: DataFrame, features: Sequence[str] = SLICES) -> DataFrame:
+    """For each value of each of the features, the model's accuracy beside the baseline's, and which way it errs."""
+    answers = ["severity", "predicted_severity", "baseline_severity"]
+    as_text = labelled(scored).select(*answers, *(F.col(name).cast("string") for name in features))
+    slices = as_text.unpivot(answers, list(features), "feature", "value").groupBy("feature", "value")
+    return slices.agg(
+        F.count("*").alias("examples"),
+        F.expr("count_if(predicted_severity = severity) / count(*) AS accuracy"),
+        F.expr("count_if(baseline_severity = severity) / count(*) AS baseline_accuracy"),
+        F.expr("count_if(predicted_severity < severity) AS underrated"),
+        F.expr("count_if(predicted_severity > severity) AS overrated"),
+    )
+
+
 def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
     """For each severity and band of its predicted probability, how often that severity really occurred.
 

@@ -1,5 +1,6 @@
 """The severity model: feature preparation and a classifier, saved and applied as one Spark ML pipeline."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -44,17 +45,11 @@ class SeverityModel:
         ``predicted_severity`` is the most probable class, the lowest among equals, and
         ``baseline_severity`` is the commonest class in training.
         """
-        scored = self.pipeline.transform(rows)
-        if "probability" in scored.columns:
-            odds = vector_to_array(F.col("probability"))
-        else:
-            odds = F.array(*(F.expr(f"double(baseline_severity = {level})") for level in SEVERITIES))
-        return scored.withColumn("odds", odds).selectExpr(
-            *map(quoted, rows.columns),
-            "int(array_position(odds, array_max(odds))) AS predicted_severity",
-            *(f"odds[{index}] AS {name}" for index, name in enumerate(PROBABILITIES)),
-            "baseline_severity",
-        )
+        return _answers(self.pipeline.transform(rows), rows.columns)
+
+    def score_prepared(self, prepared: DataFrame) -> DataFrame:
+        """Like ``score``, for rows from the ``prepare`` of the training set that this model was fitted on."""
+        return _answers(self._classifier.transform(prepared) if self._classifier else prepared, ["severity"])
 
     def score_records(self, raw: DataFrame) -> DataFrame:
         """Score each complete raw record, repeats included, with its features filled and derived as in training."""
@@ -62,13 +57,30 @@ class SeverityModel:
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the impurity that a tree model's splits remove, and its rank."""
-        last_stage = self.pipeline.stages[-1]
         unused = [0.0] * len(VECTOR_ORDER)
-        shares = unused if isinstance(last_stage, SQLTransformer) else last_stage.featureImportances.toArray().tolist()
+        shares = self._classifier.featureImportances.toArray().tolist() if self._classifier else unused
         ranked = sorted(zip(VECTOR_ORDER, shares), key=lambda pair: (-pair[1], pair[0]))
         rows = [(feature, share, rank) for rank, (feature, share) in enumerate(ranked, start=1)]
         return literal_table(spark, rows, "feature string, importance double, importance_rank int")
 
+    @property
+    def _classifier(self) -> Transformer | None:
+        last_stage = self.pipeline.stages[-1]
+        return None if isinstance(last_stage, SQLTransformer) else last_stage
+
+
+def _answers(classified: DataFrame, kept: Sequence[str]) -> DataFrame:
+    if "probability" in classified.columns:
+        odds = vector_to_array(F.col("probability"))
+    else:
+        odds = F.array(*(F.expr(f"double(baseline_severity = {level})") for level in SEVERITIES))
+    return classified.withColumn("odds", odds).selectExpr(
+        *map(quoted, kept),
+        "int(array_position(odds, array_max(odds))) AS predicted_severity",
+        *(f"odds[{index}] AS {name}" for index, name in enumerate(PROBABILITIES)),
+        "baseline_severity",
+    )
+
 
 def store_examples(examples: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict[int, int]]:
     """The examples' severities and features as a scratch table, and the size of each class that occurs."""
@@ -86,10 +98,14 @@ class TrainingSet:
 
         baseline = SQLTransformer(statement=f"SELECT *, {self.commonest} AS baseline_severity FROM __THIS__")
         self._stages: list[Transformer] = [baseline]
-        self._vectors: DataFrame | None = None
         if len(self.class_sizes) > 1:
             self._stages += fit_preparation(stored)
-            self._vectors = PipelineModel(self._stages).transform(stored).select("severity", "features")
+        self.prepared = self.prepare(stored)
+
+    def prepare(self, examples: DataFrame) -> DataFrame:
+        """The examples as a classifier sees them: ``severity``, ``baseline_severity`` and any ``features``."""
+        prepared = PipelineModel(self._stages).transform(examples)
+        return prepared.select(prepared.colRegex("`severity|baseline_severity|features`"))
 
     @property
     def size(self) -> int:
@@ -98,9 +114,9 @@ class TrainingSet:
 
     def fit(self, classifier: Estimator, balanced: bool = False) -> SeverityModel:
         """Train a classifier. With ``balanced``, examples are weighted so that every class counts alike."""
-        if self._vectors is None:
+        if len(self.class_sizes) < 2:
             return SeverityModel(PipelineModel(self._stages))
-        examples = self._vectors.select("*", F.expr("double(severity - 1)").alias("label", metadata=_LABEL_METADATA))
+        examples = self.prepared.select("*", F.expr("double(severity - 1)").alias("label", metadata=_LABEL_METADATA))
         if balanced:
             per_class = self.size / len(self.class_sizes)
             weights = F.lit([per_class / self.class_sizes.get(level, 1) for level in SEVERITIES])

@@ -15,7 +15,7 @@ from milepost.concurrency import map_together
 from milepost.learning.evaluation import Confusion
 from milepost.learning.model import SeverityModel, TrainingSet, store_examples
 from milepost.operators.shapes import literal_table
-from milepost.sources.workspace import scratch_space
+from milepost.sources.workspace import cached, scratch_space
 
 SECONDS_PER_CANDIDATE = 600
 SECONDS_OVERALL = 3_600
@@ -60,10 +60,10 @@ class SearchResult:
 def default_candidates() -> dict[str, Estimator]:
     """Ten classifiers of three kinds. The cheap ones come first, so that a tight budget still yields a model."""
     candidates: dict[str, Estimator] = {}
-    for depth, leaf in ((2, 10), (4, 10), (5, 50), (6, 20), (8, 50)):
+    for depth, leaf in ((2, 10), (4, 10), (5, 50), (6, 20), (7, 50), (8, 50)):
         tree = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=leaf, seed=1)
         candidates[f"decision tree, depth {depth}, leaves of {leaf}"] = tree
-    for trees, depth in ((8, 5), (12, 7), (16, 8)):
+    for trees, depth in ((8, 5), (12, 7)):
         candidates[f"random forest, {trees} trees, depth {depth}"] = RandomForestClassifier(
             numTrees=trees, maxDepth=depth, minInstancesPerNode=20, featureSubsetStrategy="0.6", seed=1
         )
@@ -89,18 +89,20 @@ def search(
     deadline = time.monotonic() + seconds_overall
     with scratch_space(spark) as scratch:
         training_set = TrainingSet(training, scratch)
-        holdout, holdout_sizes = store_examples(holdout, scratch)
+        stored_holdout, holdout_sizes = store_examples(holdout, scratch)
+        prepared_holdout = training_set.prepare(stored_holdout)
 
         def attempt(name: str) -> Trial:
             try:
                 with time_limit(spark, min(seconds_per_candidate, deadline - time.monotonic())):
                     model = training_set.fit(candidates[name])
-                    scores = Confusion.of(model.score(holdout))
+                    scores = Confusion.of(model.score_prepared(prepared_holdout))
             except TimeoutError:
                 return Trial(name)
             return Trial(name, model, scores.accuracy, scores.macro_f1)
 
-        trials = map_together(spark, attempt, candidates, parallelism)
+        with cached(training_set.prepared), cached(prepared_holdout):
+            trials = map_together(spark, attempt, candidates, parallelism)
 
     trials.sort(key=lambda trial: (trial.model is None, -(trial.accuracy or 0)))
     holdout_rows = sum(holdout_sizes.values())

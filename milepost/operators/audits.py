@@ -1,11 +1,12 @@
-"""What cleaning removes, what it changes and what it lets through."""
+"""What cleaning removes, what it changes and what it lets through, and how well the feeds deliver."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.missing import finite, is_missing, missing
+from milepost.operators.cleaning import drop_incomplete
 from milepost.operators.fingerprint import FINGERPRINT, with_fingerprint
 from milepost.operators.shapes import one_row_each
 from milepost.schema import REQUIRED_COLUMNS, WEATHER_DEFAULTS, WEATHER_MEASURES
@@ -20,6 +21,7 @@ ROW_RULES = {
     "negative_distance": "distance_mi < 0",
     "humidity_range": "nanvl(humidity_perc, 0) NOT BETWEEN 0 AND 100",
 }
+ARRIVAL_DAYS = (1, 2, 3, 7, 14, 30, 90, 365)
 
 
 def rule_violations(raw: DataFrame, rules: Mapping[str, str] = ROW_RULES) -> DataFrame:
@@ -93,3 +95,18 @@ def feed_health(deliveries: DataFrame, late_after_hours: int = 48) -> DataFrame:
         F.count_if(is_missing(*WEATHER_DEFAULTS)).alias("weather_gap_rows"),
         F.count_if(late).alias("late_rows"),
     )
+
+
+def arrival_curve(deliveries: DataFrame, days: Sequence[int] = ARRIVAL_DAYS) -> DataFrame:
+    """How many of the delivered incidents had first arrived within each number of ``days`` of their start.
+
+    Copies and incomplete records are left out, as in the counts whose completeness this describes.
+    """
+    incidents = with_fingerprint(drop_incomplete(deliveries)).groupBy(*FINGERPRINT)
+    delays = incidents.agg(F.expr("min(delivered_at - start_time) AS delay"))
+    in_time = {limit: f"count_if(delay <= make_dt_interval({limit}))" for limit in days}
+    curve = {
+        limit: {"arrived_incidents": count, "arrived_share": f"try_divide({count}, count(*))"}
+        for limit, count in in_time.items()
+    }
+    return one_row_each(delays, "within_days", curve)

@@ -57,8 +57,13 @@ def fill_gaps(rows: DataFrame, defaults: Mapping[str, float | str] = WEATHER_DEF
     return rows.fillna(fills) if fills else rows
 
 
-def as_measured(raw: DataFrame, columns: Sequence[str] = KEPT_COLUMNS) -> DataFrame:
-    """Kept columns of the distinct, complete incidents, with their weather gaps still open."""
+def distinct_incidents(raw: DataFrame) -> DataFrame:
+    """The kept columns of the distinct, complete incidents, with their weather gaps still open."""
+    return raw.transform(kept_values).transform(drop_incomplete).transform(drop_copies)
+
+
+def as_measured(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of ``distinct_incidents``, without shuffling the others."""
     return once_per_incident(with_fingerprint(drop_incomplete(raw)), columns)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import minutes_between
-from milepost.operators.cleaning import clean, drop_incomplete, fill_gaps, kept_values
+from milepost.operators.cleaning import distinct_incidents, drop_incomplete, fill_gaps
 from milepost.operators.fingerprint import once_per_incident, with_fingerprint
 from milepost.schema import HIDDEN_FROM_MODEL
 
@@ -42,7 +42,12 @@ def finish_master(measured: DataFrame) -> DataFrame:
 
 def build_master(raw: DataFrame) -> DataFrame:
     """The 38-column master data of raw reports: one row per distinct, complete incident."""
-    return raw.transform(kept_values).transform(clean).transform(with_time_features)
+    return finish_master(distinct_incidents(raw))
+
+
+def fingerprinted_master(raw: DataFrame) -> DataFrame:
+    """One master row per complete report, with the fingerprint by which its copies can be dropped later."""
+    return raw.transform(drop_incomplete).transform(with_fingerprint).transform(finish_master)
 
 
 def master_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,7 +55,7 @@ def master_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Spark cannot prune columns through a deduplication that compares them all, so they are named here.
     """
-    return once_per_incident(finish_master(with_fingerprint(drop_incomplete(raw))), columns)
+    return once_per_incident(fingerprinted_master(raw), columns)
 
 
 def training_columns(master: DataFrame) -> DataFrame:

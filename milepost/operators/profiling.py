@@ -1,6 +1,7 @@
 """Column profiles. Each takes one scan and shuffles a single row per task."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from milepost.functions.missing import finite
@@ -8,6 +9,7 @@ from milepost.functions.names import literal, quoted
 from milepost.operators.shapes import one_row_each
 
 PREVIEW_ROWS = 5
+_SKETCH_SHARDS = 256
 
 
 def describe(rows: DataFrame, title: str, row_count: int) -> None:
@@ -55,17 +57,22 @@ def distinct_value_profile(rows: DataFrame, precision_bits: int = 14) -> DataFra
     """Each column's number of non-null values and an estimate of how many of them differ.
 
     A HyperLogLog sketch with 2**14 registers has a standard error of 0.8%. ``approx_count_distinct``
-    at that precision would need over 1,600 aggregation buffer fields per column.
+    at that precision would need over 1,600 aggregation buffer fields per column. The sketches of all tasks
+    would be too much for one task to merge, so they are merged shard by shard first.
     """
-    inputs, counts = [], {}
-    for name, data_type in rows.dtypes:
-        column = quoted(name)
+    partials, counts = [], {}
+    for index, (name, data_type) in enumerate(rows.dtypes):
+        column, seen = quoted(name), f"seen_{index}"
         if data_type == "boolean":
-            inputs.append(column)
-            estimate = f"coalesce(bigint(max({column})) - bigint(min({column})) + 1, 0)"
+            partial, estimate = f"bit_or(int({column}) + 1)", f"bigint(bit_count(bit_or({seen})))"
         else:
             # Hashed because the sketch takes neither doubles nor times, and ignores empty text.
-            inputs.append(f"if({column} IS NULL, NULL, xxhash64({column})) AS {column}")
-            estimate = f"hll_sketch_estimate(hll_sketch_agg({column}, {precision_bits}))"
-        counts[name] = {"value_count": f"count({column})", "distinct_estimate": estimate}
-    return one_row_each(rows.selectExpr(*inputs), "column_name", counts)
+            partial = f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {precision_bits})"
+            estimate = f"hll_sketch_estimate(hll_union_agg({seen}))"
+        partials += [f"count({column}) AS values_{index}", f"{partial} AS {seen}"]
+        counts[name] = {
+            "value_count": f"coalesce(sum(values_{index}), 0)",
+            "distinct_estimate": f"coalesce({estimate}, 0)",
+        }
+    shards = rows.withColumn("_shard", F.spark_partition_id() % _SKETCH_SHARDS).groupBy("_shard")
+    return one_row_each(shards.agg(*map(F.expr, partials)), "column_name", counts)

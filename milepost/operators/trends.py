@@ -55,10 +55,12 @@ def daily_surges(master: DataFrame, weeks: int = 8, min_score: float = 3.0) -> D
     days = tally(master.withColumn("day", F.col("start_time").cast("date")), "state", "day")
     number = F.unix_date("day")
     earlier = Window.partitionBy("state", F.dayofweek("day")).orderBy(number).rangeBetween(-7 * weeks, -1)
-    compared = days.withColumn("expected", F.coalesce(F.sum("incidents").over(earlier), F.lit(0)) / weeks)
-    score = 2 * (F.sqrt(F.col("incidents") + 3 / 8) - F.sqrt(F.col("expected") + 3 / 8))
-    judged = compared.where(number >= days.agg(F.min(number)).scalar() + 7 * weeks).where(score >= min_score)
-    return judged.select("state", "day", volume(), F.col("expected").alias("usual_accidents"), score.alias("surge_score"))
+    compared = days.withColumn("usual_accidents", F.coalesce(F.sum("incidents").over(earlier), F.lit(0)) / weeks)
+    score = 2 * (F.sqrt(F.col("incidents") + 3 / 8) - F.sqrt(F.col("usual_accidents") + 3 / 8))
+    # Without a use of the counts, Spark would scan the incidents again for this minimum.
+    first_day = days.where("incidents > 0").agg(F.min(number)).scalar()
+    judged = compared.where((number >= first_day + 7 * weeks) & (score >= min_score))
+    return judged.select("state", "day", volume(), "usual_accidents", score.alias("surge_score"))
 
 
 def correlate_with_severity(measured: DataFrame) -> DataFrame:

@@ -17,11 +17,12 @@ def fill_from_station(raw: DataFrame, max_age_hours: int = 24) -> DataFrame:
     A reading counts from ``max_age_hours`` before the incident's start up to the start. Of two at the
     same time the higher wins; without any, the value is the measure's default and the time is null.
     """
-    gaps = raw.where("airport_code IS NOT NULL AND start_time IS NOT NULL").where(is_missing(*WEATHER_MEASURES))
+    at_stations = raw.where("airport_code IS NOT NULL")
+    gaps = at_stations.where("start_time IS NOT NULL").where(is_missing(*WEATHER_MEASURES))
     reports = gaps.groupBy("id", *_MOMENT).agg(
         *(F.expr(f"bool_or({missing(name)}) AS lacks_{name}") for name in WEATHER_MEASURES)
     )
-    latest = _latest_readings(raw, gaps.select(*_MOMENT).distinct(), max_age_hours)
+    latest = _latest_readings(at_stations, gaps.select(*_MOMENT), max_age_hours)
 
     per_measure = ", ".join(
         f"'{name}', lacks_{name}, coalesce({name}.value, {WEATHER_DEFAULTS[name]}), {name}.time"
@@ -40,25 +41,24 @@ def _latest_readings(raw: DataFrame, moments: DataFrame, max_age_hours: int) ->
     """
     max_age = f"make_dt_interval(0, {max_age_hours})"
     stretch, last_valid = (time_bucket(time, _STRETCH_SECONDS) for time in ("time", f"time + {max_age}"))
-    readings = (
-        raw.where("airport_code IS NOT NULL AND weather_timestamp IS NOT NULL")
-        .groupBy("airport_code", F.col("weather_timestamp").alias("time"))
-        .agg(*(F.expr(f"max({finite(name)}) AS {name}") for name in WEATHER_MEASURES))
-        .select("*", F.lit(False).alias("asks"), F.explode(F.sequence(stretch, last_valid)).alias("stretch"))
+    values = [f"{finite(name)} AS {name}" for name in WEATHER_MEASURES]
+    readings = raw.selectExpr("airport_code", "weather_timestamp AS time", *values).where("time IS NOT NULL")
+    questions = moments.selectExpr("airport_code", "start_time AS time", "true AS asks")
+    timeline = (
+        readings.unionByName(questions, allowMissingColumns=True)
+        .groupBy("airport_code", "time")
+        .agg(*(F.max(name).alias(name) for name in ("asks", *WEATHER_MEASURES)))
+        .withColumn("stretch", F.explode(F.sequence(stretch, last_valid)))
     )
-    questions = moments.withColumnRenamed("start_time", "time").withColumns({"asks": F.lit(True), "stretch": stretch})
 
-    so_far = (
-        Window.partitionBy("airport_code", "stretch")
-        .orderBy("time", "asks")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_order = Window.partitionBy("airport_code", "stretch").orderBy("time")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = [
         F.expr(f"last(if({name} IS NULL, NULL, struct(time, {name} AS value)), true)").over(so_far).alias(name)
         for name in WEATHER_MEASURES
     ]
-    timeline = readings.unionByName(questions, allowMissingColumns=True)
-    answers = timeline.select("airport_code", F.col("time").alias("start_time"), "asks", *carried).where("asks")
+    asks_here = (F.col("asks") & (F.col("stretch") == stretch)).alias("asks")
+    answers = timeline.select("airport_code", F.col("time").alias("start_time"), asks_here, *carried).where("asks")
     return answers.selectExpr(
         *_MOMENT, *(f"if(start_time - {name}.time <= {max_age}, {name}, NULL) AS {name}" for name in WEATHER_MEASURES)
     )

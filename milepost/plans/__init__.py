@@ -55,6 +55,7 @@ _ALL = (
     quality.duplicate_groups,
     quality.incomplete_rows,
     quality.fill_audit,
+    quality.reporting_delay,
     repairs.weather_gap_fill,
     repairs.zone_aware_duration,
     repairs.city_spelling_variants,
@@ -82,6 +83,8 @@ _ALL = (
     statistics.approx_clearance_quantiles,
     statistics.severity_correlations,
     statistics.peak_open_incidents,
+    statistics.city_severe_share,
+    statistics.road_feature_risk,
     maintenance.partitioned_master,
     maintenance.merge_new_deliveries,
     maintenance.upsert_corrections,
@@ -101,6 +104,7 @@ _ALL = (
     models.severity_predictions,
     models.severity_evaluation,
     models.balanced_severity_model,
+    models.severity_error_slices,
     models.severity_calibration,
     models.severe_alert_thresholds,
     models.feature_importance,

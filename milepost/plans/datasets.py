@@ -8,6 +8,7 @@ from milepost.operators.features import training_columns
 from milepost.plans.common import WITH_MASTER, read_incidents, read_master
 from milepost.schema import HIDDEN_FROM_MODEL, RAW_SCHEMA
 from milepost.sources.csv_datasets import read_csv, write_csv
+from milepost.sources.tables import spread
 from milepost.sources.workspace import new_folder
 
 
@@ -119,7 +120,7 @@ PUBLISH_DATASETS_SQL = WITH_MASTER + SUMMARIES_OF_MASTER
 def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the raw history as CSV files from which every value can be read back unchanged."""
     path = f"{output_dir or new_folder(spark, 'export')}/incidents"
-    write_csv(read_incidents(spark, data_dir), path)
+    write_csv(spread(read_incidents(spark, data_dir)), path)
     return read_csv(spark, path, RAW_SCHEMA)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.learning import drift
 from milepost.learning.encoding import position_statistics, write_vectors
-from milepost.learning.evaluation import Confusion, alert_thresholds, calibration, distance_rule_confusion
+from milepost.learning.evaluation import Confusion, alert_thresholds, calibration, distance_rule_confusion, error_slices
 from milepost.learning.examples import FEATURES, class_balance, labelled, split_by_day
 from milepost.learning.model import PROBABILITIES, SeverityModel, train
 from milepost.learning.search import SECONDS_OVERALL, SECONDS_PER_CANDIDATE, search
@@ -110,6 +110,11 @@ def balanced_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return Confusion.of(_score_holdout(read_master(spark, data_dir), balanced=True)).table(spark)
 
 
+def severity_error_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the model does worst: its held-out accuracy by state, weather, daylight, hour and traffic signal."""
+    return error_slices(_score_holdout(read_master(spark, data_dir)))
+
+
 def severity_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the model's probabilities hold: how often each severity occurred, per tenth of its probability."""
     return calibration(_score_holdout(read_master(spark, data_dir)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.operators import audits, profiling
 from milepost.operators.cleaning import as_measured
-from milepost.plans.common import COMPLETE_SQL, KEPT_SQL, WITH_MASTER, read_incidents, read_master
+from milepost.plans.common import COMPLETE_SQL, KEPT_SQL, WITH_MASTER, read_deliveries, read_incidents, read_master
 from milepost.schema import COLUMN_TYPES, FIELDS, MASTER_COLUMNS, WEATHER_DEFAULTS, WEATHER_MEASURES
 from milepost.sources.tables import write_table
 from milepost.sources.workspace import new_folder
@@ -134,3 +134,18 @@ FILL_AUDIT_SQL = WITH_MASTER + _union_all(
         FROM measured""",
     ]
 )
+
+
+def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of incidents that is known a day, a week or a month later, which says when a day's count is final."""
+    return audits.arrival_curve(read_deliveries(spark, data_dir))
+
+
+REPORTING_DELAY_SQL = f"""
+WITH firsts AS (
+    SELECT start_time, min(delivered_at) AS arrival FROM incident_deliveries WHERE {COMPLETE_SQL} GROUP BY {KEPT_SQL}
+)
+SELECT within_days, count(arrival) AS arrived_incidents,
+    count(arrival) / (SELECT nullif(count(*), 0) FROM firsts) AS arrived_share
+FROM (SELECT unnest({list(audits.ARRIVAL_DAYS)}) AS within_days)
+LEFT JOIN firsts ON arrival <= start_time + to_days(within_days) GROUP BY within_days"""

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.operators import response, trends
+from milepost.operators import response, risk, trends
 from milepost.operators.cleaning import as_measured
 from milepost.plans.common import WITH_MASTER, read_incidents, read_master
-from milepost.schema import WEATHER_MEASURES
+from milepost.schema import ROAD_FLAGS, WEATHER_MEASURES
 
 
 def top_cities_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +104,39 @@ levels AS (
     FROM changes
 )
 SELECT * FROM levels QUALIFY row_number() OVER (PARTITION BY city, state ORDER BY peak_open DESC, peak_time) = 1"""
+
+
+def city_severe_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's share of severe incidents, with bounds that show how much of it may be chance."""
+    return risk.severe_share_by_city(read_master(spark, data_dir, "city", "state", "severity"))
+
+
+CITY_SEVERE_SHARE_SQL = f"""{WITH_MASTER},
+cities AS (
+    SELECT city, state, count(*) AS n, avg((severity >= 3)::INT) AS p, 1.96e0 ** 2 / n AS t
+    FROM master WHERE severity BETWEEN 1 AND 4 GROUP BY city, state
+)
+SELECT city, state, n AS graded_accidents, p AS severe_share,
+    (p + t / 2 - sqrt(p * (1 - p) * t + t * t / 4)) / (1 + t) AS share_low,
+    (p + t / 2 + sqrt(p * (1 - p) * t + t * t / 4)) / (1 + t) AS share_high
+FROM cities"""
+
+
+def road_feature_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether incidents near each kind of road object are more often severe, in the same state, light and traffic."""
+    return risk.risk_by_road_flag(read_master(spark, data_dir, *risk.CIRCUMSTANCES, *ROAD_FLAGS, "severity"))
+
+
+ROAD_FEATURE_RISK_SQL = f"""{WITH_MASTER},
+flags AS (
+    SELECT *, (severity >= 3)::INT AS severe,
+        unnest({list(ROAD_FLAGS)}) AS feature, unnest([{", ".join(ROAD_FLAGS)}]) AS near
+    FROM master WHERE severity BETWEEN 1 AND 4
+),
+weighted AS (
+    SELECT *, avg(near::INT) OVER (PARTITION BY feature, state, sunrise_sunset, is_rush_hour) AS near_share FROM flags
+)
+SELECT feature, count(*) FILTER (near) AS near_accidents, count(*) FILTER (NOT near) AS away_accidents,
+    avg(severe) FILTER (near) / nullif(avg(severe) FILTER (NOT near), 0) AS crude_ratio,
+    sum(if(near, severe * (1 - near_share), 0)) / nullif(sum(if(NOT near, severe * near_share, 0)), 0) AS adjusted_ratio
+FROM weighted GROUP BY feature"""

@@ -29,9 +29,9 @@ def read_options() -> dict[str, str | bool]:
     return _DIALECT | {"multiLine": True, "nullValue": uuid.uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the dataset at ``path``, writing in parallel with a header in every file."""
-    rows.write.options(maxRecordsPerFile=ROWS_PER_FILE, **_WRITE_OPTIONS).csv(path, mode="overwrite")
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Replace, or with ``mode="append"`` add to, the dataset at ``path``: in parallel, with a header in every file."""
+    rows.write.options(maxRecordsPerFile=ROWS_PER_FILE, **_WRITE_OPTIONS).csv(path, mode=mode)
 
 
 def write_single_csv(summary: DataFrame, path: str, order: Sequence[Column]) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LINES_PER_FILE = 500_000
+LINES_PER_FILE = 50_000
 
 # Spark lists a folder with a task per subfolder, so uploads are spread over a fixed number of them.
 _SHARDS = 64
@@ -43,5 +43,7 @@ def land_uploads(uploads: DataFrame, lines: DataFrame, landing_dir: str, lines_p
     folder = ("shard", "concat(name, '.', piece) AS upload")
     headers = pieces.join(named, "upload_id").selectExpr(*folder, "NULL AS line_no", "coalesce(header, '') AS line")
     text = headers.union(body.join(named, "upload_id").selectExpr(*folder, "line_no", "line"))
-    in_order = text.repartition("upload").sortWithinPartitions("shard", "upload", "line_no").drop("line_no")
+    # Making a file costs more than filling it, so the number of tasks is fixed rather than adapted to the bytes.
+    tasks = int(text.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = text.repartition(tasks, "upload").sortWithinPartitions("shard", "upload", "line_no").drop("line_no")
     in_order.write.partitionBy("shard", "upload").option("maxRecordsPerFile", 0).mode("append").text(landing_dir)

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from milepost.functions.clock import as_utc_instant
+from milepost.functions.clock import as_stream_time
 from milepost.operators.cleaning import drop_incomplete
-from milepost.operators.features import finish_master
+from milepost.operators.features import fingerprinted_master
 from milepost.operators.fingerprint import FINGERPRINT, with_fingerprint
 from milepost.schema import MASTER_COLUMNS
 
@@ -16,7 +16,7 @@ def master_stream(records: DataFrame, columns: Sequence[str] = MASTER_COLUMNS) -
 
     There is no watermark: no record is too late and no repeat too far apart.
     """
-    marked = finish_master(with_fingerprint(drop_incomplete(records))).selectExpr(*FINGERPRINT, *columns)
+    marked = fingerprinted_master(records).selectExpr(*FINGERPRINT, *columns)
     return marked.dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT)
 
 
@@ -29,5 +29,5 @@ def recently_distinct(deliveries: DataFrame, columns: Sequence[str], memory_hour
     # Spark keeps a key for the delay and the watermark trails by the delay again, which makes the whole memory.
     delay = f"{memory_hours * 30} minutes"
     marked = with_fingerprint(drop_incomplete(deliveries))
-    timed = marked.select(*FINGERPRINT, *columns, as_utc_instant("delivered_at").alias("arrival"))
+    timed = marked.select(*FINGERPRINT, *columns, as_stream_time("delivered_at").alias("arrival"))
     return timed.withWatermark("arrival", delay).dropDuplicatesWithinWatermark(list(FINGERPRINT)).select(*columns)

@@ -4,8 +4,9 @@ Spark's file source remembers paths and would never notice a file that is overwr
 poll compares the folder's listing with what it last saw and appends a *notice* for each difference,
 and the stream runs over those notices. Its checkpoint says which notices have been published.
 
-Each file version is parsed once, into a table of records. A refresh then cleans the records of the
-current versions, since a replaced file takes rows away, which an append-only stream cannot express.
+Each file version is parsed once, into a table of records. While files are only added, a refresh appends
+their new incidents to the datasets. A replaced or removed file can take rows away, and a failed refresh
+may have written anything, so after either the datasets are made anew from the current versions' records.
 """
 
 import logging
@@ -16,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.jobs.ingest import ingest, read_accepted
-from milepost.jobs.publish import write_datasets
+from milepost.jobs.publish import extend_datasets, write_datasets
 from milepost.operators.features import build_master
 from milepost.operators.shapes import literal_table
 from milepost.sources.landing import current_versions, list_files
-from milepost.sources.run_log import recorded_run
-from milepost.sources.workspace import cached, scratch_space
+from milepost.sources.run_log import SUCCESS, read_runs, recorded_run
+from milepost.sources.workspace import Scratch, cached, scratch_space
 from milepost.streaming.runner import drain, read_arrivals, resumable
 
 # A notice without a time and a size says that the file is gone, or empty.
@@ -84,18 +85,22 @@ class LandingWatcher:
         oldest_by_poll = dict(batch.groupBy("poll").agg(F.min("modified_us")).collect())
         if not oldest_by_poll:
             return
-        with recorded_run(self._spark, "refresh", self._output_dir), scratch_space(self._spark) as scratch:
-            notices = self._notices().where(F.col("poll") <= max(oldest_by_poll))
+        published_poll = self._published_poll() if batch_id else None
+        with recorded_run(self._spark, "refresh", self._output_dir) as run, scratch_space(self._spark) as scratch:
             for poll, oldest_us in oldest_by_poll.items():
                 if oldest_us is not None:
-                    self._take_in(notices.where(F.col("poll") == poll), poll, oldest_us)
+                    self._take_in(poll, oldest_us)
+            run.details["poll"] = max(oldest_by_poll)
+            self._update_datasets(published_poll, max(oldest_by_poll), scratch)
 
-            current = scratch.table(current_versions(_live_files(notices)).select("file", "poll"))
-            records = read_accepted(self._spark, self.records_dir, "poll int").join(current, ["file", "poll"], "semi")
-            write_datasets(scratch.table(build_master(records)), self._output_dir)
+    def _published_poll(self) -> int | None:
+        """The poll that the datasets stand at, if the last run to touch them was a refresh that succeeded."""
+        last = read_runs(self._spark, self._output_dir).first()
+        return int(last.details["poll"]) if last and last.status == SUCCESS and "poll" in last.details else None
 
-    def _take_in(self, notices: DataFrame, poll: int, oldest_us: int) -> None:
+    def _take_in(self, poll: int, oldest_us: int) -> None:
         """Parse one poll's files into a folder of their own, which a repeated batch simply writes again."""
+        notices = self._notices().where(F.col("poll") == poll)
         ingest(
             self._spark,
             self._landing_dir,
@@ -104,6 +109,19 @@ class LandingWatcher:
             modified_since_us=oldest_us,
         )
 
+    def _update_datasets(self, published_poll: int | None, poll: int, scratch: Scratch) -> None:
+        current = scratch.table(self._current_files(poll))
+        records = read_accepted(self._spark, self.records_dir, "poll int").join(current, current.columns, "semi")
+        if published_poll is not None and self._current_files(published_poll).subtract(current).isEmpty():
+            is_added = F.col("poll") > published_poll
+            extend_datasets(records.where(~is_added), records.where(is_added), self._output_dir)
+        else:
+            write_datasets(scratch.table(build_master(records)), self._output_dir)
+
+    def _current_files(self, poll: int) -> DataFrame:
+        """Each ``file`` that counted at the time of a poll, with the ``poll`` that took it in."""
+        return current_versions(_live_files(self._notices().where(F.col("poll") <= poll))).select("file", "poll")
+
 
 def _live_files(notices: DataFrame) -> DataFrame:
     """The latest notice of every file that is still there."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from milepost.jobs.training import run_training
 from milepost.learning.drift import feature_drift
 from milepost.learning.encoding import position_statistics, read_positions, read_vectors, write_vectors
-from milepost.learning.evaluation import Confusion, alert_thresholds, calibration
+from milepost.learning.evaluation import Confusion, alert_thresholds, calibration, error_slices
 from milepost.learning.examples import FEATURES, split_by_day
 from milepost.learning.model import PROBABILITIES, SeverityModel, train
 from milepost.learning.search import search, time_limit
@@ -160,6 +160,13 @@ def scored_table(spark, odds_and_severities):
     return table(spark, records, ", ".join(["severity int", *(f"{name} double" for name in PROBABILITIES)]))
 
 
+def test_errors_are_counted_per_value_and_by_direction(spark):
+    rows = master(spark, [report(severity=level) for level in (1, 2, 3, None)] + [report(severity=4, state=None)])
+    scored = rows.selectExpr("*", "3 AS predicted_severity", "4 AS baseline_severity")
+    by_state = [("state", "AA", 3, 1 / 3, 0.0, 0, 2), ("state", None, 1, 0.0, 1.0, 1, 0)]
+    assert_same_rows(error_slices(scored, ["state", "hour"]), [*by_state, ("hour", "12", 4, 0.25, 0.25, 1, 2)])
+
+
 def test_calibration_compares_probabilities_with_outcomes(spark):
     scored = scored_table(spark, [(0.25, 2), (0.25, 2), (0.25, 4), (1.0, 4), (0.5, None)])
     assert_same_rows(calibration(scored).where("severity = 4"), [(4, 0.2, 3, 0.25, 1 / 3), (4, 0.9, 1, 1.0, 1.0)])

@@ -105,6 +105,36 @@ def test_the_watcher_follows_added_replaced_and_removed_files(spark, landing, ou
     assert statuses(spark, out) == [SUCCESS] * 3
 
 
+def test_the_watcher_only_appends_while_files_are_only_added(spark, landing, tmp_path, out):
+    first, second = different_reports(8), [*different_reports(12), report(visibility_mi=None), report(end_time=None)]
+    put_csv(landing / "a.csv", first)
+    LandingWatcher(spark, str(landing), out).refresh()
+    before = data_files(f"{out}/{MASTER}")
+    put_csv(landing / "b.csv", second * 2)
+    LandingWatcher(spark, str(landing), out).refresh()
+
+    assert before.items() < data_files(f"{out}/{MASTER}").items()
+    publish(table(spark, first + second), str(tmp_path / "fresh"))
+    for name in DATASET_SCHEMAS:
+        assert_same_rows(read_dataset(spark, out, name), read_dataset(spark, str(tmp_path / "fresh"), name))
+
+
+def test_an_append_that_fails_halfway_doubles_no_row(spark, landing, out, monkeypatch):
+    def fail(shared, output_dir):
+        raise OSError("disk full")
+
+    watcher = LandingWatcher(spark, str(landing), out)
+    put_csv(landing / "a.csv", [report(city="Ash")])
+    watcher.refresh()
+    put_csv(landing / "b.csv", [report(city="Elm")])
+    with monkeypatch.context() as patch, pytest.raises(PySparkException):
+        patch.setattr("milepost.jobs.publish.write_summaries", fail)
+        watcher.refresh()
+    watcher.refresh()
+    assert published_cities(spark, out) == ["Ash", "Elm"]
+    assert statuses(spark, out) == [SUCCESS, FAILED, SUCCESS]
+
+
 def test_the_watcher_repeats_a_refresh_that_failed(spark, landing, out, monkeypatch):
     stop = threading.Event()
 

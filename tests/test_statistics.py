@@ -4,7 +4,7 @@ from bisect import bisect_left, bisect_right
 from datetime import UTC, datetime, timedelta
 from zoneinfo import ZoneInfo
 
-from milepost.operators import response, trends
+from milepost.operators import response, risk, trends
 from milepost.operators.places import city_spellings
 from milepost.operators.weather import fill_from_station
 from milepost.plans.common import WITH_MASTER
@@ -78,6 +78,24 @@ def test_a_surge_is_judged_against_the_same_weekday(spark):
     assert surges.collect() == [("AA", NOON.date() + timedelta(days=15), 20, 1.0)]
 
 
+def test_a_small_city_is_not_ranked_high_by_chance(spark):
+    large = different_reports(60, severity=3) + different_reports(40) + different_reports(5, severity=7)
+    shares = risk.severe_share_by_city(master(spark, [*large, report(city="Tiny", severity=4)]))
+    first, second = shares.orderBy("share_low", ascending=False).collect()
+    assert (first.city, first.graded_accidents, first.severe_share, second.severe_share) == ("Oakford", 100, 0.6, 1.0)
+    assert (round(first.share_low, 3), round(first.share_high, 3)) == (0.502, 0.691)
+
+
+def test_a_road_object_is_not_credited_with_the_safety_of_its_state(spark):
+    def group(state, signal, mild, severe):
+        place = {"state": state, "traffic_signal": signal}
+        return different_reports(mild, **place) + different_reports(severe, severity=4, **place)
+
+    safe, unsafe = group("AA", True, 36, 4) + group("AA", False, 9, 1), group("BB", True, 5, 5) + group("BB", False, 20, 20)
+    ratios = risk.risk_by_road_flag(master(spark, safe + unsafe)).where("feature IN ('traffic_signal', 'bump')")
+    assert_same_rows(ratios, [("traffic_signal", 50, 50, 9 / 21, 1.0), ("bump", 0, 100, None, None)])
+
+
 def test_spellings_differ_in_case_spaces_and_form_but_not_in_accents(spark):
     variants = ["SÉVILLE", " Séville ", "Se\N{COMBINING ACUTE ACCENT}ville"]
     others = [report(city="Seville"), report(city="séville", state="BB"), report(city=None)]

@@ -101,6 +101,11 @@ def test_copies_are_remembered_for_a_week_and_then_forgotten(spark, feed, out):
     assert memory.numRowsTotal == 1
 
 
+def test_no_delivery_is_too_early_for_the_first_watermark(spark, feed, out):
+    feed(feeds.hotspots_writer, [delivered(0, 1) | {"delivered_at": datetime(1969, 1, 1)}] * 2)
+    assert_same_rows(read_dataset(spark, out, "state_hotspots"), [("AA", 1)])
+
+
 def test_each_put_into_the_landing_folder_requests_one_run(spark, feed, out):
     kinds = [("PUT", "raw_data/a"), ("PUT", "raw_data/a"), ("COPY", "raw_data/a"), ("PUT", "processed_data/a")]
     events = [
