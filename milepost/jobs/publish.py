@@ -88,7 +88,7 @@ def read_summaries(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def inventory(spark: SparkSession, output_dir: str) -> DataFrame:
     """The rows, columns and incidents that each published dataset holds."""
-    incidents_per_row = {MASTER: "1", ML_READY: "1"} | {summary.name: summary.column_of(volume) for summary in SUMMARIES}
+    incidents_per_row = {MASTER: "1", ML_READY: "1"} | {each.name: each.column_of(volume) for each in SUMMARIES}
 
     def measure(name: str) -> DataFrame:
         rows = read_dataset(spark, output_dir, name)

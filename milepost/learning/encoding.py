@@ -28,8 +28,8 @@ def write_vectors(examples: DataFrame, folder: str) -> None:
         width = _write_positions(scratch.table(categories), f"{folder}/positions")
         positions = read_positions(spark, folder)
         for name in TEXT_FEATURES:
-            own = positions.where(F.col("source_column") == name).selectExpr(f"category AS {name}", f"position AS at_{name}")
-            rows = join_null_safe(rows, own, [name])
+            own = positions.where(F.col("source_column") == name)
+            rows = join_null_safe(rows, own.selectExpr(f"category AS {name}", f"position AS at_{name}"), [name])
 
         hot = ", ".join(f"at_{name}" for name in TEXT_FEATURES)
         values = ", ".join([*map(as_number, NUMBER_FEATURES), *["1D"] * len(TEXT_FEATURES)])
@@ -40,7 +40,8 @@ def write_vectors(examples: DataFrame, folder: str) -> None:
             concat(sequence(0, {len(NUMBER_FEATURES) - 1}), sort_array(array({hot}))) AS indices,
             array({values}) AS values
         )"""
-        rows.selectExpr("severity AS label", f"{vector} AS features").write.parquet(f"{folder}/vectors", mode="overwrite")
+        vectors = rows.selectExpr("severity AS label", f"{vector} AS features")
+        vectors.write.parquet(f"{folder}/vectors", mode="overwrite")
 
 
 def _write_positions(categories: DataFrame, path: str) -> int:

@@ -1,6 +1,7 @@
 """The severity model: feature preparation and a classifier, saved and applied as one Spark ML pipeline."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -17,7 +18,7 @@ from milepost.operators.cleaning import drop_incomplete
 from milepost.operators.features import finish_master
 from milepost.operators.shapes import literal_table
 from milepost.schema import SEVERITIES
-from milepost.sources.workspace import Scratch, scratch_space
+from milepost.sources.workspace import Scratch, cached, scratch_space
 
 PROBABILITIES = tuple(f"probability_{level}" for level in SEVERITIES)
 
@@ -125,6 +126,15 @@ class TrainingSet:
         return SeverityModel(PipelineModel([*self._stages, classifier.fit(examples)]))
 
 
+@contextmanager
+def training_set(examples: DataFrame) -> Iterator[TrainingSet]:
+    """A ``TrainingSet`` for the block, with its vectors cached because a classifier reads them several times."""
+    with scratch_space(examples.sparkSession) as scratch:
+        encoded = TrainingSet(examples, scratch)
+        with cached(encoded.prepared):
+            yield encoded
+
+
 def default_classifier(balanced: bool = False) -> Estimator:
     """One tree, which on incidents is as accurate as a forest at a fraction of the cost.
 
@@ -139,5 +149,5 @@ def default_classifier(balanced: bool = False) -> Estimator:
 
 def train(examples: DataFrame, classifier: Estimator | None = None, balanced: bool = False) -> SeverityModel:
     """Fit one model on all the examples, which must have severities from 1 to 4."""
-    with scratch_space(examples.sparkSession) as scratch:
-        return TrainingSet(examples, scratch).fit(classifier or default_classifier(balanced), balanced)
+    with training_set(examples) as encoded:
+        return encoded.fit(classifier or default_classifier(balanced), balanced)

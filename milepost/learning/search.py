@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.concurrency import map_together
 from milepost.learning.evaluation import Confusion
-from milepost.learning.model import SeverityModel, TrainingSet, store_examples
+from milepost.learning.model import SeverityModel, store_examples, training_set
 from milepost.operators.shapes import literal_table
 from milepost.sources.workspace import cached, scratch_space
 
@@ -87,27 +87,26 @@ def search(
     """
     spark, candidates = training.sparkSession, candidates or default_candidates()
     deadline = time.monotonic() + seconds_overall
-    with scratch_space(spark) as scratch:
-        training_set = TrainingSet(training, scratch)
+    with training_set(training) as encoded, scratch_space(spark) as scratch:
         stored_holdout, holdout_sizes = store_examples(holdout, scratch)
-        prepared_holdout = training_set.prepare(stored_holdout)
+        prepared_holdout = encoded.prepare(stored_holdout)
 
         def attempt(name: str) -> Trial:
             try:
                 with time_limit(spark, min(seconds_per_candidate, deadline - time.monotonic())):
-                    model = training_set.fit(candidates[name])
+                    model = encoded.fit(candidates[name])
                     scores = Confusion.of(model.score_prepared(prepared_holdout))
             except TimeoutError:
                 return Trial(name)
             return Trial(name, model, scores.accuracy, scores.macro_f1)
 
-        with cached(training_set.prepared), cached(prepared_holdout):
+        with cached(prepared_holdout):
             trials = map_together(spark, attempt, candidates, parallelism)
 
     trials.sort(key=lambda trial: (trial.model is None, -(trial.accuracy or 0)))
     holdout_rows = sum(holdout_sizes.values())
-    baseline_accuracy = holdout_sizes.get(training_set.commonest, 0) / max(holdout_rows, 1)
-    return SearchResult(trials, training_set.size, holdout_rows, baseline_accuracy)
+    baseline_accuracy = holdout_sizes.get(encoded.commonest, 0) / max(holdout_rows, 1)
+    return SearchResult(trials, encoded.size, holdout_rows, baseline_accuracy)
 
 
 @contextmanager

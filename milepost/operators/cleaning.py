@@ -38,7 +38,8 @@ def drop_copies(rows: DataFrame) -> DataFrame:
     shifts = {flag: 2 * index for index, flag in enumerate(ROAD_FLAGS) if types.get(flag) == "boolean"}
     packed = " | ".join(["0", *(f"shiftleft(coalesce(int({flag}), 2), {shift})" for flag, shift in shifts.items())])
     unpacked = {
-        flag: f"if(_flags & {2 << shift} = 0, _flags & {1 << shift} != 0, NULL) AS {flag}" for flag, shift in shifts.items()
+        flag: f"if(_flags & {2 << shift} = 0, _flags & {1 << shift} != 0, NULL) AS {flag}"
+        for flag, shift in shifts.items()
     }
     others = {name: quoted(name) for name in types if name not in shifts}
     distinct = rows.selectExpr(*others.values(), f"{packed} AS _flags").distinct()

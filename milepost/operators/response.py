@@ -46,15 +46,14 @@ def exact_clearance_percentiles(
 
     reached = F.col("before") + _running_sum("count", stretch, "duration_min")
     ordered = join_null_safe(durations, wanted, stretch).withColumn("reached", reached)
-    return ordered.groupBy(*keys, "total_accidents").agg(
-        *(F.expr(f"min(if(reached >= {rank}, duration_min, NULL)) AS p{percent}_min") for percent, rank in ranks.items())
-    )
+    found = [f"min(if(reached >= {rank}, duration_min, NULL)) AS p{percent}_min" for percent, rank in ranks.items()]
+    return ordered.groupBy(*keys, "total_accidents").agg(*map(F.expr, found))
 
 
 def estimated_clearance_percentiles(
     master: DataFrame, keys: Sequence[str] = ("state",), percents: Sequence[int] = PERCENTS, accuracy: int = 2_000
 ) -> DataFrame:
-    """Percentiles of the clearance time from mergeable sketches; a rank is off by about ``1 / accuracy`` of the group."""
+    """Clearance time percentiles from mergeable sketches; a rank is off by about ``1 / accuracy`` of the group."""
     quantiles = F.percentile_approx("duration_min", [percent / 100 for percent in percents], accuracy)
     sketched = master.groupBy(*keys).agg(F.count("*").alias("total_accidents"), quantiles.alias("quantiles"))
     return sketched.selectExpr(

@@ -11,9 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from milepost.functions.geo import CELL, is_on_map, map_cell
+from milepost.functions.geo import CELL, POSITION, is_on_map, map_cell
 from milepost.operators.shapes import literal_table
-from milepost.sources.workspace import cached
+from milepost.sources.workspace import Scratch, scratch_space
 
 Position = tuple[float, float]
 
@@ -27,8 +27,9 @@ def risk_zones(master: DataFrame, zones: int = 20, tolerance: float = 0.05, seed
 
     No zone is empty, and each centre lies within ``tolerance`` degrees of its incidents' mean position.
     """
-    with cached(master.where(is_on_map()).select("start_lat", "start_lng", "severity")) as points:
-        centres = _seed_centres(points, zones, tolerance, seed)
+    with scratch_space(master.sparkSession) as scratch:
+        points = scratch.table(master.where(is_on_map()).select(*POSITION, "severity"))
+        centres = _seed_centres(points, zones, tolerance, seed, scratch)
         for _ in range(_MAX_PASSES):
             found = _assign(points, centres) if centres else []
             improved = _improve(found, zones)
@@ -40,15 +41,16 @@ def risk_zones(master: DataFrame, zones: int = 20, tolerance: float = 0.05, seed
     raise RuntimeError(f"the zones did not settle within {tolerance} degrees in {_MAX_PASSES} passes")
 
 
-def _seed_centres(points: DataFrame, zones: int, tolerance: float, seed: int) -> list[Position]:
-    mean_position = array_to_vector(F.array(F.avg("start_lat"), F.avg("start_lng")))
+def _seed_centres(points: DataFrame, zones: int, tolerance: float, seed: int, scratch: Scratch) -> list[Position]:
+    mean_position = array_to_vector(F.array(*map(F.avg, POSITION))).alias("features")
     grid = points.withColumns(map_cell(_SEED_CELLS_PER_DEGREE)).groupBy(*CELL)
-    with cached(grid.agg(mean_position.alias("features"), F.count("*").alias("weight"))) as cells:
-        vectors = [cell.features for cell in cells.take(zones + 1)]
-        if len(vectors) > zones > 1:
-            k_means = KMeans(k=zones, weightCol="weight", tol=tolerance / 2, maxIter=_MAX_PASSES, seed=seed)
-            vectors = k_means.fit(cells).clusterCenters()
-    return sorted({(float(lat), float(lng)) for lat, lng in vectors[:zones]})
+    cells, cell_count = scratch.counted_table(grid.agg(mean_position, F.count("*").alias("weight")))
+    if cell_count > zones > 1:
+        k_means = KMeans(k=zones, weightCol="weight", tol=tolerance / 2, maxIter=_MAX_PASSES, seed=seed)
+        vectors = k_means.fit(cells).clusterCenters()
+    else:
+        vectors = [cell.features for cell in cells.take(zones)]
+    return sorted({(float(lat), float(lng)) for lat, lng in vectors})
 
 
 def _assign(points: DataFrame, centres: list[Position]) -> list[Row]:

@@ -28,7 +28,8 @@ winners AS (
 corrected AS (
     SELECT *, NULL::TIMESTAMP AS delivered_at, 'kept' AS change FROM incidents ANTI JOIN winners USING (id)
     UNION ALL
-    SELECT * EXCLUDE (record_no, delivered_at), delivered_at, if(id IN (SELECT id FROM incidents), 'updated', 'inserted')
+    SELECT * EXCLUDE (record_no, delivered_at), delivered_at,
+        if(id IN (SELECT id FROM incidents), 'updated', 'inserted')
     FROM winners
 )"""
 

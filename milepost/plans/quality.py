@@ -64,7 +64,9 @@ VALIDATE_INCIDENTS_SQL = _union_all(
     for rule, broken in {
         "severity_range": "severity < 1 OR severity > 4",
         "end_before_start": "end_time < start_time",
-        "position_range": "abs(start_lat) > 90 AND NOT isnan(start_lat) OR abs(start_lng) > 180 AND NOT isnan(start_lng)",
+        "position_range": (
+            "abs(start_lat) > 90 AND NOT isnan(start_lat) OR abs(start_lng) > 180 AND NOT isnan(start_lng)"
+        ),
         "negative_distance": "distance_mi < 0",
         "humidity_range": "humidity_perc < 0 OR humidity_perc > 100 AND NOT isnan(humidity_perc)",
         "repeated_id": "id IN (SELECT id FROM incidents GROUP BY id HAVING count(*) > 1)",

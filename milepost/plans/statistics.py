@@ -57,7 +57,9 @@ def clearance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLEARANCE_PERCENTILES_SQL = f"""{WITH_MASTER},
-cities AS (SELECT city, state, count(*) AS n, list(duration_min ORDER BY duration_min) AS sorted FROM master GROUP BY ALL)
+cities AS (
+    SELECT city, state, count(*) AS n, list(duration_min ORDER BY duration_min) AS sorted FROM master GROUP BY ALL
+)
 SELECT city, state, n AS total_accidents, sorted[ceil(n * 50 / 100)::INT] AS p50_min,
     sorted[ceil(n * 90 / 100)::INT] AS p90_min, sorted[ceil(n * 99 / 100)::INT] AS p99_min
 FROM cities WHERE n > 10"""

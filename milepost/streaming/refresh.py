@@ -73,10 +73,10 @@ class LandingWatcher:
 
     def _announce_changes(self) -> None:
         notices, present = self._notices(), list_files(self._spark, self._landing_dir)
-        known = _live_files(notices).drop("poll")
-        arrived = present.join(known, present.columns, "anti")
-        gone = known.join(present, "file", "anti").select("file")
-        with cached(arrived.unionByName(gone, allowMissingColumns=True).hint("rebalance")) as changes:
+        known = _live_files(notices).selectExpr("file", "modified_us AS known_us", "size_bytes AS known_bytes")
+        differs = "NOT (modified_us <=> known_us AND size_bytes <=> known_bytes)"
+        changed = present.join(known, "file", "full").where(differs).select(*present.columns)
+        with cached(changed.hint("rebalance")) as changes:
             if not changes.isEmpty():
                 next_poll = notices.selectExpr("max(poll) + 1").scalar()
                 changes.withColumn("poll", next_poll).write.parquet(self._notices_dir, mode="append")

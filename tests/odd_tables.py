@@ -32,7 +32,8 @@ ODD_VALUES = {
     ],
 }
 ODD_FIELDS = [
-    *("", " 1", "1 ", "+1", "-0", "007", "1.", ".5", "1.0", "1e3", "1E-3", "1e", "1d", "0x10", "\N{ARABIC-INDIC DIGIT ONE}", "2147483648"),
+    *("", " 1", "1 ", "+1", "-0", "007", "1.", ".5", "1.0", "1e3", "1E-3", "1e", "1d", "0x10"),
+    *("\N{ARABIC-INDIC DIGIT ONE}", "2147483648"),
     *("NaN", "-NaN", "Infinity", "TRUE", "fAlSe", "yes", "2021-02-29 00:00:00", "2020-02-29 23:59:59.123456789"),
     *("2021-06-16 24:00:00", "2021-06-16 23:59:60", "2021-06-16T12:00:00", "2021-06-16", "2021-03-14 02:30:00", "a,b"),
 ]

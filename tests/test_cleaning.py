@@ -21,8 +21,8 @@ def test_master_and_training_data_have_their_columns(spark):
 
 
 def test_header_names_are_renamed_in_any_case_and_unknown_columns_pass(spark):
-    raw = table(spark, [report()]).toDF(*(field.header.upper() for field in FIELDS)).selectExpr("*", "3 AS `Lanes.Shut`")
-    assert standardize_columns(raw).columns == [*KEPT_COLUMNS, "Lanes.Shut"]
+    raw = table(spark, [report()]).toDF(*(field.header.upper() for field in FIELDS))
+    assert standardize_columns(raw.selectExpr("*", "3 AS `Lanes.Shut`")).columns == [*KEPT_COLUMNS, "Lanes.Shut"]
 
 
 def test_reports_that_differ_only_in_dropped_columns_count_once(spark):

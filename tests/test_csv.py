@@ -16,12 +16,25 @@ from milepost.sources.csv_datasets import read_csv, write_csv
 from milepost.sources.landing import current_versions
 from milepost.sources.replay import land_uploads
 from milepost.sources.tables import TABLE_SCHEMAS
-from tests.builders import HEADER, INF, NAN, NOON, csv_line, data_files, different_reports, put_csv, report
-from tests.builders import settings, table
+from tests.builders import (
+    HEADER,
+    INF,
+    NAN,
+    NOON,
+    csv_line,
+    data_files,
+    different_reports,
+    put_csv,
+    report,
+    settings,
+    table,
+)
 from tests.comparison import assert_same_rows
 from tests.odd_tables import ODD_TEXTS
 
-few_examples = hypothesis_settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+few_examples = hypothesis_settings(
+    max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck)
+)
 
 
 @few_examples
@@ -68,7 +81,11 @@ def test_every_short_line_is_split_as_by_hand(spark):
 @pytest.mark.parametrize(
     ("type_name", "accepted", "refused"),
     [
-        ("int", {"007": 7, "+1": 1, "-2147483648": -(2**31)}, ["2147483648", "5.0", " 1", "\N{ARABIC-INDIC DIGIT ONE}", "1e3"]),
+        (
+            "int",
+            {"007": 7, "+1": 1, "-2147483648": -(2**31)},
+            ["2147483648", "5.0", " 1", "\N{ARABIC-INDIC DIGIT ONE}", "1e3"],
+        ),
         ("double", {"5": 5.0, "-1.5e-3": -0.0015, "NaN": NAN}, [".5", "5.", "1d", "Infinity", "nan", "1,5"]),
         ("boolean", {"TRUE": True, "fAlSe": False}, ["yes", "1", "t", " true"]),
         (
@@ -114,7 +131,8 @@ def test_rejected_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark,
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         assert ingest(spark, str(landing), out) == (298, 5)
     expected = [(2, "value", "severity"), (301, "value", "stop"), (303, "value", "severity"), (304, "shape", None)]
-    assert_same_rows(read_rejected(spark, out).select("line_no", "reason", "bad_column"), [*expected, (2, "header", None)])
+    rejected = read_rejected(spark, out).select("line_no", "reason", "bad_column")
+    assert_same_rows(rejected, [*expected, (2, "header", None)])
 
 
 def test_the_latest_version_of_a_file_counts_then_the_highest_number(spark):

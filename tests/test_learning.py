@@ -41,7 +41,8 @@ def test_vectors_decode_to_their_examples(spark, tmp_path):
     odd = report(severity=4, state=None, wind_direction="", distance_mi=NAN, temperature_f=INF, bump=True, stop=None)
     rows = master(spark, [report(), report(state="aa"), odd])
     write_vectors(rows, str(tmp_path))
-    meaning = {row.position: (row.source_column, row.category) for row in read_positions(spark, str(tmp_path)).collect()}
+    positions = read_positions(spark, str(tmp_path)).collect()
+    meaning = {row.position: (row.source_column, row.category) for row in positions}
     assert sorted(meaning) == list(range(25 + 3 + 2 + 1 + 1))
 
     vector = read_vectors(spark, str(tmp_path)).where("label = 4").first().features
@@ -98,7 +99,8 @@ def test_a_saved_model_answers_alike_whatever_a_record_claims(spark, odd_dir, mo
 
     model.save(str(tmp_path / "model"))
     records = read_deliveries(spark, odd_dir)
-    loaded = answers(SeverityModel.load(str(tmp_path / "model")), records.withColumn("severity", F.lit(None).cast("int")))
+    ungraded = records.withColumn("severity", F.lit(None).cast("int"))
+    loaded = answers(SeverityModel.load(str(tmp_path / "model")), ungraded)
     assert_same_rows(loaded, answers(model, records))
     for _, predicted, *odds in loaded:
         assert min(odds) >= 0 and sum(odds) == pytest.approx(1) and predicted == odds.index(max(odds)) + 1
@@ -111,7 +113,8 @@ def test_one_class_gives_a_model_that_answers_it(spark):
 
 def test_stream_and_batch_predictions_agree(spark, sample_dir):
     scored = models.score_deliveries(spark, sample_dir)
-    in_batch = scored.selectExpr("count(*)", "count_if(severity = predicted_severity)", "count_if(severity = 2)").first()
+    counts = "count(*)", "count_if(severity = predicted_severity)", "count_if(severity = 2)"
+    in_batch = scored.selectExpr(*counts).first()
     per_delivery = stream_severity_scoring(spark, sample_dir, waves=3)
     assert per_delivery.groupBy().sum("scored_rows", "correct_rows", "baseline_correct_rows").first() == in_batch
 
@@ -156,7 +159,8 @@ def test_an_unattended_run_saves_the_model_that_its_status_names(spark, tmp_path
 
 
 def scored_table(spark, odds_and_severities):
-    records = [dict(zip([*PROBABILITIES, "severity"], [0.0, 1 - odds, 0.0, odds, level])) for odds, level in odds_and_severities]
+    columns = [*PROBABILITIES, "severity"]
+    records = [dict(zip(columns, [0.0, 1 - odds, 0.0, odds, level])) for odds, level in odds_and_severities]
     return table(spark, records, ", ".join(["severity int", *(f"{name} double" for name in PROBABILITIES)]))
 
 

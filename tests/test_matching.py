@@ -102,7 +102,8 @@ def test_a_burst_of_reports_is_one_cluster_without_its_pairs_being_listed(spark)
         "40D AS start_lat",
         "-100D AS start_lng",
     )
-    assert report_clusters(burst).groupBy("cluster_id", "cluster_size").count().collect() == [("R-00000", 32_000, 32_000)]
+    clusters = report_clusters(burst).groupBy("cluster_id", "cluster_size").count()
+    assert clusters.collect() == [("R-00000", 32_000, 32_000)]
 
 
 def test_components_of_a_long_chain_a_star_and_random_links(spark):

@@ -33,7 +33,8 @@ def test_peak_load_carries_long_incidents_across_days(spark):
         report(start_time=next_week, minutes=-5),
         report(city="Never open", minutes=0),
     ]
-    assert response.peak_load(master(spark, spans)).collect() == [("Oakford", "AA", 3, next_week + timedelta(minutes=29))]
+    peaks = response.peak_load(master(spark, spans))
+    assert peaks.collect() == [("Oakford", "AA", 3, next_week + timedelta(minutes=29))]
 
 
 def test_real_durations_agree_with_the_time_zone_database(spark, odd_dir):
@@ -45,7 +46,8 @@ def test_real_durations_agree_with_the_time_zone_database(spark, odd_dir):
     for *_, zone, start, end in (keys := run_sql(spans, odd_dir)):
         on_wall = (end.replace(microsecond=0) - start.replace(microsecond=0)) / timedelta(minutes=1)
         if zone in response.TIME_ZONES:
-            expected.append((in_utc(start, zone), on_wall, (in_utc(end, zone) - in_utc(start, zone)) / timedelta(minutes=1)))
+            elapsed = (in_utc(end, zone) - in_utc(start, zone)) / timedelta(minutes=1)
+            expected.append((in_utc(start, zone), on_wall, elapsed))
         else:
             expected.append((None, on_wall, None))
     assert any(elapsed not in (None, on_wall) for _, on_wall, elapsed in expected)
@@ -57,9 +59,11 @@ def test_a_gap_takes_the_latest_finite_reading_of_the_past_day(spark):
         return report(weather_timestamp=NOON - age, temperature_f=degrees, airport_code=station, start_time=None)
 
     day, tick = timedelta(hours=24), timedelta(microseconds=1)
-    readings = [reading(day, 50.0), reading(day, 55.0), reading(tick, INF), reading(-tick, 99.0), reading(tick, 1.0, "QB")]
-    gaps = [report(id="found", temperature_f=NAN), report(id="stale", temperature_f=None, start_time=NOON + day + 2 * tick)]
-    filled = fill_from_station(table(spark, readings + gaps * 2)).select("id", "measure", "filled_value", "reading_time")
+    readings = [reading(day, 50.0), reading(day, 55.0)]
+    readings += [reading(tick, INF), reading(-tick, 99.0), reading(tick, 1.0, "QB")]
+    too_late = NOON + day + 2 * tick
+    gaps = [report(id="found", temperature_f=NAN), report(id="stale", temperature_f=None, start_time=too_late)]
+    filled = fill_from_station(table(spark, readings + gaps * 2)).drop("airport_code", "start_time")
     assert_same_rows(filled, [("found", "temperature_f", 55.0, NOON - day), ("stale", "temperature_f", 0.0, None)])
 
 
@@ -91,7 +95,8 @@ def test_a_road_object_is_not_credited_with_the_safety_of_its_state(spark):
         place = {"state": state, "traffic_signal": signal}
         return different_reports(mild, **place) + different_reports(severe, severity=4, **place)
 
-    safe, unsafe = group("AA", True, 36, 4) + group("AA", False, 9, 1), group("BB", True, 5, 5) + group("BB", False, 20, 20)
+    safe = group("AA", True, 36, 4) + group("AA", False, 9, 1)
+    unsafe = group("BB", True, 5, 5) + group("BB", False, 20, 20)
     ratios = risk.risk_by_road_flag(master(spark, safe + unsafe)).where("feature IN ('traffic_signal', 'bump')")
     assert_same_rows(ratios, [("traffic_signal", 50, 50, 9 / 21, 1.0), ("bump", 0, 100, None, None)])
 

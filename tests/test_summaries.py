@@ -37,7 +37,7 @@ def test_shared_tallies_give_the_same_summaries(spark):
 
 def test_a_summary_is_one_sorted_file_with_null_means_last(spark, tmp_path):
     severities = {"Fog": 3, "Rain": None, "Snow": 4, "Fair": 3}
-    made = [row for sky, level in severities.items() for row in different_reports(21, weather_condition=sky, severity=level)]
+    made = sum((different_reports(21, weather_condition=sky, severity=level) for sky, level in severities.items()), [])
     summary = summaries.WEATHER_IMPACT
     write_summary(summary, summary.of(master(spark, made)), str(tmp_path))
 
