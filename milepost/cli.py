@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging.config
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -115,6 +116,7 @@ def _status(spark: SparkSession, args: Arguments) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="milepost", description="Road incident analytics on Spark.")
+    parser.add_argument("--logging", metavar="FILE", help="a Python logging configuration, to send on how runs end")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[SparkSession, Arguments], None], *positionals: str) -> argparse.ArgumentParser:
@@ -156,4 +158,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The cluster, memory and storage credentials come from Spark's own configuration."""
     args = _parser().parse_args(argv)
+    if args.logging:
+        logging.config.fileConfig(args.logging, disable_existing_loggers=False)
     args.run(SparkSession.builder.appName("milepost").getOrCreate(), args)

@@ -1,4 +1,7 @@
-"""The status log that every unattended run keeps beside its outputs."""
+"""The status log that every unattended run keeps beside its outputs.
+
+How a run ended is also told to the Python logger ``milepost.runs``, whose handlers can pass it on by mail or otherwise.
+"""
 
 import logging
 import uuid
@@ -17,6 +20,7 @@ STATUS_SCHEMA = (
 )
 
 _log = logging.getLogger(__name__)
+_notices = logging.getLogger("milepost.runs")
 
 
 def job_name(job: str) -> str:
@@ -54,16 +58,18 @@ def recorded_run(spark: SparkSession, job: str, output_dir: str) -> Iterator[Run
     A process that is killed leaves RUNNING behind, so outputs are whole only if the last status is SUCCESS.
     """
     run = Run(spark, job_name(job), output_dir)
-    run.record(RUNNING)
     try:
+        run.record(RUNNING)
         yield run
+        run.record(SUCCESS)
     except BaseException as error:
+        _notices.error("%s %s in %s: %s", run.job_name, FAILED, output_dir, error)
         try:
             run.record(FAILED, f"{type(error).__name__}: {error}")
         except Exception:
             _log.exception("could not record the failure of %s", run.job_name)
         raise
-    run.record(SUCCESS)
+    _notices.info("%s %s in %s: %s", run.job_name, SUCCESS, output_dir, run.details)
 
 
 def read_runs(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Cleaning a stream of raw records. The state holds a 16-byte fingerprint per incident, not its values."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from milepost.functions.clock import as_stream_time
@@ -11,13 +13,28 @@ from milepost.operators.fingerprint import FINGERPRINT, with_fingerprint
 from milepost.schema import MASTER_COLUMNS
 
 
+def thin_out_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most copies inside each task, by non-null integer keys, without a shuffle or any state.
+
+    Unlike a table's, a stream's ``dropDuplicates`` shuffles every row, so one task would get all copies of
+    a record that a feed repeats endlessly. After this it gets one per Arrow batch of thousands of rows.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(np.column_stack([batch[key].to_numpy() for key in keys]), axis=0, return_index=True)
+            yield batch.take(np.sort(firsts))
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def master_stream(records: DataFrame, columns: Sequence[str] = MASTER_COLUMNS) -> DataFrame:
     """The master rows of a stream, of which only the named columns are shuffled.
 
     There is no watermark: no record is too late and no repeat too far apart.
     """
     marked = fingerprinted_master(records).selectExpr(*FINGERPRINT, *columns)
-    return marked.dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT)
+    return thin_out_copies(marked, FINGERPRINT).dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT)
 
 
 def recently_distinct(deliveries: DataFrame, columns: Sequence[str], memory_hours: int) -> DataFrame:
@@ -26,8 +43,8 @@ def recently_distinct(deliveries: DataFrame, columns: Sequence[str], memory_hour
     Time is that of the delivery, so an incident passes however old it is, but deliveries must arrive in
     order: one that is more than half the memory behind the newest is dropped.
     """
-    # Spark keeps a key for the delay and the watermark trails by the delay again, which makes the whole memory.
-    delay = f"{memory_hours * 30} minutes"
     marked = with_fingerprint(drop_incomplete(deliveries))
     timed = marked.select(*FINGERPRINT, *columns, as_stream_time("delivered_at").alias("arrival"))
-    return timed.withWatermark("arrival", delay).dropDuplicatesWithinWatermark(list(FINGERPRINT)).select(*columns)
+    # Spark keeps a key for the delay and the watermark trails by the delay again, which makes the whole memory.
+    remembered = thin_out_copies(timed, FINGERPRINT).withWatermark("arrival", f"{memory_hours * 30} minutes")
+    return remembered.dropDuplicatesWithinWatermark(list(FINGERPRINT)).select(*columns)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from milepost.streaming.cleaning import thin_out_copies
 from milepost.streaming.runner import appending
 
 LANDING_PREFIX = "raw_data/"
@@ -16,8 +17,8 @@ def requests_writer(events: DataFrame, output_dir: str, landing_prefix: str = LA
     Puts elsewhere, such as the jobs' own outputs, request nothing; otherwise each run would start the next.
     """
     puts = events.where((F.col("event_name") == "PUT") & F.col("object_key").startswith(landing_prefix))
-    requests = puts.select("event_id", "event_time", "object_key", "size_bytes").dropDuplicates(["event_id"])
-    return appending(requests, output_dir, "run_requests")
+    requests = thin_out_copies(puts.select("event_id", "event_time", "object_key", "size_bytes"), ["event_id"])
+    return appending(requests.dropDuplicates(["event_id"]), output_dir, "run_requests")
 
 
 def read_requests(spark: SparkSession, output_dir: str) -> DataFrame:

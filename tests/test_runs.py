@@ -66,6 +66,18 @@ def test_a_run_counts_as_running_until_it_ends(spark, out):
     assert statuses(spark, out) == [SUCCESS]
 
 
+def test_the_end_of_a_run_is_announced_even_if_its_status_cannot_be_written(spark, tmp_path, out, caplog):
+    (tmp_path / "a file").touch()
+    with caplog.at_level("INFO", logger="milepost.runs"):
+        with recorded_run(spark, "job", out) as run:
+            run.details["clean_rows"] = 7
+        with pytest.raises(Exception, match="a file"), recorded_run(spark, "job", str(tmp_path / "a file")):
+            pass
+    succeeded, failed = (record for record in caplog.records if record.name == "milepost.runs")
+    assert succeeded.message == f"{run.job_name} SUCCESS in {out}: {{'clean_rows': 7}}"
+    assert failed.levelname == "ERROR" and FAILED in failed.message
+
+
 def test_a_stopped_publication_is_failed_and_a_restart_repairs_it(spark, tmp_path, out):
     def stop(written):
         raise KeyboardInterrupt

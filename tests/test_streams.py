@@ -70,6 +70,13 @@ def test_master_rows_are_appended_exactly_once(spark, feed, out):
     assert data_files(f"{out}/master") == before
 
 
+def test_an_endlessly_repeated_record_is_thinned_out_before_the_shuffle(spark, feed, out):
+    query = feed(feeds.master_writer, [delivered(0, 1)] * 30_000 + [delivered(0, 2, city="Elm")])
+    (state,) = query.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert_same_rows(feeds.read_master(spark, out).select("city"), [("Oakford",), ("Elm",)])
+
+
 def test_summary_thresholds_apply_to_all_arrivals(spark, feed, out):
     feed_with_crashes(feed, feeds.summaries_writer, out)
     rows = master(spark, RECORDS)
