@@ -8,8 +8,6 @@ change skips there. Subtracting one zoneless time from another never does, so ev
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_DAY = 86_400
-
 # Days in the order of Spark's dayofweek, where 1 is Sunday.
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
@@ -27,11 +25,6 @@ def cut_to_second(name: str) -> Column:
     return F.expr(_ORIGIN) + whole_seconds(name).cast("interval second")
 
 
-def time_bucket(name: str, seconds: int) -> Column:
-    """The number of the ``seconds``-long stretch of wall clock that holds the named time."""
-    return F.floor(whole_seconds(name) / seconds)
-
-
 def minutes_between(start: str, end: str) -> Column:
     """Minutes on the wall clock from one time column to another, each cut to whole seconds."""
     return F.expr(f"(bigint({end} - {_ORIGIN}) - bigint({start} - {_ORIGIN})) / 60")

@@ -1,7 +1,7 @@
 """How long incidents stay open, and how many are open at once.
 
 Exact percentiles and running counts need a city's incidents in order, and one city may hold a third
-of them. Both operators therefore cut each city into bounded stretches, order rows only within a
+of them. Both operators therefore cut each city into stretches, order rows only within a
 stretch, and carry totals across one row per stretch.
 """
 
@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import SECONDS_PER_DAY, cut_to_second, minutes_between, time_bucket
-from milepost.operators.shapes import join_null_safe
+from milepost.functions.clock import cut_to_second, minutes_between
+from milepost.operators.shapes import in_stretches, join_null_safe
 
 CITY = ("city", "state")
 PERCENTS = (50, 90, 99)
@@ -61,7 +61,7 @@ def estimated_clearance_percentiles(
     )
 
 
-def peak_load(master: DataFrame, keys: Sequence[str] = CITY, stretch_seconds: int = SECONDS_PER_DAY) -> DataFrame:
+def peak_load(master: DataFrame, keys: Sequence[str] = CITY) -> DataFrame:
     """The most incidents each group had open at one instant, and the first such instant.
 
     An incident is +1 at its start and -1 at its end, however long it lasts. Changes at one instant are
@@ -73,7 +73,7 @@ def peak_load(master: DataFrame, keys: Sequence[str] = CITY, stretch_seconds: in
         .selectExpr(*keys, both_ends)
         .groupBy(*keys, "instant")
         .agg(F.sum("change").alias("change"))
-        .withColumn("stretch", time_bucket("instant", stretch_seconds))
+        .transform(in_stretches, *keys, "instant")
     )
     first_highest = F.expr("min(struct(-open AS negated, instant)) AS peak")
     stretches = (

@@ -6,6 +6,7 @@ from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.functions.names import literal
@@ -30,6 +31,15 @@ def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     return rows.join(checkpointed(rows.groupBy(key).agg(*totals)), key)
 
 
+def in_stretches(rows: DataFrame, *order: str) -> DataFrame:
+    """Cut the rows, taken in this order, into about equally large numbered stretches, given as ``stretch``.
+
+    The cuts follow the data, so even a burst within one second is split. They come from a sample and may
+    differ between executions, so the result must be used once or stored.
+    """
+    return rows.repartitionByRange(*order).withColumn("stretch", F.spark_partition_id())
+
+
 def one_row_each(rows: DataFrame, label: str, aggregates: Mapping[str | int, Mapping[str, str]]) -> DataFrame:
     """One row per name in ``aggregates``, holding that name's SQL aggregates over all rows.
 

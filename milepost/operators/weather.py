@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import SECONDS_PER_DAY, time_bucket
 from milepost.functions.missing import finite, is_missing, missing
+from milepost.operators.shapes import in_stretches
 from milepost.schema import WEATHER_DEFAULTS, WEATHER_MEASURES
+from milepost.sources.workspace import checkpointed
 
 _MOMENT = ["airport_code", "start_time"]
-_STRETCH_SECONDS = 5 * SECONDS_PER_DAY
+_STRETCH = ["airport_code", "stretch"]
 
 
 def fill_from_station(raw: DataFrame, max_age_hours: int = 24) -> DataFrame:
@@ -22,43 +23,44 @@ def fill_from_station(raw: DataFrame, max_age_hours: int = 24) -> DataFrame:
     reports = gaps.groupBy("id", *_MOMENT).agg(
         *(F.expr(f"bool_or({missing(name)}) AS lacks_{name}") for name in WEATHER_MEASURES)
     )
-    latest = _latest_readings(at_stations, gaps.select(*_MOMENT), max_age_hours)
+    latest = _latest_readings(_timeline(at_stations, gaps))
 
-    per_measure = ", ".join(
-        f"'{name}', lacks_{name}, coalesce({name}.value, {WEATHER_DEFAULTS[name]}), {name}.time"
-        for name in WEATHER_MEASURES
-    )
-    stacked = f"stack({len(WEATHER_MEASURES)}, {per_measure}) AS (measure, lacking, filled_value, reading_time)"
-    return reports.join(latest, _MOMENT).selectExpr("id", *_MOMENT, stacked).where("lacking").drop("lacking")
+    def answer(name: str) -> str:
+        reading = f"if(start_time - {name}.time <= make_dt_interval(0, {max_age_hours}), {name}, NULL)"
+        return f"'{name}', lacks_{name}, coalesce({reading}.value, {WEATHER_DEFAULTS[name]}), {reading}.time"
 
+    answers = ", ".join(map(answer, WEATHER_MEASURES))
+    stacked = f"stack({len(WEATHER_MEASURES)}, {answers}) AS (measure, lacking, filled_value, reading_time)"
+    return reports.join(latest, _MOMENT).selectExpr("id", *_MOMENT, stacked).where("lacking").drop("lacking")
 
-def _latest_readings(raw: DataFrame, moments: DataFrame, max_age_hours: int) -> DataFrame:
-    """An as-of join: for each station and moment, a ``(time, value)`` or null per measure.
 
-    Readings and moments are merged into one timeline, so nothing is paired up. The timeline is cut into
-    stretches, and a reading is repeated in every stretch in which it is still valid; a busy station
-    thus spreads over many window partitions.
-    """
-    max_age = f"make_dt_interval(0, {max_age_hours})"
-    stretch, last_valid = (time_bucket(time, _STRETCH_SECONDS) for time in ("time", f"time + {max_age}"))
+def _timeline(raw: DataFrame, gaps: DataFrame) -> DataFrame:
+    """One row per station and ``time`` with its highest finite readings, and whether a gap ``asks`` for any."""
     values = [f"{finite(name)} AS {name}" for name in WEATHER_MEASURES]
     readings = raw.selectExpr("airport_code", "weather_timestamp AS time", *values).where("time IS NOT NULL")
-    questions = moments.selectExpr("airport_code", "start_time AS time", "true AS asks")
-    timeline = (
-        readings.unionByName(questions, allowMissingColumns=True)
-        .groupBy("airport_code", "time")
-        .agg(*(F.max(name).alias(name) for name in ("asks", *WEATHER_MEASURES)))
-        .withColumn("stretch", F.explode(F.sequence(stretch, last_valid)))
-    )
+    questions = gaps.selectExpr("airport_code", "start_time AS time", "true AS asks")
+    moments = readings.unionByName(questions, allowMissingColumns=True).groupBy("airport_code", "time")
+    return moments.agg(*(F.max(name).alias(name) for name in ("asks", *WEATHER_MEASURES)))
 
-    in_order = Window.partitionBy("airport_code", "stretch").orderBy("time")
+
+def _latest_readings(timeline: DataFrame) -> DataFrame:
+    """An as-of join: for each station and moment that asks, the latest ``(time, value)`` or null per measure.
+
+    Readings are carried forward along the timeline, so nothing is paired up. That happens within stretches,
+    which spreads a busy station over many tasks; only each stretch's last row is then carried into later ones.
+    """
+    in_order = Window.partitionBy(*_STRETCH).orderBy("time")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = [
-        F.expr(f"last(if({name} IS NULL, NULL, struct(time, {name} AS value)), true)").over(so_far).alias(name)
+    latest = {
+        name: F.expr(f"last(if({name} IS NULL, NULL, struct(time, {name} AS value)), true)").over(so_far)
         for name in WEATHER_MEASURES
-    ]
-    asks_here = (F.col("asks") & (F.col("stretch") == stretch)).alias("asks")
-    answers = timeline.select("airport_code", F.col("time").alias("start_time"), asks_here, *carried).where("asks")
-    return answers.selectExpr(
-        *_MOMENT, *(f"if(start_time - {name}.time <= {max_age}, {name}, NULL) AS {name}" for name in WEATHER_MEASURES)
-    )
+    }
+    is_last = F.lead("time").over(in_order).isNull()
+    carried = in_stretches(timeline, "airport_code", "time").withColumns(latest | {"is_last": is_last})
+    within = checkpointed(carried.where("asks OR is_last"))
+
+    earlier = Window.partitionBy("airport_code").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = [F.last(name, ignorenulls=True).over(earlier).alias(f"earlier_{name}") for name in WEATHER_MEASURES]
+    answers = within.where("asks").join(within.where("is_last").select(*_STRETCH, *before), _STRETCH)
+    either = [f"coalesce({name}, earlier_{name}) AS {name}" for name in WEATHER_MEASURES]
+    return answers.selectExpr("airport_code", "time AS start_time", *either)

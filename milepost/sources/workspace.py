@@ -8,8 +8,6 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.sources.tables import write_table
-
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
@@ -62,12 +60,14 @@ class Scratch:
     optimizer its true size, so that Spark broadcasts it only if it is in fact small.
     """
 
-    def __init__(self, folder: str) -> None:
-        self.folder = folder
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self.folder = spark, folder
 
     def table(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once and return them as read from storage."""
-        return write_table(rows, f"{self.folder}/{uuid.uuid4().hex}")
+        """Compute the rows once and return them as read from storage, in the session that opened the space."""
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def counted_table(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Like ``table``, with the number of rows."""
@@ -85,7 +85,7 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
     """A new folder for intermediate tables, which is removed again when the block ends."""
     folder = new_folder(spark, "scratch")
     try:
-        yield Scratch(folder)
+        yield Scratch(spark, folder)
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

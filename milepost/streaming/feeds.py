@@ -5,7 +5,6 @@ stream's state and are written as totals, never as increments, so a batch that r
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from milepost.operators.summaries import STATE_HOTSPOTS, SUMMARIZED_COLUMNS, sha
 from milepost.operators.tallies import mean_severity, tally, volume
 from milepost.schema import MASTER_SCHEMA
 from milepost.sources.partitioned import PartitionedTable
-from milepost.sources.workspace import cached
+from milepost.sources.workspace import scratch_space
 from milepost.streaming.cleaning import master_stream, recently_distinct
 from milepost.streaming.runner import appending, resumable
 
@@ -37,8 +36,9 @@ _PREDICTION_TYPES = {
 
 def _upserting(counts: DataFrame, output_dir: str, table: PartitionedTable, keys: Sequence[str]) -> DataStreamWriter:
     def store(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            replace(table, spark=changed.sparkSession).upsert(changed, keys)
+        # The batch is handed over to the table's session, because the stream's own has no adaptive execution.
+        with scratch_space(table.spark) as scratch:
+            table.upsert(scratch.table(changed), keys)
 
     table.create()
     return resumable(counts, output_dir).outputMode("update").foreachBatch(store)

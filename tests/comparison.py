@@ -1,5 +1,6 @@
 """Comparing result tables regardless of row order, with a tolerance for computed doubles."""
 
+import inspect
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -7,8 +8,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from milepost.plans import PLANS
 from milepost.sources.tables import TABLE_SCHEMAS
 
+SQL_BY_PLAN = {
+    name: sql for name, plan in PLANS.items() if (sql := getattr(inspect.getmodule(plan), f"{name.upper()}_SQL", None))
+}
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 

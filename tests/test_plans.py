@@ -1,15 +1,10 @@
 """Every plan that has equivalent SQL returns what DuckDB does, and every plan copes with empty tables."""
 
-import inspect
-
 import pytest
 
 from milepost.plans import PLANS
-from tests.comparison import assert_matches_sql
+from tests.comparison import SQL_BY_PLAN, assert_matches_sql
 
-SQL_BY_PLAN = {
-    name: sql for name, plan in PLANS.items() if (sql := getattr(inspect.getmodule(plan), f"{name.upper()}_SQL", None))
-}
 ROWS_WITHOUT_INPUT = {
     "upload_to_model": 1,
     "approx_distinct_profile": 46,
