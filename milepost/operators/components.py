@@ -6,26 +6,35 @@ shrinks by a constant factor per pass on average and finished components drop ou
 chain needs only logarithmically many passes, each cheaper than the one before.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.sources.workspace import checkpointed, scratch_space
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = 0) -> DataFrame:
     """Label every ``node`` with a ``component``, which is one of its component's nodes.
 
     ``edges`` has the columns ``a`` and ``b`` of one orderable type. Direction and repeats do not
     matter; a node that is linked to no other is left out.
+
+    The last passes cost more to start than to run. If the nodes are integers, ``task_edges`` saves
+    them: once the graph has shrunk to that many edges, one task finishes it in about 100 bytes per edge.
     """
     with scratch_space(edges.sparkSession) as scratch:
         merges: list[DataFrame] = []
         graph, edges_left = scratch.counted_table(_simple_graph(edges))
-        while edges_left or not merges:
+        while edges_left > task_edges:
             merges.append(scratch.table(_first_neighbours(graph, seed=len(merges))))
             graph, edges_left = scratch.counted_table(_contract(graph, merges[-1]))
+        if edges_left:
+            merges.append(scratch.table(_finish_in_one_task(graph)))
 
-        labels = merges.pop()
+        labels = merges.pop() if merges else graph.toDF("node", "component")
         for earlier in reversed(merges):
             labels = _follow(earlier, labels)
         return checkpointed(labels)
@@ -48,6 +57,23 @@ def _contract(graph: DataFrame, merges: DataFrame) -> DataFrame:
     return _simple_graph(graph)
 
 
+def _finish_in_one_task(graph: DataFrame) -> DataFrame:
+    """Label a small graph by hooking each root under its lowest neighbouring root until no edge joins two."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = pa.Table.from_batches(batches)
+        nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
+        roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+
+    return graph.coalesce(1).mapInArrow(label, graph.toDF("node", "component").schema)
+
+
 def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Chain two relabellings. A component that the later one lacks was already finished."""
     chained = earlier.join(later.toDF("component", "final"), "component", "left")

@@ -106,13 +106,14 @@ def test_a_burst_of_reports_is_one_cluster_without_its_pairs_being_listed(spark)
     assert clusters.collect() == [("R-00000", 32_000, 32_000)]
 
 
-def test_components_of_a_long_chain_a_star_and_random_links(spark):
+@pytest.mark.parametrize("task_edges", [0, 200, 10_000])
+def test_components_of_a_long_chain_a_star_and_random_links(spark, task_edges):
     rng = random.Random(0)
     chain = [(node, node + 1) for node in range(500)]
     star = [(1_000, node) for node in range(1_001, 1_200)]
     links = chain + star + [(rng.randrange(2_000, 2_400), rng.randrange(2_400, 2_800)) for _ in range(300)]
     edges = table(spark, [{"a": a, "b": b} for a, b in [*links, (1, 0), (5_000, 5_000)]], "a int, b int")
-    labels = dict(connected_components(edges).collect())
+    labels = dict(connected_components(edges, task_edges).collect())
 
     groups = groups_by_hand(links)
     assert labels.keys() == groups.keys()
