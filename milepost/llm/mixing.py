@@ -10,6 +10,7 @@ import math
 import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -124,8 +125,16 @@ def sainte_lague(votes: np.ndarray, limits: np.ndarray, seats: int) -> np.ndarra
     low, high = 0.0, np.max((limits[votes > 0] + 1) / votes[votes > 0], initial=0)
     while low < (middle := (low + high) / 2) < high:
         low, high = (middle, high) if won(middle).sum() <= seats else (low, middle)
-    certain, tied = won(low), won(high) - won(low)
-    return certain + tied * (np.cumsum(tied) <= seats - certain.sum())
+    certain, possible = won(low * (1 - 1e-13)), won(high * (1 + 1e-13))
+    # Rounding cannot be trusted with the last seats, which may be tied, so their quotients are compared exactly.
+    contested = sorted(
+        ((2 * seat + 1) / Fraction(votes[party]), party)
+        for party in np.flatnonzero(possible > certain)
+        for seat in range(certain[party], possible[party])
+    )
+    for _, party in contested[: seats - certain.sum()]:
+        certain[party] += 1
+    return certain
 
 
 def _plan(sizes: Mapping[str | None, int], weights: Weights, recipe: Recipe) -> pa.Table:
