@@ -6,10 +6,12 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.operators.features import build_master
 from milepost.schema import DELIVERY_SCHEMA, FIELDS, RAW_SCHEMA, ROAD_FLAGS
+from milepost.sources.tables import TABLE_SCHEMAS
 
 Record = dict[str, object]
 
@@ -78,6 +80,13 @@ def table(spark: SparkSession, records: Iterable[Mapping[str, object]], schema:
     return spark.createDataFrame(arrow_table(records, schema), schema)
 
 
+def write_tables(folder: Path, **tables: Iterable[Record]) -> str:
+    """A data folder with the given records, in which the other input tables are empty."""
+    for name, schema in TABLE_SCHEMAS.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def deliveries(spark: SparkSession, records: Iterable[Record]) -> DataFrame:
     """The records as a table of deliveries."""
     return table(spark, records, DELIVERY_SCHEMA)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import odd_tables
+from tests import builders, odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,10 +31,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Ten thousand incidents, enough to pass every size threshold and to train on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    """A hundred thousand incidents, for what the models promise only with many examples."""
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -46,4 +58,4 @@ def odd_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Every input table, without rows."""
-    return odd_tables.write_empty(tmp_path_factory.mktemp("empty"))
+    return builders.write_tables(tmp_path_factory.mktemp("empty"))

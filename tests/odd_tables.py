@@ -114,10 +114,3 @@ def write_with_odd_rows(sample_dir: str, folder: Path) -> str:
         sample = pq.read_table(f"{sample_dir}/{name}.parquet").cast(added.schema)
         pq.write_table(pa.concat_tables([sample, added]), folder / f"{name}.parquet")
     return str(folder)
-
-
-def write_empty(folder: Path) -> str:
-    """Write every input table without rows, and return the folder."""
-    for name, schema in TABLE_SCHEMAS.items():
-        pq.write_table(arrow_table([], schema), folder / f"{name}.parquet")
-    return str(folder)
