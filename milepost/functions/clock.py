@@ -30,12 +30,9 @@ def minutes_between(start: str, end: str) -> Column:
     return F.expr(f"(bigint({end} - {_ORIGIN}) - bigint({start} - {_ORIGIN})) / 60")
 
 
-def as_stream_time(name: str) -> Column:
-    """The named wall-clock time as an instant for a watermark; only the distances between such instants mean anything.
-
-    A stream's first watermark is 1970 and would drop anything earlier, so the origin is moved there.
-    """
-    return F.expr(f"timestamp_seconds(cast({name} - {_ORIGIN} AS decimal(18, 6)))")
+def seconds_with_fraction(name: str) -> Column:
+    """Like ``whole_seconds``, as a double that is right to some hundredths of a millisecond."""
+    return F.expr(f"double(cast({name} - {_ORIGIN} AS decimal(18, 6)))")
 
 
 def day_name(day_of_week: str = "day_of_week") -> Column:

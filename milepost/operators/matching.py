@@ -4,53 +4,29 @@ Matching runs on *sightings*, the distinct combinations of source, start time an
 number of copies of a report is matched once. Ids are attached afterwards.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import whole_seconds
-from milepost.functions.geo import cartesian_miles, is_on_map, miles_between
+from milepost.functions.geo import is_on_map
 from milepost.operators.components import connected_components
+from milepost.operators.proximity import CROWD_SIZE, ProximitySearch, Tolerance, seconds_apart
 from milepost.operators.shapes import with_group_totals
 from milepost.sources.workspace import Scratch, checkpointed, scratch_space
 
-# More sightings than this from one source, all about within the tolerance of each other, are a crowd.
-CROWD_SIZE = 16
-
 _SIGHTING = ("source", "start_time", "start_lat", "start_lng")
-_AXES = ("x", "y", "z", "t")
-
-# The side of a grid cell, in multiples of the tolerance. Larger cells mean fewer copies of a sighting
-# in the shuffle (about five here) but more candidates to measure.
-_CELL_SIDE = 4
-
-
-@dataclass(frozen=True)
-class Tolerance:
-    """How far apart two reports may start and still describe one incident; both limits are inclusive."""
 
-    seconds: int = 600
-    miles: float = 0.1
 
-    def coordinates(self) -> dict[str, Column]:
-        """A ``sighting``'s place in space and time, scaled so that a match differs by at most 1 on each axis."""
-        # The units are a little wider than the tolerance, to cover floating-point error and cut fractions.
-        space = [axis / (self.miles + 1e-6) for axis in cartesian_miles("sighting.start_lat", "sighting.start_lng")]
-        return dict(zip(_AXES, [*space, whole_seconds("sighting.start_time") / (self.seconds + 1)]))
-
-
-def matching_pairs(raw: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+def matching_pairs(raw: DataFrame, tolerance: Tolerance = Tolerance(), crowd_size: int = CROWD_SIZE) -> DataFrame:
     """Every pair of ids with matching reports, lower id first, and the least time between such reports."""
     reports = _located(raw)
     with scratch_space(raw.sparkSession) as scratch:
-        matches = scratch.table(_matches_among(_sightings(reports), tolerance))
+        matches = ProximitySearch(tolerance, crowd_size, scratch).all_matches(scratch.table(_sightings(reports)))
         members = _members(reports, matches, scratch)
         with_ids = matches.join(members.toDF("one", "one_id"), "one").join(members.toDF("other", "other_id"), "other")
         return checkpointed(
             with_ids.where("one_id != other_id")
             .groupBy(F.least("one_id", "other_id").alias("id_a"), F.greatest("one_id", "other_id").alias("id_b"))
-            .agg(F.min("seconds_apart").alias("seconds_apart"))
+            .agg(F.min(seconds_apart()).cast("double").alias("seconds_apart"))
         )
 
 
@@ -62,7 +38,7 @@ def report_clusters(raw: DataFrame, tolerance: Tolerance = Tolerance(), crowd_si
     """
     reports = _located(raw)
     with scratch_space(raw.sparkSession) as scratch:
-        matches = _linking_matches(scratch.table(_sightings(reports)), tolerance, crowd_size, scratch)
+        matches = ProximitySearch(tolerance, crowd_size, scratch).linking_matches(scratch.table(_sightings(reports)))
         members = _members(reports, matches, scratch)
         delegates = scratch.table(members.groupBy("sighting").agg(F.min("id").alias("delegate")))
         within = members.join(delegates, "sighting").select("id", "delegate")
@@ -89,62 +65,3 @@ def _members(reports: DataFrame, matches: DataFrame, scratch: Scratch) -> DataFr
     matched = matches.selectExpr("explode(array(one, other)) AS sighting")
     members = reports.select(F.struct(*_SIGHTING).alias("sighting"), "id").join(matched, "sighting", "semi")
     return scratch.table(scratch.table(members).distinct())
-
-
-def _linking_matches(sightings: DataFrame, tolerance: Tolerance, crowd_size: int, scratch: Scratch) -> DataFrame:
-    """Enough of the matches to give the same clusters as all of them, which in a crowd would be all pairs.
-
-    A crowd takes part through one leader at first. Its followers are matched with the leaders and with
-    the sightings outside crowds, which usually ties them all together. Two followers are then compared
-    only if they are not linked yet, so no link is missed.
-    """
-    spot = F.xxhash64("sighting.source", *map(F.floor, tolerance.coordinates().values()))
-    spotted = sightings.withColumn("spot", spot)
-    crowds, crowd_count = scratch.counted_table(spotted.groupBy("spot").count().where(F.col("count") > crowd_size))
-    if not crowd_count:
-        return scratch.table(_matches_among(sightings, tolerance))
-
-    followers = scratch.table(spotted.join(crowds, "spot", "semi"))
-    leaders = followers.groupBy("spot").agg(F.min("sighting").alias("sighting"))
-    thinned = scratch.table(spotted.join(crowds, "spot", "anti").unionByName(leaders))
-    followed = _matches(followers, thinned, "one.source != source", tolerance)
-    first = scratch.table(_matches_among(thinned, tolerance).union(followed))
-
-    linked = connected_components(first.selectExpr("one AS a", "other AS b")).toDF("sighting", "component")
-    labelled = scratch.table(followers.join(linked, "sighting", "left"))
-    apart = "one.source < source AND coalesce(own_component != component, true)"
-    visitors = labelled.withColumnRenamed("component", "own_component")
-    return scratch.table(first.union(_matches(visitors, labelled, apart, tolerance, grouped_by=("component",))))
-
-
-def _matches_among(sightings: DataFrame, tolerance: Tolerance) -> DataFrame:
-    return _matches(sightings, sightings, "one.source < source", tolerance)
-
-
-def _matches(
-    visitors: DataFrame, residents: DataFrame, eligible: str, tolerance: Tolerance, grouped_by: tuple[str, ...] = ()
-) -> DataFrame:
-    """The visitors (``one``) and residents (``other``) within the tolerance, and their ``seconds_apart``.
-
-    A resident lives in one cell of a grid over space and time; a visitor goes to every cell that its
-    tolerance reaches. There it first meets the cell's groups of residents, one per ``source`` and
-    ``grouped_by``, and joins only the ``eligible`` ones. A cell full of its own source thus costs it nothing.
-    """
-    in_cells = {axis: value / _CELL_SIDE for axis, value in tolerance.coordinates().items()}
-    # Two cells with the same hash only add candidates, which the exact test below removes.
-    cell = F.xxhash64(*map(F.floor, _AXES)).alias("cell")
-    group = F.xxhash64("sighting.source", *grouped_by).alias("group")
-    homes = residents.withColumns(in_cells).select(cell, group, "sighting.source", *grouped_by, "sighting")
-
-    visits = visitors.withColumns(in_cells)
-    for axis in _AXES:
-        reached = f"sequence(floor({axis} - 1 / {_CELL_SIDE}), floor({axis} + 1 / {_CELL_SIDE}))"
-        visits = visits.withColumn(axis, F.explode(F.expr(reached)))
-    visits = visits.select(cell, *visitors.columns).withColumnRenamed("sighting", "one")
-
-    met = visits.join(homes.drop("sighting").distinct(), "cell").where(eligible).select("cell", "group", "one")
-    candidates = met.join(homes.selectExpr("cell", "group", "sighting AS other"), ["cell", "group"])
-    gap = "abs(cast(one.start_time - other.start_time AS decimal(18, 6)))"
-    miles = miles_between(*map(F.col, ("one.start_lat", "one.start_lng", "other.start_lat", "other.start_lng")))
-    close = candidates.where(f"one.source != other.source AND {gap} <= {tolerance.seconds}")
-    return close.where(miles <= tolerance.miles).selectExpr("one", "other", f"double({gap}) AS seconds_apart")

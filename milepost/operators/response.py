@@ -68,13 +68,8 @@ def peak_load(master: DataFrame, keys: Sequence[str] = CITY) -> DataFrame:
     netted first, so an incident that ends as another starts does not overlap it.
     """
     both_ends = "stack(2, start_time, 1, end_time, -1) AS (instant, change)"
-    changes = (
-        master.where("end_time > start_time")
-        .selectExpr(*keys, both_ends)
-        .groupBy(*keys, "instant")
-        .agg(F.sum("change").alias("change"))
-        .transform(in_stretches, *keys, "instant")
-    )
+    events = master.where("end_time > start_time").selectExpr(*keys, both_ends)
+    changes = in_stretches(events.groupBy(*keys, "instant").agg(F.sum("change").alias("change")), "instant", events)
     first_highest = F.expr("min(struct(-open AS negated, instant)) AS peak")
     stretches = (
         changes.withColumn("open", _running_sum("change", (*keys, "stretch"), "instant"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from milepost.functions.clock import seconds_with_fraction
 from milepost.functions.names import literal
 from milepost.sources.workspace import checkpointed
 
@@ -31,13 +32,21 @@ def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     return rows.join(checkpointed(rows.groupBy(key).agg(*totals)), key)
 
 
-def in_stretches(rows: DataFrame, *order: str) -> DataFrame:
-    """Cut the rows, taken in this order, into about equally large numbered stretches, given as ``stretch``.
+def in_stretches(rows: DataFrame, time_column: str, like: DataFrame) -> DataFrame:
+    """Add ``stretch``, the number of the period that a row's time falls in. No row is shuffled for it.
 
-    The cuts follow the data, so even a burst within one second is split. They come from a sample and may
-    differ between executions, so the result must be used once or stored.
+    The periods are cut at quantiles of the same column in ``like``, which should be cheap to read and have about
+    the same times. So any group falls into many stretches, even if it is a burst within one second.
     """
-    return rows.repartitionByRange(*order).withColumn("stretch", F.spark_partition_id())
+    halvings = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
+    stretches, moment = 2**halvings, seconds_with_fraction(time_column)
+    shares = F.expr(f"array({', '.join(f'{cut / stretches}D' for cut in range(stretches))})")
+    starts = like.agg(F.percentile_approx(moment, shares, 100 * stretches)).scalar()
+    placed = rows.withColumns({"_moment": moment, "stretch": F.lit(0)})
+    for halving in reversed(range(halvings)):
+        is_later = F.get(starts, F.col("stretch") + 2**halving) <= F.col("_moment")
+        placed = placed.withColumn("stretch", F.col("stretch") + F.when(is_later, 2**halving).otherwise(0))
+    return placed.drop("_moment")
 
 
 def one_row_each(rows: DataFrame, label: str, aggregates: Mapping[str | int, Mapping[str, str]]) -> DataFrame:

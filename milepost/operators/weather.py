@@ -35,12 +35,13 @@ def fill_from_station(raw: DataFrame, max_age_hours: int = 24) -> DataFrame:
 
 
 def _timeline(raw: DataFrame, gaps: DataFrame) -> DataFrame:
-    """One row per station and ``time`` with its highest finite readings, and whether a gap ``asks`` for any."""
+    """One row per station and ``time`` with its highest finite readings, its ``stretch`` and if a gap ``asks``."""
     values = [f"{finite(name)} AS {name}" for name in WEATHER_MEASURES]
     readings = raw.selectExpr("airport_code", "weather_timestamp AS time", *values).where("time IS NOT NULL")
     questions = gaps.selectExpr("airport_code", "start_time AS time", "true AS asks")
-    moments = readings.unionByName(questions, allowMissingColumns=True).groupBy("airport_code", "time")
-    return moments.agg(*(F.max(name).alias(name) for name in ("asks", *WEATHER_MEASURES)))
+    events = readings.unionByName(questions, allowMissingColumns=True)
+    highest = (F.max(name).alias(name) for name in ("asks", *WEATHER_MEASURES))
+    return in_stretches(events.groupBy("airport_code", "time").agg(*highest), "time", events)
 
 
 def _latest_readings(timeline: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def _latest_readings(timeline: DataFrame) -> DataFrame:
         for name in WEATHER_MEASURES
     }
     is_last = F.lead("time").over(in_order).isNull()
-    carried = in_stretches(timeline, "airport_code", "time").withColumns(latest | {"is_last": is_last})
+    carried = timeline.withColumns(latest | {"is_last": is_last})
     within = checkpointed(carried.where("asks OR is_last"))
 
     earlier = Window.partitionBy("airport_code").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,12 +5,15 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from milepost.functions.clock import as_stream_time
 from milepost.operators.cleaning import drop_incomplete
 from milepost.operators.features import fingerprinted_master
-from milepost.operators.fingerprint import FINGERPRINT, with_fingerprint
+from milepost.operators.fingerprint import FINGERPRINT, FINGERPRINT_SCHEMA, with_fingerprint
 from milepost.schema import MASTER_COLUMNS
+from milepost.sources.workspace import Scratch
+
+MEMORY_SCHEMA = f"{FINGERPRINT_SCHEMA}, passed_at timestamp_ntz"
 
 
 def thin_out_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,14 +40,19 @@ def master_stream(records: DataFrame, columns: Sequence[str] = MASTER_COLUMNS) -
     return thin_out_copies(marked, FINGERPRINT).dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT)
 
 
-def recently_distinct(deliveries: DataFrame, columns: Sequence[str], memory_hours: int) -> DataFrame:
-    """Columns of the complete records, less copies delivered within ``memory_hours`` of the first; later ones may pass.
+def recently_distinct(
+    deliveries: DataFrame, memory: DataFrame, columns: Sequence[str], memory_hours: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Columns of a batch's complete records without the copies that ``memory`` knows, and the next batch's memory.
 
-    Time is that of the delivery, so an incident passes however old it is, but deliveries must arrive in
-    order: one that is more than half the memory behind the newest is dropped.
+    Age decides only what is forgotten: a record that was delivered ``memory_hours`` or more before the batch's
+    newest. So a first copy passes however late it comes. If deliveries arrive in order, a further copy can pass
+    only after that time; if they do not, it may pass sooner.
     """
-    marked = with_fingerprint(drop_incomplete(deliveries))
-    timed = marked.select(*FINGERPRINT, *columns, as_stream_time("delivered_at").alias("arrival"))
-    # Spark keeps a key for the delay and the watermark trails by the delay again, which makes the whole memory.
-    remembered = thin_out_copies(timed, FINGERPRINT).withWatermark("arrival", f"{memory_hours * 30} minutes")
-    return remembered.dropDuplicatesWithinWatermark(list(FINGERPRINT)).select(*columns)
+    distinct = with_fingerprint(drop_incomplete(deliveries)).groupBy(*FINGERPRINT, *columns)
+    times = F.min("delivered_at").alias("passed_at"), F.max("delivered_at").alias("last_at")
+    batch = scratch.table(distinct.agg(*times))
+    passing = scratch.table(batch.join(memory, list(FINGERPRINT), "anti"))
+    age = batch.agg(F.max("last_at")).scalar() - F.col("passed_at")
+    is_forgotten = (age >= F.make_dt_interval(hours=F.lit(memory_hours))).eqNullSafe(True)
+    return passing.select(*columns), memory.union(passing.select(*memory.columns)).where(~is_forgotten)

@@ -19,8 +19,8 @@ from milepost.operators.tallies import mean_severity, tally, volume
 from milepost.schema import MASTER_SCHEMA
 from milepost.sources.partitioned import PartitionedTable
 from milepost.sources.workspace import scratch_space
-from milepost.streaming.cleaning import master_stream, recently_distinct
-from milepost.streaming.runner import appending, resumable
+from milepost.streaming.cleaning import MEMORY_SCHEMA, master_stream, recently_distinct
+from milepost.streaming.runner import BatchState, appending, resumable
 
 _PREDICTION_TYPES = {
     "record_no": "bigint",
@@ -60,11 +60,28 @@ def summaries_writer(records: DataFrame, output_dir: str) -> DataStreamWriter:
     return writer.foreachBatch(lambda shared, batch_id: write_summaries(shared, output_dir))
 
 
+def hotspot_memory(spark: SparkSession, output_dir: str) -> BatchState:
+    """The records that ``hotspots_writer`` still remembers."""
+    return BatchState(spark, f"{output_dir}/memory", MEMORY_SCHEMA)
+
+
 def hotspots_writer(deliveries: DataFrame, output_dir: str, memory_hours: int = 7 * 24) -> DataStreamWriter:
-    """Keep the published state hotspots current with state that does not grow with the stream's age."""
-    counts = recently_distinct(deliveries, ["state"], memory_hours).groupBy("state").count()
-    writer = resumable(counts, output_dir).outputMode("complete")
-    return writer.foreachBatch(lambda totals, batch_id: write_summary(STATE_HOTSPOTS, totals, output_dir))
+    """Keep the published state hotspots current with state that does not grow with the stream's age.
+
+    The state is kept in tables, because Spark's own can forget only by a watermark, which also drops late records.
+    """
+    spark = deliveries.sparkSession
+    memory, totals = hotspot_memory(spark, output_dir), BatchState(spark, f"{output_dir}/totals", STATE_HOTSPOTS.schema)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with scratch_space(spark) as scratch:
+            passing, remembered = recently_distinct(batch, memory.before(batch_id), ["state"], memory_hours, scratch)
+            memory.write(remembered, batch_id)
+            counts = totals.before(batch_id).union(passing.selectExpr("state", "1L"))
+            totals.write(counts.groupBy("state").agg(F.sum("count").alias("count")), batch_id)
+        write_summary(STATE_HOTSPOTS, totals.before(batch_id + 1), output_dir)
+
+    return resumable(deliveries, output_dir).foreachBatch(update)
 
 
 def daily_counts_table(spark: SparkSession, output_dir: str) -> PartitionedTable:

@@ -4,9 +4,12 @@ Each streaming job returns a writer that knows its sink and its checkpoint. ``dr
 the input is used up, as a scheduled job would; ``start`` keeps it running.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from milepost.operators.shapes import literal_table
 from milepost.sources.csv_datasets import read_options
 
 # Deduplication state outgrows the heap, so it is kept in RocksDB unless the session chooses otherwise.
@@ -18,6 +21,28 @@ _STATE_DEFAULTS = {
 }
 
 
+@dataclass(frozen=True)
+class BatchState:
+    """A table that each batch of a stream makes anew from what the batch before left.
+
+    Batches take turns in two folders, so one that runs again finds its input untouched and overwrites its own output.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows that the batch starts from."""
+        if not batch_id:
+            return literal_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{(batch_id - 1) % 2}")
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows that the batch ends with."""
+        rows.write.parquet(f"{self.path}/{batch_id % 2}", mode="overwrite")
+
+
 def read_arrivals(
     spark: SparkSession, folder: str, schema: str, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:

@@ -8,7 +8,8 @@ from itertools import combinations
 import pytest
 
 from milepost.operators.components import connected_components
-from milepost.operators.matching import Tolerance, matching_pairs, report_clusters
+from milepost.operators.matching import matching_pairs, report_clusters
+from milepost.operators.proximity import Tolerance
 from tests.builders import NAN, NOON, report, table
 from tests.comparison import assert_same_rows
 
@@ -106,6 +107,35 @@ def test_a_burst_of_reports_is_one_cluster_without_its_pairs_being_listed(spark)
     assert clusters.collect() == [("R-00000", 32_000, 32_000)]
 
 
+def crowds(spark, count, source, lat, seconds="id / 1000"):
+    return spark.range(count).selectExpr(
+        "format_string('R-%06d', id) AS id",
+        f"string({source}) AS source",
+        f"TIMESTAMP_NTZ '{NOON}' + make_dt_interval(0, 0, 0, {seconds}) AS start_time",
+        f"double({lat}) AS start_lat",
+        "-100 + id % 97 * 1e-7 AS start_lng",
+    )
+
+
+def test_crowds_that_just_miss_each_other_are_not_paired_up(spark):
+    # Comparing the two halves of either table would take over two billion pairs. The first are 0.11 mile apart.
+    apart_in_space = crowds(spark, 100_000, source="id % 2", lat="40 + id % 2 * 0.0016")
+    apart_in_time = crowds(spark, 100_000, source="id % 2", lat="40", seconds="id % 2 * 600.2 + id / 1e6")
+    assert matching_pairs(apart_in_space).isEmpty() and report_clusters(apart_in_time).isEmpty()
+
+
+def test_a_crowd_of_as_many_sources_as_reports_is_one_cluster(spark):
+    clusters = report_clusters(crowds(spark, 50_000, source="id", lat="40 + id % 89 * 2e-5"))
+    assert clusters.select("cluster_id", "cluster_size").distinct().collect() == [("R-000000", 50_000)]
+
+
+def test_halving_crowds_loses_no_match(spark):
+    at_one_point = [report(id=f"P-{number}", source=str(number), start_lat=40.001) for number in range(12)]
+    reports = scattered(5, 150, 40, -100, 0.004, 0.004, hours=0.5) + at_one_point
+    expected = [(*pair, gap) for pair, gap in pairs_by_hand(reports).items()]
+    assert_same_rows(matching_pairs(table(spark, reports), crowd_size=4), expected)
+
+
 @pytest.mark.parametrize("task_edges", [0, 200, 10_000])
 def test_components_of_a_long_chain_a_star_and_random_links(spark, task_edges):
     rng = random.Random(0)

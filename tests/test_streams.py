@@ -101,14 +101,21 @@ def test_copies_are_remembered_for_a_week_and_then_forgotten(spark, feed, out):
     feed(feeds.hotspots_writer, [delivered(0, 1), delivered(0, 2, state="BB", start_time=datetime(1999, 1, 1))])
     feed(feeds.hotspots_writer, [just_in_time])
     feed(feeds.hotspots_writer, [just_in_time])
-    query = feed(feeds.hotspots_writer, [delivered(30, 4, state="CC")])
+    feed(feeds.hotspots_writer, [delivered(30, 4, state="CC")])
 
     assert_same_rows(read_dataset(spark, out, "state_hotspots"), [("AA", 1), ("BB", 1), ("CC", 1)])
-    (memory,) = (state for state in query.lastProgress.stateOperators if "dedupe" in state.operatorName)
-    assert memory.numRowsTotal == 1
+    assert feeds.hotspot_memory(spark, out).before(4).count() == 1
 
 
-def test_no_delivery_is_too_early_for_the_first_watermark(spark, feed, out):
+def test_no_first_copy_is_lost_however_late_it_comes_and_no_batch_counts_twice(spark, feed, out):
+    for day, state in [(400, "AA"), (0, "BB"), (1, "BB"), (401, "CC")]:
+        feed(feeds.hotspots_writer, [delivered(day, day, state=state), delivered(day, -day, state=None)])
+        forget_last_commit(out)
+    feed(feeds.hotspots_writer, [])
+    assert_same_rows(read_dataset(spark, out, "state_hotspots"), [("AA", 1), ("BB", 1), ("CC", 1), (None, 1)])
+
+
+def test_no_delivery_is_too_early(spark, feed, out):
     feed(feeds.hotspots_writer, [delivered(0, 1) | {"delivered_at": datetime(1969, 1, 1)}] * 2)
     assert_same_rows(read_dataset(spark, out, "state_hotspots"), [("AA", 1)])
 
