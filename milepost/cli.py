@@ -21,6 +21,7 @@ from milepost.schema import DELIVERY_SCHEMA, RAW_SCHEMA, STORAGE_EVENT_SCHEMA
 from milepost.sources.run_log import SUCCESS, read_runs
 from milepost.streaming import feeds, triggers
 from milepost.streaming.refresh import LandingWatcher
+from milepost.streaming.retraining import RetrainingWatcher
 from milepost.streaming.runner import read_arrivals, start
 
 Arguments = argparse.Namespace
@@ -42,7 +43,7 @@ def _batch(spark: SparkSession, args: Arguments) -> None:
 
 
 def _clean(spark: SparkSession, args: Arguments) -> None:
-    """Clean one well-formed CSV export, guessing its column types and keeping any unknown columns."""
+    """Clean a CSV export or a folder of them, keeping any unknown columns with inferred types."""
     clean_export(spark, args.csv_path, args.output_dir)
 
 
@@ -56,7 +57,7 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Republish the datasets when a file in the landing folder has been added, replaced or removed."""
-    watcher = LandingWatcher(spark, args.landing_dir, args.output_dir)
+    watcher = (RetrainingWatcher if args.retrain else LandingWatcher)(spark, args.landing_dir, args.output_dir)
     if args.every:
         watcher.watch(args.every)
     else:
@@ -141,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
 
     train.add_argument("--seconds-per-candidate", type=float, default=SECONDS_PER_CANDIDATE)
     train.add_argument("--seconds-overall", type=float, default=SECONDS_OVERALL)
+    watch.add_argument("--retrain", action="store_true", help="also run the reports and retrain on changed data")
     stream.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--model-dir", help="the saved model that the predictions job applies")

@@ -54,6 +54,16 @@ def first_fitting_type(text: str) -> str:
     return f"CASE {cases} ELSE {len(CHECKED_TYPES)} END"
 
 
+def agreed_type(narrowest: str, widest: str) -> str:
+    """SQL for the name of a column's type, given the least and greatest ``first_fitting_type`` of its fields.
+
+    Every int is also written like a double. No other two forms overlap, so any other mix is text, and so is none.
+    """
+    names = ", ".join(map(repr, (*CHECKED_TYPES, "string")))
+    agreed = f"{narrowest} = {widest} OR {widest} = {CHECKED_TYPES.index('double')}"
+    return f"if({agreed}, get(array({names}), {widest}), 'string')"
+
+
 def ascii_lower(text: str) -> str:
     """SQL for the text with A to Z in lower case and every other character unchanged."""
     return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"

@@ -14,8 +14,8 @@ from milepost.operators.profiling import describe
 from milepost.operators.reports import REPORTS
 from milepost.operators.summaries import SUMMARIES
 from milepost.schema import REQUIRED_COLUMNS
-from milepost.sources.landing import current_versions
-from milepost.sources.run_log import recorded_run
+from milepost.sources.landing import current_versions, report_hidden_files
+from milepost.sources.run_log import Run, recorded_run
 from milepost.sources.workspace import scratch_space
 
 INGESTED = "ingested"
@@ -35,15 +35,15 @@ class BatchCounts:
 def run_batch(spark: SparkSession, landing_dir: str, output_dir: str) -> BatchCounts:
     """Publish the datasets of the landing folder's current files, print the reports and log the status."""
     with recorded_run(spark, "batch", output_dir) as run:
-        counts = process_landing(spark, landing_dir, output_dir)
-        run.details.update(asdict(counts))
-    return counts
+        return process_landing(run, landing_dir)
 
 
-def process_landing(spark: SparkSession, landing_dir: str, output_dir: str) -> BatchCounts:
-    """The work of ``run_batch`` without a status of its own, for runs that go on to do more."""
+def process_landing(run: Run, landing_dir: str) -> BatchCounts:
+    """The work of ``run_batch`` as part of a run, which may go on to do more."""
+    spark, output_dir = run.spark, run.output_dir
     table_dir = f"{output_dir}/{INGESTED}"
     lines = ingest(spark, landing_dir, table_dir, keep=current_versions)
+    report_hidden_files(run, landing_dir)
     raw = read_accepted(spark, table_dir).drop("file")
     describe(raw, "Raw incidents", lines.accepted)
 
@@ -52,6 +52,7 @@ def process_landing(spark: SparkSession, landing_dir: str, output_dir: str) -> B
         lacking = is_missing(*REQUIRED_COLUMNS)
         distinct, (incomplete, clean) = scratch.table_with_counts(drop_copies(kept_values(raw)), lacking, ~lacking)
         counts = BatchCounts(lines.rejected, lines.accepted - incomplete - clean, incomplete, clean)
+        run.details.update(asdict(counts))
         print(", ".join(f"{name.replace('_', ' ')}: {count:,}" for name, count in asdict(counts).items()))
 
         master = finish_master(drop_incomplete(distinct))

@@ -1,28 +1,100 @@
-"""Cleaning a one-off CSV export whose layout is not known in advance."""
+"""Cleaning CSV exports that hold more than the known columns, without losing the others."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost.concurrency import map_together
+from milepost.functions.csv_text import agreed_type, ascii_lower, first_fitting_type, typed_value
+from milepost.functions.names import literal, quoted
 from milepost.jobs.publish import MASTER, ML_READY
-from milepost.operators.cleaning import clean, standardize_columns
+from milepost.operators.cleaning import clean
 from milepost.operators.features import training_columns, with_time_features
+from milepost.operators.ingest import parse_laid_out, with_layout
 from milepost.operators.profiling import describe
-from milepost.schema import COLUMN_TYPES, KEPT_COLUMNS
-from milepost.sources.csv_datasets import read_csv_inferred, write_csv
+from milepost.schema import KEPT_COLUMNS, MASTER_COLUMNS, MASTER_SCHEMA
+from milepost.sources.csv_datasets import read_csv, write_csv
+from milepost.sources.landing import current_versions, numbered_lines, read_blocks, report_hidden_files
 from milepost.sources.run_log import recorded_run
 from milepost.sources.workspace import scratch_space
 
 
-def clean_export(spark: SparkSession, csv_path: str, output_dir: str) -> None:
-    """Write the master and training datasets of an export, with any columns of its own in their places.
+@dataclass(frozen=True)
+class ExtraColumn:
+    """An unknown column: its header with A to Z in lower case, its ``name`` in the datasets and its ``type``."""
+
+    key: str
+    name: str
+    type: str
+
+
+def clean_export(spark: SparkSession, csv_path: str, output_dir: str) -> list[ExtraColumn]:
+    """Replace the master and training datasets with those of a CSV file or a landing folder, and log the status.
 
-    The export's own columns get guessed types and help tell copies apart. The known ones are cast to
-    their declared types, and a value that does not fit fails the run.
+    Lines are accepted as in a batch run. Each unknown column follows the known ones, with the most specific type
+    that all its values are written in. It is null where a file lacks it, is never filled and helps tell copies apart.
     """
     with recorded_run(spark, "export", output_dir) as run, scratch_space(spark) as scratch:
-        rows = standardize_columns(read_csv_inferred(spark, csv_path))
-        typed = rows.withColumns({name: rows[name].cast(COLUMN_TYPES[name]) for name in KEPT_COLUMNS})
-        master, run.details["clean_rows"] = scratch.counted_table(with_time_features(clean(typed)))
+        text, blocks = read_blocks(spark, csv_path, scratch, current_versions)
+        report_hidden_files(run, csv_path)
+        layouts = with_layout(blocks)
+        parsed = parse_laid_out(numbered_lines(text, layouts).withColumnRenamed("file", "upload_id"))
+        by_key = f"map_from_arrays(transform(extras.name, name -> {ascii_lower('name')}), extras.value) AS extras"
+        records = scratch.table(parsed.where("reason IS NULL").selectExpr(*KEPT_COLUMNS, by_key))
+
+        extras = _extra_columns(layouts, records)
+        values = [typed_value(f"extras[{literal(extra.key)}]", extra.type) for extra in extras]
+        # Until the end they go by numbers, so that no step can take one for a column that it knows.
+        numbered = [f"extra_{number}" for number in range(len(extras))]
+        typed = records.selectExpr(*KEPT_COLUMNS, *values).toDF(*KEPT_COLUMNS, *numbered)
+        cleaned = with_time_features(clean(typed))
+        stored, run.details["clean_rows"] = scratch.counted_table(cleaned.select(*MASTER_COLUMNS, *numbered))
+
+        master = stored.toDF(*MASTER_COLUMNS, *(extra.name for extra in extras))
         describe(master, "Master data", run.details["clean_rows"])
         datasets = {MASTER: master, ML_READY: training_columns(master)}
         map_together(spark, lambda name: write_csv(datasets[name], f"{output_dir}/{name}"), datasets)
+    return extras
+
+
+def read_exported_master(spark: SparkSession, output_dir: str, extras: Sequence[ExtraColumn]) -> DataFrame:
+    """The master dataset that ``clean_export`` wrote, with the columns that it returned."""
+    schema = ", ".join([MASTER_SCHEMA, *(f"{quoted(extra.name)} {extra.type}" for extra in extras)])
+    return read_csv(spark, f"{output_dir}/{MASTER}", schema)
+
+
+def extra_values(master: DataFrame, extras: Sequence[ExtraColumn]) -> DataFrame:
+    """One row per master row and non-null unknown value, so that any export has one schema; at least one per row."""
+
+    def entry(extra: ExtraColumn) -> str:
+        def value(*types: str) -> str:
+            return quoted(extra.name) if extra.type in types else "NULL"
+
+        fields = f"double({value('int', 'double', 'boolean')}), {value('timestamp_ntz')}, {value('string')}"
+        described = f"struct({literal(extra.key)}, '{extra.type.removesuffix('_ntz')}', {fields})"
+        return f"if({quoted(extra.name)} IS NULL, NULL, cast({described} AS {entry_type}))"
+
+    entry_type = (
+        "struct<extra_name string, extra_type string, extra_number double, extra_time timestamp_ntz, extra_text string>"
+    )
+    entries = ", ".join([*map(entry, extras), f"cast(NULL AS {entry_type})"])
+    return master.selectExpr(*MASTER_COLUMNS, f"inline_outer(array_compact(array({entries})))")
+
+
+def _extra_columns(layouts: DataFrame, records: DataFrame) -> list[ExtraColumn]:
+    """The unknown columns of the usable files. One whose name is empty or taken gets ``_extra`` added to it."""
+    names = layouts.where("width IS NOT NULL").selectExpr("explode(unknown.name) AS name")
+    fields = records.selectExpr("explode(extras)").where("value != ''")
+    kinds = fields.withColumn("kind", F.expr(first_fitting_type("value")))
+    evidence = names.withColumn("key", F.expr(ascii_lower("name"))).unionByName(kinds, allowMissingColumns=True)
+    found = evidence.groupBy("key").agg(F.min("name"), F.expr(agreed_type("min(kind)", "max(kind)")))
+
+    extras, taken = [], {"", *MASTER_COLUMNS}
+    for key, name, type_name in sorted(found.collect()):
+        while name.casefold() in taken:
+            name += "_extra"
+        taken.add(name.casefold())
+        extras.append(ExtraColumn(key, name, type_name))
+    return extras

@@ -20,14 +20,8 @@ class LineCounts(NamedTuple):
     rejected: int
 
 
-def ingest(
-    spark: SparkSession,
-    landing_dir: str,
-    table_dir: str,
-    keep: FileFilter | None = None,
-    modified_since_us: int | None = None,
-) -> LineCounts:
-    """Replace ``table_dir`` with the lines of the landing folder's files, or of those that the filters select.
+def ingest(spark: SparkSession, landing_dir: str, table_dir: str, keep: FileFilter | None = None) -> LineCounts:
+    """Replace ``table_dir`` with the lines of the landing folder's files, or of those that ``keep`` selects.
 
     Each line is parsed once. Accepted and rejected lines are two partitions of one write, so they
     always belong to the same run.
@@ -35,7 +29,7 @@ def ingest(
     rejected = F.col("reason").isNotNull()
     counter = RowCounter(~rejected, rejected)
     with scratch_space(spark) as scratch:
-        text, blocks = read_blocks(spark, landing_dir, scratch, keep, modified_since_us)
+        text, blocks = read_blocks(spark, landing_dir, scratch, keep)
         parsed = parse_laid_out(numbered_lines(text, with_layout(blocks)).withColumnRenamed("file", "upload_id"))
         sorted_out = parsed.withColumnRenamed("upload_id", "file").withColumns(
             {"line": F.when(rejected, F.col("line")), "outcome": F.when(rejected, "rejected").otherwise("accepted")}
@@ -45,19 +39,15 @@ def ingest(
     return LineCounts(*counter.counts)
 
 
-def read_accepted(spark: SparkSession, table_dir: str, *partitions: str) -> DataFrame:
-    """The accepted records: their ``file`` and the 46 raw columns.
-
-    To read several tables in folders such as ``poll=1`` at once, declare that column in ``partitions``.
-    """
-    return _read(spark, table_dir, "accepted", partitions).drop("line_no", "reason", "bad_column", "line")
+def read_accepted(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The accepted records: their ``file`` and the 46 raw columns."""
+    return _read(spark, table_dir, "accepted").drop("line_no", "reason", "bad_column", "line")
 
 
-def read_rejected(spark: SparkSession, table_dir: str, *partitions: str) -> DataFrame:
+def read_rejected(spark: SparkSession, table_dir: str) -> DataFrame:
     """The quarantined lines with their ``file``, ``line_no``, ``reason`` and ``bad_column``."""
-    return _read(spark, table_dir, "rejected", partitions).drop(*RAW_COLUMNS)
+    return _read(spark, table_dir, "rejected").drop(*RAW_COLUMNS)
 
 
-def _read(spark: SparkSession, table_dir: str, outcome: str, partitions: tuple[str, ...]) -> DataFrame:
-    lines = spark.read.schema(", ".join([_SCHEMA, *partitions])).parquet(table_dir)
-    return lines.where(F.col("outcome") == outcome).drop("outcome")
+def _read(spark: SparkSession, table_dir: str, outcome: str) -> DataFrame:
+    return spark.read.schema(_SCHEMA).parquet(table_dir).where(F.col("outcome") == outcome).drop("outcome")

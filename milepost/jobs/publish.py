@@ -6,10 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.concurrency import map_together
-from milepost.operators.cleaning import distinct_incidents
-from milepost.operators.features import build_master, fingerprinted_master, master_columns, training_columns
-from milepost.operators.fingerprint import FINGERPRINT, with_fingerprint
-from milepost.operators.summaries import SUMMARIES, SUMMARIZED_COLUMNS, Summary, shared_tallies, stack_summaries
+from milepost.operators.features import build_master, training_columns
+from milepost.operators.summaries import SUMMARIES, Summary, shared_tallies, stack_summaries
 from milepost.operators.tallies import volume
 from milepost.schema import MASTER_SCHEMA, ML_READY_SCHEMA
 from milepost.sources.csv_datasets import read_csv, write_csv, write_single_csv
@@ -41,30 +39,13 @@ def write_summaries(shared: DataFrame, output_dir: str) -> None:
 
 def write_datasets(master: DataFrame, output_dir: str, on_written: OnWritten = _ignore) -> None:
     """Replace all seven datasets. ``master`` is read three times, so it should come from a stored table."""
-    _write_row_datasets(master, output_dir, "overwrite")
+    datasets = {MASTER: master, ML_READY: training_columns(master)}
+    map_together(master.sparkSession, lambda name: write_csv(datasets[name], f"{output_dir}/{name}"), datasets)
     on_written([MASTER, ML_READY])
     write_summaries(shared_tallies(master), output_dir)
     on_written([summary.name for summary in SUMMARIES])
 
 
-def extend_datasets(published: DataFrame, added: DataFrame, output_dir: str) -> None:
-    """Bring the datasets that were made from the ``published`` raw reports up to date with ``added`` ones.
-
-    New incidents are appended and only the summaries are replaced. Appending cannot safely be repeated,
-    so after a failure the datasets must be replaced whole.
-    """
-    known = with_fingerprint(published).select(*FINGERPRINT).distinct()
-    new = fingerprinted_master(distinct_incidents(added)).join(known, list(FINGERPRINT), "anti")
-    with scratch_space(added.sparkSession) as scratch:
-        _write_row_datasets(scratch.table(new.drop(*FINGERPRINT)), output_dir, "append")
-    write_summaries(shared_tallies(master_columns(published.unionByName(added), SUMMARIZED_COLUMNS)), output_dir)
-
-
-def _write_row_datasets(master: DataFrame, output_dir: str, mode: str) -> None:
-    datasets = {MASTER: master, ML_READY: training_columns(master)}
-    map_together(master.sparkSession, lambda name: write_csv(datasets[name], f"{output_dir}/{name}", mode), datasets)
-
-
 def publish(raw: DataFrame, output_dir: str, on_written: OnWritten = _ignore) -> None:
     """Clean raw reports once, replace the seven datasets with the result and log the run's status.
 

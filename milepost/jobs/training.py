@@ -9,6 +9,7 @@ from milepost.jobs.batch import process_landing
 from milepost.jobs.publish import ML_READY, read_dataset
 from milepost.learning.examples import labelled
 from milepost.learning.search import SECONDS_OVERALL, SECONDS_PER_CANDIDATE, search
+from milepost.learning.winner import save_winner
 from milepost.schema import SEVERITIES
 from milepost.sources.run_log import FAILED, SUCCESS, Run, recorded_run
 from milepost.sources.workspace import scratch_space
@@ -52,12 +53,12 @@ def run_training(
 ) -> TrainingOutcome:
     """Do the batch run, search for a model on the training dataset it wrote, and log one status for both.
 
-    The best model is saved as ``models/<job name>``. Too little data or time is an outcome, FAILED;
-    any other error is logged as FAILED too and then raised.
+    The best model is saved as ``models/<job name>``, with its leaderboard, confusion matrix and importances.
+    Too little data or time is an outcome, FAILED; any other error is logged as FAILED too and then raised.
     """
     try:
         with recorded_run(spark, "training", output_dir) as run:
-            run.details.update(asdict(process_landing(spark, landing_dir, output_dir)))
+            process_landing(run, landing_dir)
             outcome = _train_on_published(run, seconds_per_candidate, seconds_overall)
             run.details.update(asdict(outcome))
     except NoModel as shortfall:
@@ -76,24 +77,20 @@ def _train_on_published(run: Run, seconds_per_candidate: float, seconds_overall:
         failure = TrainingOutcome(FAILED, row_count, sum(class_sizes))
         if sum(class_sizes) < MIN_EXAMPLES or len(class_sizes) < 2:
             raise NoModel(f"only {sum(class_sizes)} labelled rows in {len(class_sizes)} classes", failure)
-        result = search(
-            examples.where("NOT held_out"),
-            examples.where("held_out"),
-            seconds_per_candidate=seconds_per_candidate,
-            seconds_overall=seconds_overall,
-        )
-    if not result.finished:
-        raise NoModel("no candidate finished within the time limits", failure)
-
-    best, model_dir = result.finished[0], f"{run.output_dir}/models/{run.job_name}"
-    best.model.save(model_dir)
+        training, holdout = examples.where("NOT held_out"), examples.where("held_out")
+        result = search(training, holdout, seconds_per_candidate=seconds_per_candidate, seconds_overall=seconds_overall)
+        if not result.finished:
+            raise NoModel("no candidate finished within the time limits", failure)
+        model_dir = f"{run.output_dir}/models/{run.job_name}"
+        save_winner(result, holdout, model_dir)
+
     return TrainingOutcome(
         status=SUCCESS,
         ml_ready_rows=row_count,
         labelled_rows=sum(class_sizes),
         holdout_rows=result.holdout_rows,
         candidates=len(result.finished),
-        accuracy=best.accuracy,
+        accuracy=result.finished[0].accuracy,
         baseline_accuracy=result.baseline_accuracy,
         model_dir=model_dir,
     )

@@ -22,25 +22,38 @@ BIN_WIDTHS = {
 
 
 def feature_drift(history: DataFrame, recent: DataFrame) -> DataFrame:
-    """Compare each feature's distribution in two sets of master rows.
+    """Compare each feature's distribution in two sets of master rows, season for season.
 
-    ``shift`` is the total variation distance: the share of recent rows that would have to change bins for
-    the two to look alike, from 0 to 1. ``unseen_share`` is the share in bins that the history lacks.
-    Both are null if either set is empty. Missing and infinite values share one bin.
+    The history is weighted to have the recent rows' mix of calendar months, so a season that is as it always was
+    shows no drift; ``history_rows`` counts its rows in those months. ``shift`` is the total variation distance: the
+    share of recent rows that would have to change bins for the two to look alike, from 0 to 1. ``unseen_share`` is
+    the share in bins that the whole history lacks. Both are null if there is nothing to compare. Missing and
+    infinite values share one bin.
     """
     # Hashing gives the bins of all features one narrow type.
     bins = f"posexplode(array({', '.join(f'xxhash64({_bin_of(name)})' for name in FEATURES)})) AS (index, bin)"
-    both = history.selectExpr(bins, "false AS recent").union(recent.selectExpr(bins, "true AS recent"))
+    both = history.selectExpr("month", bins, "false AS recent").union(recent.selectExpr("month", bins, "true"))
+    tallies = F.count_if(~F.col("recent")).alias("before"), F.count_if("recent").alias("after")
+    by_month = checkpointed(both.groupBy("month", "index", "bin").agg(*tallies))
+    # What is broadcast below has a row per calendar month or per feature.
+    weights = by_month.groupBy("month").agg(F.expr("coalesce(try_divide(sum(after), sum(before)), 0) AS weight"))
     counts = checkpointed(
-        both.groupBy("index", "bin")
-        .agg(F.count_if(~F.col("recent")).alias("before"), F.count_if("recent").alias("after"))
-        .withColumn("feature", F.get(F.lit(list(FEATURES)), "index"))
+        by_month.join(F.broadcast(weights), "month")
+        .groupBy(F.get(F.lit(list(FEATURES)), "index").alias("feature"), "bin")
+        .agg(
+            F.sum("before").alias("before"),
+            F.sum("after").alias("after"),
+            F.expr("sum(before * weight) AS expected"),
+            F.expr("sum(if(weight > 0, before, 0)) AS in_season"),
+        )
+    )
+    totals = counts.groupBy("feature").agg(
+        F.sum("in_season").alias("history_rows"), F.sum("after").alias("recent_rows"), F.sum("expected").alias("whole")
     )
-    totals = counts.groupBy("feature").agg(F.sum("before").alias("history_rows"), F.sum("after").alias("recent_rows"))
-    change = F.try_divide("after", "recent_rows") - F.try_divide("before", "history_rows")
+    change = F.try_divide("after", "recent_rows") - F.try_divide("expected", "whole")
     unseen = F.expr("sum(if(before = 0, after, 0))")
     return (
-        counts.join(totals, "feature")
+        counts.join(F.broadcast(totals), "feature")
         .groupBy("feature", "history_rows", "recent_rows")
         .agg(
             (F.sum(F.abs(change)) / 2).alias("shift"),

@@ -1,4 +1,4 @@
-"""The severity model: feature preparation and a classifier, saved and applied as one Spark ML pipeline."""
+"""The severity model: category means and a Spark ML pipeline, saved and applied together."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.names import quoted
-from milepost.learning.examples import FEATURES
-from milepost.learning.preparation import VECTOR_ORDER, fit_preparation
+from milepost.learning.examples import FEATURES, NUMBER_FEATURES, TEXT_FEATURES
+from milepost.learning.preparation import CategoryMeans, bounded_sample, vector_stages
 from milepost.operators.cleaning import drop_incomplete
 from milepost.operators.features import finish_master
 from milepost.operators.shapes import literal_table
@@ -21,7 +21,11 @@ from milepost.schema import SEVERITIES
 from milepost.sources.workspace import Scratch, cached, scratch_space
 
 PROBABILITIES = tuple(f"probability_{level}" for level in SEVERITIES)
+# A classifier is fitted on about this many training examples at most, drawn at random. Counts, category means,
+# scoring and evaluation cover every row.
+MAX_FIT_ROWS = 2_000_000
 
+_VECTOR_ORDER = (*NUMBER_FEATURES, *TEXT_FEATURES)
 _LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": len(SEVERITIES)}}
 
 
@@ -29,16 +33,19 @@ _LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": len(SEVERITIES)}}
 class SeverityModel:
     """A fitted pipeline. Trained on fewer than two classes, it has no classifier and answers its baseline."""
 
+    categories: CategoryMeans
     pipeline: PipelineModel
 
     @classmethod
     def load(cls, path: str) -> "SeverityModel":
         """Read a saved model."""
-        return cls(PipelineModel.load(path))
+        categories = CategoryMeans.load(SparkSession.active(), f"{path}/categories", TEXT_FEATURES)
+        return cls(categories, PipelineModel.load(path))
 
     def save(self, path: str) -> None:
         """Write the model together with its feature preparation. A saved model is never overwritten."""
         self.pipeline.save(path)
+        self.categories.table.write.parquet(f"{path}/categories")
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the model's answers to a table or stream that has the feature columns.
@@ -46,7 +53,7 @@ class SeverityModel:
         ``predicted_severity`` is the most probable class, the lowest among equals, and
         ``baseline_severity`` is the commonest class in training.
         """
-        return _answers(self.pipeline.transform(rows), rows.columns)
+        return _answers(self._classify(rows), rows.columns)
 
     def score_prepared(self, prepared: DataFrame) -> DataFrame:
         """Like ``score``, for rows from the ``prepare`` of the training set that this model was fitted on."""
@@ -56,19 +63,42 @@ class SeverityModel:
         """Score each complete raw record, repeats included, with its features filled and derived as in training."""
         return self.score(finish_master(drop_incomplete(raw)))
 
-    def importances(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of the impurity that a tree model's splits remove, and its rank."""
-        unused = [0.0] * len(VECTOR_ORDER)
-        shares = self._classifier.featureImportances.toArray().tolist() if self._classifier else unused
-        ranked = sorted(zip(VECTOR_ORDER, shares), key=lambda pair: (-pair[1], pair[0]))
+    def importances(self, examples: DataFrame) -> DataFrame:
+        """Each feature's share of the model's reliance, and its rank.
+
+        For trees that is the impurity which its splits remove. Any other model is tried on the examples: it is
+        how far the probabilities move when each example takes the feature's value from another.
+        """
+        if self._classifier is None:
+            reliance = [0.0] * len(_VECTOR_ORDER)
+        elif hasattr(self._classifier, "featureImportances"):
+            reliance = self._classifier.featureImportances.toArray().tolist()
+        else:
+            reliance = self._effects_of_swapping(examples)
+        shares = [each / (sum(reliance) or 1) for each in reliance]
+        ranked = sorted(zip(_VECTOR_ORDER, shares), key=lambda pair: (-pair[1], pair[0]))
         rows = [(feature, share, rank) for rank, (feature, share) in enumerate(ranked, start=1)]
-        return literal_table(spark, rows, "feature string, importance double, importance_rank int")
+        return literal_table(examples.sparkSession, rows, "feature string, importance double, importance_rank int")
 
     @property
     def _classifier(self) -> Transformer | None:
         last_stage = self.pipeline.stages[-1]
         return None if isinstance(last_stage, SQLTransformer) else last_stage
 
+    def _classify(self, rows: DataFrame) -> DataFrame:
+        return self.pipeline.transform(self.categories.attach(rows))
+
+    def _effects_of_swapping(self, examples: DataFrame) -> list[float]:
+        own, odds = vector_to_array(F.col("features")), vector_to_array(F.col("probability"))
+        rows = self._classify(examples).select(own, odds, F.spark_partition_id()).toDF("own", "odds", "lot")
+        donor = F.lag("own").over(Window.partitionBy("lot").orderBy(F.xxhash64("own")))
+        swaps = rows.withColumn("donor", donor).selectExpr("own", "odds", "posexplode(donor) AS (place, other)")
+        features = array_to_vector(F.expr("transform(own, (value, index) -> if(index = place, other, value))"))
+        swapped = self._classifier.transform(swaps.where("other != own[place]").withColumn("features", features))
+        change = F.array_max(F.zip_with("odds", odds, lambda before, after: F.abs(after - before)))
+        effects = dict(swapped.groupBy("place").agg(F.sum(F.nanvl(change, F.lit(0.0)))).collect())
+        return [effects.get(place, 0.0) for place in range(len(_VECTOR_ORDER))]
+
 
 def _answers(classified: DataFrame, kept: Sequence[str]) -> DataFrame:
     if "probability" in classified.columns:
@@ -90,22 +120,29 @@ def store_examples(examples: DataFrame, scratch: Scratch) -> tuple[DataFrame, di
     return stored, {level: size for level, size in zip(SEVERITIES, sizes) if size}
 
 
+def commonest_class(class_sizes: dict[int, int]) -> int:
+    """The severity with the most examples, the lowest among equals."""
+    return min(SEVERITIES, key=lambda level: (-class_sizes.get(level, 0), level))
+
+
 class TrainingSet:
     """Examples that are counted and encoded once, for any number of classifiers to be fitted on."""
 
-    def __init__(self, examples: DataFrame, scratch: Scratch) -> None:
+    def __init__(self, examples: DataFrame, scratch: Scratch, max_fit_rows: int = MAX_FIT_ROWS) -> None:
         stored, self.class_sizes = store_examples(examples, scratch)
-        self.commonest = min(SEVERITIES, key=lambda level: (-self.class_sizes.get(level, 0), level))
+        self.commonest = commonest_class(self.class_sizes)
+        overall = sum(level * size for level, size in self.class_sizes.items()) / max(self.size, 1)
+        self._categories = CategoryMeans.fit(stored, TEXT_FEATURES, "severity", overall)
 
         baseline = SQLTransformer(statement=f"SELECT *, {self.commonest} AS baseline_severity FROM __THIS__")
         self._stages: list[Transformer] = [baseline]
         if len(self.class_sizes) > 1:
-            self._stages += fit_preparation(stored)
-        self.prepared = self.prepare(stored)
+            self._stages += vector_stages(NUMBER_FEATURES, TEXT_FEATURES, overall)
+        self.prepared = self.prepare(bounded_sample(stored, self.size, max_fit_rows))
 
     def prepare(self, examples: DataFrame) -> DataFrame:
         """The examples as a classifier sees them: ``severity``, ``baseline_severity`` and any ``features``."""
-        prepared = PipelineModel(self._stages).transform(examples)
+        prepared = PipelineModel(self._stages).transform(self._categories.attach(examples))
         return prepared.select(prepared.colRegex("`severity|baseline_severity|features`"))
 
     @property
@@ -116,21 +153,21 @@ class TrainingSet:
     def fit(self, classifier: Estimator, balanced: bool = False) -> SeverityModel:
         """Train a classifier. With ``balanced``, examples are weighted so that every class counts alike."""
         if len(self.class_sizes) < 2:
-            return SeverityModel(PipelineModel(self._stages))
+            return SeverityModel(self._categories, PipelineModel(self._stages))
         examples = self.prepared.select("*", F.expr("double(severity - 1)").alias("label", metadata=_LABEL_METADATA))
         if balanced:
             per_class = self.size / len(self.class_sizes)
             weights = F.lit([per_class / self.class_sizes.get(level, 1) for level in SEVERITIES])
             examples = examples.withColumn("weight", F.element_at(weights, F.col("severity")))
             classifier = classifier.copy({classifier.weightCol: "weight"})
-        return SeverityModel(PipelineModel([*self._stages, classifier.fit(examples)]))
+        return SeverityModel(self._categories, PipelineModel([*self._stages, classifier.fit(examples)]))
 
 
 @contextmanager
-def training_set(examples: DataFrame) -> Iterator[TrainingSet]:
+def training_set(examples: DataFrame, max_fit_rows: int = MAX_FIT_ROWS) -> Iterator[TrainingSet]:
     """A ``TrainingSet`` for the block, with its vectors cached because a classifier reads them several times."""
     with scratch_space(examples.sparkSession) as scratch:
-        encoded = TrainingSet(examples, scratch)
+        encoded = TrainingSet(examples, scratch, max_fit_rows)
         with cached(encoded.prepared):
             yield encoded
 
@@ -147,7 +184,9 @@ def default_classifier(balanced: bool = False) -> Estimator:
     return DecisionTreeClassifier(maxDepth=7, minInstancesPerNode=50, seed=1)
 
 
-def train(examples: DataFrame, classifier: Estimator | None = None, balanced: bool = False) -> SeverityModel:
-    """Fit one model on all the examples, which must have severities from 1 to 4."""
-    with training_set(examples) as encoded:
+def train(
+    examples: DataFrame, classifier: Estimator | None = None, balanced: bool = False, max_fit_rows: int = MAX_FIT_ROWS
+) -> SeverityModel:
+    """Fit one model on examples with severities from 1 to 4, its classifier on about ``max_fit_rows`` at most."""
+    with training_set(examples, max_fit_rows) as encoded:
         return encoded.fit(classifier or default_classifier(balanced), balanced)

@@ -4,7 +4,7 @@ import threading
 import time
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.concurrency import map_together
 from milepost.learning.evaluation import Confusion
-from milepost.learning.model import SeverityModel, store_examples, training_set
+from milepost.learning.model import MAX_FIT_ROWS, SeverityModel, store_examples, training_set
 from milepost.operators.shapes import literal_table
 from milepost.sources.workspace import cached, scratch_space
 
@@ -36,12 +36,13 @@ class Trial:
 
 @dataclass(frozen=True)
 class SearchResult:
-    """The trials, most accurate first, and what they were measured against."""
+    """The trials, most accurate first, and what they were measured against, unless time ran out before that."""
 
     trials: list[Trial]
-    train_rows: int
-    holdout_rows: int
-    baseline_accuracy: float
+    train_rows: int | None = None
+    holdout_rows: int | None = None
+    baseline_accuracy: float | None = None
+    train_classes: int = 0
 
     @property
     def finished(self) -> list[Trial]:
@@ -79,34 +80,42 @@ def search(
     seconds_per_candidate: float = SECONDS_PER_CANDIDATE,
     seconds_overall: float = SECONDS_OVERALL,
     parallelism: int = 5,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> SearchResult:
-    """Fit every candidate on all training examples and rank them by held-out accuracy.
+    """Fit every candidate and rank them by their accuracy on all held-out examples.
 
-    ``parallelism`` candidates run at once, which fills the gaps between one model's short jobs. The
-    overall limit counts from this call; a candidate that meets a limit has its Spark jobs cancelled.
+    Candidates are fitted on about ``max_fit_rows`` training examples at most, drawn at random from all of them,
+    so the limit per candidate, which is on fitting, suffices at any size. ``parallelism`` of them run at once,
+    which fills the gaps between one model's short jobs. The overall limit counts from this call and also covers
+    preparing the examples and scoring. Whatever meets a limit has its Spark jobs cancelled.
     """
     spark, candidates = training.sparkSession, candidates or default_candidates()
     deadline = time.monotonic() + seconds_overall
-    with training_set(training) as encoded, scratch_space(spark) as scratch:
-        stored_holdout, holdout_sizes = store_examples(holdout, scratch)
-        prepared_holdout = encoded.prepare(stored_holdout)
+    with ExitStack() as resources:
+        try:
+            with time_limit(spark, seconds_overall):
+                encoded = resources.enter_context(training_set(training, max_fit_rows))
+                stored_holdout, holdout_sizes = store_examples(holdout, resources.enter_context(scratch_space(spark)))
+        except TimeoutError:
+            return SearchResult([Trial(name) for name in candidates])
+        prepared_holdout = resources.enter_context(cached(encoded.prepare(stored_holdout)))
 
         def attempt(name: str) -> Trial:
             try:
                 with time_limit(spark, min(seconds_per_candidate, deadline - time.monotonic())):
                     model = encoded.fit(candidates[name])
+                with time_limit(spark, deadline - time.monotonic()):
                     scores = Confusion.of(model.score_prepared(prepared_holdout))
             except TimeoutError:
                 return Trial(name)
             return Trial(name, model, scores.accuracy, scores.macro_f1)
 
-        with cached(prepared_holdout):
-            trials = map_together(spark, attempt, candidates, parallelism)
+        trials = map_together(spark, attempt, candidates, parallelism)
 
     trials.sort(key=lambda trial: (trial.model is None, -(trial.accuracy or 0)))
     holdout_rows = sum(holdout_sizes.values())
     baseline_accuracy = holdout_sizes.get(encoded.commonest, 0) / max(holdout_rows, 1)
-    return SearchResult(trials, encoded.size, holdout_rows, baseline_accuracy)
+    return SearchResult(trials, encoded.size, holdout_rows, baseline_accuracy, len(encoded.class_sizes))
 
 
 @contextmanager

@@ -97,16 +97,26 @@ def feed_health(deliveries: DataFrame, late_after_hours: int = 48) -> DataFrame:
     )
 
 
-def arrival_curve(deliveries: DataFrame, days: Sequence[int] = ARRIVAL_DAYS) -> DataFrame:
-    """How many of the delivered incidents had first arrived within each number of ``days`` of their start.
+def arrival_curve(deliveries: DataFrame, history: DataFrame, days: Sequence[int] = ARRIVAL_DAYS) -> DataFrame:
+    """How many new incidents, and apart from them how many corrections, arrived within each number of ``days``.
 
-    Copies and incomplete records are left out, as in the counts whose completeness this describes.
+    The delay runs from an incident's start to its first delivery. A record that is incomplete or a copy, of a
+    delivered one or of one in the history, is no arrival. One whose id already had a complete report is a correction.
     """
-    incidents = with_fingerprint(drop_incomplete(deliveries)).groupBy(*FINGERPRINT)
-    delays = incidents.agg(F.expr("min(delivered_at - start_time) AS delay"))
-    in_time = {limit: f"count_if(delay <= make_dt_interval({limit}))" for limit in days}
+    records, known = (with_fingerprint(drop_incomplete(rows)) for rows in (deliveries, history))
+    turn = "delivered_at, record_no"
+    firsts = records.groupBy(*FINGERPRINT).agg(F.expr(f"min(struct({turn}, start_time)) AS first"))
+    arrivals = firsts.join(known.select(*FINGERPRINT).distinct(), list(FINGERPRINT), "anti").select("first.*")
+    openings = records.groupBy("id").agg(F.expr(f"min(struct({turn})).record_no AS record_no"))
+    new_ids = openings.join(known.select("id").distinct(), "id", "anti").selectExpr("record_no", "true AS is_new")
+
+    in_time = {limit: f"delivered_at - start_time <= make_dt_interval({limit})" for limit in days}
     curve = {
-        limit: {"arrived_incidents": count, "arrived_share": f"try_divide({count}, count(*))"}
-        for limit, count in in_time.items()
+        limit: {
+            "arrived_incidents": f"count_if(is_new AND {arrived})",
+            "arrived_share": f"try_divide(count_if(is_new AND {arrived}), count(is_new))",
+            "arrived_corrections": f"count_if(is_new IS NULL AND {arrived})",
+        }
+        for limit, arrived in in_time.items()
     }
-    return one_row_each(delays, "within_days", curve)
+    return one_row_each(arrivals.join(new_ids, "record_no", "left"), "within_days", curve)

@@ -11,7 +11,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.csv_text import CHECKED_TYPES, ascii_lower, first_fitting_type, split_fields, typed_value
+from milepost.functions.csv_text import (
+    CHECKED_TYPES,
+    agreed_type,
+    ascii_lower,
+    first_fitting_type,
+    split_fields,
+    typed_value,
+)
 from milepost.functions.missing import is_missing
 from milepost.operators.fingerprint import FINGERPRINT, with_fingerprint
 from milepost.schema import FIELDS, KEPT_COLUMNS, RAW_COLUMNS, REQUIRED_COLUMNS, Field
@@ -150,15 +157,12 @@ def inferred_types(uploads: DataFrame, lines: DataFrame) -> DataFrame:
         F.count("*").alias("seen"), F.min("kind").alias("narrowest"), F.max("kind").alias("widest")
     )
 
-    # Every int is also written like a double. No other two forms overlap.
-    agreed = f"narrowest = widest OR widest = {CHECKED_TYPES.index('double')}"
-    type_names = _sql_array(name.removesuffix("_ntz") for name in (*CHECKED_TYPES, "string"))
     columns = usable.selectExpr("upload_id", "posexplode(names) AS (place, header_name)")
     return columns.join(evidence, ["upload_id", "place"], "left").selectExpr(
         "upload_id",
         "place + 1 AS position",
         "header_name",
-        f"if({agreed}, get({type_names}, widest), 'string') AS inferred_type",
+        f"replace({agreed_type('narrowest', 'widest')}, '_ntz') AS inferred_type",
         "coalesce(seen, 0) AS value_count",
     )
 

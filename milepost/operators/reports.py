@@ -4,7 +4,8 @@ import threading
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from milepost.functions.clock import DAY_NAMES
 from milepost.schema import MASTER_COLUMNS
@@ -41,6 +42,16 @@ class Report:
         return run_sql(master, self.text, {**self.defaults, **overrides})
 
 
+def _visibility_band(low_from: object, low_to: object) -> str:
+    return f"CASE WHEN visibility_mi < {low_from} THEN 0 WHEN visibility_mi <= {low_to} THEN 1 ELSE 2 END"
+
+
+def visibility_category() -> Column:
+    """The name of an incident's visibility band, as in the report. An unknown visibility counts as normal."""
+    bands = SEVERITY_BY_VISIBILITY.defaults
+    return F.get(F.lit(bands["band_names"]), F.expr(_visibility_band(bands["low_from"], bands["low_to"])))
+
+
 TOP_CITIES = Report(
     "top_cities_by_count",
     """
@@ -82,9 +93,9 @@ MOST_DANGEROUS_STATES = Report(
 
 SEVERITY_BY_VISIBILITY = Report(
     "severity_by_visibility",
-    """
+    f"""
     SELECT get(:band_names, band) AS visibility_category, avg(severity) AS avg_severity, count(*) AS count
-    FROM (SELECT severity, int(visibility_mi >= :low_from) + int(visibility_mi > :low_to) AS band FROM master_clean)
+    FROM (SELECT severity, {_visibility_band(":low_from", ":low_to")} AS band FROM master_clean)
     GROUP BY band
     ORDER BY avg_severity DESC NULLS LAST, band
     """,

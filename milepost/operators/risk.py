@@ -15,7 +15,8 @@ SEVERE_FROM = 3
 CIRCUMSTANCES = ("state", "sunrise_sunset", "is_rush_hour")
 
 
-def _severe_counts(master: DataFrame, *keys: str) -> DataFrame:
+def severe_counts(master: DataFrame, *keys: str) -> DataFrame:
+    """Per group, the incidents that are ``graded`` from 1 to 4 and the ``severe`` ones among them."""
     graded = master.where(F.col("severity").isin(*SEVERITIES)).groupBy(*keys)
     return graded.agg(F.count("*").alias("graded"), F.count_if(F.col("severity") >= SEVERE_FROM).alias("severe"))
 
@@ -30,7 +31,7 @@ def severe_share_by_city(master: DataFrame, z: float = 1.96) -> DataFrame:
     share = severe / graded
     centre = (severe + z**2 / 2) / (graded + z**2)
     margin = z * F.sqrt(severe * (1 - share) + z**2 / 4) / (graded + z**2)
-    return _severe_counts(master, "city", "state").select(
+    return severe_counts(master, "city", "state").select(
         "city",
         "state",
         graded.alias("graded_accidents"),
@@ -46,7 +47,7 @@ def risk_by_road_flag(master: DataFrame, circumstances: Sequence[str] = CIRCUMST
     ``crude_ratio`` compares all incidents. ``adjusted_ratio`` compares only those in equal ``circumstances``
     and pools the results by Mantel and Haenszel's weights. Incidents whose flag is null take no part.
     """
-    combinations = _severe_counts(master, *circumstances, *ROAD_FLAGS)
+    combinations = severe_counts(master, *circumstances, *ROAD_FLAGS)
     per_flag = combinations.unpivot([*circumstances, "graded", "severe"], list(ROAD_FLAGS), "feature", "is_near")
     strata = (
         per_flag.groupBy("feature", *circumstances)

@@ -94,13 +94,15 @@ _CONDITION_KEYS = ("weather_condition", "is_rush_hour", "traffic_signal")
 SUMMARIZED_COLUMNS = (*_PLACE_KEYS, *_CONDITION_KEYS, *TALLIED_COLUMNS)
 
 
-def shared_tallies(master: DataFrame) -> DataFrame:
+def shared_tallies(master: DataFrame, *within: str) -> DataFrame:
     """Tallies from which all five summaries follow, taken in one pass over a table or a stream.
 
     Rows are tallied once by place and once by conditions. Both have few groups, so nearly all adding
     happens before the shuffle; their product would not, and a set per summary would copy rows five times.
+    Both are kept apart ``within`` any further columns.
     """
-    sets = master.groupingSets([_PLACE_KEYS, _CONDITION_KEYS], *_PLACE_KEYS, *_CONDITION_KEYS)
+    groupings = [(*within, *keys) for keys in (_PLACE_KEYS, _CONDITION_KEYS)]
+    sets = master.groupingSets(groupings, *within, *_PLACE_KEYS, *_CONDITION_KEYS)
     return sets.agg((F.grouping("city") == 0).alias("by_place"), *tallies(master))
 
 

@@ -48,7 +48,8 @@ def monthly_trend_by_state(master: DataFrame) -> DataFrame:
 def daily_surges(master: DataFrame, weeks: int = 8, min_score: float = 3.0) -> DataFrame:
     """The days on which a state had far more incidents than on the same weekday of the ``weeks`` before.
 
-    Days without incidents count as zero, and days within ``weeks`` of the first incident are not judged.
+    Days without incidents count as zero, so a day is judged only if its state's feed was running throughout: the
+    state must have reported within those weeks, and also in as many weeks up to their first day.
     Counts vary by about their square root, so ``surge_score`` is twice the difference of the roots, after
     Anscombe's transform; by chance alone it exceeds 3 about once in 700 days.
     """
@@ -57,9 +58,10 @@ def daily_surges(master: DataFrame, weeks: int = 8, min_score: float = 3.0) -> D
     earlier = Window.partitionBy("state", F.dayofweek("day")).orderBy(number).rangeBetween(-7 * weeks, -1)
     compared = days.withColumn("usual_accidents", F.coalesce(F.sum("incidents").over(earlier), F.lit(0)) / weeks)
     score = 2 * (F.sqrt(F.col("incidents") + 3 / 8) - F.sqrt(F.col("usual_accidents") + 3 / 8))
-    # Without a use of the counts, Spark would scan the incidents again for this minimum.
-    first_day = days.where("incidents > 0").agg(F.min(number)).scalar()
-    judged = compared.where((number >= first_day + 7 * weeks) & (score >= min_score))
+    calendar = Window.partitionBy("state").orderBy(number)
+    spans = (calendar.rangeBetween(-14 * weeks, -7 * weeks), calendar.rangeBetween(1 - 7 * weeks, -1))
+    reported = compared.withColumn("was_running", F.least(*(F.count("*").over(span) for span in spans)) > 0)
+    judged = reported.where(F.col("was_running") & (score >= min_score))
     return judged.select("state", "day", volume(), "usual_accidents", score.alias("surge_score"))
 
 

@@ -41,6 +41,8 @@ _ALL = (
     runs.batch_run,
     runs.refresh_on_arrival,
     runs.upload_to_model,
+    runs.clean_export,
+    runs.master_history,
     uploads.csv_ingest,
     uploads.csv_rejected_lines,
     uploads.csv_header_check,
@@ -79,6 +81,7 @@ _ALL = (
     statistics.top_cities_per_state,
     statistics.state_monthly_trend,
     statistics.surge_days,
+    statistics.severe_condition_patterns,
     statistics.clearance_percentiles,
     statistics.approx_clearance_quantiles,
     statistics.severity_correlations,
@@ -110,5 +113,7 @@ _ALL = (
     models.feature_importance,
     models.score_deliveries,
     models.feature_drift,
+    models.best_model_report,
+    models.clearance_time_model,
 )
 PLANS = {plan.__name__: plan for plan in _ALL}

@@ -36,11 +36,11 @@ COMPLETE_SQL = """(
 ON_MAP_SQL = "abs(start_lat) <= 90 AND abs(start_lng) <= 180"
 
 
-def cleaning_ctes(source: str) -> str:
+def cleaning_ctes(source: str, *more_columns: str) -> str:
     """SQL that defines ``measured`` (before the fill) and ``master`` over a table of raw reports."""
     fills = ", ".join(f"CASE WHEN NOT isnan({name}) THEN {name} ELSE 0 END AS {name}" for name in WEATHER_MEASURES)
     return f"""
-measured AS (SELECT DISTINCT {KEPT_SQL} FROM {source} WHERE {COMPLETE_SQL}),
+measured AS (SELECT DISTINCT {", ".join([KEPT_SQL, *more_columns])} FROM {source} WHERE {COMPLETE_SQL}),
 master AS (
     SELECT * REPLACE ({fills}, coalesce(weather_condition, 'Unknown') AS weather_condition),
         year(start_time)::INT AS year,

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.learning import drift
+from milepost.learning.clearance import PERCENTS, train_clearance_model
 from milepost.learning.encoding import position_statistics, write_vectors
 from milepost.learning.evaluation import Confusion, alert_thresholds, calibration, distance_rule_confusion, error_slices
-from milepost.learning.examples import FEATURES, class_balance, labelled, split_by_day
+from milepost.learning.examples import FEATURES, class_balance, is_held_out, labelled, split_by_day
 from milepost.learning.model import PROBABILITIES, SeverityModel, train
 from milepost.learning.search import SECONDS_OVERALL, SECONDS_PER_CANDIDATE, search
+from milepost.learning.winner import save_winner, winner_report
 from milepost.operators.features import build_master
 from milepost.plans.common import WITH_MASTER, cleaning_ctes, read_deliveries, read_master
 from milepost.sources.run_log import job_name
@@ -94,6 +96,21 @@ def severity_model_search(
     return result.leaderboard(spark)
 
 
+def best_model_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Search for the best model, save it with its evidence, and return its hits per class and its ranked features.
+
+    There are no rows without two classes to train on and an example to score.
+    """
+    training, holdout = split_by_day(read_master(spark, data_dir))
+    result = search(training, holdout)
+    if not result.finished:
+        raise TimeoutError("no candidate finished within the time limits")
+    model_dir = f"{output_dir or new_folder(spark, 'search')}/models/{job_name('search')}"
+    save_winner(result, holdout, model_dir)
+    report = winner_report(spark, model_dir)
+    return report if result.train_classes > 1 and result.holdout_rows else report.limit(0)
+
+
 def severity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out incident with its actual and predicted severity, for looking into the model's mistakes."""
     shown = ("start_time", "start_lat", "start_lng", "distance_mi", "severity", "predicted_severity")
@@ -127,7 +144,8 @@ def severe_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 29 features, ranked by how much a model trained on all examples relies on them."""
-    return train(labelled(read_master(spark, data_dir))).importances(spark)
+    examples = labelled(read_master(spark, data_dir))
+    return train(examples).importances(examples)
 
 
 def score_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -140,7 +158,7 @@ def score_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each feature of the delivered incidents has moved from the history, which says when to retrain."""
+    """How far each feature of the deliveries has moved from the same season, which says when to retrain."""
     return drift.feature_drift(read_master(spark, data_dir), build_master(read_deliveries(spark, data_dir)))
 
 
@@ -153,14 +171,27 @@ WITH pooled AS (
     (WITH {cleaning_ctes("incidents")} SELECT *, false AS recent FROM master)
     UNION ALL (WITH {cleaning_ctes("incident_deliveries")} SELECT *, true FROM master)
 ),
-long AS (SELECT recent, unnest({list(FEATURES)}) AS feature, unnest([{_BINS_SQL}]) AS bin FROM pooled),
+weighted AS (
+    SELECT *, if(recent, 0, count(*) FILTER (recent) OVER season / count(*) FILTER (NOT recent) OVER season) AS weight
+    FROM pooled WINDOW season AS (PARTITION BY month)
+),
+long AS (SELECT recent, weight, unnest({list(FEATURES)}) AS feature, unnest([{_BINS_SQL}]) AS bin FROM weighted),
 bins AS (
     SELECT feature, count(*) FILTER (NOT recent) AS before, count(*) FILTER (recent) AS after,
-        sum(before) OVER (PARTITION BY feature)::BIGINT AS history_rows,
+        sum(weight) / nullif(sum(sum(weight)) OVER (PARTITION BY feature), 0) AS expected_share,
+        sum(count(*) FILTER (weight > 0)) OVER (PARTITION BY feature)::BIGINT AS history_rows,
         sum(after) OVER (PARTITION BY feature)::BIGINT AS recent_rows
     FROM long GROUP BY feature, bin
 )
-SELECT feature, history_rows, recent_rows,
-    sum(abs(after / nullif(recent_rows, 0) - before / nullif(history_rows, 0))) / 2 AS shift,
+SELECT feature, history_rows, recent_rows, sum(abs(after / nullif(recent_rows, 0) - expected_share)) / 2 AS shift,
     if(history_rows > 0, sum(if(before = 0, after, 0)) / nullif(recent_rows, 0), NULL) AS unseen_share
 FROM bins GROUP BY feature, history_rows, recent_rows"""
+
+
+def clearance_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every held-out incident with its clearance time, and the predicted median and 90th percentile of that time."""
+    examples = read_master(spark, data_dir).where("duration_min > 0")
+    model, holdout = train_clearance_model(examples.where(~is_held_out())), examples.where(is_held_out())
+    answers = [f"p{percent}_min" for percent in PERCENTS]
+    scored = model.score(holdout) if model else holdout.selectExpr("*", *(f"double(NULL) {name}" for name in answers))
+    return scored.select("start_time", "start_lat", "start_lng", "severity", "duration_min", *answers)

@@ -140,14 +140,19 @@ FILL_AUDIT_SQL = WITH_MASTER + _union_all(
 
 def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of incidents that is known a day, a week or a month later, which says when a day's count is final."""
-    return audits.arrival_curve(read_deliveries(spark, data_dir))
+    return audits.arrival_curve(read_deliveries(spark, data_dir), read_incidents(spark, data_dir))
 
 
 REPORTING_DELAY_SQL = f"""
-WITH firsts AS (
-    SELECT start_time, min(delivered_at) AS arrival FROM incident_deliveries WHERE {COMPLETE_SQL} GROUP BY {KEPT_SQL}
-)
-SELECT within_days, count(arrival) AS arrived_incidents,
-    count(arrival) / (SELECT nullif(count(*), 0) FROM firsts) AS arrived_share
+WITH reports AS (
+    SELECT start_time, delivered_at,
+        row_number() OVER (PARTITION BY {KEPT_SQL} ORDER BY delivered_at NULLS FIRST, record_no) = 1 AS is_original,
+        row_number() OVER (PARTITION BY id ORDER BY delivered_at NULLS FIRST, record_no) = 1 AS is_new
+    FROM (FROM incidents UNION ALL BY NAME FROM incident_deliveries) WHERE {COMPLETE_SQL}
+),
+arrivals AS (FROM reports WHERE is_original AND delivered_at IS NOT NULL)
+SELECT within_days, count(*) FILTER (is_new) AS arrived_incidents,
+    count(*) FILTER (is_new) / (SELECT nullif(count(*), 0) FROM arrivals WHERE is_new) AS arrived_share,
+    count(*) FILTER (NOT is_new) AS arrived_corrections
 FROM (SELECT unnest({list(audits.ARRIVAL_DAYS)}) AS within_days)
-LEFT JOIN firsts ON arrival <= start_time + to_days(within_days) GROUP BY within_days"""
+LEFT JOIN arrivals ON delivered_at <= start_time + to_days(within_days) GROUP BY within_days"""

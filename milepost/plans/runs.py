@@ -4,24 +4,28 @@ from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.jobs import export
 from milepost.jobs.batch import run_batch
 from milepost.jobs.publish import inventory, read_summaries
 from milepost.jobs.training import OUTCOME_SCHEMA, run_training
+from milepost.operators.history import presence_periods
 from milepost.operators.shapes import literal_table
-from milepost.plans.common import cleaning_ctes, read_archive
+from milepost.plans.common import COMPLETE_SQL, KEPT_SQL, cleaning_ctes, read_archive
 from milepost.plans.datasets import SUMMARIES_OF_MASTER
 from milepost.plans.uploads import PARSING_CTES
+from milepost.schema import MASTER_COLUMNS
 from milepost.sources.replay import in_waves, land_uploads
+from milepost.sources.tables import spread, write_table
 from milepost.sources.workspace import new_folder, scratch_space
 from milepost.streaming.refresh import LandingWatcher
 
-WITH_UPLOADED_MASTER = f"""WITH {PARSING_CTES},
+_WITH_CURRENT_RECORDS = f"""WITH {PARSING_CTES},
 current_uploads AS (
     SELECT upload_id FROM uploads
     QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY uploaded_at DESC, upload_id DESC) = 1
 ),
-current_records AS (SELECT * FROM judged JOIN current_uploads USING (upload_id) WHERE reason IS NULL),
-{cleaning_ctes("current_records")}"""
+current_records AS (SELECT * FROM judged JOIN current_uploads USING (upload_id) WHERE reason IS NULL)"""
+WITH_UPLOADED_MASTER = f"{_WITH_CURRENT_RECORDS}, {cleaning_ctes('current_records')}"
 
 
 def batch_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,3 +71,66 @@ def upload_to_model(spark: SparkSession, data_dir: str, output_dir: str | None =
         land_uploads(*read_archive(spark, data_dir), landing.folder)
         outcome = run_training(spark, landing.folder, output_dir or new_folder(spark, "training"))
     return literal_table(spark, [astuple(outcome)], OUTCOME_SCHEMA).drop("model_dir")
+
+
+def clean_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the uploads' master and training data with their unknown columns, and return those value by value."""
+    output_dir = output_dir or new_folder(spark, "export")
+    with scratch_space(spark) as landing:
+        land_uploads(*read_archive(spark, data_dir), landing.folder)
+        extras = export.clean_export(spark, landing.folder, output_dir)
+    return export.extra_values(export.read_exported_master(spark, output_dir, extras), extras)
+
+
+CLEAN_EXPORT_SQL = f"""{_WITH_CURRENT_RECORDS},
+unknown AS (FROM cells SEMI JOIN current_records USING (upload_id, line_no) WHERE name IS NULL AND text IS NOT NULL),
+types AS (
+    SELECT key, CASE WHEN count(DISTINCT form) = 1 THEN replace(min(form), '_ntz', '')
+        WHEN bool_and(form IN ('int', 'double')) THEN 'double' ELSE 'string' END AS kind
+    FROM unknown GROUP BY key
+),
+entries AS (
+    SELECT upload_id, line_no, list(struct_pack(
+        extra_name := key, extra_type := kind,
+        extra_number := CASE WHEN kind = 'boolean' THEN (lower(text) = 'true')::DOUBLE
+            WHEN kind IN ('int', 'double') THEN try_cast(text AS DOUBLE) END,
+        extra_time := CASE WHEN kind = 'timestamp' THEN try_cast(text AS TIMESTAMP) END,
+        extra_text := CASE WHEN kind = 'string' THEN text END
+    ) ORDER BY key) AS entries
+    FROM unknown JOIN types USING (key) GROUP BY upload_id, line_no
+),
+widened AS (FROM current_records LEFT JOIN entries USING (upload_id, line_no)),
+{cleaning_ctes("widened", "entries")}
+SELECT {", ".join(MASTER_COLUMNS)}, unnest(coalesce(entries, [NULL]), recursive := true) FROM master"""
+
+
+def master_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every period in which a record was in the master data, with the file and line that it came from."""
+    uploads, lines = read_archive(spark, data_dir)
+    periods = presence_periods(uploads, spread(lines))
+    return write_table(periods, f"{output_dir or new_folder(spark, 'history')}/master_history")
+
+
+_PERIOD_SQL = "added_by, line_no, added_at, removed_by, removed_at"
+MASTER_HISTORY_SQL = f"""WITH {PARSING_CTES},
+steps AS (SELECT *, row_number() OVER (ORDER BY uploaded_at, upload_id) AS step FROM uploads),
+lives AS (SELECT *, lead(step, 1, 1e18) OVER (PARTITION BY object_key ORDER BY step) AS ending FROM steps),
+held AS (
+    SELECT {KEPT_SQL}, step, ending, min(line_no) AS line_no
+    FROM judged JOIN lives USING (upload_id) WHERE reason IS NULL AND {COMPLETE_SQL} GROUP BY ALL
+),
+marked AS (
+    SELECT *, coalesce(step > max(ending) OVER earlier, true) AS begins FROM held
+    WINDOW earlier AS (PARTITION BY {KEPT_SQL} ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+islands AS (
+    SELECT {KEPT_SQL}, island, min(step) AS first_step, arg_min(line_no, step) AS line_no, max(ending) AS last_step
+    FROM (SELECT *, sum(begins::INT) OVER (PARTITION BY {KEPT_SQL} ORDER BY step) AS island FROM marked) GROUP BY ALL
+),
+periods AS (
+    SELECT islands.*, a.upload_id AS added_by, a.uploaded_at AS added_at, r.upload_id AS removed_by,
+        r.uploaded_at AS removed_at
+    FROM islands JOIN steps a ON a.step = first_step LEFT JOIN steps r ON r.step = last_step
+),
+{cleaning_ctes("periods", _PERIOD_SQL)}
+SELECT {_PERIOD_SQL}, {", ".join(MASTER_COLUMNS)} FROM master"""

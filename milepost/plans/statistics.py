@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.operators import response, risk, trends
+from milepost.operators import patterns, response, risk, trends
 from milepost.operators.cleaning import as_measured
 from milepost.plans.common import WITH_MASTER, read_incidents, read_master
 from milepost.schema import ROAD_FLAGS, WEATHER_MEASURES
@@ -48,7 +48,35 @@ compared AS (
     FROM lookups a LEFT JOIN days b ON a.state IS NOT DISTINCT FROM b.state AND a.earlier = b.day
     GROUP BY a.state, a.day, a.n
 )
-SELECT * FROM compared WHERE surge_score >= 3 AND day >= (SELECT min(day) FROM days) + 56"""
+SELECT * FROM compared c WHERE surge_score >= 3
+    AND EXISTS (FROM days d WHERE d.state IS NOT DISTINCT FROM c.state AND c.day - d.day BETWEEN 1 AND 55)
+    AND EXISTS (FROM days d WHERE d.state IS NOT DISTINCT FROM c.state AND c.day - d.day BETWEEN 56 AND 112)"""
+
+
+def severe_condition_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every combination of weather, visibility, daylight, time and road objects, with how often it is severe."""
+    return patterns.condition_patterns(read_master(spark, data_dir, *patterns.PATTERN_COLUMNS))
+
+
+_FLAG_CHOICES_SQL = ", ".join(
+    f"unnest(if({flag}::BOOLEAN, ['{flag}', NULL], [NULL])) AS choice_{flag}(chosen)" for flag in patterns.FLAGS
+)
+SEVERE_CONDITION_PATTERNS_SQL = f"""{WITH_MASTER},
+graded AS (
+    SELECT *, CASE WHEN visibility_mi < 1 THEN 'Very Low (<1mi)' WHEN visibility_mi <= 5 THEN 'Low (1-5mi)'
+        ELSE 'Normal (>5mi)' END AS band
+    FROM master WHERE severity BETWEEN 1 AND 4
+),
+subsets AS (
+    SELECT severity, w.chosen AS weather_condition, v.chosen AS visibility_category, s.chosen AS sunrise_sunset,
+        concat_ws(',', {", ".join(f"choice_{flag}.chosen" for flag in patterns.FLAGS)}) AS flags
+    FROM graded, unnest([weather_condition, NULL]) w(chosen), unnest([band, NULL]) v(chosen),
+        unnest(if(sunrise_sunset IS NULL, [NULL], [sunrise_sunset, NULL])) s(chosen), {_FLAG_CHOICES_SQL}
+)
+SELECT * EXCLUDE (severity), count(*) AS total_accidents, count(*) FILTER (severity >= 3) AS severe_accidents,
+    avg((severity >= 3)::INT) / (SELECT nullif(avg((severity >= 3)::INT), 0) FROM graded) AS lift
+FROM subsets WHERE flags != '' OR coalesce(weather_condition, visibility_category, sunrise_sunset) IS NOT NULL
+GROUP BY weather_condition, visibility_category, sunrise_sunset, flags HAVING count(*) > 20"""
 
 
 def clearance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ microseconds and text keeps its outer spaces and line breaks.
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 # A file whose fields may hold line breaks is read by one task, so no file may grow large.
 ROWS_PER_FILE = 500_000
@@ -29,9 +29,14 @@ def read_options() -> dict[str, str | bool]:
     return _DIALECT | {"multiLine": True, "nullValue": uuid.uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Replace, or with ``mode="append"`` add to, the dataset at ``path``: in parallel, with a header in every file."""
-    rows.write.options(maxRecordsPerFile=ROWS_PER_FILE, **_WRITE_OPTIONS).csv(path, mode=mode)
+def as_csv(writer: DataFrameWriter) -> DataFrameWriter:
+    """The writer, set to make files of this module's form."""
+    return writer.format("csv").options(maxRecordsPerFile=ROWS_PER_FILE, **_WRITE_OPTIONS)
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Replace the dataset at ``path``: in parallel, with a header in every file."""
+    as_csv(rows.write).save(path, mode="overwrite")
 
 
 def write_single_csv(summary: DataFrame, path: str, order: Sequence[Column]) -> None:
@@ -41,20 +46,5 @@ def write_single_csv(summary: DataFrame, path: str, order: Sequence[Column]) ->
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a dataset written by this module with its declared schema."""
-    return spark.read.schema(schema).options(**read_options()).csv(path)
-
-
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read well-formed CSV files that share one header, guessing each column's type from all its values.
-
-    This is the quick way into an unfamiliar export. It costs an extra pass, and one bad value turns
-    its whole column into text; ``sources.landing`` is the way in for unattended runs. Times are read as
-    wall-clock times, whatever the session time zone.
-    """
-    options = {"header": True, "escape": '"', "enforceSchema": False}
-    guessed = spark.read.options(inferSchema=True, **options).csv(path).schema
-    zoneless = [
-        StructField(field.name, TimestampNTZType()) if field.dataType == TimestampType() else field for field in guessed
-    ]
-    return spark.read.schema(StructType(zoneless)).options(**options).csv(path)
+    """Read a dataset written by this module, in any subfolders, with its declared schema."""
+    return spark.read.schema(schema).options(recursiveFileLookup=True, **read_options()).csv(path)

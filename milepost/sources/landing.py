@@ -2,28 +2,62 @@
 
 A file is replaced either by overwriting it or by adding a version beside it. A version is a file or
 folder named ``<name>@<yyyyMMddHHmmss[fraction]>_<number>``; of one name's versions the latest counts,
-then the highest number, in whatever order they arrived.
+then the highest number, in whatever order they arrived. Names are compared without an ending ``.csv``.
+
+Spark cannot open a file if its name, or that of a folder above it, starts with ``_`` or ``.``. A run names such
+files in its status instead.
 """
 
+import logging
+import re
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from milepost.functions.names import literal
+from milepost.operators.shapes import literal_table
+from milepost.sources.run_log import Run
 from milepost.sources.tables import spread
 from milepost.sources.workspace import Scratch
 
 FileFilter = Callable[[DataFrame], DataFrame]
 
 _VERSIONED_PATH = r"^(.*)@([0-9]{14,20})_(-?[0-9]+)(?:[./].*)?$"
+_CSV_ENDING = r"(?i)\.csv(\.(gz|bz2|zst|lz4|snappy|deflate))?$"
+_LISTING_SCHEMA = "file string, modified_us bigint, size_bytes bigint"
+
+_log = logging.getLogger(__name__)
 
 
 def list_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The ``file``, ``modified_us`` and ``size_bytes`` of every non-empty file. No file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_dir)
-    return files.selectExpr(
-        "_metadata.file_path AS file", "unix_micros(modificationTime) AS modified_us", "length AS size_bytes"
-    )
+    visible = files.selectExpr("_metadata.file_path", "unix_micros(modificationTime)", "length")
+    return literal_table(spark, hidden_files(spark, landing_dir), _LISTING_SCHEMA).union(visible)
+
+
+def hidden_files(spark: SparkSession, landing_dir: str) -> list[tuple[str, int, int]]:
+    """The path, time and size of the non-empty files and of the folders that Spark passes over for their names."""
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    storage, found = as_path(landing_dir).getFileSystem(spark._jsc.hadoopConfiguration()), []
+    for depth in count():
+        folders = landing_dir + "/*" * depth
+        if not storage.globStatus(as_path(f"{folders}/*")):
+            return sorted(found)
+        for entry in storage.globStatus(as_path(f"{folders}/[_.]*")):
+            path = entry.getPath().toString()
+            # A name like _a=b is read, since it could be a partition.
+            if (entry.isDirectory() or entry.getLen()) and not re.search("/_[^/]*=[^/]*$", path):
+                found.append((path, entry.getModificationTime() * 1_000, entry.getLen()))
+
+
+def report_hidden_files(run: Run, landing_dir: str) -> None:
+    """Warn of any ``hidden_files``, and name them in the run's status as ``not_read``."""
+    if paths := [path for path, _, _ in hidden_files(run.spark, landing_dir)]:
+        run.details["not_read"] = ", ".join(paths)
+        _log.warning("rename these to have them read: %s", run.details["not_read"])
 
 
 def version_number(path: str = "file") -> Column:
@@ -34,30 +68,26 @@ def version_number(path: str = "file") -> Column:
 def current_versions(files: DataFrame) -> DataFrame:
     """The rows whose ``file`` no later version has replaced."""
     put_at = F.rpad(F.regexp_extract("file", _VERSIONED_PATH, 2), 20, "0")
-    name = F.regexp_replace("file", _VERSIONED_PATH, "$1")
+    name = F.regexp_replace(F.regexp_replace("file", _VERSIONED_PATH, "$1"), _CSV_ENDING, "")
     # Spark applies this filter inside each task too, so only a task's latest versions are shuffled.
     age = F.rank().over(Window.partitionBy(name).orderBy(put_at.desc(), version_number().desc()))
     return files.withColumn("age", age).where("age = 1").drop("age")
 
 
 def read_blocks(
-    spark: SparkSession,
-    landing_dir: str,
-    scratch: Scratch,
-    keep: FileFilter | None = None,
-    modified_since_us: int | None = None,
+    spark: SparkSession, landing_dir: str, scratch: Scratch, keep: FileFilter | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The folder's text, and a row with the file's ``header`` for each block that the text was read in.
 
-    ``keep`` filters a table by its ``file`` column. Files older than ``modified_since_us`` are not opened.
+    ``keep`` filters the listing, a table with a ``file`` column. The other files are not opened.
 
     The text is read once, into a compressed scratch table, so that a file overwritten during the run
     cannot pair an old header with new lines. A large file is read block by block in parallel, and its
     lines are numbered from the blocks' sizes rather than by sorting the file in one task.
     """
     files = spark.read.option("recursiveFileLookup", True).text(landing_dir)
-    if modified_since_us is not None:
-        files = files.where(f"_metadata.file_modification_time >= timestamp_micros({modified_since_us})")
+    if keep:
+        files = files.where(_is_kept(files, keep))
     text = scratch.table(
         files.selectExpr(
             "_metadata.file_path AS file",
@@ -74,7 +104,16 @@ def read_blocks(
     lines_before = F.sum("lines").over(so_far) - F.col("lines")
     header = F.first("first_line").over(so_far)
     blocks = sizes.select("file", "block", header.alias("header"), (lines_before - F.col("first") + 1).alias("shift"))
-    return text, scratch.table(keep(blocks) if keep else blocks)
+    return text, scratch.table(blocks)
+
+
+def _is_kept(files: DataFrame, keep: FileFilter) -> str:
+    """SQL that Spark applies to its list of files before it opens any. Like that list, it has an entry per file."""
+    listed = {re.sub(r"^(\w+):///", r"\1:/", path) for path in files.inputFiles()}
+    listing = literal_table(files.sparkSession, [(path,) for path in listed], "file string")
+    kept = set(keep(listing).toArrow()["file"].to_pylist())
+    test, paths = ("IN", kept) if 2 * len(kept) < len(listed) else ("NOT IN", listed - kept)
+    return f"_metadata.file_path {test} ({', '.join(map(literal, ['', *sorted(paths)]))})"
 
 
 def numbered_lines(text: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
-"""Parquet tables that are changed partition by partition."""
+"""Parquet and CSV tables that are changed partition by partition."""
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from milepost.sources.csv_datasets import as_csv, read_options
+
 Partition = tuple[int, ...]
 
 
@@ -39,19 +41,19 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The rows stored now. Read again after a change."""
-        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.columns)
+        return self._reader().schema(self.schema).load(self.path).selectExpr(*self.columns)
 
     def create(self) -> None:
         """Make the table, empty, unless it exists."""
-        self._no_rows().write.partitionBy(*self.partition_by).parquet(self.path, mode="ignore")
+        self._writer(self._no_rows(), "static").save(self.path, mode="ignore")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, including partitions that the rows no longer have."""
-        self._writer(self._arranged(rows), "static").parquet(self.path, mode="overwrite")
+        self._writer(self._arranged(rows), "static").save(self.path, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching any existing file."""
-        self._writer(self._arranged(rows), "static").parquet(self.path, mode="append")
+        self._writer(self._arranged(rows), "static").save(self.path, mode="append")
 
     def replace_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions and leave all other files alone.
@@ -63,12 +65,12 @@ class PartitionedTable:
             return
         filled = Observation()
         observed = self._arranged(rows).observe(filled, F.collect_set(F.array(*self.partition_by)).alias("partitions"))
-        self._writer(observed, "dynamic").parquet(self.path, mode="overwrite")
+        self._writer(observed, "dynamic").save(self.path, mode="overwrite")
 
         # A dynamic overwrite passes over partitions that get no rows, so those are emptied one by one.
         for emptied in set(partitions) - {tuple(partition) for partition in filled.get["partitions"]}:
             folder = "/".join(f"{name}={value}" for name, value in zip(self.partition_by, emptied))
-            self._no_rows().drop(*self.partition_by).write.parquet(f"{self.path}/{folder}", mode="overwrite")
+            self._in_format(self._no_rows().drop(*self.partition_by)).save(f"{self.path}/{folder}", mode="overwrite")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], outdated: DataFrame | None = None) -> None:
         """Replace the stored rows that have the keys of ``rows``; null keys match each other.
@@ -87,7 +89,23 @@ class PartitionedTable:
         return rows.selectExpr(*self.columns).hint("rebalance", *self.partition_by)
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        return rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", overwrite_mode)
+        return self._in_format(rows).partitionBy(*self.partition_by).option("partitionOverwriteMode", overwrite_mode)
+
+    def _in_format(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("parquet")
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("parquet")
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).selectExpr(f"inline(cast(array() AS array<struct<{self.schema}>>))")
+
+
+class PartitionedCsv(PartitionedTable):
+    """The same with CSV files, which have headers and hold all columns but the partition's."""
+
+    def _in_format(self, rows: DataFrame) -> DataFrameWriter:
+        return as_csv(rows.write)
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("csv").options(**read_options())

@@ -4,29 +4,37 @@ Spark's file source remembers paths and would never notice a file that is overwr
 poll compares the folder's listing with what it last saw and appends a *notice* for each difference,
 and the stream runs over those notices. Its checkpoint says which notices have been published.
 
-Each file version is parsed once, into a table of records. While files are only added, a refresh appends
-their new incidents to the datasets. A replaced or removed file can take rows away, and a failed refresh
-may have written anything, so after either the datasets are made anew from the current versions' records.
+Each file version is parsed once, into records that are stored by month. Copies of an incident share their
+month, so a refresh rebuilds only the months that an added, replaced or removed file has records in. Every
+step replaces what it writes or may write it twice, so a refresh that stopped anywhere is simply done again.
 """
 
 import logging
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.jobs.ingest import ingest, read_accepted
-from milepost.jobs.publish import extend_datasets, write_datasets
+from milepost.concurrency import map_together
+from milepost.jobs.ingest import ingest, read_accepted, read_rejected
+from milepost.jobs.monthly_publish import PERIOD, MonthlyDatasets, with_period
+from milepost.operators.cleaning import drop_incomplete
 from milepost.operators.features import build_master
 from milepost.operators.shapes import literal_table
-from milepost.sources.landing import current_versions, list_files
-from milepost.sources.run_log import SUCCESS, read_runs, recorded_run
+from milepost.schema import KEPT_COLUMNS, ddl
+from milepost.sources.landing import current_versions, list_files, report_hidden_files
+from milepost.sources.partitioned import PartitionedTable, in_partitions, partitions_of
+from milepost.sources.run_log import SUCCESS, Run, read_runs, recorded_run
 from milepost.sources.workspace import Scratch, cached, scratch_space
 from milepost.streaming.runner import drain, read_arrivals, resumable
 
+_JOB = "refresh"
 # A notice without a time and a size says that the file is gone, or empty.
 _NOTICE_SCHEMA = "file string, modified_us bigint, size_bytes bigint, poll int"
+_VERSION = ["file", "poll"]
+_CONTENTS_SCHEMA = "file string, poll int, period int"
 
 _log = logging.getLogger(__name__)
 
@@ -37,41 +45,59 @@ class LandingWatcher:
     def __init__(self, spark: SparkSession, landing_dir: str, output_dir: str) -> None:
         self._spark, self._landing_dir, self._output_dir = spark, landing_dir, output_dir
         self._state_dir = f"{output_dir}/watcher"
-        self._notices_dir = f"{self._state_dir}/notices"
-        self.records_dir = f"{self._state_dir}/records"
+        self._notices_dir, self._contents_dir = f"{self._state_dir}/notices", f"{self._state_dir}/contents"
+        record_schema = f"{ddl(KEPT_COLUMNS)}, {_CONTENTS_SCHEMA}"
+        self._records = PartitionedTable(spark, f"{self._state_dir}/records", record_schema, PERIOD)
+        self._has_logged_failure = False
 
     def refresh(self) -> None:
-        """Look at the folder once and publish any change, including one that an earlier run failed on."""
+        """Look at the folder once and publish any change, including one that an earlier run failed on.
+
+        A look that finds nothing leaves no status. Every failure leaves exactly one.
+        """
+        self._has_logged_failure = False
         try:
-            self._begin()
             self._announce_changes()
+            notices = read_arrivals(self._spark, self._notices_dir, _NOTICE_SCHEMA)
+            drain(self._spark, resumable(notices, self._state_dir).foreachBatch(self._publish))
         except Exception:
-            # A look that finds nothing leaves no status, but one that fails must.
-            with recorded_run(self._spark, "refresh", self._output_dir):
+            if self._has_logged_failure:
+                raise
+            with self._recorded():
                 raise
-        notices = read_arrivals(self._spark, self._notices_dir, _NOTICE_SCHEMA)
-        drain(self._spark, resumable(notices, self._state_dir).foreachBatch(self._publish))
 
     def watch(self, poll_seconds: float = 60, stop: threading.Event | None = None) -> None:
-        """Refresh until ``stop`` is set. A failed refresh is in the status log and is tried again."""
+        """Refresh until ``stop`` is set. A refresh that fails, for whatever reason, is logged and tried again."""
         stop = stop or threading.Event()
         while not stop.is_set():
             try:
                 self.refresh()
-            except PySparkException:
+            except Exception:
                 _log.exception("the refresh of %s failed", self._output_dir)
             stop.wait(poll_seconds)
 
+    def _after_publishing(self, run: Run, poll: int) -> None:
+        """More work for the same status, once the datasets stand at a poll. It must bear being repeated."""
+
+    @contextmanager
+    def _recorded(self) -> Iterator[Run]:
+        try:
+            with recorded_run(self._spark, _JOB, self._output_dir) as run:
+                yield run
+        except Exception:
+            self._has_logged_failure = True
+            raise
+
     def _notices(self) -> DataFrame:
         return self._spark.read.schema(_NOTICE_SCHEMA).parquet(self._notices_dir)
 
-    def _begin(self) -> None:
-        """Make the watcher's tables unless they exist. The first notice, of no file, gets an empty folder published."""
+    def _announce_changes(self) -> None:
+        # The first notice, of no file, gets even an empty folder published.
         first_notice = literal_table(self._spark, [(None, None, None, 0)], _NOTICE_SCHEMA)
-        first_notice.limit(0).write.partitionBy("poll").parquet(self.records_dir, mode="ignore")
         first_notice.write.parquet(self._notices_dir, mode="ignore")
+        if self._notices().isEmpty():
+            first_notice.write.parquet(self._notices_dir, mode="append")
 
-    def _announce_changes(self) -> None:
         notices, present = self._notices(), list_files(self._spark, self._landing_dir)
         known = _live_files(notices).selectExpr("file", "modified_us AS known_us", "size_bytes AS known_bytes")
         differs = "NOT (modified_us <=> known_us AND size_bytes <=> known_bytes)"
@@ -82,45 +108,47 @@ class LandingWatcher:
                 changes.withColumn("poll", next_poll).write.parquet(self._notices_dir, mode="append")
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        oldest_by_poll = dict(batch.groupBy("poll").agg(F.min("modified_us")).collect())
-        if not oldest_by_poll:
+        polls = sorted(poll for (poll,) in batch.select("poll").distinct().collect())
+        if not polls:
             return
-        published_poll = self._published_poll() if batch_id else None
-        with recorded_run(self._spark, "refresh", self._output_dir) as run, scratch_space(self._spark) as scratch:
-            for poll, oldest_us in oldest_by_poll.items():
-                if oldest_us is not None:
-                    self._take_in(poll, oldest_us)
-            run.details["poll"] = max(oldest_by_poll)
-            self._update_datasets(published_poll, max(oldest_by_poll), scratch)
-
-    def _published_poll(self) -> int | None:
-        """The poll that the datasets stand at, if the last run to touch them was a refresh that succeeded."""
-        last = read_runs(self._spark, self._output_dir).first()
-        return int(last.details["poll"]) if last and last.status == SUCCESS and "poll" in last.details else None
-
-    def _take_in(self, poll: int, oldest_us: int) -> None:
-        """Parse one poll's files into a folder of their own, which a repeated batch simply writes again."""
-        notices = self._notices().where(F.col("poll") == poll)
-        ingest(
-            self._spark,
-            self._landing_dir,
-            f"{self.records_dir}/poll={poll}",
-            keep=lambda files: files.join(notices, "file", "semi"),
-            modified_since_us=oldest_us,
+        with self._recorded() as run, scratch_space(self._spark) as scratch:
+            run.details["poll"] = polls[-1]
+            report_hidden_files(run, self._landing_dir)
+            current, earlier = scratch.table(self._current_files(polls[-1])), self._current_files(polls[0] - 1)
+            added = scratch.table(current.subtract(earlier))
+            self._take_in(added, polls[-1], scratch)
+
+            records, periods = self._records.read().join(current, _VERSION, "semi"), None
+            if self._datasets_are_own():
+                contents = self._spark.read.schema(_CONTENTS_SCHEMA).parquet(self._contents_dir)
+                periods = partitions_of(contents.join(added.union(earlier.subtract(current)), _VERSION, "semi"), PERIOD)
+                records = records.where(in_partitions(PERIOD, periods))
+                run.details["months_rebuilt"] = len(periods)
+            datasets = MonthlyDatasets(self._spark, self._output_dir, f"{self._state_dir}/tallies")
+            datasets.replace(scratch.table(build_master(records)), periods)
+            self._after_publishing(run, polls[-1])
+
+    def _take_in(self, versions: DataFrame, poll: int, scratch: Scratch) -> None:
+        """Parse these files and no others. A repeated batch adds their records again, as copies that cleaning drops."""
+        spark, parsed_dir, rejected_dir = self._spark, f"{scratch.folder}/parsed", f"{self._state_dir}/rejected"
+        ingest(spark, self._landing_dir, parsed_dir, keep=lambda files: files.join(versions, "file", "semi"))
+        records = with_period(drop_incomplete(read_accepted(spark, parsed_dir))).join(versions, "file")
+        writes = (
+            lambda: self._records.append(records),
+            lambda: records.select(*_VERSION, *PERIOD).distinct().write.parquet(self._contents_dir, mode="append"),
+            lambda: read_rejected(spark, parsed_dir).write.parquet(f"{rejected_dir}/poll={poll}", mode="overwrite"),
         )
+        map_together(spark, lambda write: write(), writes)
 
-    def _update_datasets(self, published_poll: int | None, poll: int, scratch: Scratch) -> None:
-        current = scratch.table(self._current_files(poll))
-        records = read_accepted(self._spark, self.records_dir, "poll int").join(current, current.columns, "semi")
-        if published_poll is not None and self._current_files(published_poll).subtract(current).isEmpty():
-            is_added = F.col("poll") > published_poll
-            extend_datasets(records.where(~is_added), records.where(is_added), self._output_dir)
-        else:
-            write_datasets(scratch.table(build_master(records)), self._output_dir)
+    def _datasets_are_own(self) -> bool:
+        """Whether a refresh has published the datasets whole, and no other job has written to them since."""
+        is_refresh = F.col("job_name").startswith(f"{_JOB}-")
+        decisive = read_runs(self._spark, self._output_dir).where(~is_refresh | (F.col("status") == SUCCESS))
+        return decisive.select(is_refresh).first() == (True,)
 
     def _current_files(self, poll: int) -> DataFrame:
-        """Each ``file`` that counted at the time of a poll, with the ``poll`` that took it in."""
-        return current_versions(_live_files(self._notices().where(F.col("poll") <= poll))).select("file", "poll")
+        """Each ``file`` that counted at the time of a poll, with the ``poll`` that noticed its content."""
+        return current_versions(_live_files(self._notices().where(F.col("poll") <= poll))).select(*_VERSION)
 
 
 def _live_files(notices: DataFrame) -> DataFrame:

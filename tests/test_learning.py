@@ -11,14 +11,18 @@ from milepost.jobs.training import run_training
 from milepost.learning.drift import feature_drift
 from milepost.learning.encoding import position_statistics, read_positions, read_vectors, write_vectors
 from milepost.learning.evaluation import Confusion, alert_thresholds, calibration, error_slices
-from milepost.learning.examples import FEATURES, split_by_day
+from milepost.learning.examples import FEATURES, is_held_out, split_by_day
 from milepost.learning.model import PROBABILITIES, SeverityModel, train
 from milepost.learning.search import search, time_limit
 from milepost.plans import models
 from milepost.plans.common import read_deliveries, read_master
 from milepost.plans.streams import stream_severity_scoring
+from milepost.schema import DELIVERY_SCHEMA
+from milepost.sources.replay import land_rows
 from milepost.sources.run_log import SUCCESS, read_runs
-from tests.builders import INF, NAN, different_reports, master, put_csv, report, table
+from milepost.streaming.feeds import predictions_writer, read_predictions
+from milepost.streaming.runner import drain, read_arrivals
+from tests.builders import INF, NAN, NOON, delivered, deliveries, different_reports, master, put_csv, report, table
 from tests.comparison import assert_same_rows
 
 
@@ -84,13 +88,55 @@ def test_every_held_out_incident_gets_a_prediction(spark, odd_dir, examples):
     assert {row.predicted_severity for row in predictions.collect()} <= {1, 2, 3, 4}
 
 
-def test_distance_matters_most_and_a_constant_not_at_all(spark, model):
-    ranked = model.importances(spark).collect()
+def test_distance_matters_most_and_a_constant_not_at_all(spark, examples, model):
+    ranked = model.importances(examples[1]).collect()
     assert sorted(row.feature for row in ranked) == sorted(FEATURES)
     assert ranked[0].feature == "distance_mi" and sum(row.importance for row in ranked) == pytest.approx(1)
-    assert train(master(spark, separable(50))).importances(spark).where("importance > 0").collect() == [
-        ("distance_mi", 1.0, 1)
-    ]
+    rows = master(spark, separable(50))
+    for classifier in (DecisionTreeClassifier(), LogisticRegression(maxIter=5)):
+        assert train(rows, classifier).importances(rows).where("importance > 0").collect() == [("distance_mi", 1.0, 1)]
+
+
+def test_ten_thousand_categories_stay_apart_when_saved_and_on_a_stream(spark, tmp_path):
+    winds = ["W", "WNW", None, "", *(f"wind {number}" for number in range(10_000))]
+    records = [delivered(0, n, wind_direction=wind, severity=1 + n % 2 * 3) for n, wind in enumerate(winds)]
+    train(master(spark, records)).save(f"{tmp_path}/model")
+    land_rows(deliveries(spark, [*records, delivered(0, -1, wind_direction="unseen")]), f"{tmp_path}/arrivals")
+    arrivals = read_arrivals(spark, f"{tmp_path}/arrivals", DELIVERY_SCHEMA)
+    drain(spark, predictions_writer(arrivals, f"{tmp_path}/out", f"{tmp_path}/model"))
+    predictions = read_predictions(spark, f"{tmp_path}/out")
+    counts = predictions.selectExpr("count(*)", "count_if(severity = predicted_severity)")
+    assert counts.first() == (len(winds) + 1, len(winds))
+
+
+def test_what_the_severity_models_promise_with_many_examples(spark, large_sample_dir):
+    recalls = [row.recall for row in models.balanced_severity_model(spark, large_sample_dir).collect()]
+    assert sum(recalls) / 4 >= 0.5 and recalls[3] >= 0.5
+    graded = models.score_deliveries(spark, large_sample_dir).where("severity BETWEEN 1 AND 4")
+    assert graded.where("severity = predicted_severity").count() > graded.where("severity = 2").count()
+
+
+def test_predicted_clearance_times_cover_their_shares_of_held_out_incidents(spark, large_sample_dir):
+    examples = read_master(spark, large_sample_dir, "start_time", "duration_min").where("duration_min > 0")
+    (median,) = examples.where(~is_held_out()).agg(F.median("duration_min")).first()
+    found = models.clearance_time_model(spark, large_sample_dir).selectExpr(
+        "count_if(p50_min > 0 AND p50_min <= p90_min) AS answered",
+        "avg(int(duration_min <= p50_min)) AS half",
+        "avg(int(duration_min <= p90_min)) AS most",
+        f"avg(abs(duration_min - {median})) - avg(abs(duration_min - p50_min)) AS minutes_gained",
+    )
+    answered, half, most, minutes_gained = found.first()
+    assert answered == examples.where(is_held_out()).count()
+    assert 0.45 <= half <= 0.55 and 0.85 <= most <= 0.95 and minutes_gained > 0
+
+
+def test_the_report_on_the_winner_reproduces_its_leaderboard_scores(spark, sample_dir, tmp_path):
+    rows = models.best_model_report(spark, sample_dir, str(tmp_path)).collect()
+    classes = {row.item: row for row in rows if row.section == "class"}
+    right = sum(row[f"predicted_{level}"] for level, row in classes.items())
+    assert len(rows) == 33 and right > classes["2"].support
+    assert rows[0].accuracy == right / sum(row.support for row in classes.values()) >= rows[0].runner_up_accuracy
+    assert next(row.importance_rank for row in rows if row.item == "distance_mi") <= 3
 
 
 def test_a_saved_model_answers_alike_whatever_a_record_claims(spark, odd_dir, model, tmp_path):
@@ -140,6 +186,26 @@ def test_a_candidate_that_runs_out_of_time_ranks_last(spark):
     assert not search(rows, rows, seconds_overall=0).finished
 
 
+def test_preparing_the_examples_counts_against_the_overall_limit(spark):
+    one = master(spark, [report()]).first().asDict()
+    endless = spark.range(10**13, numPartitions=10**4).where("xxhash64(id) = 0")
+    rows = endless.withColumns({name: F.lit(one[name]) for name in ("severity", *FEATURES)})
+    started = time.monotonic()
+    assert not search(rows, rows, seconds_overall=1).finished and time.monotonic() - started < 30
+
+
+def test_only_fitting_is_bounded(spark):
+    class Counting(DecisionTreeClassifier):
+        def _fit(self, dataset):
+            fitted_on.append(dataset.count())
+            return super()._fit(dataset)
+
+    fitted_on, rows = [], master(spark, separable(500))
+    result = search(rows, rows, {"tree": Counting()}, max_fit_rows=100)
+    assert 60 < fitted_on[0] < 140 and (result.train_rows, result.holdout_rows) == (1_000, 1_000)
+    assert result.finished[0].accuracy == 1
+
+
 def test_a_time_limit_cancels_a_running_job(spark):
     started = time.monotonic()
     with pytest.raises(TimeoutError), time_limit(spark, 1):
@@ -192,3 +258,10 @@ def test_drift_is_the_share_of_rows_that_changed_bins(spark):
     recent = master(spark, different_reports(3, temperature_f=79.0) + [report(state="BB", temperature_f=80.0)])
     drifted = feature_drift(history, recent).where("shift > 0")
     assert_same_rows(drifted, [("state", 8, 4, 0.25, 0.25), ("temperature_f", 8, 4, 0.25, 0.25)])
+
+
+def test_a_season_that_is_as_it_always_was_shows_no_drift(spark):
+    summer, winter = report(temperature_f=90.0), report(start_time=NOON.replace(month=1), temperature_f=20.0)
+    recent = report(start_time=NOON.replace(year=2027), temperature_f=91.0)
+    drifted = feature_drift(master(spark, [summer, winter]), master(spark, [recent]))
+    assert drifted.drop("feature").distinct().collect() == [(1, 1, 0, 0)]

@@ -1,19 +1,28 @@
 """The unattended runs, from files in a landing folder to published datasets and a status."""
 
 import csv
+import gzip
+import os
 import threading
+from contextlib import contextmanager
 from dataclasses import astuple
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from milepost.cli import main
 from milepost.jobs.batch import run_batch
 from milepost.jobs.publish import DATASET_SCHEMAS, MASTER, inventory, publish, read_dataset
 from milepost.jobs.training import run_training
+from milepost.learning.search import search
+from milepost.learning.winner import winner_report
 from milepost.sources.run_log import FAILED, RUNNING, SUCCESS, read_runs, recorded_run
 from milepost.streaming.refresh import LandingWatcher
-from tests.builders import HEADER, csv_line, data_files, different_reports, put_csv, report, table
+from milepost.streaming.retraining import RetrainingWatcher
+from tests.builders import HEADER, NOON, csv_line, data_files, different_reports, put_csv, report, table
 from tests.comparison import assert_same_rows
 
 
@@ -117,46 +126,147 @@ def test_the_watcher_follows_added_replaced_and_removed_files(spark, landing, ou
     assert statuses(spark, out) == [SUCCESS] * 3
 
 
-def test_the_watcher_only_appends_while_files_are_only_added(spark, landing, tmp_path, out):
-    first, second = different_reports(8), [*different_reports(12), report(visibility_mi=None), report(end_time=None)]
-    put_csv(landing / "a.csv", first)
+def assert_published_as_by_a_batch_run(spark, landing, out):
+    fresh = f"{out}-batch"
+    run_batch(spark, str(landing), fresh)
+    for name in DATASET_SCHEMAS:
+        assert_same_rows(read_dataset(spark, out, name), read_dataset(spark, fresh, name))
+
+
+@contextmanager
+def unreadable(*files):
+    """Corrupt the files on purpose for the block, leaving their sizes and times as they are."""
+
+    def fill(contents):
+        for file, content in zip(files, contents):
+            times = file.stat()
+            file.write_bytes(content)
+            os.utime(file, ns=(times.st_atime_ns, times.st_mtime_ns))
+
+    originals = [file.read_bytes() for file in files]
+    fill(b"x" * len(content) for content in originals)
+    yield
+    fill(originals)
+
+
+def test_a_refresh_touches_only_the_arrived_file_and_the_state_of_its_months(spark, landing, out):
+    january = [report(start_time=NOON.replace(month=1, second=second)) for second in range(9)]
+    packed = landing / "a.csv.gz"
+    packed.write_bytes(gzip.compress("\n".join([HEADER, *map(csv_line, january + different_reports(8))]).encode()))
     LandingWatcher(spark, str(landing), out).refresh()
-    before = data_files(f"{out}/{MASTER}")
-    put_csv(landing / "b.csv", second * 2)
+    before = data_files(f"{out}/{MASTER}/period=202101")
+
+    put_csv(landing / "b.csv", [*different_reports(12), report(visibility_mi=None), report(end_time=None)] * 2)
+    (stored_january,) = Path(out, "watcher/records/period=202101").glob("*.parquet")
+    with unreadable(packed, stored_january):
+        LandingWatcher(spark, str(landing), out).refresh()
+    assert before and data_files(f"{out}/{MASTER}/period=202101") == before
+    assert_published_as_by_a_batch_run(spark, landing, out)
+
+    packed.unlink()
     LandingWatcher(spark, str(landing), out).refresh()
+    assert_published_as_by_a_batch_run(spark, landing, out)
 
-    assert before.items() < data_files(f"{out}/{MASTER}").items()
-    publish(table(spark, first + second), str(tmp_path / "fresh"))
-    for name in DATASET_SCHEMAS:
-        assert_same_rows(read_dataset(spark, out, name), read_dataset(spark, str(tmp_path / "fresh"), name))
 
+def test_a_replaced_version_is_not_opened_and_returns_when_its_replacement_goes(spark, landing, out):
+    plain, version = landing / "a é%.csv.gz", landing / "a é%@20230402000000_1.csv"
+    plain.write_bytes(gzip.compress(f"{HEADER}\n{csv_line(report(city='Old'))}".encode()))
+    put_csv(version, [report(city="New")])
+    with unreadable(plain):
+        LandingWatcher(spark, str(landing), out).refresh()
+        run_batch(spark, str(landing), out)
+    assert published_cities(spark, out) == ["New"]
+    version.unlink()
+    LandingWatcher(spark, str(landing), out).refresh()
+    assert published_cities(spark, out) == ["Old"]
+
+
+def test_files_that_spark_cannot_open_are_named_in_the_status(spark, landing, out):
+    def not_read():
+        paths = read_runs(spark, out).first().details["not_read"].split(", ")
+        return [path.rpartition("/landing/")[2] for path in paths]
+
+    put_csv(landing / "a.csv", [report()])
+    (landing / "_SUCCESS").touch()
+    LandingWatcher(spark, str(landing), out).refresh()
+    put_csv(landing / "_export.csv", [report(city="Ash")])
+    put_csv(landing / "deep/er/.b.csv", [report(city="Elm")])
+    LandingWatcher(spark, str(landing), out).refresh()
+    assert not_read() == ["_export.csv", "deep/er/.b.csv"]
+    run_batch(spark, str(landing), out)
+    assert not_read() == ["_export.csv", "deep/er/.b.csv"]
+
+
+def test_a_watcher_that_was_killed_during_its_first_write_starts_over(spark, landing, out):
+    Path(out, "watcher/notices/_temporary/0").mkdir(parents=True)
+    for city in ("Ash", "Elm"):
+        put_csv(landing / f"{city}.csv", [report(city=city)])
+        LandingWatcher(spark, str(landing), out).refresh()
+    assert published_cities(spark, out) == ["Ash", "Elm"] and statuses(spark, out) == [SUCCESS, SUCCESS]
 
-def test_an_append_that_fails_halfway_doubles_no_row(spark, landing, out, monkeypatch):
-    def fail(shared, output_dir):
-        raise OSError("disk full")
 
+def fail(*args):
+    raise OSError("disk full")
+
+
+@pytest.mark.parametrize("step", ["jobs.monthly_publish.write_summaries", "streaming.refresh.drain"])
+def test_a_refresh_that_fails_halfway_is_logged_and_doubles_no_row(spark, landing, out, monkeypatch, step):
     watcher = LandingWatcher(spark, str(landing), out)
     put_csv(landing / "a.csv", [report(city="Ash")])
     watcher.refresh()
     put_csv(landing / "b.csv", [report(city="Elm")])
-    with monkeypatch.context() as patch, pytest.raises(PySparkException):
-        patch.setattr("milepost.jobs.publish.write_summaries", fail)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr(f"milepost.{step}", fail)
         watcher.refresh()
     watcher.refresh()
     assert published_cities(spark, out) == ["Ash", "Elm"]
     assert statuses(spark, out) == [SUCCESS, FAILED, SUCCESS]
 
 
+def test_watching_outlasts_an_error_of_the_storage(spark, landing, out):
+    class Repairing(threading.Event):
+        def wait(self, seconds):
+            return Path(out).unlink() if Path(out).is_file() else self.set()
+
+    Path(out).touch()
+    put_csv(landing / "a.csv", [report(city="Ash")])
+    LandingWatcher(spark, str(landing), out).watch(stop=Repairing())
+    assert published_cities(spark, out) == ["Ash"]
+
+
+def test_a_model_is_retrained_only_when_its_examples_change(spark, landing, out, monkeypatch):
+    def decide():
+        find_model = partial(search, candidates={"tree": DecisionTreeClassifier()})
+        decision = RetrainingWatcher(spark, str(landing), out, find_model).decide()
+        return decision.action, decision.model_version, decision.accuracy
+
+    examples = different_reports(15, severity=1) + different_reports(10, severity=4, distance_mi=5.0)
+    put_csv(landing / "a.csv", [*examples, report(severity=4, distance_mi=6.0, start_time=NOON.replace(day=15))])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr("milepost.streaming.retraining.save_winner", fail)
+        decide()
+    assert decide() == ("trained", 1, 1.0) and decide() == ("kept", 1, 1.0)
+
+    put_csv(landing / "b.csv", [*examples, report(severity=None)])
+    assert decide() == ("kept", 1, 1.0)
+    (landing / "a.csv").unlink()
+    assert decide() == ("skipped", 1, None)
+
+    (model_dir,) = Path(out, "models").iterdir()
+    assert read_runs(spark, out).first().details["model_dir"] == str(model_dir)
+    assert winner_report(spark, str(model_dir)).count() == 33 and len(list(Path(out, "reports").iterdir())) == 5
+
+
 def test_the_watcher_repeats_a_refresh_that_failed(spark, landing, out, monkeypatch):
     stop = threading.Event()
 
-    def fail(master, output_dir):
+    def stop_and_fail(*args):
         stop.set()
-        raise OSError("disk full")
+        fail()
 
     put_csv(landing / "a.csv", [report(city="Ash")])
     with monkeypatch.context() as patch:
-        patch.setattr("milepost.streaming.refresh.write_datasets", fail)
+        patch.setattr("milepost.jobs.monthly_publish.MonthlyDatasets.replace", stop_and_fail)
         LandingWatcher(spark, str(landing), out).watch(poll_seconds=0, stop=stop)
     main(["watch", str(landing), out])
     assert published_cities(spark, out) == ["Ash"]

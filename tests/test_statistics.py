@@ -82,6 +82,16 @@ def test_a_surge_is_judged_against_the_same_weekday(spark):
     assert surges.collect() == [("AA", NOON.date() + timedelta(days=15), 20, 1.0)]
 
 
+def test_weeks_before_a_feed_ran_are_not_taken_for_quiet_ones(spark):
+    def daily(state, days):
+        moments = (NOON + timedelta(days=day, seconds=second) for day in days for second in range(12))
+        return [report(state=state, start_time=moment) for moment in moments]
+
+    stray = report(start_time=datetime(2001, 1, 1))
+    reports = [stray, *daily("AA", range(70)), *daily("late", range(40, 70)), *daily("paused", [*range(9), 40, 41])]
+    assert trends.daily_surges(master(spark, reports), weeks=2).isEmpty()
+
+
 def test_a_small_city_is_not_ranked_high_by_chance(spark):
     large = different_reports(60, severity=3) + different_reports(40) + different_reports(5, severity=7)
     shares = risk.severe_share_by_city(master(spark, [*large, report(city="Tiny", severity=4)]))
