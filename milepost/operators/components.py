@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +23,8 @@ def connected_components(edges: DataFrame, task_edges: int = 0) -> DataFrame:
     ``edges`` has the columns ``a`` and ``b`` of one orderable type. Direction and repeats do not
     matter; a node that is linked to no other is left out.
 
-    The last passes cost more to start than to run. If the nodes are integers, ``task_edges`` saves
-    them: once the graph has shrunk to that many edges, one task finishes it in about 100 bytes per edge.
+    The last passes cost more to start than to run, and ``task_edges`` saves them: once the graph has
+    shrunk to that many edges, one task finishes it in memory. Nodes must then be plain values or structs of them.
     """
     with scratch_space(edges.sparkSession) as scratch:
         merges: list[DataFrame] = []
@@ -62,14 +63,18 @@ def _finish_in_one_task(graph: DataFrame) -> DataFrame:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = pa.Table.from_batches(batches)
-        nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
-        roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+        named = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks])
+        fields, ends = named.flatten() if pa.types.is_struct(named.type) else [named], 0
+        for field in fields:
+            ranks = pc.rank(field, tiebreaker="dense").to_numpy().astype(np.int64)
+            _, firsts, ends = np.unique(ends * len(named) + ranks, return_index=True, return_inverse=True)
+        nodes, roots, ends = named.take(firsts), np.arange(len(firsts)), ends.reshape(2, -1)
         while (ends := ends[:, ends[0] != ends[1]]).size:
             np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
             while (roots[roots] != roots).any():
                 roots = roots[roots]
             ends = roots[ends]
-        yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+        yield pa.record_batch({"node": nodes, "component": nodes.take(roots)})
 
     return graph.coalesce(1).mapInArrow(label, graph.toDF("node", "component").schema)
 

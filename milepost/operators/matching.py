@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.geo import is_on_map
 from milepost.operators.components import connected_components
-from milepost.operators.proximity import CROWD_SIZE, ProximitySearch, Tolerance, seconds_apart
+from milepost.operators.proximity import CROWD_SIZE, TASK_EDGES, ProximitySearch, Tolerance, seconds_apart
 from milepost.operators.shapes import with_group_totals
 from milepost.sources.workspace import Scratch, checkpointed, scratch_space
 
@@ -43,7 +43,7 @@ def report_clusters(raw: DataFrame, tolerance: Tolerance = Tolerance(), crowd_si
         delegates = scratch.table(members.groupBy("sighting").agg(F.min("id").alias("delegate")))
         within = members.join(delegates, "sighting").select("id", "delegate")
         across = matches.join(delegates.toDF("one", "a"), "one").join(delegates.toDF("other", "b"), "other")
-        labels = connected_components(across.select("a", "b").union(within)).withColumnRenamed("node", "id")
+        labels = connected_components(across.select("a", "b").union(within), TASK_EDGES).toDF("id", "component")
     totals = F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size")
     return with_group_totals(labels, "component", *totals).drop("component")
 

@@ -21,6 +21,8 @@ from milepost.sources.workspace import Scratch
 
 # A box with more residents than this is a crowd.
 CROWD_SIZE = 32
+# A graph of matches is contracted in parallel until it has this many edges, which one task finishes in 100 MB.
+TASK_EDGES = 250_000
 
 _SPACE = ("x", "y", "z")
 _AXES = (*_SPACE, "t")
@@ -67,7 +69,7 @@ class ProximitySearch:
         early, is_complete = self._descend(sightings, links_suffice=True, halvings=_HALVINGS_TO_COMPACT)
         if is_complete:
             return early
-        components = connected_components(early.toDF("a", "b")).toDF("sighting", "component")
+        components = connected_components(early.toDF("a", "b"), TASK_EDGES).toDF("sighting", "component")
         labelled = self._scratch.table(sightings.join(components, "sighting", "left"))
         return self._descend(labelled, links_suffice=True)[0].union(components)
 
@@ -155,13 +157,17 @@ def _bounds(residents: DataFrame) -> DataFrame:
 
 
 def _tied_to_delegates(settled: DataFrame, residents: DataFrame, boxes: DataFrame) -> DataFrame:
-    """One link for each settled visitor and for each resident of its box.
+    """Links that connect each settled visitor, and each resident of its box, with the box's delegate.
 
-    They are all within reach of each other and have two sources or more, so their matches connect them all.
+    They are all within reach of each other and have two sources or more, so their matches connect them too. A
+    sighting is linked to just one of its boxes, and that box to its others, a link that most of the crowd shares.
     """
     hosts = residents.join(settled.select("box").distinct(), "box")
     together = settled.select("box", "sighting").union(hosts.select("box", "sighting"))
-    return together.join(boxes, "box").selectExpr("sighting AS one", "delegate AS other")
+    homes = together.groupBy("sighting").agg(F.min("box").alias("home"), F.collect_set("box").alias("boxes"))
+    bridges = homes.select("home", F.explode("boxes").alias("box")).distinct().join(boxes, "box")
+    tied = homes.select("home", "sighting").union(bridges.select("home", "delegate")).toDF("box", "one")
+    return tied.join(boxes, "box").selectExpr("one", "delegate AS other")
 
 
 def _halved(residents: DataFrame, boxes: DataFrame, depth: int) -> DataFrame:

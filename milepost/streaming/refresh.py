@@ -119,7 +119,7 @@ class LandingWatcher:
             self._take_in(added, polls[-1], scratch)
 
             records, periods = self._records.read().join(current, _VERSION, "semi"), None
-            if self._datasets_are_own():
+            if batch_id and self._datasets_are_own():
                 contents = self._spark.read.schema(_CONTENTS_SCHEMA).parquet(self._contents_dir)
                 periods = partitions_of(contents.join(added.union(earlier.subtract(current)), _VERSION, "semi"), PERIOD)
                 records = records.where(in_partitions(PERIOD, periods))
