@@ -108,8 +108,7 @@ def _suspect_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     shared = segments.groupBy("segment").count().where("count > 1")
     wanted = _numbers_by_document(segments.join(shared.hint("shuffle_hash"), "segment", "semi"))
     split = texts.join(wanted.hint("shuffle_hash"), "document").withColumn("lines", F.split("text", "\n"))
-    lines = split.selectExpr("document", "numbers", "posexplode_outer(lines) AS (number, part)")
-    picked = lines.where("array_contains(numbers, number)")
+    picked = split.selectExpr("document", "inline_outer(transform(numbers, n -> (n, lines[n]))) AS (number, part)")
     return picked.selectExpr("struct(document, number) AS place", "0L AS context", "part")
 
 
