@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm.binary_codes import MAX_KEY_BITS, HammingTables, unit_rows
 from milepost.llm.frames import TASK_EDGES, digest, stored, working_space
-from milepost.llm.workers import as_lists, supply_package
+from milepost.llm.workers import as_lists, prepare_workers
 from milepost.operators.components import connected_components
 from milepost.sources.workspace import Scratch
 
@@ -102,7 +102,7 @@ def _links(nodes: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
         for batch in batches:
             yield pa.record_batch(list(_compare_tiles(batch, search.threshold)), ["node", "root", "links"])
 
-    supply_package(spark)
+    prepare_workers(spark)
     coded = scratch.table(_with_keys(nodes.select("node", "family", "copies", "vector"), tables))
     return _tiles(coded, search.tile_vectors, scratch).mapInArrow(rerank, schema)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.llm.frames import carry, release
-from milepost.llm.workers import map_texts, readable, slices, supply_package
+from milepost.llm.workers import map_texts, prepare_workers, readable, slices
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
@@ -45,7 +45,7 @@ def learn_profiles(
                     grams, counts = gram_counts(" ".join(texts.to_pylist()))
                     yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
 
-    supply_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = docs.select(F.col(lang_column).cast("string").alias("lang"), readable(F.col(text_column)).alias("text"))
     counts = labelled.where("lang IS NOT NULL").mapInArrow(count_grams, "lang string, gram int, count bigint")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))

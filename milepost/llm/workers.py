@@ -18,13 +18,14 @@ from milepost.sources.workspace import new_folder
 
 # The working arrays take some tens of bytes per byte of text, so a batch is worked through in slices of this size.
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def map_texts(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
     """A column with one result per text. ``compute`` gets whole texts, a slice at a time, and null as empty."""
-    supply_package(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(result_type)
     def per_text(texts: pa.Array) -> pa.Array:
@@ -51,10 +52,21 @@ def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray | list[int]) -> pa
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
 
 
-def supply_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Get a session's Python workers ready for this subpackage.
+
+    Unless the session says how large an Arrow batch may be, it is set to a few slices. Spark's default suits short
+    rows; with whole documents it makes each worker hold some hundred megabytes more.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+    if spark.sparkContext not in _supplied:
+        _supply_package(spark)
+        _supplied.add(spark.sparkContext)
+
+
+def _supply_package(spark: SparkSession) -> None:
     """Let the executors import Milepost without having it installed, from an archive in the shared folder."""
-    if spark.sparkContext in _supplied:
-        return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _modules(resources.files("milepost"), "milepost"):
@@ -67,7 +79,6 @@ def supply_package(spark: SparkSession) -> None:
     finally:
         stream.close()
     spark.sparkContext.addPyFile(location)
-    _supplied.add(spark.sparkContext)
 
 
 def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, Traversable]]:
