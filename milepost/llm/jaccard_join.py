@@ -82,7 +82,8 @@ def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text_colum
         outlines = scratch.table(_outlines(texts, similarity))
         filled = outlines.where("size > 0")
         distinct = filled.groupBy("digest", "size").agg(F.min("document").alias("document"))
-        sets = scratch.table(_full_sets(_linkable(distinct, filled, similarity), texts, similarity))
+        linkable = scratch.table(_linkable(distinct, filled, similarity))
+        sets = scratch.table(_full_sets(linkable, texts, similarity))
 
         labelled = sets.join(_GroupedPrefixJoin(sets, similarity, scratch).components(), "node")
         labelled = scratch.table(labelled.select("digest", "document", "component"))

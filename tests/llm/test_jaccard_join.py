@@ -49,7 +49,7 @@ def drifting_copies(seed, count):
 
 @pytest.fixture
 def verified_pairs(monkeypatch):
-    """How many pairs each round of the join verifies."""
+    """How many pairs each pass of the join verifies."""
     counts, verify = [], jaccard_join._GroupedPrefixJoin._verified
 
     def counting(join, pairs):
