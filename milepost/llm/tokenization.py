@@ -1,16 +1,21 @@
-"""Turning documents into token ids, in pieces that fit a training sequence."""
+"""Turning documents into token ids, in pieces that fit a training sequence.
 
-import re
-import struct
-from collections.abc import Callable
-from functools import lru_cache, partial
-from string import punctuation
+A plain byte-level tokenizer splits a text into words before it merges anything, and nearly all its time goes into
+words that it has seen before. So texts are cut where it is certain to split, and each distinct segment is tokenized
+once. The ids are those of the whole text. Any other tokenizer is simply given whole texts.
+"""
+
+import json
+from functools import lru_cache
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from milepost.llm.workers import as_lists, map_texts
 
@@ -18,12 +23,15 @@ from milepost.llm.workers import as_lists, map_texts
 ID_TYPE = np.dtype("<u4")
 
 _PIECE_TYPE = pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()})
-_SINGLE_LINE_BREAK = re.compile(r"\n(?<=\S\n)(?=\S)")
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
-_LATIN_WORD = re.compile(f"[{_LATIN_LETTERS}]+")
-# A worker remembers the ids of so many words within and at the start of lines, which takes about 80 MB.
-_INNER_WORDS, _LEADING_WORDS, _LONGEST_WORD = 500_000, 100_000, 40
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+
+# The kinds of UTF-8 bytes, those from _LETTER on being certain to begin a character that is no white space.
+_OTHER, _SPACE, _NEWLINE, _LETTER, _MARK, _FOREIGN = range(6)
+_KIND_OF_BYTE = np.full(256, _OTHER, np.uint8)
+_KIND_OF_BYTE[list(b" \n")] = _SPACE, _NEWLINE
+_KIND_OF_BYTE[list(ascii_letters.encode())] = _LETTER
+_KIND_OF_BYTE[list((digits + punctuation).encode())] = _MARK
+_KIND_OF_BYTE[[*range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = _FOREIGN
 
 
 def tokenize_pieces(
@@ -45,9 +53,9 @@ def tokenize_pieces(
     end, width = _as_bytes([end_id]), ID_TYPE.itemsize
 
     def cut(texts: pa.Array) -> pa.Array:
-        encode, pieces, counts = _encoder(tokenizer_path), [], []
-        for text in texts.to_pylist():
-            ids = encode(text) + end
+        pieces, counts = [], []
+        for text_ids in _encoder(tokenizer_path).encode(texts).to_pylist():
+            ids = text_ids + end
             ends = range(len(ids) // width, 0, -max_tokens)[::-1]
             for piece, (start, stop) in enumerate(zip([0, *ends], ends)):
                 pieces.append((piece, start, stop - start, ids[start * width : stop * width]))
@@ -58,69 +66,92 @@ def tokenize_pieces(
     return docs.select(id_column, F.inline_outer(map_texts(docs.sparkSession, cut, result_type, F.col(text_column))))
 
 
+class _Encoder:
+    """A tokenizer, and if it is a plain byte-level one, a faster copy of its merges for words of Latin letters."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer, self._merges = tokenizer, None
+        if ranks := _plain_vocabulary(tokenizer):
+            self._merges = tiktoken.Encoding("words", pat_str=r"[^\n]+", mergeable_ranks=ranks, special_tokens={})
+            self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
+            self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text. One that holds the name of a special token is not cut."""
+        if self._merges is None:
+            return self._encode_whole(texts)
+        stays_whole = np.zeros(len(texts), bool)
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            stays_whole |= pc.match_substring(texts, token.content).to_numpy(zero_copy_only=False)
+        segments = _segments(texts, stays_whole)
+        distinct = segments.flatten().dictionary_encode()
+
+        is_word = pc.match_substring_regex(distinct.dictionary, _LATIN_WORD).to_numpy(zero_copy_only=False)
+        words, others = distinct.dictionary.filter(is_word), distinct.dictionary.filter(~is_word)
+        ids = pa.concat_arrays([self._encode_words(words), self._encode_whole(others)])
+        places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        return pc.binary_join(pa.ListArray.from_arrays(segments.offsets, ids.take(places).take(distinct.indices)), b"")
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([_as_bytes(each.ids) for each in encoded], pa.binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """All words go through the merges in one call, and the tokens' lengths tell where each word's ids end."""
+        ids = self._merges.encode_to_numpy(pc.binary_join(as_lists(words, [len(words)]), "\n")[0].as_py())
+        ends = np.cumsum(self._token_bytes[ids]).searchsorted(np.cumsum(pc.binary_length(words)), "right")
+        offsets = np.concatenate([[0], ends * ID_TYPE.itemsize]).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, (offsets, _as_bytes(ids)))])
+
+
+def _plain_vocabulary(tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """The bytes and id of each token, if the tokenizer is byte-level and merging by lowest id gives its results.
+
+    It does if the ids follow the order of the merges and every token is what its own bytes merge to.
+    """
+    settings = json.loads(tokenizer.to_str())
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    is_byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
+    if settings["normalizer"] or not is_byte_level or model["type"] != "BPE" or model["dropout"]:
+        return None
+    ids = {token: number for token, number in model["vocab"].items() if len(token) == 1}
+    merged = {"".join(pair): model["vocab"].get("".join(pair)) for pair in model["merges"]}
+    if any([each.id for each in tokenizer.model.tokenize(token)] != [number] for token, number in merged.items()):
+        return None
+    if len(ids) != 256 or len(merged) != len(model["merges"]) or list(merged.values()) != sorted(merged.values()):
+        return None
+    # A visible byte is spelled as itself, and the others in their order as the characters from U+0100 on.
+    hidden = [byte for byte in range(256) if chr(byte) not in ids]
+    spelling = dict(enumerate(hidden, start=256))
+    return {token.translate(spelling).encode("latin-1"): number for token, number in (ids | merged).items()}
+
+
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_path: str) -> Callable[[str], bytes]:
-    """A function from a text to its ids, which remembers the ids of words where that cannot change the result.
+def _encoder(tokenizer_path: str) -> _Encoder:
+    return _Encoder(Tokenizer.from_file(tokenizer_path))
 
-    A plain byte-level tokenizer starts afresh at the space before a word, around a single line break and after a run
-    of letters. Any other tokenizer is given whole texts.
-    """
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if not _is_plain_byte_level(tokenizer):
-        return partial(_encode_whole, tokenizer)
-    leading = _WordIds(tokenizer, "", _LEADING_WORDS)
-    inner = _WordIds(tokenizer, " ", _INNER_WORDS, marks=leading)
-
-    def encode_line(line: str) -> bytes:
-        first, *others = _SPACE_BEFORE_WORD.split(line)
-        return leading[first] + b"".join(map(inner.__getitem__, others))
-
-    return lambda text: leading["\n"].join(map(encode_line, _SINGLE_LINE_BREAK.split(text)))
-
-
-class _WordIds(dict[str, bytes]):
-    """The ids of ``space`` and a word. The first ``limit`` words, the common ones among them, are remembered."""
-
-    def __init__(self, tokenizer: Tokenizer, space: str, limit: int, marks: "_WordIds | None" = None) -> None:
-        self._tokenizer, self._space, self._limit = tokenizer, space, limit
-        self._marks, self._merge = self if marks is None else marks, tokenizer.model.tokenize
-        spell = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._spelling = {ord(character): spell(character)[0][0] for character in f" {_LATIN_LETTERS}"}
-
-    def __missing__(self, word: str) -> bytes:
-        letters = word.rstrip(punctuation)
-        if not _LATIN_WORD.fullmatch(letters):
-            ids = _encode_whole(self._tokenizer, self._space + word)
-        elif letters == word:
-            # There is nothing to split, and the model alone is four times as fast as the whole tokenizer.
-            ids = _as_bytes([token.id for token in self._merge((self._space + word).translate(self._spelling))])
-        else:
-            ids = self[letters] + self._marks[word[len(letters) :]]
-        if len(self) < self._limit and len(word) <= _LONGEST_WORD:
-            self[word] = ids
-        return ids
-
-
-def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    def stays_in_its_word(token: AddedToken) -> bool:
-        looks_around = token.lstrip or token.rstrip or token.single_word
-        return token.content[0] in punctuation and token.content.split() == [token.content] and not looks_around
-
-    splitter = tokenizer.pre_tokenizer
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and all(map(stays_in_its_word, tokenizer.get_added_tokens_decoder().values()))
-    )
-
-
-def _encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
-    return _as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
-
-
-def _as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+
+def _segments(texts: pa.Array, stays_whole: np.ndarray) -> pa.ListArray:
+    """Each text cut before the blank that precedes a word, after a line break, and between a letter and a mark."""
+    sizes = pc.binary_length(texts).to_numpy()
+    edges = np.concatenate([[0], np.cumsum(sizes)])
+    content = pc.binary_join(as_lists(texts.cast(pa.binary()), [len(texts)]), b"")[0].as_buffer()
+    kinds = np.pad(_KIND_OF_BYTE[np.frombuffer(content, np.uint8)], 1)
+    previous, own, following = kinds[:-2], kinds[1:-1], kinds[2:]
+
+    is_start = ((own == _SPACE) | (own == _NEWLINE)) & (following >= _LETTER)
+    is_start |= ((previous == _NEWLINE) & (own >= _LETTER)) | ((previous == _LETTER) & (own == _MARK))
+    is_start &= np.repeat(~stays_whole, sizes)
+    # What follows the last byte of a text belongs to the next one.
+    is_start[edges[1:][sizes > 0] - 1] = False
+    is_start[edges[:-1][sizes > 0]] = True
+
+    starts = np.append(np.flatnonzero(is_start), len(own)).astype(np.int32)
+    segments = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content)
+    return as_lists(segments, np.diff(starts.searchsorted(edges)))
+
+
+def _as_bytes(ids: list[int] | np.ndarray) -> bytes:
+    return np.asarray(ids, ID_TYPE).tobytes()
