@@ -61,13 +61,15 @@ class RunningTotals:
     """Sums of ``weight`` along each ``group`` in the order of ``draw``, a 64-bit hash, with no group in one task.
 
     The hash's leading bits cut a group into stretches. Only the stretches' totals are accumulated per group, and rows
-    are ordered within their stretch, so the sums do not depend on the number of stretches. The rows are read twice.
+    are ordered within their stretch, so the sums do not depend on the number of stretches. The rows are read twice,
+    or three times if that costs less than storing the totals.
     """
 
-    def __init__(self, rows: DataFrame) -> None:
+    def __init__(self, rows: DataFrame, is_cheap_to_read: bool = False) -> None:
         bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
         self._rows = rows.withColumn("stretch", F.struct("group", F.shiftright("draw", 64 - bits).alias("number")))
-        self._totals = stored(self._rows.groupBy("stretch").agg(F.sum("weight").alias("total")), "totals")
+        totals = self._rows.groupBy("stretch").agg(F.sum("weight").alias("total"))
+        self._totals = totals if is_cheap_to_read else stored(totals, "totals")
 
     def per_group(self) -> DataFrame:
         """Each ``group`` with its ``total``; null is a group too."""

@@ -66,7 +66,8 @@ def pack(
     """
     spark, key = pieces.sparkSession, F.struct(*key_columns)
     rows = stored(carry(pieces, key=key, group=F.col("length").cast("bigint")), "pieces")
-    ranking = RunningTotals(rows.withColumns({"draw": F.xxhash64(F.lit(seed), "key"), "weight": F.lit(1)}))
+    drawn = rows.withColumns({"draw": F.xxhash64(F.lit(seed), "key"), "weight": F.lit(1)})
+    ranking = RunningTotals(drawn, is_cheap_to_read=True)
     histogram = dict(ranking.per_group().limit(capacity + 1).collect())
     if not all(length in range(1, capacity + 1) for length in histogram):
         raise ValueError(f"every length must be from 1 to {capacity}")
