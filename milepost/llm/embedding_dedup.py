@@ -2,16 +2,18 @@
 
 Equal vectors are collapsed first, and only keys are shuffled to find the buckets that hold more than one. A bucket is
 compared in tiles of bounded size, so a crowd spreads over many tasks. A tile returns a count per vector and enough
-links to connect it, never its pairs.
+links to connect it, never its pairs. Vectors within half the threshold's angle of one pivot form a *ball*: all of them
+link with each other, so a tight crowd is counted without comparing its members at all.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.binary_codes import MAX_KEY_BITS, HammingTables, unit_rows
@@ -23,6 +25,8 @@ from milepost.sources.workspace import Scratch
 # Keys have this many bits more than it takes to number the largest label's vectors, so most buckets hold just one.
 _SPARE_KEY_BITS = 3
 _ROWS_PER_ENCODING = 1_024
+# Balls are looked for in buckets with more vectors than this.
+_CROWD_VECTORS = 32
 
 
 @dataclass(frozen=True)
@@ -104,7 +108,16 @@ def _links(nodes: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
 
     prepare_workers(spark)
     coded = scratch.table(_with_keys(nodes.select("node", "family", "copies", "vector"), tables))
-    return _tiles(coded, search.tile_vectors, scratch).mapInArrow(rerank, schema)
+    entries = coded.select("node", "family", F.posexplode("keys").alias("table", "key"))
+    entries = entries.select("node", "table", F.xxhash64("family", "table", "key").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
+    shared = scratch.table(entries.join(scratch.table(buckets.where("size > 1")), "bucket"))
+
+    balls = scratch.table(_balls(shared, nodes, search.threshold))
+    totals = scratch.table(balls.groupBy("ball").agg(F.sum("copies").alias("total")))
+    within_balls = balls.join(totals, "ball").selectExpr("node", "ball AS root", "total - copies AS links")
+    seated = scratch.table(shared.join(balls, "node", "left").select(*entries.columns, "ball"))
+    return within_balls.union(_tiles(seated, coded, search.tile_vectors, scratch).mapInArrow(rerank, schema))
 
 
 def _with_keys(nodes: DataFrame, tables: HammingTables) -> DataFrame:
@@ -120,41 +133,74 @@ def _with_keys(nodes: DataFrame, tables: HammingTables) -> DataFrame:
     return nodes.mapInArrow(encode, nodes.withColumn("keys", F.lit(None).cast("array<int>")).schema)
 
 
-def _tiles(coded: DataFrame, tile_vectors: int, scratch: Scratch) -> DataFrame:
-    """The ``members`` of each pair of lots of a shared bucket, marked by whether they are in the ``upper`` lot."""
-    entries = coded.select("node", "family", F.posexplode("keys").alias("table", "key"))
-    bucket = ["family", "table", "key"]
-    shared = scratch.table(entries.groupBy(*bucket).count().where("count > 1"))
+def _balls(shared: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Each ``node`` that is close enough to the first node of its crowded buckets, with that pivot as its ``ball``.
+
+    Nearly all members of a tight crowd meet its first node in some table, so they agree on the pivot.
+    """
+
+    def dot(one: str, other: str) -> Column:
+        return F.expr(f"aggregate(zip_with({one}, {other}, (x, y) -> double(x) * y), 0D, (sum, term) -> sum + term)")
+
+    choices = shared.where(F.col("size") > _CROWD_VECTORS).groupBy("node").agg(F.min("pivot").alias("ball"))
+    # Vectors whose squares would overflow or lose digits are left to the tiles, which scale them first.
+    measured = nodes.withColumn("norm", F.sqrt(dot("vector", "vector"))).where(F.col("norm").between(1e-100, 1e100))
+    pivots = measured.selectExpr("node AS ball", "family", "vector AS pivot", "norm AS pivot_norm")
+    least_dot = (math.cos(math.acos(threshold) / 2) + 1e-9) * F.col("norm") * F.col("pivot_norm")
+    members = choices.join(measured, "node").join(pivots, ["ball", "family"]).where(dot("vector", "pivot") >= least_dot)
+    return members.select("node", "ball", "copies")
+
+
+def _tiles(seated: DataFrame, coded: DataFrame, tile_vectors: int, scratch: Scratch) -> DataFrame:
+    """The ``members`` of pairs of lots of a bucket, marked by whether they are in the ``upper`` lot.
+
+    The bucket's largest ball gets lots of its own, after those of the other vectors, and these never meet each other.
+    """
+    splits = (
+        seated.groupBy("bucket", "ball")
+        .count()
+        .groupBy("bucket")
+        .agg(F.expr("max(struct(if(ball IS NULL, 0, count) AS size, ball)) AS largest"), F.sum("count").alias("size"))
+        .selectExpr(
+            "bucket",
+            "largest.ball AS largest_ball",
+            f"ceil((size - largest.size) / {tile_vectors}) AS outer_lots",
+            f"ceil(largest.size / {tile_vectors}) AS inner_lots",
+        )
+    )
     placed = (
-        entries.join(shared, bucket)
-        .join(coded.drop("family"), "node")
-        .selectExpr("*", f"ceil(count / {tile_vectors}) AS lots", "pmod(xxhash64(node), lots) AS lot")
-        .selectExpr("*", "explode(sequence(0, lots - 1)) AS partner")
+        seated.join(scratch.table(splits.where("outer_lots > 0")), "bucket")
+        .join(coded, "node")
+        .selectExpr("*", "(ball = largest_ball) IS TRUE AS inside", "xxhash64(node) AS draw")
+        .selectExpr("*", "if(inside, outer_lots + pmod(draw, inner_lots), pmod(draw, outer_lots)) AS lot")
+        .selectExpr("*", "explode(sequence(0, outer_lots + if(inside, 0, inner_lots) - 1)) AS partner")
     )
-    members = F.expr("collect_list(struct(node, copies, vector, keys, lot > partner AS upper)) AS members")
-    tile = [*bucket, F.least("lot", "partner").alias("low"), F.greatest("lot", "partner").alias("high")]
-    return placed.groupBy(*tile).agg(members).selectExpr("table", "low = high AS one_lot", "members")
+    # A vector in no ball gets a negative number of its own.
+    member = "node, copies, vector, coalesce(ball, ~node) ball, slice(keys, 1, table) keys, lot > partner upper"
+    lots = F.least("lot", "partner").alias("low"), F.greatest("lot", "partner").alias("high")
+    tiles = placed.groupBy("bucket", "family", "table", *lots).agg(F.expr(f"collect_list(struct({member})) AS members"))
+    return tiles.selectExpr("low = high AS one_lot", "members")
 
 
 def _compare_tiles(tiles: pa.RecordBatch, threshold: float) -> np.ndarray:
     """Three rows: the linked nodes of the tiles, their roots and the copies they link with.
 
-    A pair is counted only in the first table in which it meets, which its keys show, so the counts can be summed.
+    A pair that shares a ball, or the key of an earlier table, is counted there, so the counts can be summed.
     """
     members = tiles["members"].flatten()
-    nodes, copies, upper = (members.field(name).to_numpy(False) for name in ("node", "copies", "upper"))
-    vectors, keys = members.field("vector"), _matrix(members.field("keys"))
+    nodes, copies, balls, upper = (members.field(name).to_numpy(False) for name in ("node", "copies", "ball", "upper"))
+    vectors, keys = members.field("vector"), members.field("keys")
     ends = np.cumsum(pc.list_value_length(tiles["members"]).to_numpy()).tolist()
 
     found = [np.zeros((3, 0), np.int64)]
-    for table, one_lot, start, end in zip(tiles["table"].to_pylist(), tiles["one_lot"].to_pylist(), [0, *ends], ends):
+    for one_lot, start, end in zip(tiles["one_lot"].to_pylist(), [0, *ends], ends):
         units, side = unit_rows(_matrix(vectors[start:end])), upper[start:end]
         linked = np.triu(units @ units.T >= threshold, 1)
         if not linked.any():
             continue
         linked &= one_lot | (side[:, None] != side)
-        for earlier in keys[start:end, :table].T.copy():
-            linked &= earlier[:, None] != earlier
+        for counted_by in [balls[start:end], *_matrix(keys[start:end]).T.copy()]:
+            linked &= counted_by[:, None] != counted_by
         linked |= linked.T
         rows = np.stack([nodes[start:end], nodes[start:end][_roots(linked)], linked @ copies[start:end]])
         found.append(rows[:, rows[2] > 0])

@@ -60,13 +60,23 @@ def test_pairs_right_at_the_threshold_are_found_and_none_below_it(spark, dimensi
 def test_a_crowd_is_tiled_and_each_link_counted_once(spark):
     chance = np.random.default_rng(3)
     centres = unit_rows(chance.normal(size=(100, 32)))
-    crowd = turned(np.repeat(centres[:1], 300, axis=0), 0.995, chance)
+    tight_and_loose = np.repeat([[0.9995], [0.98]], 150, axis=0)
+    crowd = turned(np.repeat(centres[:1], 300, axis=0), tight_and_loose, chance)
     arc = np.zeros((8, 32))
     arc[:, 0], arc[:, 1] = np.cos(np.arange(8) * 0.2), np.sin(np.arange(8) * 0.2)
     vectors = np.vstack([arc, centres, crowd, crowd[:40], 3 * crowd[:5]])
     labels = (np.arange(len(vectors)) % 10 == 9).astype(int)
+    expected = duplicates_by_hand(vectors, labels)
     with settings(spark, MANY_PARTITIONS):
-        assert duplicates(spark, vectors, labels, Search(tile_vectors=40)) == duplicates_by_hand(vectors, labels)
+        assert duplicates(spark, vectors, labels, Search(recall=1, tile_vectors=40)) == expected
+
+
+def test_a_tight_crowd_is_counted_without_comparing_its_members(spark):
+    # Comparing these in every table that they share would take some ten billion products of vectors.
+    crowd = spark.range(30_000).selectExpr(
+        "id AS vec_id", "transform(sequence(1, 16), axis -> 1 + xxhash64(id, axis) % 1000 / 2e4) AS embedding"
+    )
+    assert embedding_duplicates(crowd).groupBy("n_links", "component_id").count().collect() == [(29_999, 0, 30_000)]
 
 
 def test_odd_vectors_labels_and_ids(spark):
