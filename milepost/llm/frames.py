@@ -10,6 +10,8 @@ from milepost.sources.workspace import Scratch, new_folder, scratch_space
 
 # A graph of duplicates is contracted in parallel until it has this many edges, which one task finishes in 100 MB.
 TASK_EDGES = 1_000_000
+# Rows that a running total cannot tell apart are dealt out to tasks in lots of this many.
+TIED_ROWS = 50_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -61,25 +63,54 @@ class RunningTotals:
     """Sums of ``weight`` along each ``group`` in the order of ``draw``, a 64-bit hash, with no group in one task.
 
     The hash's leading bits cut a group into stretches. Only the stretches' totals are accumulated per group, and rows
-    are ordered within their stretch, so the sums do not depend on the number of stretches. The rows are read twice,
-    or three times if that costs less than storing the totals.
+    are ordered within their stretch, so the sums do not depend on the number of stretches. A stretch that equal draws
+    make far larger than its share is cut further. Without such a crowd the rows are read twice, or more often if that
+    costs less than storing the totals.
     """
 
     def __init__(self, rows: DataFrame, is_cheap_to_read: bool = False) -> None:
         bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
         self._rows = rows.withColumn("stretch", F.struct("group", F.shiftright("draw", 64 - bits).alias("number")))
-        totals = self._rows.groupBy("stretch").agg(F.sum("weight").alias("total"))
+        totals = _stretch_totals(self._rows)
         self._totals = totals if is_cheap_to_read else stored(totals, "totals")
 
+        share = F.sum("size").over(Window.partitionBy("stretch.group")) / 2**bits
+        overfull = self._totals.withColumn("share", share).where(f"size > 2 * share + {TIED_ROWS}")
+        if not overfull.isEmpty():
+            self._rows = _split_crowds(self._rows)
+            self._totals = stored(_stretch_totals(self._rows), "totals")
+
     def per_group(self) -> DataFrame:
         """Each ``group`` with its ``total``; null is a group too."""
         return self._totals.groupBy(F.col("stretch.group").alias("group")).agg(F.sum("total").alias("total"))
 
     def per_row(self, *tie_breakers: str) -> DataFrame:
         """The rows with ``before``, the weight of those ahead of them in their group."""
-        in_group = Window.partitionBy("stretch.group").orderBy("stretch.number")
+        in_group = Window.partitionBy("stretch.group").orderBy("stretch")
         starts = self._totals.select("stretch", (F.sum("total").over(in_group) - F.col("total")).alias("before"))
         in_stretch = Window.partitionBy("stretch").orderBy("draw", *tie_breakers)
         so_far = F.sum("weight").over(in_stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         summed = self._rows.join(starts, "stretch").withColumn("before", F.col("before") + so_far - F.col("weight"))
         return summed.drop("stretch")
+
+
+def _stretch_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("stretch").agg(F.sum("weight").alias("total"), F.count("*").alias("size"))
+
+
+def _split_crowds(rows: DataFrame) -> DataFrame:
+    """Cut the stretches at each crowd of equal draws, and the crowd into lots, keeping the order of the draws.
+
+    Only its position can put a tied row in a lot, so those rows are stored: every later read then finds the same lots.
+    """
+    ties = rows.groupBy("stretch", "draw").count().where(F.col("count") > TIED_ROWS)
+    crowds = stored(ties.groupBy("stretch").agg(F.collect_list("draw").alias("crowds")), "crowds")
+    marked, is_tied = rows.join(crowds, "stretch", "left"), F.expr("array_contains(crowds, draw) IS TRUE")
+    crowds_ahead = F.expr("coalesce(array_size(filter(crowds, crowd -> crowd < draw)), 0)")
+
+    def in_lots(some: DataFrame, lot: str) -> DataFrame:
+        finer = F.col("stretch").withField("crowds_ahead", crowds_ahead).withField("lot", F.expr(lot))
+        return some.withColumn("stretch", finer).drop("crowds")
+
+    tied = stored(in_lots(marked.where(is_tied), f"monotonically_increasing_id() div {TIED_ROWS}"), "tied-rows")
+    return in_lots(marked.where(~is_tied), "-1L").unionByName(tied)
