@@ -70,9 +70,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each class of ``jaccard_components`` the one row with the smallest id, even if that row is repeated."""
     firsts = _classes(docs, similarity, id_column, text_column).where("document = first")
-    rows = carry(docs, document=document_key(id_column, text_column)).join(firsts, "document", "semi")
+    rows = carry(docs, document=document_key(id_column, text_column))
+    # Repeats go ahead of the join, where each task drops its own before the shuffle that both steps share.
     copy = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-    return release(rows.withColumn("copy", copy).where("copy = 1"), {})
+    return release(rows.withColumn("copy", copy).where("copy = 1").join(firsts, "document", "semi"), {})
 
 
 def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from milepost.llm import jaccard_join, queries
+from milepost.llm.frames import stored
 from milepost.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components
 from tests.builders import settings
 from tests.comparison import assert_same_rows
@@ -113,3 +114,11 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
 
 def test_an_empty_table(spark):
     assert jaccard_components(frame(spark, [])).isEmpty()
+
+
+def test_repeats_of_a_row_go_before_its_text_is_shuffled(spark):
+    docs = stored(frame(spark, [(1, "one and the same row")] * 50, "doc_id bigint, text string"), "repeats")
+    kept = drop_near_duplicates(docs)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Join") < plan.index("Exchange hashpartitioning") < plan.index("row_number(), 1, Partial")
+    assert kept.collect() == [(1, "one and the same row")]
