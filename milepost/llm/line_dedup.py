@@ -45,7 +45,7 @@ def dedup_lines(
     texts = rows.select("document", text.alias("text"))
     with working_space(docs.sparkSession) as scratch:
         firsts = scratch.table(_first_copies(texts, max_edits, min_chars))
-        parts = scratch.table(_suspect_lines(texts, firsts))
+        parts = scratch.table(_suspect_lines(texts, firsts, scratch))
         if max_edits == 1:
             parts = _shared_stretches(parts, scratch)
         staying = firsts.join(_later_neighbours(parts, max_edits), "place", "anti")
@@ -102,14 +102,26 @@ def _segments(max_edits: int) -> Column:
     return F.array_distinct(F.array(*map(F.expr, hashes)))
 
 
-def _suspect_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The distinct lines that share a segment with another, each as one ``part`` without any ``context``."""
+def _sharing(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """The rows whose key another row has too.
+
+    The shared keys are stored, because adaptive execution splits a frequent key only in a join that has no aggregate
+    directly below it.
+    """
+    shared = scratch.table(rows.groupBy(key).count().where("count > 1").select(key))
+    return rows.join(shared.hint("shuffle_hash"), key, "semi")
+
+
+def _suspect_lines(texts: DataFrame, firsts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The distinct lines that share a segment with another, each as one ``part`` without any ``context``.
+
+    A repeated row gives its lines once. Otherwise they would share every stretch and variant with themselves.
+    """
     segments = firsts.select("place", F.explode("segments").alias("segment"))
-    shared = segments.groupBy("segment").count().where("count > 1")
-    wanted = _numbers_by_document(segments.join(shared.hint("shuffle_hash"), "segment", "semi"))
+    wanted = scratch.table(_numbers_by_document(_sharing(segments, "segment", scratch)))
     split = texts.join(wanted.hint("shuffle_hash"), "document").withColumn("lines", F.split("text", "\n"))
     picked = split.selectExpr("document", "inline_outer(transform(numbers, n -> (n, lines[n]))) AS (number, part)")
-    return picked.selectExpr("struct(document, number) AS place", "0L AS context", "part")
+    return picked.selectExpr("struct(document, number) AS place", "0L AS context", "part").distinct()
 
 
 def _shared_stretches(lines: DataFrame, scratch: Scratch) -> DataFrame:
@@ -130,8 +142,7 @@ def _shared_stretches(lines: DataFrame, scratch: Scratch) -> DataFrame:
             "substring(part, start + 1, width + deleted) AS part",
         )
     )
-    shared = stretches.groupBy("context").count().where("count > 1")
-    return scratch.table(stretches.join(shared, "context", "semi"))
+    return scratch.table(_sharing(stretches, "context", scratch))
 
 
 def _variants(parts: DataFrame, max_edits: int) -> DataFrame:

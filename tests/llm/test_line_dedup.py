@@ -5,11 +5,18 @@ import random
 import pytest
 
 from milepost.llm.line_dedup import dedup_lines
+from milepost.sources.workspace import Scratch
 from tests.builders import settings
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import MANY_PARTITIONS, frame, has_clashing_columns, prose, with_clashing_columns
+from tests.llm.corpora import MANY_PARTITIONS, frame, has_clashing_columns, physical_plan, prose, with_clashing_columns
 
 LINE = "Subscribe to our newsletter"
+# A few kilobytes count as a skewed partition.
+EAGER_SPLITTING = MANY_PARTITIONS | {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+}
 
 
 def is_within(one, other, edits):
@@ -97,6 +104,23 @@ def test_a_crowd_of_neighbours_is_not_paired_up(spark):
     assert dedup_lines(frame(spark, docs)).where("n_removed = 0").select("doc_id").collect() == [(0,)]
 
 
+def test_a_template_is_split_over_tasks_and_a_repeated_row_is_compared_once(spark, monkeypatch):
+    steps, store = {}, Scratch.table
+
+    def watched(scratch, rows):
+        steps.setdefault(rows.columns[-1], (len(rows.collect()), physical_plan(rows)))
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "table", watched)
+    templated = f"concat('{LINE} and to all our other offers, dear ', md5(string(id)))"
+    text = f"CASE WHEN id % 3 = 0 THEN '{LINE}' WHEN id = 1 THEN '{LINE}!' ELSE {templated} END AS text"
+    with settings(spark, EAGER_SPLITTING):
+        cut = dedup_lines(spark.range(0, 3_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", text))
+        assert cut.where("n_removed > 0").select("doc_id").collect() == [(1,)]
+    (_, search_plan), (suspect_lines, _) = steps["numbers"], steps["part"]
+    assert "skew=true" in search_plan and suspect_lines == 2_001
+
+
 def test_clashing_columns_and_an_empty_table(spark):
     docs = with_clashing_columns(frame(spark, [(1, f"{LINE}\n{LINE}s")]), "n_removed")
     (row,) = dedup_lines(docs).collect()
