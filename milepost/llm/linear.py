@@ -101,7 +101,9 @@ def labelled_sample(
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     values = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(float("nan"))) for name in targets))
     given = labels.select(F.col(id_column).alias("id"), values.alias("targets")).where("NOT isnan(array_min(targets))")
-    drawn = given.join(texts, "id", "semi").distinct().withColumn("draw", F.xxhash64(F.lit(sampling.seed), "id"))
+    # Each task drops its repeats of an id on both sides, so a frequent id does not crowd the join.
+    named = given.distinct().join(texts.select("id").distinct(), "id")
+    drawn = named.withColumn("draw", F.xxhash64(F.lit(sampling.seed), "id"))
     chosen = drawn.orderBy("draw", "targets").limit(sampling.max_documents)
 
     counts = map_texts(spark, _counts_as_lists, "struct<columns array<int>, values array<float>>", F.col("text"))
