@@ -35,7 +35,8 @@ def learn_profiles(
     """Each ``lang`` with the hash of its commonest ``gram``s and their ``rank`` from 0: a table that can be saved.
 
     All rows with a language are counted, whole and as often as they occur. Equally frequent n-grams rank by hash.
-    Counts are added up inside each task and shuffled by n-gram, so a dominant language spreads like any other.
+    Counts are added up inside each task and shuffled by n-gram, so a dominant language spreads like any other. Its
+    n-grams are ranked in lots, and only the leaders of each lot meet in one task.
     """
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,8 +50,11 @@ def learn_profiles(
     labelled = docs.select(F.col(lang_column).cast("string").alias("lang"), readable(F.col(text_column)).alias("text"))
     counts = labelled.where("lang IS NOT NULL").mapInArrow(count_grams, "lang string, gram int, count bigint")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
-    leading = totals.withColumn("place", place).where(F.col("place") <= profile_size)
+    lots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    leading = totals.withColumn("lot", F.pmod(F.hash("lang", "gram"), F.lit(lots)))
+    for group in (["lang", "lot"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("count"), "gram"))
+        leading = leading.withColumn("place", place).where(F.col("place") <= profile_size)
     return leading.selectExpr("lang", "gram", "place - 1 AS rank")
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from milepost.llm import queries
 from milepost.llm.language import gram_counts, identify_language, learn_profiles
+from tests.builders import settings
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import frame, has_clashing_columns, prose, with_clashing_columns
+from tests.llm.corpora import MANY_PARTITIONS, frame, has_clashing_columns, prose, with_clashing_columns
 
 LABELLED = "text string, lang string"
 # The syllables of three made-up languages.
@@ -41,6 +42,14 @@ def test_a_profile_ranks_the_counts_of_all_its_texts(profiles):
     assert {row.lang for row in profiles.collect()} == set(SYLLABLES)
 
 
+def test_a_long_profile_is_the_same_however_many_lots_rank_it(spark):
+    text = prose(0, 20_000, " ".join(SYLLABLES.values()))
+    with settings(spark, MANY_PARTITIONS):
+        learnt = learn_profiles(frame(spark, [(text, "mixed")], LABELLED), 1_200).orderBy("rank").collect()
+    assert [(row.rank, row.gram) for row in learnt] == list(enumerate(ranked_by_hand(text, 1_200)))
+    assert len(learnt) == 1_200
+
+
 def test_the_score_follows_from_the_out_of_place_distance(spark, profiles):
     ranks = {(row.lang, row.gram): row.rank for row in profiles.collect()}
     texts = [prose(size, size, syllables) for syllables in SYLLABLES.values() for size in (1, 5, 300)] + ["xyz"]
