@@ -4,6 +4,10 @@ All documents keep the same shingles or drop the same shingles, so a sketch is a
 text. Unlike a sketch of fixed size it can tell that a page is contained in a book, and the sketch of a union is the
 union of the sketches (Irber et al., "Lightweight compositional analysis of metagenomes with FracMinHash", 2022).
 Sketches are comparable only if they were made with the same fraction and shingle width.
+
+A text of a few words may have no hash below the fraction. All such texts would look the same, so each keeps its least
+hash as a *witness*, shifted below zero to tell it from the sample. Two texts have the same least hash with a chance
+equal to their Jaccard similarity, so the estimate of that stays unbiased at any length.
 """
 
 import numpy as np
@@ -27,22 +31,28 @@ def with_sketch(
     """Add the ascending hashes that each whole text retains. Nothing is shuffled.
 
     Only the text matters, so repeated rows and equal texts get equal sketches. A null or blank text has an empty
-    sketch, and so may one with fewer than about ``1 / fraction`` words. A long text's sketch is never cut.
+    sketch. One with fewer than about ``1 / fraction`` shingles may have only a witness, and a long one is never cut.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be above 0 and at most 1")
 
     def sketches(texts: pa.Array) -> pa.Array:
-        retained = [lowest_share(shingles, fraction) for shingles in shingle_sets(texts, shingle_words)]
+        retained = [_retained(shingles, fraction) for shingles in shingle_sets(texts, shingle_words)]
         return as_lists(np.concatenate(retained), [len(hashes) for hashes in retained])
 
     return docs.withColumn(sketch_column, map_texts(docs.sparkSession, sketches, "array<bigint>", F.col(text_column)))
 
 
+def _retained(shingles: np.ndarray, fraction: float) -> np.ndarray:
+    sample = lowest_share(shingles, fraction)
+    return sample if len(sample) else shingles[:1] + np.iinfo(np.int64).min
+
+
 def containment(part: Column, whole: Column) -> Column:
     """The estimated share of one text's shingles that another has too.
 
-    An empty sketch gives no evidence: it counts as contained in an empty one and in no other.
+    An empty sketch gives no evidence: it counts as contained in an empty one and in no other. A witness is found only
+    as the witness of another short text, so looking for short texts in long ones takes a larger fraction.
     """
     shared = F.array_size(F.array_intersect(part, whole))
     return F.coalesce(F.try_divide(shared, F.array_size(part)), (F.array_size(whole) == 0).cast("double"))
@@ -55,8 +65,9 @@ def resemblance(left: Column, right: Column) -> Column:
 
 
 def merge(left: Column, right: Column) -> Column:
-    """The sketch of the shingles of two texts together."""
-    return F.sort_array(F.array_union(left, right))
+    """The sketch of the shingles of two texts together, which has the lesser witness only if it has no sample."""
+    both = F.sort_array(F.array_union(left, right))
+    return F.when(F.array_max(both) >= 0, F.filter(both, lambda each: each >= 0)).otherwise(F.slice(both, 1, 1))
 
 
 def as_text(sketch: Column) -> Column:
@@ -65,7 +76,10 @@ def as_text(sketch: Column) -> Column:
 
 
 def merge_groups(sketched: DataFrame, group_column: str, sketch_column: str = "sketch") -> DataFrame:
-    """The merged sketch of each ``group`` of documents, as one row per ``hash`` since it grows with the group."""
+    """The merged sketch of each ``group`` of documents, as one row per ``hash`` since it grows with the group.
+
+    Witnesses stay in it, so a copy of one of the group's short documents is found.
+    """
     return sketched.select(F.col(group_column).alias("group"), F.explode(sketch_column).alias("hash")).distinct()
 
 

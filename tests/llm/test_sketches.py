@@ -51,6 +51,22 @@ def test_empty_sketches_resemble_only_each_other(spark):
     assert found == [(1, 1, True), (0, 0, False), (0, 0, False), (1, 1, True)]
 
 
+def test_short_texts_resemble_their_copies_and_not_each_other(spark):
+    pairs = [(f"note {number}", other) for number in range(100) for other in (f"Note  {number}", f"memo {number}", "")]
+    found = sketched_pairs(spark, pairs).select(resemblance(F.col("a"), F.col("b"))).collect()
+    assert [likeness for (likeness,) in found] == [1, 0, 0] * 100
+
+
+def test_short_sketches_are_unbiased_and_merge_exactly(spark):
+    # Each text has four shingles, and two of the six in a pair are shared.
+    wholes = [[f"w{number}-{place}" for place in range(10)] for number in range(2_000)]
+    pairs = sketched_pairs(spark, [(" ".join(words[:8]), " ".join(words[2:])) for words in wholes])
+    a, b = F.col("a"), F.col("b")
+    assert pairs.agg(F.avg(resemblance(a, b))).first()[0] == pytest.approx(2 / 6, abs=0.04)
+    expected = with_sketch(frame(spark, enumerate(map(" ".join, wholes)))).select("sketch")
+    assert pairs.select(merge(a, b)).collect() == expected.collect()
+
+
 def test_merged_sketches_equal_the_sketch_of_the_whole(spark):
     words = prose(2, 900).split()
     halves = sketched_pairs(spark, [(" ".join(words[:504]), " ".join(words[500:]))])
