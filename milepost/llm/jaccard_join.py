@@ -1,4 +1,4 @@
-"""Classes of near-duplicate documents, by an exact Jaccard join on word shingles with grouped prefixes.
+"""Near-duplicate documents as links or classes, by an exact Jaccard join on word shingles with grouped prefixes.
 
 With every set's shingles ordered from rare to common, two similar sets share a shingle among their first few. Sets of
 one size with the same such prefix pass or fail every filter together, so they are filtered as one group and only then
@@ -11,6 +11,7 @@ in different classes. Nothing is capped or sampled: the classes are exact, up to
 
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,33 @@ class Similarity:
         return F.expr(overlap) >= self.least_overlap(union)
 
 
+class Links(NamedTuple):
+    """The ``pairs`` of different sets that link, and the ``members`` that have each set."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def jaccard_links(
+    docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
+) -> Links:
+    """Every link with its Jaccard index, with the copies of a set collapsed into their smallest id.
+
+    ``members`` has for each row its id, ``n_shingles`` and that ``set_id``; rows that share a set link with index 1.
+    ``pairs`` has ``left_id`` and ``right_id``, the smaller first, and ``jaccard``. Near copies that all differ have
+    quadratically many links, so use ``jaccard_components`` where classes are enough. Odd rows are treated as there.
+    If different texts share an id, or have none, that id stands for each of their sets.
+    """
+    with working_space(docs.sparkSession) as scratch:
+        outlines, sets = _stored_sets(docs, similarity, id_column, text_column, scratch)
+        names = sets.select("node", "document")
+        links = scratch.table(_GroupedPrefixJoin(sets, similarity, scratch).links())
+        named = links.join(names.toDF("a", "one"), "a").join(names.toDF("b", "other"), "b")
+        pairs = named.selectExpr("least(one, other).id AS left_id", "greatest(one, other).id AS right_id", "jaccard")
+        members = _with_firsts(outlines, outlines.where("size > 0"), scratch)
+        return Links(stored(pairs, "links"), _by_id(members, id_column, "set_id"))
+
+
 def jaccard_components(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -58,11 +86,7 @@ def jaccard_components(
     shingle. A null or blank text has none and links with nothing. Rows that share an id are separate documents, and
     repeated rows link like any copies. A null id is the largest, so it names a class only if the class has no other.
     """
-    return _classes(docs, similarity, id_column, text_column).select(
-        F.col("document.id").alias(id_column),
-        F.col("size").cast("bigint").alias("n_shingles"),
-        F.col("first.id").alias("component_id"),
-    )
+    return _by_id(_classes(docs, similarity, id_column, text_column), id_column, "component_id")
 
 
 def drop_near_duplicates(
@@ -78,22 +102,40 @@ def drop_near_duplicates(
 
 def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
     """For each row its ``document`` key, its set's ``size`` and the ``first`` key of its class."""
-    texts = docs.select(document_key(id_column, text_column).alias("document"), F.col(text_column).alias("text"))
     with working_space(docs.sparkSession) as scratch:
-        outlines = scratch.table(_outlines(texts, similarity))
-        filled = outlines.where("size > 0")
-        distinct = filled.groupBy("digest", "size").agg(F.min("document").alias("document"))
-        linkable = scratch.table(_linkable(distinct, filled, similarity))
-        sets = scratch.table(_full_sets(linkable, texts, similarity))
-
+        outlines, sets = _stored_sets(docs, similarity, id_column, text_column, scratch)
         labelled = sets.join(_GroupedPrefixJoin(sets, similarity, scratch).components(), "node")
         labelled = scratch.table(labelled.select("digest", "document", "component"))
         firsts = scratch.table(labelled.groupBy("component").agg(F.min("document").alias("first")))
         linked = labelled.join(firsts, "component").select("digest", "first")
-        offers = filled.select("digest", "document").union(linked)
-        by_digest = scratch.table(offers.groupBy("digest").agg(F.min("document").alias("first")))
-        classes = outlines.join(by_digest, "digest", "left")
-        return stored(classes.selectExpr("document", "size", "coalesce(first, document) AS first"), "classes")
+        return _with_firsts(outlines, outlines.where("size > 0").select("digest", "document").union(linked), scratch)
+
+
+def _with_firsts(outlines: DataFrame, offers: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each outline's ``document`` and ``size``, with the ``first`` document offered for its digest, or else its own."""
+    by_digest = scratch.table(offers.groupBy("digest").agg(F.min("document").alias("first")))
+    classes = outlines.join(by_digest, "digest", "left")
+    return stored(classes.selectExpr("document", "size", "coalesce(first, document) AS first"), "classes")
+
+
+def _by_id(classes: DataFrame, id_column: str, first_column: str) -> DataFrame:
+    return classes.select(
+        F.col("document.id").alias(id_column),
+        F.col("size").cast("bigint").alias("n_shingles"),
+        F.col("first.id").alias(first_column),
+    )
+
+
+def _stored_sets(
+    docs: DataFrame, similarity: Similarity, id_column: str, text_column: str, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The outline of every row's set, and in full the distinct sets that may link with another."""
+    texts = docs.select(document_key(id_column, text_column).alias("document"), F.col(text_column).alias("text"))
+    outlines = scratch.table(_outlines(texts, similarity))
+    filled = outlines.where("size > 0")
+    distinct = filled.groupBy("digest", "size").agg(F.min("document").alias("document"))
+    linkable = scratch.table(_linkable(distinct, filled, similarity))
+    return outlines, scratch.table(_full_sets(linkable, texts, similarity))
 
 
 def _outlines(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -154,7 +196,11 @@ class _GroupedPrefixJoin:
         """The ``component`` of each ``node`` that links with another."""
         early = connected_components(self._verified(self._pairs_with_hubs()), TASK_EDGES)
         late = self._verified(self._pairs_across(early))
-        return connected_components(late.union(early), TASK_EDGES)
+        return connected_components(late.select("a", "b").union(early), TASK_EDGES)
+
+    def links(self) -> DataFrame:
+        """All nodes ``a`` and ``b`` that link, each pair once."""
+        return self._verified(self._pairs_across(self._members.selectExpr("node", "node AS component").limit(0)))
 
     def _prefixes(self) -> DataFrame:
         """Each node's ``group`` and ``prefix``, without the unique shingles, which lead it but can match nothing.
@@ -248,9 +294,10 @@ class _GroupedPrefixJoin:
         return apart.selectExpr("one.group AS one", "other.group AS other").distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of nodes ``a`` and ``b`` whose whole sets are similar enough."""
+        """The pairs of nodes ``a`` and ``b`` whose whole sets are similar enough, with their ``jaccard`` index."""
         sets = self._sets.select("node", "shingles")
         both = self._scratch.table(pairs).join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b")
         measured = both.withColumn("overlap", F.size(F.array_intersect("one", "other")))
-        is_link = self._similarity.is_reached("overlap", "size(one) + size(other) - overlap")
-        return measured.where(is_link).select("a", "b")
+        union = "size(one) + size(other) - overlap"
+        linked = measured.where(self._similarity.is_reached("overlap", union))
+        return linked.selectExpr("a", "b", f"overlap / ({union}) AS jaccard")

@@ -9,7 +9,7 @@ import pytest
 
 from milepost.llm import jaccard_join, queries
 from milepost.llm.frames import stored
-from milepost.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components
+from milepost.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components, jaccard_links
 from tests.builders import settings
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import (
@@ -78,6 +78,30 @@ def test_the_exhaustive_join_finds_all_links_without_the_hubs(spark, monkeypatch
         assert_same_rows(jaccard_components(frame(spark, docs)), classes_by_hand(docs, Similarity()))
 
 
+def test_the_links_are_those_of_all_pairs_of_different_sets(spark):
+    docs = drifting_copies("links", 400)
+    sets = {doc_id: frozenset(shingles_of(text, 2)) for doc_id, text in docs}
+    names = {shingles: doc_id for doc_id, shingles in sorted(sets.items(), reverse=True) if shingles}
+    expected = [
+        (a, b, float(index))
+        for a, b in combinations(sorted(names.values()), 2)
+        if (index := Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))) >= Fraction(1, 2)
+    ]
+    pairs, members = jaccard_links(frame(spark, docs), Similarity(0.5, 2))
+    assert len(expected) > 30
+    assert_same_rows(pairs, expected)
+    assert_same_rows(members, [(doc_id, len(own), names.get(own, doc_id)) for doc_id, own in sets.items()])
+
+
+def test_links_of_odd_rows_and_of_no_rows(spark):
+    eight = "a b c d e f g h"
+    docs = [(5, eight), (5, eight), (6, eight.upper()), (None, f"{eight} i"), (7, None), (8, "")]
+    pairs, members = jaccard_links(with_clashing_columns(frame(spark, docs), "jaccard"))
+    assert pairs.collect() == [(5, None, 0.8)]
+    assert_same_rows(members, [(5, 4, 5), (5, 4, 5), (6, 4, 5), (None, 5, None), (7, 0, 7), (8, 0, 8)])
+    assert all(table.isEmpty() for table in jaccard_links(frame(spark, [])))
+
+
 def test_the_query_matches_its_sql(spark, sample_dir):
     connection = duckdb.connect()
     connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{sample_dir}/documents.parquet'")
