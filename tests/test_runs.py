@@ -15,7 +15,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 
 from milepost.cli import main
 from milepost.jobs.batch import run_batch
-from milepost.jobs.publish import DATASET_SCHEMAS, MASTER, inventory, publish, read_dataset
+from milepost.jobs.publish import DATASET_SCHEMAS, MASTER, ML_READY, inventory, publish, read_dataset
 from milepost.jobs.training import run_training
 from milepost.learning.search import search
 from milepost.learning.winner import winner_report
@@ -103,6 +103,23 @@ def test_a_stopped_publication_is_failed_and_a_restart_repairs_it(spark, tmp_pat
         assert_same_rows(read_dataset(spark, out, name), read_dataset(spark, str(tmp_path / "fresh"), name))
 
 
+def test_the_large_datasets_are_the_same_csv_text_in_a_fraction_of_the_bytes(spark, out):
+    def contents(name):
+        return [Path(out, name, file).read_bytes() for file in sorted(data_files(f"{out}/{name}"))]
+
+    raw = table(spark, different_reports(200, city='Oak,\n"old" é') + different_reports(2, city=""))
+    publish(raw, out, compressed=False)
+    plain, cities = {name: contents(name) for name in DATASET_SCHEMAS}, published_cities(spark, out)
+    publish(raw, out)
+
+    for name in (MASTER, ML_READY):
+        texts = plain.pop(name)
+        assert list(map(gzip.decompress, contents(name))) == texts
+        assert 3 * sum(map(len, contents(name))) < sum(map(len, texts))
+    assert {name: contents(name) for name in plain} == plain
+    assert published_cities(spark, out) == cities
+
+
 def test_the_watcher_follows_added_replaced_and_removed_files(spark, landing, out):
     def refresh():
         LandingWatcher(spark, str(landing), out).refresh()
