@@ -13,9 +13,10 @@ from milepost.functions.csv_text import split_fields, typed_value
 from milepost.jobs.ingest import ingest, read_accepted, read_rejected
 from milepost.schema import FIELDS, RAW_COLUMNS
 from milepost.sources.csv_datasets import read_csv, write_csv
-from milepost.sources.landing import current_versions
+from milepost.sources.landing import current_versions, hidden_files, list_files, read_blocks, version_number
 from milepost.sources.replay import land_uploads
 from milepost.sources.tables import TABLE_SCHEMAS
+from milepost.sources.workspace import scratch_space
 from tests.builders import (
     HEADER,
     INF,
@@ -149,3 +150,47 @@ def test_a_long_upload_is_restored_as_several_files_with_its_header(spark, tmp_p
     land_uploads(*archive, str(tmp_path), lines_per_file=4)
     contents = sorted((tmp_path / name).read_text() for name in data_files(tmp_path))
     assert contents == ["H\nline 2\nline 3\n", "H\nline 4\nline 5\n"]
+
+
+def test_uploads_are_restored_alike_on_any_store_and_on_a_disk_without_a_folder_each(spark, tmp_path, monkeypatch):
+    def restored(folder):
+        land_uploads(*archive, str(folder))
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+        return dict(files.select(version_number("path"), "content").collect())
+
+    uploads = [{"upload_id": n, "object_key": "a.csv", "uploaded_at": NOON, "header": f"H{n}"} for n in (1, 2)]
+    lines = [{"upload_id": 1, "line_no": n, "line": line} for n, line in enumerate(['é,"\0"', "", "z"], start=2)]
+    archive = table(spark, uploads, TABLE_SCHEMAS["uploads"]), table(spark, lines, TABLE_SCHEMAS["upload_lines"])
+    expected = {1: 'H1\né,"\0"\n\nz\n'.encode(), 2: b"H2\n"}
+
+    assert restored(tmp_path / "a disk") == expected
+    (shard,) = (tmp_path / "a disk").iterdir()
+    assert [entry.is_file() for entry in shard.iterdir()] == [True, True]
+    monkeypatch.setattr("milepost.sources.replay._mounted_folder", lambda *args: None)
+    assert restored(tmp_path / "store") == expected
+
+
+def test_files_are_read_in_a_session_that_has_its_own_checkpoint_folder(spark, tmp_path):
+    session = spark.newSession()
+    session._jsparkSession.sessionState().conf().setConfString("spark.checkpoint.dir", str(tmp_path / "shared"))
+    put_csv(tmp_path / "landing/a.csv", [report()])
+    assert ingest(session, str(tmp_path / "landing"), str(tmp_path / "table")) == (1, 0)
+
+
+def test_small_files_share_their_tasks(spark, tmp_path):
+    for number in range(100):
+        put_csv(tmp_path / f"{number}.csv", [report()])
+    few = 2 * spark.sparkContext.defaultParallelism
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8m"}), scratch_space(spark) as scratch:
+        before = spark.conf.getAll
+        text, blocks = read_blocks(spark, str(tmp_path), scratch)
+        assert (text.count(), blocks.count()) == (200, 100) and len(text.inputFiles()) <= few
+        assert list_files(spark, str(tmp_path)).rdd.getNumPartitions() <= few
+        assert spark.conf.getAll == before
+
+
+def test_hidden_files_are_those_that_spark_passes_over(spark, tmp_path):
+    for name in ("a.csv", "_a=b/c.csv", "_a=b/.d=e", "_f/g.csv", "h/_i.csv"):
+        put_csv(tmp_path / name, [])
+    hidden = [path.removeprefix(f"file:{tmp_path}/") for path, _, _ in hidden_files(spark, str(tmp_path))]
+    assert hidden == ["_a=b/.d=e", "_f", "h/_i.csv"]
