@@ -13,7 +13,14 @@ from milepost.functions.csv_text import split_fields, typed_value
 from milepost.jobs.ingest import ingest, read_accepted, read_rejected
 from milepost.schema import FIELDS, RAW_COLUMNS
 from milepost.sources.csv_datasets import read_csv, write_csv
-from milepost.sources.landing import current_versions, hidden_files, list_files, read_blocks, version_number
+from milepost.sources.landing import (
+    current_versions,
+    file_digests,
+    hidden_files,
+    list_files,
+    read_blocks,
+    version_number,
+)
 from milepost.sources.replay import land_uploads
 from milepost.sources.tables import TABLE_SCHEMAS
 from milepost.sources.workspace import scratch_space
@@ -194,3 +201,16 @@ def test_hidden_files_are_those_that_spark_passes_over(spark, tmp_path):
         put_csv(tmp_path / name, [])
     hidden = [path.removeprefix(f"file:{tmp_path}/") for path, _, _ in hidden_files(spark, str(tmp_path))]
     assert hidden == ["_a=b/.d=e", "_f", "h/_i.csv"]
+
+
+def test_files_share_a_digest_only_if_they_hold_the_same_lines_in_the_same_order(spark, tmp_path):
+    def digests():
+        with scratch_space(spark) as scratch:
+            return [row.digest for row in sorted(file_digests(*read_blocks(spark, str(tmp_path), scratch)).collect())]
+
+    for number, lines in enumerate(["Hab", "Hab", "Hba", "Gab", "aHb", "Habcc", "H"]):
+        (tmp_path / f"{number}.csv").write_text("\n".join(lines))
+    whole = digests()
+    assert whole[0] == whole[1] and len(set(whole)) == 6
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3"}):
+        assert digests() == whole

@@ -19,6 +19,7 @@ from milepost.jobs.publish import DATASET_SCHEMAS, MASTER, ML_READY, inventory,
 from milepost.jobs.training import run_training
 from milepost.learning.search import search
 from milepost.learning.winner import winner_report
+from milepost.sources.landing import list_files
 from milepost.sources.run_log import FAILED, RUNNING, SUCCESS, read_runs, recorded_run
 from milepost.streaming.refresh import LandingWatcher
 from milepost.streaming.retraining import RetrainingWatcher
@@ -240,6 +241,46 @@ def test_a_refresh_that_fails_halfway_is_logged_and_doubles_no_row(spark, landin
     assert statuses(spark, out) == [SUCCESS, FAILED, SUCCESS]
 
 
+def test_a_file_that_is_sent_again_unchanged_is_not_parsed_and_rebuilds_no_month(spark, landing, out, monkeypatch):
+    watcher, reports = LandingWatcher(spark, str(landing), out), [report(city="Ash"), report(wind_chill_f="cold")]
+    put_csv(landing / "a.csv", reports)
+    watcher.refresh()
+    before = data_files(f"{out}/{MASTER}")
+
+    put_csv(landing / "a@20230402000000_1.csv", reports)
+    monkeypatch.setattr("milepost.jobs.ingest.parse_laid_out", fail)
+    watcher.refresh()
+    assert published_cities(spark, out) == ["Ash"] and data_files(f"{out}/{MASTER}") == before
+    rejected = (f"file:{landing}/a@20230402000000_1.csv", 3, "value", "wind_chill_f", csv_line(reports[1]))
+    assert spark.read.parquet(f"{out}/watcher/rejected/poll=2").collect() == [rejected]
+    assert statuses(spark, out) == [SUCCESS, SUCCESS]
+
+
+def test_a_file_that_is_overwritten_after_a_failed_refresh_leaves_no_row(spark, landing, out, monkeypatch):
+    watcher = LandingWatcher(spark, str(landing), out)
+    put_csv(landing / "a.csv", [report(city="Mistaken", start_time=NOON.replace(month=1))])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr("milepost.jobs.monthly_publish.write_summaries", fail)
+        watcher.refresh()
+    put_csv(landing / "a.csv", [report(city="Ash")])
+    watcher.refresh()
+    assert published_cities(spark, out) == ["Ash"]
+
+
+def test_records_that_were_stored_without_a_digest_still_count(spark, landing, out, monkeypatch):
+    watcher = LandingWatcher(spark, str(landing), out)
+    put_csv(landing / "a.csv", [report(city="Ash")])
+    version = list_files(spark, str(landing)).selectExpr("file", "1 AS poll", f"{NOON:%Y%m} AS period")
+    version.write.parquet(f"{out}/watcher/contents")
+    table(spark, [report(city="Ash")]).crossJoin(version).write.parquet(f"{out}/watcher/records", partitionBy="period")
+    with monkeypatch.context() as patch:
+        patch.setattr(watcher, "_take_in", lambda *args: None)
+        watcher.refresh()
+    put_csv(landing / "b.csv", [report(city="Elm")])
+    watcher.refresh()
+    assert published_cities(spark, out) == ["Ash", "Elm"]
+
+
 def test_watching_outlasts_an_error_of_the_storage(spark, landing, out):
     class Repairing(threading.Event):
         def wait(self, seconds):
